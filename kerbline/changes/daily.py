@@ -7,7 +7,7 @@ from kerbline.changes.rentals import RentalStore, apply_changes, live, winning_c
 from kerbline.facts import rental_facts
 from kerbline.functions import as_text
 from kerbline.kpis.published import daily_figures
-from kerbline.sources.scratch import materialize
+from kerbline.sources.scratch import materialized
 from kerbline.sources.stored_table import NO_PARTITION, StoredTable
 
 FIGURES = ("rental_date", "total_transactions", "total_revenue", "max_transaction_amount")
@@ -33,19 +33,23 @@ class DailyStore:
         the rentals are merged, the days they left are no longer known, so only in this order can
         a refresh that stopped in between simply be run again.
         """
-        changes = materialize(winning_changes(updates))
-        before = self.rentals.named_in(changes)
-        affected = rental_facts(live(before).union(live(apply_changes(before, changes))))
+        with (
+            materialized(winning_changes(updates)) as changes,
+            materialized(self.rentals.named_in(changes)) as before,
+        ):
+            self._recompute_days(before, apply_changes(before, changes))
+            self.rentals.merge_changes(changes, before)
+
+    def _recompute_days(self, before: DataFrame, after: DataFrame) -> None:
+        affected = rental_facts(live(before.unionByName(after)))
         # The list is bounded by the calendar, whatever the number of updates.
         days = [row.day for row in affected.select(as_text("day")).distinct().collect()]
-
-        months = {day[:7] if day else NO_PARTITION for day in days}
-        merged = live(apply_changes(self.rentals.table.read(months), changes))
         touched = F.expr(_is_one_of("rental_date", days))
-        fresh = _figures(rental_facts(merged)).where(touched)
+
+        stored = self.rentals.table.read({day[:7] if day else NO_PARTITION for day in days})
+        fresh = _figures(rental_facts(live(apply_changes(stored, after)))).where(touched)
         kept = self.table.read().select(*FIGURES).where(~touched)
         self.table.overwrite(kept.union(fresh).withColumn("refreshed", touched))
-        self.rentals.merge_changes(changes)
 
 
 def _figures(facts: DataFrame) -> DataFrame:

@@ -8,18 +8,23 @@ order, in any batches and any number of times with the same result.
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline import schemas
 from kerbline.functions import epoch_seconds, month_text, utc_day
 from kerbline.operators.skew import lookup
-from kerbline.sources.scratch import materialize
+from kerbline.sources.scratch import materialized
 from kerbline.sources.stored_table import StoredTable
 
 COLUMNS = schemas.RENTALS.names
 
 
+def start_month() -> Column:
+    """The month by which rental rows are stored; null if the start is unreadable."""
+    return month_text(utc_day(epoch_seconds("rental_start_time")))
+
+
 def as_records(rentals: DataFrame) -> DataFrame:
     """Rentals in their stored form, which no message has changed yet."""
     return rentals.selectExpr(
@@ -59,8 +64,7 @@ class RentalStore:
     """Rentals stored by start month. A merge rewrites only the months that it touches."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        start_month = month_text(utc_day(epoch_seconds("rental_start_time")))
-        self.table = StoredTable(spark, folder, start_month)
+        self.table = StoredTable(spark, folder, start_month())
 
     def load_if_missing(self, rentals: DataFrame) -> None:
         """Fill a new store. One that exists is kept, with all that was merged into it."""
@@ -73,12 +77,12 @@ class RentalStore:
 
     def merge(self, updates: DataFrame) -> None:
         """Apply update messages. A merge that stops halfway leaves the store as it was."""
-        self.merge_changes(materialize(winning_changes(updates)))
+        with materialized(winning_changes(updates)) as changes:
+            self.merge_changes(changes, self.named_in(changes))
 
-    def merge_changes(self, changes: DataFrame) -> None:
-        """Apply the result of :func:`winning_changes`, which is read more than once."""
-        months = self.table.partitions_of(self.named_in(changes).unionByName(changes))
-        if months:
+    def merge_changes(self, changes: DataFrame, named: DataFrame) -> None:
+        """Apply winning ``changes``, given the stored records that they name."""
+        if months := self.table.partitions_of(named.unionByName(changes)):
             self.table.replace(months, apply_changes(self.table.read(months), changes))
 
     def named_in(self, changes: DataFrame) -> DataFrame:

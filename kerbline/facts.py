@@ -36,7 +36,7 @@ def rental_facts(rentals: DataFrame) -> DataFrame:
 
 def dated(facts: DataFrame) -> DataFrame:
     """The rentals whose start is readable."""
-    return where_parsed(facts, "started IS NOT NULL")
+    return where_parsed(facts, "day IS NOT NULL")
 
 
 def timed(facts: DataFrame) -> DataFrame:

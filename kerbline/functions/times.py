@@ -4,6 +4,9 @@ Times are carried as epoch seconds and days are cut at UTC midnight, so no resul
 session's time zone, ANSI mode or parser policy.
 """
 
+import calendar
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,3 +40,8 @@ def utc_day(seconds: Column | str) -> Column:
 def month_text(day: Column | str) -> Column:
     """A date's month as ``yyyy-MM``."""
     return F.substring(column(day).cast("string"), 1, 7)
+
+
+def midnight_seconds(day: date) -> int:
+    """The epoch second at which a UTC day begins."""
+    return calendar.timegm(day.timetuple())

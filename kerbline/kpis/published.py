@@ -5,7 +5,7 @@ negative durations all count. Transactions are rows with a rental id. Rentals wh
 unknown keep their figures under null labels, and a key that is listed twice gives two rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.dimensions import USER_PROFILE, user_profiles, with_location_labels
@@ -35,17 +35,17 @@ def vehicle_type_performance(facts: DataFrame, vehicles: DataFrame) -> DataFrame
     return vehicle_type_figures(totals_by_vehicle(facts, vehicles, "vehicle_type"))
 
 
-def vehicle_type_figures(totals: DataFrame) -> DataFrame:
-    """The vehicle type table, from mergeable totals per type."""
-    return totals.selectExpr(
-        "vehicle_type",
-        "try_divide(hours, durations) AS avg_rental_duration",
-        "max_hours AS max_rental_duration",
-        "min_hours AS min_rental_duration",
-        "revenue AS total_revenue",
-        "transactions AS total_rentals",
-        "try_divide(revenue, amounts) AS avg_revenue_per_rental",
+def vehicle_type_figures(totals: DataFrame, *extra: Column) -> DataFrame:
+    """The vehicle type table from mergeable totals per type, followed by any ``extra`` columns."""
+    figures = named(
+        avg_rental_duration="try_divide(hours, durations)",
+        max_rental_duration="max_hours",
+        min_rental_duration="min_hours",
+        total_revenue="revenue",
+        total_rentals="transactions",
+        avg_revenue_per_rental="try_divide(revenue, amounts)",
     )
+    return totals.select("vehicle_type", *figures, *extra)
 
 
 def top_vehicles(facts: DataFrame, vehicles: DataFrame) -> DataFrame:

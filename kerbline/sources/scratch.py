@@ -1,10 +1,13 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.sources.files import Files
+from kerbline.sources.parquet import replace_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -34,10 +37,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, fixes floating-point sums
     that several readers must agree on, and gives Spark the true size for choosing joins.
     """
+    return replace_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, so that an endless stream leaves nothing."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = Files(spark).new_folder(shared_folder(spark), "kerbline-work")
+    try:
+        yield replace_table(rows, f"{folder.path}/rows")
+    finally:
+        folder.remove()
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
