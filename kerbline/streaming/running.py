@@ -37,12 +37,12 @@ def fold_into(
 
     ``store`` must commit the batch number that it is given together with the rows.
     """
+    table.create_if_missing(reduce(table.spark.createDataFrame([], stream.schema)).schema)
 
     def on_batch(batch: DataFrame, number: int) -> None:
         if number <= table.snapshot.last_batch:
             return
         with cached(reduce(batch)) as rows:
-            table.create_if_missing(rows.schema)
             store(rows, number)
 
     return checkpointed(stream, table.folder, every).foreachBatch(on_batch).start()

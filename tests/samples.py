@@ -52,6 +52,14 @@ def write_tables(folder: Path, **tables: Rows) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, files: Mapping[str, Iterable[str]]) -> str:
+    """Write a folder tree from the lines of each file."""
+    for path, lines in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(folder)
+
+
 def clock(hours: float) -> str:
     """The time that many hours after the beginning, as delivered."""
     return f"{BEGINNING + timedelta(hours=hours):%Y-%m-%d %H:%M:%S}"
