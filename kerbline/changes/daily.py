@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.changes.rentals import RentalStore, apply_changes, live, winning_changes
+from kerbline.changes.rentals import RentalStore, apply_changes, as_changes, live
 from kerbline.facts import rental_facts
 from kerbline.functions import as_text
 from kerbline.kpis.published import daily_figures
@@ -33,12 +33,11 @@ class DailyStore:
         the rentals are merged, the days they left are no longer known, so only in this order can
         a refresh that stopped in between simply be run again.
         """
-        with (
-            materialized(winning_changes(updates)) as changes,
-            materialized(self.rentals.named_in(changes)) as before,
-        ):
+        self.rentals.compact()
+        changes = as_changes(updates)
+        with materialized(self.rentals.named_in(changes)) as before:
             self._recompute_days(before, apply_changes(before, changes))
-            self.rentals.merge_changes(changes, before)
+        self.rentals.add(updates)
 
     def _recompute_days(self, before: DataFrame, after: DataFrame) -> None:
         affected = rental_facts(live(before.unionByName(after)))

@@ -40,9 +40,8 @@ def daily_metrics_late_refresh(
     daily = DailyStore(spark, f"{folder}/figures", rentals)
     is_late = utc_day(F.unix_seconds("received_at")) >= as_of
 
+    rentals.load_if_missing(tables.rentals, tables.rental_updates.where(~is_late))
     if not daily.table.exists:
-        rentals.load_if_missing(tables.rentals)
-        rentals.merge(tables.rental_updates.where(~is_late))
         daily.publish()
     daily.refresh(tables.rental_updates.where(is_late))
     return daily.table.read()

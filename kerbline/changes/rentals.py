@@ -6,18 +6,16 @@ message stays in the table, a cancellation as a hidden row, so that messages can
 order, in any batches and any number of times with the same result.
 """
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline import schemas
 from kerbline.functions import epoch_seconds, month_text, utc_day
 from kerbline.operators.skew import lookup
-from kerbline.sources.scratch import materialized
 from kerbline.sources.stored_table import StoredTable
 
 COLUMNS = schemas.RENTALS.names
+PENDING = "pending"
 
 
 def start_month() -> Column:
@@ -32,21 +30,21 @@ def as_records(rentals: DataFrame) -> DataFrame:
     )
 
 
-def winning_changes(updates: DataFrame) -> DataFrame:
-    """The winning message per rental id, in stored form. Messages without an id are ignored."""
-    changes = updates.where("rental_id IS NOT NULL").selectExpr(
+def as_changes(updates: DataFrame) -> DataFrame:
+    """Update messages in the stored form. Those without a rental id are ignored."""
+    return updates.where("rental_id IS NOT NULL").selectExpr(
         "received_at", "update_id", "lower(change_type) <=> 'cancel' AS cancelled", *COLUMNS
     )
-    return _latest(changes)
 
 
 def apply_changes(records: DataFrame, changes: DataFrame) -> DataFrame:
     """Stored records after ``changes``. Rentals that no message names are never grouped."""
-    unchanged = lookup(
-        records.where("update_id IS NULL"), changes.select("rental_id"), ["rental_id"], "left_anti"
-    )
-    changed = _latest(records.where("update_id IS NOT NULL").unionByName(changes))
-    return changed.unionByName(unchanged)
+    original = records.where("update_id IS NULL")
+    messages = records.where("update_id IS NOT NULL").unionByName(changes)
+    # A stored record begins with received_at and update_id, so the greatest is the winner.
+    winners = messages.groupBy("rental_id").agg(F.max(F.struct(*messages.columns)).alias("winner"))
+    unchanged = lookup(original, _ids(changes), ["rental_id"], "left_anti")
+    return winners.select("winner.*").unionByName(unchanged)
 
 
 def live(records: DataFrame) -> DataFrame:
@@ -54,37 +52,60 @@ def live(records: DataFrame) -> DataFrame:
     return records.where("NOT cancelled").select(*COLUMNS)
 
 
-def _latest(changes: DataFrame) -> DataFrame:
-    # A stored record begins with received_at and update_id, so the greatest is the winner.
-    winner = F.max(F.struct(*changes.columns)).alias("winner")
-    return changes.groupBy("rental_id").agg(winner).select("winner.*")
+def _ids(changes: DataFrame) -> DataFrame:
+    return changes.select("rental_id").distinct()
 
 
 class RentalStore:
-    """Rentals stored by start month. A merge rewrites only the months that it touches."""
+    """Rentals stored by start month, and changes that are not yet written into their months.
+
+    Adding changes costs only as much as they are large, and readers see them at once. Compacting
+    rewrites just the months that they touch, and spares later readers the join.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = StoredTable(spark, folder, start_month())
 
-    def load_if_missing(self, rentals: DataFrame) -> None:
-        """Fill a new store. One that exists is kept, with all that was merged into it."""
-        if not self.table.exists:
-            self.table.overwrite(as_records(rentals))
-
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
-        """The current rentals, or those of some start months."""
-        return live(self.table.read(months))
+    def load_if_missing(self, rentals: DataFrame, updates: DataFrame | None = None) -> None:
+        """Fill a new store, with any ``updates`` applied. An existing store is kept as it is."""
+        if self.table.exists:
+            return
+        records = as_records(rentals)
+        if updates is not None:
+            records = apply_changes(records, as_changes(updates))
+        self.table.overwrite(records)
+
+    def read(self) -> DataFrame:
+        """The current rentals."""
+        if self.pending_batches:
+            return live(apply_changes(self._settled(), self.table.read([PENDING])))
+        return live(self._settled())
+
+    @property
+    def pending_batches(self) -> int:
+        """How many batches of changes were added since the last compaction."""
+        return len(self.table.snapshot.partitions.get(PENDING, ()))
 
     def merge(self, updates: DataFrame) -> None:
-        """Apply update messages. A merge that stops halfway leaves the store as it was."""
-        with materialized(winning_changes(updates)) as changes:
-            self.merge_changes(changes, self.named_in(changes))
-
-    def merge_changes(self, changes: DataFrame, named: DataFrame) -> None:
-        """Apply winning ``changes``, given the stored records that they name."""
-        if months := self.table.partitions_of(named.unionByName(changes)):
-            self.table.replace(months, apply_changes(self.table.read(months), changes))
+        """Write update messages into the table. A merge that stopped can simply be run again."""
+        self.add(updates)
+        self.compact()
+
+    def add(self, updates: DataFrame, batch: int = -1) -> None:
+        """Make update messages take effect without rewriting any month."""
+        self.table.append(as_changes(updates), batch, into=PENDING)
+
+    def compact(self) -> None:
+        """Write the pending changes into their months, in one atomic step."""
+        if not self.pending_batches:
+            return
+        changes = self.table.read([PENDING])
+        months = self.table.partitions_of(self.named_in(changes).unionByName(changes))
+        self.table.replace({*months, PENDING}, apply_changes(self.table.read(months), changes))
 
     def named_in(self, changes: DataFrame) -> DataFrame:
-        """The stored records whose rental id occurs in ``changes``, in whatever month."""
-        return lookup(self.table.read(), changes.select("rental_id"), ["rental_id"], "left_semi")
+        """The records of all months whose rental id occurs in ``changes``."""
+        return lookup(self._settled(), _ids(changes), ["rental_id"], "left_semi")
+
+    def _settled(self) -> DataFrame:
+        return self.table.read(self.table.snapshot.partitions.keys() - {PENDING})

@@ -15,21 +15,28 @@ from kerbline.functions.columns import column
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
-# The only accepted layouts: yyyy-MM-dd and yyyy-MM-dd HH:mm:ss.
-DATE_LAYOUT = r"\A\d{4}-\d\d-\d\d\z"
-TIME_LAYOUT = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
-
-def epoch_seconds(text: Column | str) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` in UTC as epoch seconds; null for anything else."""
-    text = column(text)
-    return F.when(text.rlike(TIME_LAYOUT), F.unix_timestamp(text.try_cast("timestamp_ntz")))
-
-
-def strict_date(text: Column | str) -> Column:
-    """``yyyy-MM-dd`` as a date; null for anything else."""
-    text = column(text)
-    return F.when(text.rlike(DATE_LAYOUT), text.try_cast("date"))
+def epoch_seconds(name: str) -> Column:
+    """A ``yyyy-MM-dd HH:mm:ss`` column in UTC as epoch seconds; null for anything else.
+
+    Spark's cast checks the digits and the calendar, but also takes shorter fields, a ``T``,
+    fractions, zones and padding. Fixing the length and four of the bytes rules all of those out,
+    at a fraction of the cost of a pattern or a date formatter.
+    """
+    byte = f"substr(binary(`{name}`), {{}}, 1)".format
+    return F.expr(f"""IF(
+        octet_length(`{name}`) = 19
+            AND {byte(5)} = binary('-') AND {byte(11)} = binary(' ') AND {byte(17)} = binary(':')
+            AND {byte(19)} >= binary('0') AND {byte(19)} <= binary('9'),
+        unix_timestamp(try_cast(`{name}` AS TIMESTAMP_NTZ)),
+        NULL
+    )""")
+
+
+def strict_date(name: str) -> Column:
+    """A ``yyyy-MM-dd`` column as a date; null for anything else."""
+    text = F.col(name)
+    return F.when(text.rlike(r"\A\d{4}-\d\d-\d\d\z"), text.try_cast("date"))
 
 
 def utc_day(seconds: Column | str) -> Column:

@@ -56,7 +56,7 @@ class EffectsModel:
         """
         residual = f"greatest(-{largest_residual}, least(label - prediction, {largest_residual}))"
         with cached(examples):
-            if examples.count() == 0:
+            if examples.isEmpty():
                 return None
             regression = LinearRegression(regParam=RIDGE, solver="normal")
             fitted = regression.fit(feature_vectors(examples, features, "label"))

@@ -10,6 +10,7 @@ from kerbline.functions import named
 from kerbline.functions.times import midnight_seconds
 from kerbline.operators.ordered import magnitude_block, with_preceding
 from kerbline.operators.skew import lookup, measured
+from kerbline.session import shuffle_partitions
 from kerbline.sources.scratch import materialize
 
 OFFER = ("vehicle_type", "brand")
@@ -29,8 +30,10 @@ def vehicle_recommendations(
     first few of the shelves a user has taken from, and users are never paired with all offers.
     """
     taken = materialize(_offers_taken(facts, vehicles, cutoff))
+    # A user has at most one row per offer by now, and all later steps share this one shuffle.
+    by_user = taken.repartition(shuffle_partitions(taken.sparkSession), "user_id")
     wishes = (
-        taken.withColumn("shelf", F.expr(SHELVES))
+        by_user.withColumn("shelf", F.expr(SHELVES))
         .groupBy("user_id", "shelf")
         .agg(*named(own_rentals="sum(rentals)", tried="count(*)"))
         .withColumn("ahead", F.expr(f"explode(sequence(0, tried + {places - 1}))"))
@@ -40,7 +43,7 @@ def vehicle_recommendations(
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), *OFFER)
     return (
         candidates.select("user_id", *OFFER, *named(score=f"users * {liking}"))
-        .unionByName(taken, allowMissingColumns=True)
+        .unionByName(by_user, allowMissingColumns=True)
         .groupBy("user_id", *OFFER)
         .agg(*named(score="max(score)", tried="count(rentals) > 0"))
         .where("NOT tried")

@@ -31,21 +31,24 @@ def covered_time(intervals: DataFrame, timelines: Timelines) -> DataFrame:
 
 
 def merge_close_intervals(
-    intervals: DataFrame, timelines: Timelines, gap_seconds: int, sums: Sequence[str]
+    intervals: DataFrame, keys: Sequence[str], gap_seconds: int, sums: Sequence[str]
 ) -> DataFrame:
     """Join each key's intervals that lie at most ``gap_seconds`` apart, adding up ``sums``.
 
-    The result has the shape of the input, so it can be merged again with further intervals.
+    Intervals that start in the same slot of that length always end up joined, so they are added
+    up first, and the window sees at most one row per key and slot. The result has the shape of
+    the input, so it can be merged again with further intervals.
     """
-    totals = named(ended="max(ended)", **{name: f"sum({name})" for name in sums})
-    starts = timelines.gather(intervals).groupBy(*timelines.keys, "started").agg(*totals)
-    marked = timelines.with_preceding(starts, "started", reach=(F.max, "ended")).withColumn(
-        "opens", F.expr(f"IF(started <= reach + {gap_seconds}, NULL, started)")
-    )
+    totals = named(started="min(started)", ended="max(ended)", **{n: f"sum({n})" for n in sums})
+    slots = intervals.groupBy(*keys, F.expr(f"floor(started / {gap_seconds + 1})")).agg(*totals)
+    by_start = Window.partitionBy(*keys).orderBy("started")
+    reach = F.max("ended").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        timelines.with_preceding(marked, "started", opened=(F.max, "opens"))
-        .groupBy(*timelines.keys, F.expr("coalesce(opens, opened) AS started"))
+        slots.withColumn("after_gap", F.col("started") > reach + gap_seconds)
+        .withColumn("gaps_before", F.count_if("after_gap").over(by_start))
+        .groupBy(*keys, "gaps_before")
         .agg(*totals)
+        .drop("gaps_before")
     )
 
 

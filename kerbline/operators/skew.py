@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions import named
-from kerbline.session import shuffle_partitions
+from kerbline.session import fits_broadcast, shuffle_partitions
 from kerbline.sources.scratch import materialize
 
 SMALLEST_HOT_SHARE = 0.0002
@@ -33,6 +33,7 @@ def frequent_values(rows: DataFrame, value: Column | str, share: float) -> DataF
         .groupBy("lane")
         .agg(*named(sketch=f"approx_top_k_accumulate(value, {tracked})", total="count(*)"))
     )
+    # One group rather than a global aggregate, so that an empty input has no sketch to read.
     merged = partial.groupBy(F.expr("total > 0")).agg(
         *named(sketch=f"approx_top_k_combine(sketch, {tracked})", total="sum(total)")
     )
@@ -77,12 +78,6 @@ class HotKeys:
         return "xxhash64({})".format(", ".join(f"`{name}`" for name in self.columns))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's estimated size is within the session's broadcast limit."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def measured(table: DataFrame) -> DataFrame:
     """Give an aggregate its true size before a join, unless its estimate is already small.
 

@@ -91,7 +91,7 @@ def _narrowest_type(name: str) -> Column:
         .when(whole_number & field.try_cast("int").isNotNull(), TYPES.index("int"))
         .when(whole_number & field.try_cast("bigint").isNotNull(), TYPES.index("bigint"))
         .when(field.rlike(DECIMAL_NUMBER), TYPES.index("double"))
-        .when(strict_date(field).isNotNull(), TYPES.index("date"))
-        .when(epoch_seconds(field).isNotNull(), TYPES.index("timestamp"))
+        .when(strict_date(name).isNotNull(), TYPES.index("date"))
+        .when(epoch_seconds(name).isNotNull(), TYPES.index("timestamp"))
         .otherwise(TYPES.index("string"))
     )

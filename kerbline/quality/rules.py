@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kerbline import schemas
 from kerbline.dimensions import by_location_number
 from kerbline.functions import finite, named
+from kerbline.operators.skew import lookup, measured
 from kerbline.operators.stacking import union_all
 
 # Rules that a rental row breaks all by itself.
@@ -78,22 +79,20 @@ def repeated_rental_ids(rentals: DataFrame) -> DataFrame:
 
     ``copies`` counts an id's rows and ``versions`` the different ones among them, so more than
     one version means conflicting deliveries. ``excess_revenue`` is what the id adds to revenue
-    beyond its largest amount.
+    beyond its largest amount. The ids alone are counted first, so only the few rows with a
+    repeated id are compared in full.
     """
+    repeated = rentals.groupBy("rental_id").count().where("count > 1").select("rental_id")
     versions = (
-        rentals.where("rental_id IS NOT NULL")
+        lookup(rentals, measured(repeated), ["rental_id"], "left_semi")
         .groupBy(*schemas.RENTALS.names)
         .agg(F.expr("count(*) AS copies"))
         .withColumn("amount", finite("total_amount"))
     )
-    return (
-        versions.groupBy("rental_id")
-        .agg(
-            *named(
-                copies="sum(copies)",
-                versions="count(*)",
-                excess_revenue="coalesce(sum(amount * copies) - max(amount), 0)",
-            )
+    return versions.groupBy("rental_id").agg(
+        *named(
+            copies="sum(copies)",
+            versions="count(*)",
+            excess_revenue="coalesce(sum(amount * copies) - max(amount), 0)",
         )
-        .where("copies > 1")
     )

@@ -1,4 +1,4 @@
-"""Starting a Spark session and sharing it between concurrent actions."""
+"""Starting a Spark session, asking it about sizes, and sharing it between concurrent actions."""
 
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -24,6 +24,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark expects ``rows`` to have, from file sizes and without running a job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table's estimated size is within the session's broadcast limit."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, so that one's tail overlaps with the next.
 
@@ -37,9 +48,11 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for several actions. Lineage stays, so lost blocks are recomputed."""
+    """Compute ``rows`` once for several actions. Lineage stays, so lost blocks are recomputed."""
     rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # Concurrent actions on an unfilled cache would each compute the rows for themselves.
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

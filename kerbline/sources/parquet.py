@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from kerbline.session import estimated_bytes, shuffle_partitions
 from kerbline.sources.files import literal_path
 
+SMALL_TABLE_BYTES = 4 * 2**20
+
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path``, keeping the order of ``rows``, and return what was written."""
@@ -23,7 +26,10 @@ def replace_partitioned_table(rows: DataFrame, path: str, by: str) -> DataFrame:
 
 def clustered(rows: DataFrame, by: str) -> DataFrame:
     """Bring equal values together for writing few files, splitting any value that is too large."""
-    return rows.hint("rebalance", by)
+    if estimated_bytes(rows) > SMALL_TABLE_BYTES:
+        return rows.hint("rebalance", by)
+    # Rebalancing would give a small table to one task, which then creates every folder in turn.
+    return rows.repartition(shuffle_partitions(rows.sparkSession), by)
 
 
 def _read_back(rows: DataFrame, path: str) -> DataFrame:

@@ -83,15 +83,22 @@ class StoredTable:
         """Replace the whole content."""
         self.replace(self.snapshot.partitions, rows)
 
-    def replace(self, partitions: Collection[str], rows: DataFrame, batch: int = -1) -> None:
+    def append(self, rows: DataFrame, batch: int = -1, into: str | None = None) -> None:
+        """Add rows to their own partitions, or all of them to the one named ``into``."""
+        self.replace([], rows, batch, into)
+
+    def replace(
+        self, partitions: Collection[str], rows: DataFrame, batch: int = -1, into: str | None = None
+    ) -> None:
         """In one step, drop ``partitions``, add ``rows`` and note that ``batch`` was applied."""
         version = self.snapshot.version + 1
         folder = self._files.new_folder(self.folder, f"data-{version:08d}")
         self._written.append(folder)
-        tagged = self._with_partition(rows)
-        if self._partition is not None:
-            tagged = clustered(tagged, "part")
-        tagged.write.parquet(folder.path, mode="append", partitionBy="part")
+        if into or self._partition is None:
+            rows.write.parquet(f"{folder.path}/part={into or NO_PARTITION}")
+        else:
+            tagged = clustered(self._with_partition(rows), "part")
+            tagged.write.parquet(folder.path, mode="append", partitionBy="part")
 
         content = {p: held for p, held in self.snapshot.partitions.items() if p not in partitions}
         for name in self._files.folder_names(folder.path):
@@ -102,8 +109,8 @@ class StoredTable:
         self._remove_own_superseded_data()
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
-        value = F.lit(None) if self._partition is None else self._partition
-        return rows.withColumn("part", F.coalesce(value.cast("string"), F.lit(NO_PARTITION)))
+        value = F.coalesce(self._partition.cast("string"), F.lit(NO_PARTITION))
+        return rows.withColumn("part", value)
 
     def _latest_snapshot(self) -> Snapshot:
         log = f"{self.folder}/_snapshots"

@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbline import schemas
 from kerbline.changes.rentals import RentalStore, start_month
 from kerbline.functions import finite, named
+from kerbline.session import fits_broadcast
 from kerbline.sources.csv_files import stream_csv_tree
 from kerbline.sources.stored_table import StoredTable
-from kerbline.streaming.running import checkpointed, fold_into
+from kerbline.streaming.running import checkpointed, once_per_batch
 
 
 def load_csv_rentals(
@@ -37,23 +38,37 @@ def store_distinct_rentals(
     """Append each different row once, however long after the first its copies arrive.
 
     Copies share their start, so a batch is compared only with the stored rows of its own months.
+    A small batch first narrows those down by hash, so that they are read but not shuffled.
     """
     table = StoredTable(rentals.sparkSession, folder, start_month())
+    table.create_if_missing(rentals.schema)
+    row_hash = F.xxhash64(*rentals.columns)
 
     def store(rows: DataFrame, batch: int) -> None:
-        stored = table.read(table.partitions_of(rows))
-        same = [rows[name].eqNullSafe(stored[name]) for name in rows.columns]
-        table.replace([], rows.join(stored, same, "left_anti"), batch)
+        stored, hashes = table.read(table.partitions_of(rows)), rows.select(row_hash.alias("hash"))
+        if fits_broadcast(hashes):
+            stored = stored.join(hashes, row_hash == hashes.hash, "left_semi")
+        both = stored.selectExpr("*", "true AS seen").union(rows.selectExpr("*", "false"))
+        different = both.groupBy(*rows.columns).agg(F.expr("bool_or(seen) AS seen"))
+        table.append(different.where("NOT seen").drop("seen"), batch)
 
-    return fold_into(table, rentals, DataFrame.distinct, store, every)
+    return once_per_batch(table, rentals, store, every)
 
 
 def merge_rental_updates(
-    updates: DataFrame, store: RentalStore, every: str | None = None
+    updates: DataFrame, store: RentalStore, every: str | None = None, compact_after: int = 20
 ) -> StreamingQuery:
-    """Merge each batch of update messages into a rental store; their order does not matter."""
-    writer = checkpointed(updates, store.table.folder, every)
-    return writer.foreachBatch(lambda batch, _: store.merge(batch)).start()
+    """Merge each batch of update messages into a rental store; their order does not matter.
+
+    Every batch takes effect at once, but months are rewritten only after ``compact_after`` batches.
+    """
+
+    def merge(messages: DataFrame, batch: int) -> None:
+        store.add(messages, batch)
+        if store.pending_batches >= compact_after:
+            store.compact()
+
+    return once_per_batch(store.table, updates, merge, every)
 
 
 def load_totals(rentals: DataFrame, key: str) -> DataFrame:

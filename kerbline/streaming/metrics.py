@@ -13,7 +13,6 @@ from kerbline.functions.times import SECONDS_PER_DAY
 from kerbline.kpis.published import daily_figures, vehicle_type_figures
 from kerbline.kpis.totals import merge_totals, totals_by_vehicle
 from kerbline.operators.intervals import merge_close_intervals
-from kerbline.operators.ordered import Timelines
 from kerbline.sources.stored_table import StoredTable
 from kerbline.streaming.running import fold_into, upsert_into
 
@@ -133,7 +132,7 @@ def keep_user_sessions(
         earliest = rows.select(month_text(utc_day(reach))).first()[0]
         months = [month for month in table.snapshot.partitions if earliest and month >= earliest]
         pieces = table.read(months).unionByName(rows).select("user_id", *as_seconds, *sums)
-        journeys = merge_close_intervals(pieces, Timelines(pieces, ["user_id"]), gap_seconds, sums)
+        journeys = merge_close_intervals(pieces, ["user_id"], gap_seconds, sums)
         table.replace(months, journeys.select("user_id", *as_timestamps, *sums), batch)
 
     return fold_into(table, rentals, reduce, store, every)

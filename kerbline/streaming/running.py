@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbline import schemas
-from kerbline.session import cached
 from kerbline.sources.csv_files import arrival_options
 from kerbline.sources.stored_table import StoredTable
 
@@ -26,28 +25,36 @@ def checkpointed(stream: DataFrame, folder: str, every: str | None) -> DataStrea
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
-def fold_into(
+def once_per_batch(
     table: StoredTable,
     stream: DataFrame,
-    reduce: Callable[[DataFrame], DataFrame],
     store: Callable[[DataFrame, int], None],
     every: str | None,
 ) -> StreamingQuery:
-    """Reduce each batch to rows of the table's shape, and store them exactly once.
+    """Hand each batch to ``store``, which must commit the batch's number together with its rows.
 
-    ``store`` must commit the batch number that it is given together with the rows.
+    After a stop Spark may replay the last batch; the number in the table shows that it is done.
     """
-    table.create_if_missing(reduce(table.spark.createDataFrame([], stream.schema)).schema)
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        if number <= table.snapshot.last_batch:
-            return
-        with cached(reduce(batch)) as rows:
-            store(rows, number)
+        if number > table.snapshot.last_batch:
+            store(batch, number)
 
     return checkpointed(stream, table.folder, every).foreachBatch(on_batch).start()
 
 
+def fold_into(
+    table: StoredTable,
+    stream: DataFrame,
+    reduce: Callable[[DataFrame], DataFrame],
+    store: Callable[[DataFrame, int], None],
+    every: str | None,
+) -> StreamingQuery:
+    """Reduce each batch to rows of the table's shape, and ``store`` those exactly once."""
+    table.create_if_missing(reduce(table.spark.createDataFrame([], stream.schema)).schema)
+    return once_per_batch(table, stream, lambda batch, number: store(reduce(batch), number), every)
+
+
 def upsert_into(
     table: StoredTable, aggregate: DataFrame, key: str, every: str | None
 ) -> StreamingQuery:

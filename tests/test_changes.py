@@ -31,17 +31,26 @@ def stop(*_):
 
 
 def test_a_merge_moves_a_rental_between_months_and_leaves_the_others(spark, store):
-    may = store.read(["2024-05"]).inputFiles()
+    may = store.table.read(["2024-05"]).inputFiles()
     store.merge(messages(spark, update(1, 0, "amend", rental("a", APRIL, total_amount=None))))
-    assert store.read(["2024-03"]).count() == 0
-    april = store.read(["2024-04"]).select("rental_id", "total_amount")
+    assert store.table.snapshot.partitions.keys() == {"2024-04", "2024-05"}
+    april = store.table.read(["2024-04"]).select("rental_id", "total_amount")
     assert_same_rows(april, [("a", None), ("b", 10.0)])
-    assert store.read(["2024-05"]).inputFiles() == may
+    assert store.table.read(["2024-05"]).inputFiles() == may
 
 
-def test_an_older_message_cannot_revive_a_cancelled_rental(spark, store):
-    store.merge(messages(spark, update(1, 5, "Cancel", {"rental_id": "a"})))
-    store.merge(messages(spark, update(2, 4, "amend", rental("a"))))
+def test_added_changes_show_at_once_without_rewriting_a_month(spark, store):
+    files = set(store.table.read().inputFiles())
+    store.add(messages(spark, update(1, 0, "cancel", {"rental_id": "a"})))
+    assert files < set(store.table.read().inputFiles())
+    assert_same_rows(store.read().select("rental_id"), [("b",), ("c",), (None,)])
+
+
+@pytest.mark.parametrize("first", [RentalStore.add, RentalStore.merge])
+@pytest.mark.parametrize("second", [RentalStore.add, RentalStore.merge])
+def test_an_older_message_cannot_revive_a_cancelled_rental(spark, store, first, second):
+    first(store, messages(spark, update(1, 5, "Cancel", {"rental_id": "a"})))
+    second(store, messages(spark, update(2, 4, "amend", rental("a"))))
     assert_same_rows(store.read().select("rental_id"), [("b",), ("c",), (None,)])
 
 
@@ -68,7 +77,8 @@ def test_a_refresh_stopped_between_its_two_tables_is_finished_by_running_again(
     assert_same_rows(
         daily.table.read(), [("2024-04-08", 2, 20.0, 10.0, True), ("2024-05-08", 0, 10.0, 10.0, False)]
     )
-    assert_same_rows(store.read(["2024-04"]).select("rental_id"), [("a",), ("b",)])
+    april = store.read().where("rental_start_time LIKE '2024-04%'")
+    assert_same_rows(april.select("rental_id"), [("a",), ("b",)])
 
 
 def test_inventory_extracts_merge_in_parts_and_twice_as_in_one(spark, awkward_dir, tmp_path):

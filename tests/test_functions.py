@@ -1,6 +1,9 @@
 """Column expressions and the typed rental facts."""
 
-from datetime import date
+import re
+from calendar import timegm
+from contextlib import suppress
+from datetime import date, datetime
 from decimal import Decimal
 from math import inf, nan, pi
 
@@ -44,6 +47,28 @@ def test_times_are_strict_utc_whatever_the_session(spark, session):
     assert days == [date(1970, 1, 1), date(1969, 12, 31), date(2024, 3, 10)]
 
 
+def test_no_near_miss_passes_for_a_time(spark):
+    """Every text within two edits of a time, against a pattern and Python's own calendar."""
+
+    def edits(text):
+        return {
+            text[:at] + letter + text[at + dropped :]
+            for at in range(len(text) + 1)
+            for letter in ("", *"09-+: .TZ\t")
+            for dropped in (0, 1)
+        }
+
+    def strictly(text):
+        with suppress(ValueError):
+            if re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", text):
+                return timegm(datetime.fromisoformat(text).timetuple())
+        return None
+
+    texts = sorted({twice for once in edits("2124-12-21 13:45:56") for twice in edits(once)})
+    texts += ["2024-01-01 1:2:3:00", "2024-01-01 1:2+3:00", "2024-01-01 10 +1:00", "2024-01-01 1:2:3+01"]
+    assert evaluate(spark, epoch_seconds("value"), texts) == [strictly(text) for text in texts]
+
+
 def test_finite_drops_nan_and_infinities(spark):
     values = [1.5, -1e308, nan, inf, -inf, None]
     assert evaluate(spark, finite("value"), values, "double") == [1.5, -1e308, *[None] * 4]
@@ -88,5 +113,5 @@ def test_facts_keep_negative_lengths_and_timed_drops_them(spark):
 def test_filtering_on_times_parses_once_and_reads_only_what_is_used(spark, small_dir, capsys):
     timed(Tables.parquet(spark, small_dir).facts).select("hours").explain("formatted")
     plan = capsys.readouterr().out
-    assert plan.count("RLIKE(rental_start_time") == 1
+    assert plan.count("try_cast(rental_start_time") == 1
     assert "ReadSchema: struct<rental_start_time:string,rental_end_time:string>" in plan

@@ -108,8 +108,7 @@ def test_intervals_within_the_gap_are_merged(intervals, spans):
                 merged.append((key, start, end, 1))
         expected += merged
     counted = intervals.withColumn("pieces", F.lit(1))
-    timelines = Timelines(intervals, ["key"])
-    assert_same_rows(merge_close_intervals(counted, timelines, STEP, ["pieces"]), expected)
+    assert_same_rows(merge_close_intervals(counted, ["key"], STEP, ["pieces"]), expected)
 
 
 def test_all_overlapping_pairs_are_found(intervals, spans):

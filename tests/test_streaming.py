@@ -93,11 +93,12 @@ def test_distinct_rentals_ignore_a_whole_second_delivery(eventful_run, deliver,
     assert_matches_sql(table, awkward_dir, "SELECT DISTINCT * FROM rental_transactions")
 
 
-def test_update_merge(spark, eventful_run, awkward_dir, tmp_path):
+@pytest.mark.parametrize("compact_after", [1, 20])
+def test_update_merge(spark, eventful_run, awkward_dir, tmp_path, compact_after):
     def start(updates, folder):
         store = RentalStore(spark, folder)
         store.load_if_missing(Tables.parquet(spark, awkward_dir).rentals)
-        return loading.merge_rental_updates(updates, store)
+        return loading.merge_rental_updates(updates, store, compact_after=compact_after)
 
     eventful_run(start, "rental_updates")
     merged = RentalStore(spark, f"{tmp_path}/table").read()
