@@ -54,10 +54,11 @@ def user_rfm_scores(facts: DataFrame) -> DataFrame:
     values score alike. That is the number of quintile boundaries below the user's value, which
     needs twelve exact boundaries and no ranking of the users.
     """
+    spending = exact_cent_sums("amount")
     users = materialize(
         dated(facts.where("user_id IS NOT NULL"))
         .groupBy("user_id")
-        .agg(*named(recency="unix_date(max(day))", frequency="count(*)"), *exact_cent_sums("amount"))
+        .agg(*named(recency="max(unix_date(day))", frequency="count(*)"), *spending)
         .withColumn("monetary", F.expr("nvl(double(exact_sum), 0) + nvl(oversize_sum, 0)"))
     )
     measures = ("recency", "frequency", "monetary")
@@ -79,7 +80,7 @@ def user_rfm_scores(facts: DataFrame) -> DataFrame:
 
 
 def revenue_concentration(facts: DataFrame) -> DataFrame:
-    """The revenue of each percent of the paying users, biggest spenders first, and its running share."""
+    """Revenue and its running share per percent of the paying users, biggest spenders first."""
     spending = materialize(
         facts.where("user_id IS NOT NULL")
         .groupBy("user_id")
@@ -105,7 +106,11 @@ def revenue_concentration(facts: DataFrame) -> DataFrame:
         )
         .where("users > 0")
         .groupBy("top_percent")
-        .agg(*named(users="sum(users)", revenue="sum(users * spending)", min_spending="min(spending)"))
+        .agg(
+            *named(
+                users="sum(users)", revenue="sum(users * spending)", min_spending="min(spending)"
+            )
+        )
     )
     # At most a hundred rows are left for these windows.
     so_far = F.sum("revenue").over(Window.orderBy("top_percent"))
@@ -138,8 +143,10 @@ def linked_user_accounts(users: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def _account_links(users: DataFrame) -> DataFrame:
-    """An edge from each account to the first that shares a detail: one per account, not per pair."""
-    details = ", ".join(f"IF({real}, '{kind}:' || {form}, NULL)" for kind, (form, real) in CONTACTS.items())
+    """An edge from each account to the first with the same detail, rather than one per pair."""
+    details = ", ".join(
+        f"IF({real}, '{kind}:' || {form}, NULL)" for kind, (form, real) in CONTACTS.items()
+    )
     contacts = users.selectExpr("user_id AS src", f"explode(array({details})) AS contact").dropna()
     shared = (
         contacts.groupBy("contact")

@@ -59,10 +59,9 @@ def approx_rolling_active_users(facts: DataFrame) -> DataFrame:
         .groupBy("day")
         .agg(*named(rentals="count(*)", users=_distinct_sketch("user_id")))
     )
+    merged = f"theta_union_agg(users, {SKETCH_BITS})"
     estimates = {
-        f"users_{length}d": (
-            f"theta_sketch_estimate(theta_union_agg(users, {SKETCH_BITS}) FILTER (WHERE age < {length}))"
-        )
+        f"users_{length}d": f"theta_sketch_estimate({merged} FILTER (WHERE age < {length}))"
         for length in windows
     }
     return (

@@ -77,14 +77,14 @@ def vehicle_turnaround(facts: DataFrame) -> DataFrame:
 
 
 def double_bookings(facts: DataFrame) -> DataFrame:
-    """The pairs of rental ids that hold one vehicle at the same time, with their longest overlap."""
+    """The pairs of rental ids that hold one vehicle at once, with their longest overlap."""
     hires = facts.where("rental_id IS NOT NULL AND vehicle_id IS NOT NULL")
     pairs = overlapping_pairs(timed(hires), Timelines(hires, ["vehicle_id"]), "rental_id")
     return pairs.toDF("vehicle_id", "first_rental_id", "second_rental_id", "overlap_seconds")
 
 
 def peak_concurrent_rentals(facts: DataFrame) -> DataFrame:
-    """The most rentals out at once and when that first happened, per pickup location and overall."""
+    """The most rentals out at once and when that first happened, per location and overall."""
     scoped = timed(facts).selectExpr(
         "stack(2, 'location', pickup_location, 'all', NULL) AS (scope, pickup_location)",
         "started",
@@ -92,7 +92,10 @@ def peak_concurrent_rentals(facts: DataFrame) -> DataFrame:
     )
     scoped = scoped.where("scope = 'all' OR pickup_location IS NOT NULL")
     return peak_overlap(scoped, ["scope", "pickup_location"]).selectExpr(
-        "scope", "pickup_location", "peak AS peak_rentals", "timestamp_seconds(peak_at) AS peak_time"
+        "scope",
+        "pickup_location",
+        "peak AS peak_rentals",
+        "timestamp_seconds(peak_at) AS peak_time",
     )
 
 

@@ -81,8 +81,9 @@ def fleet_rebalancing_plan(facts: DataFrame, locations: DataFrame) -> DataFrame:
     for end in ("pickup_location", "dropoff_location"):
         placed = by_location_number(positions, end).select(end)
         routes = lookup(routes, placed, [end], "left_semi", like=facts)
+    gains = "stack(2, pickup_location, -rentals, dropoff_location, rentals) AS (id, gain)"
     sites = (
-        routes.selectExpr("stack(2, pickup_location, -rentals, dropoff_location, rentals) AS (id, gain)")
+        routes.selectExpr(gains)
         .groupBy("id")
         .agg(F.expr("sum(gain) AS surplus"))
         .join(by_location_number(positions, "id"), "id")

@@ -9,7 +9,7 @@ from kerbline.functions import month_text, named, utc_day
 from kerbline.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR
 from kerbline.kpis.totals import rental_totals
 from kerbline.operators.ordered import exact_percentiles
-from kerbline.operators.skew import lookup, measured
+from kerbline.operators.skew import lookup
 from kerbline.sources.scratch import materialize
 
 DAYS_PER_STRETCH = 512
@@ -78,7 +78,11 @@ def vehicle_type_monthly_growth(facts: DataFrame, vehicles: DataFrame) -> DataFr
     }
     ratios = {name: _revenue_per(F.sum("revenue").over(span)) for name, span in divisors.items()}
     return months.select(
-        "vehicle_type", *named(rental_month=month_text("month")), "rentals", "revenue", *named(**ratios)
+        "vehicle_type",
+        month_text("month").alias("rental_month"),
+        "rentals",
+        "revenue",
+        *named(**ratios),
     )
 
 
@@ -134,7 +138,8 @@ def _per_day(pieces: DataFrame, *figures: str) -> DataFrame:
     """
     sums = named(**{name: f"sum({name})" for name in figures})
     stretches = f"sequence(first - pmod(first, {DAYS_PER_STRETCH}), last, {DAYS_PER_STRETCH})"
-    cut = named(first="greatest(first, stretch)", last=f"least(last, stretch + {DAYS_PER_STRETCH - 1})")
+    stretch_end = f"stretch + {DAYS_PER_STRETCH - 1}"
+    cut = named(first="greatest(first, stretch)", last=f"least(last, {stretch_end})")
     return (
         pieces.withColumn("stretch", F.expr(f"explode({stretches})"))
         .groupBy(*cut)

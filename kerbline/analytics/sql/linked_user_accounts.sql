@@ -1,5 +1,7 @@
 WITH RECURSIVE details AS (
-    SELECT user_id, 'email' AS kind, trim(email, ' ') AS detail FROM users WHERE contains(email, '@')
+    SELECT user_id, 'email' AS kind, trim(email, ' ') AS detail
+    FROM users
+    WHERE contains(email, '@')
     UNION ALL
     SELECT user_id, 'phone', regexp_replace(phone_number, '[^0-9]', '', 'g')
     FROM users

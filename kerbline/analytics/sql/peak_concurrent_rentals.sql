@@ -9,7 +9,8 @@ levels AS (
     SELECT
         scope,
         pickup_location,
-        sum(step) OVER (PARTITION BY scope, pickup_location ORDER BY moment)::BIGINT AS peak_rentals,
+        sum(step) OVER (PARTITION BY scope, pickup_location ORDER BY moment)::BIGINT
+            AS peak_rentals,
         moment AS peak_time
     FROM (SELECT *, unnest([started, ended]) AS moment, unnest([1, -1]) AS step FROM scoped)
 )

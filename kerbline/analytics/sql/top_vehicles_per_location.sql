@@ -1,7 +1,8 @@
 SELECT
     pickup_location,
-    row_number() OVER (PARTITION BY pickup_location ORDER BY round(revenue, 2) DESC, vehicle_id)::INT
-        AS position,
+    row_number() OVER (
+        PARTITION BY pickup_location ORDER BY round(revenue, 2) DESC, vehicle_id
+    )::INT AS position,
     vehicle_id,
     rentals,
     revenue

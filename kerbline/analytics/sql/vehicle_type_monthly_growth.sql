@@ -19,7 +19,8 @@ compared AS (
         ) AS month_before,
         (
             SELECT revenue FROM monthly o
-            WHERE o.month_no + 12 = m.month_no AND o.vehicle_type IS NOT DISTINCT FROM m.vehicle_type
+            WHERE o.month_no = m.month_no - 12
+                AND o.vehicle_type IS NOT DISTINCT FROM m.vehicle_type
         ) AS year_before
     FROM monthly m
 )

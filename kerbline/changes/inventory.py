@@ -90,7 +90,8 @@ def rentals_by_vehicle_status(
     so rentals are never joined to every version of their vehicle.
     """
     records = vehicles.unionByName(extracts)
-    timelines = Timelines(facts.select("vehicle_id").union(records.select("vehicle_id")), ["vehicle_id"])
+    vehicle_ids = facts.select("vehicle_id").union(records.select("vehicle_id"))
+    timelines = Timelines(vehicle_ids, ["vehicle_id"])
     pickups = dated(facts).selectExpr("vehicle_id", "started AS second", "1 AS rentals", "amount")
     moments = (
         timelines.gather(pickups.unionByName(_status_reports(records), allowMissingColumns=True))

@@ -33,7 +33,7 @@ def daily_metrics_late_refresh(
     output_dir: str | None = None,
     as_of: date = date(2024, 12, 1),
 ) -> DataFrame:
-    """Publish the daily figures as known on a day, then refresh the days that later updates touch."""
+    """Publish the daily figures as known on a day, then refresh those that later updates touch."""
     tables = Tables.parquet(spark, data_dir)
     folder = f"{output_folder(spark, output_dir)}/daily_refresh"
     rentals = RentalStore(spark, f"{folder}/rentals")

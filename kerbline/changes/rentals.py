@@ -26,7 +26,10 @@ def start_month() -> Column:
 def as_records(rentals: DataFrame) -> DataFrame:
     """Rentals in their stored form, which no message has changed yet."""
     return rentals.selectExpr(
-        "timestamp(NULL) AS received_at", "bigint(NULL) AS update_id", "false AS cancelled", *COLUMNS
+        "timestamp(NULL) AS received_at",
+        "bigint(NULL) AS update_id",
+        "false AS cancelled",
+        *COLUMNS,
     )
 
 

@@ -50,10 +50,11 @@ def vehicle_type_figures(totals: DataFrame, *extra: Column) -> DataFrame:
 
 def top_vehicles(facts: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Rentals and revenue of every vehicle type and brand, the most rented first."""
+    offer = ("vehicle_type", "brand")
     return (
-        totals_by_vehicle(facts, vehicles, "vehicle_type", "brand")
-        .select("vehicle_type", "brand", *named(total_rentals="transactions", total_revenue="revenue"))
-        .orderBy(F.desc("total_rentals"), *map(F.asc_nulls_last, ("vehicle_type", "brand")))
+        totals_by_vehicle(facts, vehicles, *offer)
+        .select(*offer, *named(total_rentals="transactions", total_revenue="revenue"))
+        .orderBy(F.desc("total_rentals"), *map(F.asc_nulls_last, offer))
     )
 
 

@@ -35,7 +35,7 @@ class Question:
         return save_result(spark, self.sql(database), f"{results}/{self.name}", file_format)
 
     def listing(self, answer: DataFrame) -> DataFrame:
-        """An answer as ``question``, ``position``, ``label`` and ``value``, to stack with others."""
+        """An answer as ``question``, ``position``, ``label`` and ``value``, for stacking."""
         order = "ORDER BY round(value, 2) DESC NULLS LAST, label NULLS LAST"
         return answer.selectExpr(
             f"'{self.name}' AS question",

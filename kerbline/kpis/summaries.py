@@ -100,7 +100,7 @@ def location_utilization(facts: DataFrame) -> DataFrame:
 
 
 def user_metrics_typed(facts: DataFrame) -> DataFrame:
-    """Exact spending, row count and mean hours per user. A figure too large for its type is null."""
+    """Exact spending, row count and mean hours per user; null if too large for the type."""
     totals = facts.groupBy("user_id").agg(
         *exact_cent_sums("amount"), *named(rentals="count(*)", hours="avg(hours)")
     )

@@ -4,7 +4,7 @@ Every part of the score is a surprise on one scale, roughly the negative logarit
 something that extreme happens. The parts can therefore be added, and the largest is the reason.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from kerbline.dimensions import with_vehicle_details
@@ -17,13 +17,31 @@ from kerbline.sources.scratch import materialize
 QUARTILES_TO_DEVIATION = 1.349
 SMALLEST_DEVIATION = 0.05
 
-# Things that should not happen, by the part of the score that they belong to.
+# Per part of the score: a deviation in logarithms, and the things that should never happen.
+DEVIATIONS = {
+    "price": "ln(amount) - prediction",
+    "length": "ln(hours)",
+    "account": "ln(amount) - try_divide(log_spending - ln(amount), paid_rentals - 1)",
+}
 FLAGS = {
-    "price": ("total_amount <= 0 OR (amount IS NULL AND total_amount IS NOT NULL)",),
-    "length": ("seconds <= 0",),
-    "account": ("listed IS NULL", "day < signed_up", "day > licence_expiry"),
+    "price": {"no_real_amount": "total_amount IS NOT NULL AND nvl(amount, 0) <= 0"},
+    "length": {"no_real_length": "seconds <= 0"},
+    "account": {
+        "unknown_account": "listed IS NULL",
+        "before_sign_up": "day < signed_up",
+        "licence_expired": "day > licence_expiry",
+    },
 }
 PARTS = ("price", "length", "route", "account")
+SHOWN = {
+    "rental_id": "rental_id",
+    "user_id": "user_id",
+    "vehicle_id": "vehicle_id",
+    "start_time": "timestamp_seconds(started)",
+    "rental_hours": "hours",
+    "total_amount": "total_amount",
+    "expected_amount": "exp(prediction)",
+}
 
 
 def suspicious_rental_scores(facts: DataFrame, users: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -37,38 +55,20 @@ def suspicious_rental_scores(facts: DataFrame, users: DataFrame, vehicles: DataF
         How seldom the pickup location sends a vehicle to that drop-off.
     ``account_score``
         An unknown account, a rental before sign-up or on an expired licence, or an amount far
-        above the account's other rentals.
+        from those of the account's other rentals.
     """
-    rentals = materialize(_with_deviations(_in_context(facts, users, vehicles)))
-    flags = [flag for part in FLAGS.values() for flag in part]
-    deviations = ("price_gap", "length_gap", "habit_gap")
-    usual = rentals.agg(
-        *named(rentals="count(*)", flagged=f"array({', '.join(f'count_if({f})' for f in flags)})"),
-        *named(**{name: f"percentile_approx({name}, array(.25, .5, .75), 1000)" for name in deviations}),
-    ).first()
-    rarity = {
-        flag: f"IF({flag}, ln({usual.rentals + 1} / {count + 1}), 0)"
-        for flag, count in zip(flags, usual.flagged, strict=True)
-    }
-    graded = {
-        "price": _surprise("price_gap", usual.price_gap),
-        "length": _surprise("length_gap", usual.length_gap),
-        "route": "nvl(route_surprise, 0)",
-        "account": _surprise("greatest(habit_gap, 0)", usual.habit_gap),
-    }
-    scores = {
-        f"{part}_score": " + ".join([graded[part], *(rarity[flag] for flag in FLAGS.get(part, ()))])
-        for part in PARTS
-    }
+    flags = {name: test for own in FLAGS.values() for name, test in own.items()}
+    evidence = named(**SHOWN, **DEVIATIONS, **flags, route="nvl(route_surprise, 0)")
+    rentals = materialize(_in_context(facts, users, vehicles).select(*evidence))
+
+    quartiles = {part: f"percentile_approx({part}, array(.25, .5, .75), 1000)" for part in FLAGS}
+    occurrences = {name: f"count_if({name})" for name in flags}
+    usual = rentals.agg(*named(rentals="count(*)", **quartiles, **occurrences)).first()
+
+    scores = {f"{part}_score": _score(part, usual) if part in FLAGS else part for part in PARTS}
     largest = ", ".join(f"struct({part}_score AS score, '{part}' AS part)" for part in PARTS)
-    return rentals.select(
-        "rental_id",
-        "user_id",
-        "vehicle_id",
-        *named(start_time="timestamp_seconds(started)", rental_hours="hours"),
-        "total_amount",
-        *named(expected_amount="exp(prediction)", **scores),
-    ).select("*", *named(score=" + ".join(scores), main_reason=f"greatest({largest}).part"))
+    verdict = named(score=" + ".join(scores), main_reason=f"greatest({largest}).part")
+    return rentals.select(*SHOWN, *named(**scores)).select("*", *verdict)
 
 
 def _in_context(facts: DataFrame, users: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -86,7 +86,8 @@ def _in_context(facts: DataFrame, users: DataFrame, vehicles: DataFrame) -> Data
     rentals = with_vehicle_details(facts, vehicles, *VEHICLE_DETAILS)
     prices = fit_price_model(rentals.where("amount > 0 AND hours > 0"))
     rentals = (prices or EffectsModel("double(NULL)")).predict(rentals)
-    rentals = lookup(rentals, measured(habits.join(accounts, "user_id", "left")), ["user_id"], like=facts)
+    histories = measured(habits.join(accounts, "user_id", "left"))
+    rentals = lookup(rentals, histories, ["user_id"], like=facts)
     route = ["pickup_location", "dropoff_location"]
     return lookup(rentals, measured(_route_surprises(facts)), route, like=facts)
 
@@ -104,19 +105,10 @@ def _route_surprises(facts: DataFrame) -> DataFrame:
     )
 
 
-def _with_deviations(rentals: DataFrame) -> DataFrame:
-    """The columns that scoring needs, with three deviations as differences of logarithms."""
-    other_rentals = "try_divide(log_spending - ln(amount), paid_rentals - 1)"
-    return rentals.select(
-        *("rental_id", "user_id", "vehicle_id", "started", "day", "seconds", "hours"),
-        *("total_amount", "amount", "prediction", "route_surprise"),
-        *("listed", "signed_up", "licence_expiry"),
-        *named(
-            price_gap="ln(amount) - prediction",
-            length_gap="ln(hours)",
-            habit_gap=f"ln(amount) - {other_rentals}",
-        ),
-    )
+def _score(part: str, usual: Row) -> str:
+    """The surprise of a part's deviation, plus that of each of its flags that is raised."""
+    raised = [f"IF({flag}, ln({usual.rentals + 1} / {usual[flag] + 1}), 0)" for flag in FLAGS[part]]
+    return " + ".join([_surprise(part, usual[part]), *raised])
 
 
 def _surprise(value: str, quartiles: list[float] | None) -> str:

@@ -52,10 +52,11 @@ def user_churn_model(facts: DataFrame, cutoff: date, horizon_days: int = 90) ->
 
 def _user_snapshots(facts: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
     """Each user's history and outcome as of the cut-off and of the training days before it."""
+    age = f"datediff(DATE '{cutoff}', day) - periods_back * {horizon_days}"
     return (
         dated(facts.where("user_id IS NOT NULL"))
         .withColumn("periods_back", F.expr(f"explode(sequence(0, {TRAINING_PERIODS}))"))
-        .withColumn("age", F.expr(f"datediff(DATE '{cutoff}', day) - periods_back * {horizon_days}"))
+        .withColumn("age", F.expr(age))
         .groupBy("user_id", "periods_back")
         .agg(
             *named(

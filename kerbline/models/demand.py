@@ -20,7 +20,7 @@ SHARE_HALF_LIFE_DAYS = 120
 
 
 def location_demand_forecast(facts: DataFrame, cutoff: date, days: int = 28) -> DataFrame:
-    """Predicted and actual pickups on ``days`` days from ``cutoff``, for each location seen before."""
+    """Predicted and actual pickups for ``days`` days from ``cutoff``, per location seen before."""
     daily = materialize(
         dated(facts.where("pickup_location IS NOT NULL"))
         .groupBy("pickup_location", F.datediff("day", F.lit(cutoff)).alias("offset"))
@@ -28,7 +28,8 @@ def location_demand_forecast(facts: DataFrame, cutoff: date, days: int = 28) ->
     )
     past = daily.where("offset < 0")
     # One row per day of a fixed span, however many locations and rentals there are.
-    totals = dict(past.where(f"offset >= -{HISTORY_DAYS}").groupBy("offset").sum("pickups").collect())
+    company = past.where(f"offset >= -{HISTORY_DAYS}").groupBy("offset").sum("pickups")
+    totals = dict(company.collect())
     weight_of_all = sum(n * 2 ** (offset / SHARE_HALF_LIFE_DAYS) for offset, n in totals.items())
     per_weight = company_forecast(totals, days) / (weight_of_all or 1)
 
@@ -37,7 +38,7 @@ def location_demand_forecast(facts: DataFrame, cutoff: date, days: int = 28) ->
         past.groupBy("pickup_location")
         .agg(weight)
         .select("*", F.posexplode(F.lit(per_weight.tolist())).alias("offset", "per_weight"))
-        .join(daily.where(f"offset BETWEEN 0 AND {days - 1}"), ["pickup_location", "offset"], "left")
+        .join(daily.where("offset >= 0"), ["pickup_location", "offset"], "left")
         .selectExpr(
             "pickup_location",
             f"date_add(DATE '{cutoff}', offset) AS forecast_date",

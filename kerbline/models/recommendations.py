@@ -71,4 +71,5 @@ def _shelved_offers(taken: DataFrame) -> DataFrame:
     ranked = with_preceding(
         offers, ["shelf"], [F.desc("users"), *OFFER], magnitude_block("-users"), ahead=(F.sum, "1L")
     )
-    return ranked.fillna({"ahead": 0}).join(shelves.select("shelf", *named(shelf_share=share)), "shelf")
+    shares = shelves.select("shelf", share.alias("shelf_share"))
+    return ranked.fillna({"ahead": 0}).join(shares, "shelf")

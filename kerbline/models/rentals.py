@@ -65,7 +65,8 @@ def rental_duration_model(facts: DataFrame, vehicles: DataFrame, cutoff: date) -
 
     The model learns only from rentals that had already ended at the cut-off.
     """
-    typed, midnight = with_vehicle_details(facts, vehicles, "vehicle_type"), midnight_seconds(cutoff)
+    typed = with_vehicle_details(facts, vehicles, "vehicle_type")
+    midnight = midnight_seconds(cutoff)
     examples = where_parsed(typed, f"started < ended AND ended < {midnight}").selectExpr(
         "day", "vehicle_type", "user_id", "pickup_location", "ln(hours) AS label"
     )
@@ -81,4 +82,6 @@ def rental_duration_model(facts: DataFrame, vehicles: DataFrame, cutoff: date) -
 
 def _predicted(model: EffectsModel | None, rows: DataFrame) -> DataFrame:
     """The rows with their prediction; without a model nothing can be said about any."""
-    return model.predict(rows) if model else rows.where("false").withColumn("prediction", F.lit(0.0))
+    if model is None:
+        return rows.where("false").withColumn("prediction", F.lit(0.0))
+    return model.predict(rows)

@@ -23,8 +23,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         links = edges.where("src <> dst").selectExpr("least(src, dst)", "greatest(src, dst)")
         links = materialize(links.toDF("src", "dst").distinct())
         tasks, seed = tasks_for(links, edges_per_task), len(steps)
+        priorities = [f"xxhash64({end}, {seed}) AS {end}_priority" for end in ("src", "dst")]
         labels = (
-            links.selectExpr("*", *[f"xxhash64({end}, {seed}) AS {end}_priority" for end in links.columns])
+            links.selectExpr("*", *priorities)
             .groupBy(F.expr(f"pmod(xxhash64(src, dst), {tasks})"))
             .applyInPandas(_label_part, f"node {node_type}, label {node_type}")
             .groupBy("node")

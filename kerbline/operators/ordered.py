@@ -112,15 +112,16 @@ def exact_percentiles(
         rows.groupBy(*keys, F.expr(f"{value} AS value"))
         .agg(F.expr(f"count({value}) AS copies"))
         .where("copies > 0")
-        .select("value", "copies", *named(slot=F.struct(*keys, *named(block=magnitude_block("value")))))
+        .withColumn("block", magnitude_block("value"))
+        .select("value", "copies", F.struct(*keys, "block").alias("slot"))
     )
     group = [f"slot.{key}" for key in keys]
-    blocks = histogram.groupBy("slot").agg(F.expr("sum(copies) AS size"))
-    blocks = blocks.withColumns(
-        {
-            "before": F.coalesce(F.sum("size").over(_earlier_rows(group, ["slot.block"])), F.lit(0)),
-            "total": F.sum("size").over(Window.partitionBy(*group)),
-        }
+    blocks = (
+        histogram.groupBy("slot")
+        .agg(F.expr("sum(copies) AS size"))
+        .withColumn("before", F.sum("size").over(_earlier_rows(group, ["slot.block"])))
+        .withColumn("total", F.sum("size").over(Window.partitionBy(*group)))
+        .fillna({"before": 0})
     )
     positions = {f"p{percent}": f"(total * {percent} + 99) DIV 100" for percent in percents}
     wanted = " OR ".join(f"{at} BETWEEN before + 1 AND before + size" for at in positions.values())

@@ -39,15 +39,14 @@ def nearest(points: DataFrame, targets: DataFrame) -> DataFrame:
         .groupBy(*CELL)
         .agg(F.expr("array(min(struct(id, position)), max(struct(id, position))) AS witnesses"))
     )
+    fitting_level = f"int(least(greatest(ceil(log(4, radius)), {LEVELS[0]}), {LEVELS[-1]}))"
     searches = (
         lookup(_in_cells(points, LEVELS), witnesses, CELL, "inner")
         .select("id", "position", F.explode("witnesses").alias("witness"))
         .where("witness.id <> id")
         .groupBy("id", "position")
         .agg(F.min(great_circle_km("position", "witness.position") + ROUNDING_KM).alias("radius"))
-        .withColumn(
-            "level", F.expr(f"int(least(greatest(ceil(log(4, radius)), {LEVELS[0]}), {LEVELS[-1]}))")
-        )
+        .withColumn("level", F.expr(fitting_level))
     )
     return (
         _search(searches, targets, LEVELS)
@@ -65,7 +64,7 @@ def _cell_of(coordinate: str) -> str:
 def _in_cells(rows: DataFrame, levels: Sequence[int]) -> DataFrame:
     """Each row once per level, with the cell that it lies in."""
     located = rows.select(
-        "*", space_coordinates("position").alias("space"), F.explode(F.lit([*levels])).alias("level")
+        "*", *named(space=space_coordinates("position"), level=F.explode(F.lit([*levels])))
     )
     return located.select("*", *named(**{axis: _cell_of(f"space.{axis}") for axis in AXES}))
 

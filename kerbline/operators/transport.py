@@ -8,7 +8,6 @@ of all distances is ever needed.
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kerbline.functions import space_coordinates
 from kerbline.operators.spatial import nearest

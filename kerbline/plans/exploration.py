@@ -1,4 +1,4 @@
-"""A first look at a new set of CSV inputs: their types and statistics, and the exploratory tables."""
+"""A first look at new CSV inputs: their types and statistics, and the exploratory tables."""
 
 import logging
 from functools import partial
@@ -16,13 +16,24 @@ from kerbline.sources.csv_files import read_csv_inferred
 from kerbline.sources.parquet import replace_table
 from kerbline.sources.tables import Tables
 
-FACT_COLUMNS = ("rental_id", "user_id", "vehicle_id", "pickup_location", "day", "amount", "seconds", "hours")
+FACT_COLUMNS = (
+    "rental_id",
+    "user_id",
+    "vehicle_id",
+    "pickup_location",
+    "day",
+    "amount",
+    "seconds",
+    "hours",
+)
 LONGER_PREVIEWS = {"location_kpi_wide": 10}
 
 log = logging.getLogger(__name__)
 
 
-def explore(spark: SparkSession, csv_folder: str, output: str, multiline: bool = False) -> DataFrame:
+def explore(
+    spark: SparkSession, csv_folder: str, output: str, multiline: bool = False
+) -> DataFrame:
     """Profile the four inputs, and write and preview the exploratory tables below ``output``.
 
     Returns the sizes of the daily and per-user tables. Inferred types are only reported: the

@@ -4,7 +4,7 @@ A job is a few independent steps, which run side by side. Parsing is the dear pa
 rentals, so they are parsed once and only the columns that the steps use are kept for them.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,10 +22,10 @@ Published = dict[str, DataFrame]
 
 @dataclass(frozen=True)
 class Step:
-    """One KPI table, named after the function that builds it from the facts and a dimension."""
+    """One KPI table, named after the function that builds it from the facts and dimensions."""
 
     build: Callable[..., DataFrame]
-    dimension: str | None = None
+    dimensions: tuple[str, ...] = ()
     also_by_revenue: str | None = None
 
     def run(self, publisher: Publisher, *inputs: DataFrame) -> Published:
@@ -47,15 +47,15 @@ class Job:
 
 VEHICLE_LOCATION = Job(
     steps=(
-        Step(published.location_performance, "locations", also_by_revenue="top_locations"),
-        Step(published.vehicle_type_performance, "vehicles"),
-        Step(published.top_vehicles, "vehicles"),
+        Step(published.location_performance, ("locations",), also_by_revenue="top_locations"),
+        Step(published.vehicle_type_performance, ("vehicles",)),
+        Step(published.top_vehicles, ("vehicles",)),
     ),
     columns=("rental_id", "vehicle_id", "pickup_location", "amount", "hours"),
 )
 USER_TRANSACTIONS = Job(
     steps=(
-        Step(published.user_metrics, "users", also_by_revenue="top_users"),
+        Step(published.user_metrics, ("users",), also_by_revenue="top_users"),
         Step(published.daily_metrics),
         Step(published.avg_transaction_value),
     ),
@@ -63,16 +63,16 @@ USER_TRANSACTIONS = Job(
 )
 
 
-def run_jobs(jobs: Iterable[Job], inputs: Tables, publisher: Publisher) -> Published:
+def run_jobs(jobs: Sequence[Job], inputs: Tables, publisher: Publisher) -> Published:
     """Publish the tables of some jobs from one pass over the rentals, and return them by name.
 
     All inputs are opened first, so a missing one fails the run before any table is replaced.
     """
-    steps = {step: job.columns for job in jobs for step in job.steps}
-    facts = inputs.facts.select(*sorted({name for names in steps.values() for name in names}))
+    facts = inputs.facts.select(*sorted({name for job in jobs for name in job.columns}))
     actions = [
-        partial(step.run, publisher, facts, *([inputs.read(step.dimension)] if step.dimension else []))
-        for step in steps
+        partial(step.run, publisher, facts, *map(inputs.read, step.dimensions))
+        for job in jobs
+        for step in job.steps
     ]
     with cached(facts):
         results = run_together(publisher.spark, actions)

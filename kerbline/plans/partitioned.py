@@ -13,7 +13,7 @@ from kerbline.sources.tables import Tables
 
 
 def store_partitioned(inputs: Tables, folder: str) -> DataFrame:
-    """Replace rentals by ``rental_date``, locations by ``state`` and users by ``registration_year``.
+    """Replace rentals stored by day, locations by state and users by year of registration.
 
     All rows and columns are kept; rows without a value share one partition. Returns the rows per
     table and partition, counted on the written files.

@@ -41,10 +41,9 @@ def run_workflow(
     log.info("Starting run %s", publisher.run_id)
     names = list(run_jobs([VEHICLE_LOCATION, USER_TRANSACTIONS], inputs, publisher))
     register_tables(spark, publisher.folder, database, names)
-    answers = run_together(
-        spark,
-        [partial(asked.answer, spark, database, results_folder, answer_format) for asked in QUESTIONS],
-    )
+    destination = (database, results_folder, answer_format)
+    saving = [partial(asked.answer, spark, *destination) for asked in QUESTIONS]
+    answers = run_together(spark, saving)
     log.info("Run %s published %d tables and saved its answers", publisher.run_id, len(names))
     return WorkflowResult(
         {name: spark.table(catalog_name(database, name)) for name in names},

@@ -18,7 +18,7 @@ TYPES = (*NUMBER_TYPES, "date", "timestamp", "string")
 
 
 def csv_file_audit(lines: DataFrame) -> DataFrame:
-    """Per extract file: whether its header is right, and its blank, short, long and repeated lines."""
+    """Per extract file: is its header right, and its blank, short, long and repeated lines."""
     headers = ", ".join(
         f"'{table}.csv', '{','.join(schema.names)}'" for table, schema in schemas.EXTRACTS.items()
     )

@@ -9,7 +9,7 @@ WITH cells AS (
 ),
 headers AS (
     SELECT file_name, position, field AS column_name
-    FROM (SELECT file_name, position, field, count(*) AS uses FROM cells WHERE is_header GROUP BY ALL)
+    FROM (SELECT *, count(*) AS uses FROM cells WHERE is_header GROUP BY ALL)
     QUALIFY row_number() OVER (PARTITION BY file_name, position ORDER BY uses DESC, field) = 1
 ),
 fitting AS (
@@ -17,12 +17,15 @@ fitting AS (
         file_name,
         position,
         CASE
-            WHEN bool_and(field SIMILAR TO '[+-]?\d+' AND try_cast(field AS INT) IS NOT NULL) THEN 'int'
+            WHEN bool_and(field SIMILAR TO '[+-]?\d+' AND try_cast(field AS INT) IS NOT NULL)
+                THEN 'int'
             WHEN bool_and(field SIMILAR TO '[+-]?\d+' AND try_cast(field AS BIGINT) IS NOT NULL)
                 THEN 'bigint'
-            WHEN bool_and(field SIMILAR TO ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') THEN 'double'
-            WHEN bool_and(field SIMILAR TO '\d{4}-\d\d-\d\d' AND try_strptime(field, '%Y-%m-%d') IS NOT NULL)
-                THEN 'date'
+            WHEN bool_and(field SIMILAR TO ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+                THEN 'double'
+            WHEN bool_and(
+                field SIMILAR TO '\d{4}-\d\d-\d\d' AND try_strptime(field, '%Y-%m-%d') IS NOT NULL
+            ) THEN 'date'
             WHEN bool_and(
                 field SIMILAR TO '\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?'
                 AND try_strptime(field, ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S']) IS NOT NULL

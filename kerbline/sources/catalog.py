@@ -56,7 +56,9 @@ def _register(spark: SparkSession, table: str, path: str) -> None:
         spark.catalog.recoverPartitions(table)
 
 
-def save_result(spark: SparkSession, sql: str, path: str, file_format: str = "parquet") -> DataFrame:
+def save_result(
+    spark: SparkSession, sql: str, path: str, file_format: str = "parquet"
+) -> DataFrame:
     """Run a statement, replace ``path`` with its result, and return what was saved."""
     if file_format not in RESULT_FORMATS:
         raise ValueError(f"Results are saved as one of {RESULT_FORMATS}, not {file_format!r}")

@@ -125,7 +125,7 @@ class StoredTable:
         self._snapshots.append(snapshot)
 
     def _remove_own_superseded_data(self) -> None:
-        """Keep a long-running writer from filling the disk; earlier runs' folders are left alone."""
+        """Keep a long-running writer from filling the disk; earlier runs' folders are kept."""
         in_use = {
             name
             for snapshot in self._snapshots

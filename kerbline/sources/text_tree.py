@@ -128,7 +128,7 @@ def _read_ranges(
 
 
 def _line_start(file: pa.NativeFile, offset: int, size: int) -> int:
-    """Where the first line at or after ``offset`` starts; a line belongs to the range of its start."""
+    """The first line start at or after ``offset``. A line belongs to the range it starts in."""
     if offset == 0:
         return 0
     for position in range(offset - 1, size, READ_AHEAD_BYTES):

@@ -21,7 +21,7 @@ def load_csv_rentals(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append the typed rows of each rental CSV file below ``inbox`` once, with its ``file_path``."""
+    """Append the typed rows of each rental CSV file below ``inbox`` once, with ``file_path``."""
     rows = stream_csv_tree(spark, inbox, "rental_transactions", files_per_batch)
     return checkpointed(rows, folder, every).start(folder, format="parquet")
 

@@ -16,7 +16,8 @@ def stream_parquet(
 ) -> DataFrame:
     """The Parquet files of an input table as they arrive at any depth below ``folder``."""
     reader = spark.readStream.schema(schemas.TABLES[table])
-    return reader.options(**arrival_options(files_per_batch)).parquet(folder, recursiveFileLookup=True)
+    reader = reader.options(**arrival_options(files_per_batch))
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def checkpointed(stream: DataFrame, folder: str, every: str | None) -> DataStreamWriter:
@@ -66,7 +67,8 @@ def upsert_into(
     newest = F.max_by(F.struct(*aggregate.columns), "is_new").alias("row")
 
     def on_batch(changed: DataFrame, _: int) -> None:
-        both = table.read().selectExpr("*", "false AS is_new").union(changed.selectExpr("*", "true"))
+        stored = table.read().withColumn("is_new", F.lit(False))
+        both = stored.unionByName(changed.withColumn("is_new", F.lit(True)))
         table.overwrite(both.groupBy(key).agg(newest).select("row.*"))
 
     writer = checkpointed(aggregate, table.folder, every)

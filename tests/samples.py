@@ -85,7 +85,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     rentals += dice.sample(rentals, 30)
     dice.shuffle(rentals)
     kinds = ("new", "amend", "amend", "cancel", "CANCEL", " cancel", None)
-    vehicles = [_vehicle(dice, vehicle_id) for vehicle_id in (*VEHICLE_IDS[1:], "spare", *["v3"] * 8)]
+    vehicles = [_vehicle(dice, key) for key in (*VEHICLE_IDS[1:], "spare", *["v3"] * 8)]
     extracts = [_vehicle(dice, _often(dice, "v1", VEHICLE_IDS)) for _ in range(120)]
     return {
         "rental_transactions": rentals,
@@ -116,7 +116,7 @@ def delivered_files() -> dict[str, list[str]]:
     ]
     return {
         "rental_transactions.csv": [header, *lines],
-        "a/sent again/rental_transactions.csv": [header.upper(), *lines[:6]],
+        "a/Zürich sent again/rental_transactions.csv": [header.upper(), *lines[:6]],
         "a/50% + [new]/day=1/rental_transactions.csv": [header, *lines[3:]],
         "b/rental_transactions.csv": [header],
         "b/rental_transactions.CSV": [header, *lines],
@@ -164,11 +164,12 @@ def _user(dice: random.Random, user_id: str | None) -> dict:
 
 
 def _vehicle(dice: random.Random, vehicle_id: str | None) -> dict:
+    expiries = ("2024-03-11", "2031-01-01", "11/03/2024", "2024-3-1", None)
     return {
         "vehicle_id": vehicle_id,
         "active": dice.choice((0, 0, 1, 1, 2, None)),
         "registration_name": dice.choice(ODD_TEXT),
-        "expiration_date": dice.choice(("2024-03-11", "2031-01-01", "11/03/2024", "2024-3-1", None)),
+        "expiration_date": dice.choice(expiries),
         "vehicle_year": dice.choice((2019, 22, None)),
         "last_update_timestamp": _often(dice, clock(dice.randrange(30) * 5), BAD_TIMES, 0.85),
         "brand": dice.choice(("Acme", "Bolt", "ACME", None)),

@@ -75,7 +75,8 @@ def test_a_refresh_stopped_between_its_two_tables_is_finished_by_running_again(
 
     daily.refresh(late)
     assert_same_rows(
-        daily.table.read(), [("2024-04-08", 2, 20.0, 10.0, True), ("2024-05-08", 0, 10.0, 10.0, False)]
+        daily.table.read(),
+        [("2024-04-08", 2, 20.0, 10.0, True), ("2024-05-08", 0, 10.0, 10.0, False)],
     )
     april = store.read().where("rental_start_time LIKE '2024-04%'")
     assert_same_rows(april.select("rental_id"), [("a",), ("b",)])

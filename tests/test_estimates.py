@@ -106,7 +106,8 @@ def test_frequent_users_are_all_found_and_rare_ones_never(spark, data_dir, parti
     total = sum(count for (count,) in truth.values())
     facts = Tables.parquet(spark, data_dir).facts.repartition(partitions)
     result = rows_of(estimates.approx_frequent_users(facts))
-    assert {user for user, (n,) in truth.items() if n >= 0.002 * total} <= {row[0] for row in result}
+    frequent = {user for user, (count,) in truth.items() if count >= 0.002 * total}
+    assert frequent <= {user for user, *_ in result}
     for user, estimate, all_rentals in result:
         assert truth[user][0] >= 0.001 * total
         assert abs(estimate - truth[user][0]) <= 0.0005 * total

@@ -65,7 +65,7 @@ def test_no_near_miss_passes_for_a_time(spark):
         return None
 
     texts = sorted({twice for once in edits("2124-12-21 13:45:56") for twice in edits(once)})
-    texts += ["2024-01-01 1:2:3:00", "2024-01-01 1:2+3:00", "2024-01-01 10 +1:00", "2024-01-01 1:2:3+01"]
+    texts += [f"2024-01-01 {time}" for time in ("1:2:3:00", "1:2+3:00", "10 +1:00", "1:2:3+01")]
     assert evaluate(spark, epoch_seconds("value"), texts) == [strictly(text) for text in texts]
 
 

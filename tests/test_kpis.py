@@ -57,7 +57,11 @@ WORKED_BY_HAND = {
         ("van", 1.5, 4.0, -1.0, 170.0, 2, 85.0),
         (None, None, None, None, 30.0, 1, 30.0),
     ],
-    queries.top_vehicles: [("sedan", "Acme", 2, 150.0), ("van", "Bolt", 2, 170.0), (None, None, 1, 30.0)],
+    queries.top_vehicles: [
+        ("sedan", "Acme", 2, 150.0),
+        ("van", "Bolt", 2, 170.0),
+        (None, None, 1, 30.0),
+    ],
     queries.daily_metrics: [
         (None, 1, 30.0, 30.0, 30.0, 30.0, None),
         ("2024-03-09", 3, 300.0, 100.0, 150.0, 50.0, 6.5),

@@ -203,7 +203,9 @@ def test_planted_oddities_score_high_for_the_right_reason(spark, medium_dir):
         assert scored.main_reason[planted].mode()[0] == reason
 
 
-@pytest.mark.parametrize("query", [queries.user_spending_segments, queries.suspicious_rental_scores])
+@pytest.mark.parametrize(
+    "query", [queries.user_spending_segments, queries.suspicious_rental_scores]
+)
 def test_dirty_rows_all_get_a_verdict(spark, awkward_dir, query):
     verdicts = [row[-1] for row in rows_of(query(spark, awkward_dir))]
     assert len(set(verdicts)) > 1

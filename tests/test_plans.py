@@ -68,7 +68,8 @@ def test_tables_are_written_in_their_order(finished_run):
         "top_vehicles": "total_rentals",
     }
     for name, column in descending.items():
-        values = [-inf if v is None else v for v in in_file_order(finished_run / "tables" / name, column)]
+        written = in_file_order(finished_run / "tables" / name, column)
+        values = [-inf if value is None else value for value in written]
         assert values == sorted(values, reverse=True)
     null_day, *days = in_file_order(finished_run / "tables/daily_metrics", "rental_date")
     assert null_day is None

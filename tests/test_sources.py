@@ -115,7 +115,8 @@ def test_lines_survive_any_cut_into_byte_ranges(spark, tmp_path, range_bytes):
 
 def test_partitioned_table_is_replaced_whole_and_read_by_slice(spark, tmp_path, capsys):
     path = str(tmp_path / "table")
-    replace_partitioned_table(spark.createDataFrame([(1, "old")], "n int, state string"), path, "state")
+    earlier = spark.createDataFrame([(1, "old")], "n int, state string")
+    replace_partitioned_table(earlier, path, "state")
     rows = [(2, "007"), (3, "aa "), (4, None)]
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         table = spark.createDataFrame(rows, "n int, state string")
@@ -127,7 +128,8 @@ def test_partitioned_table_is_replaced_whole_and_read_by_slice(spark, tmp_path,
 
 def test_catalog_discovers_tables_partitions_and_changed_schemas(spark, tmp_path):
     replace_table(spark.range(3), f"{tmp_path}/plain")
-    replace_partitioned_table(spark.range(4).selectExpr("id", "id % 2 AS p"), f"{tmp_path}/cut", "p")
+    halves = spark.range(4).selectExpr("id", "id DIV 2 AS p")
+    replace_partitioned_table(halves, f"{tmp_path}/cut", "p")
     (tmp_path / "_scratch").mkdir()
     assert register_tables(spark, str(tmp_path), "found") == ["cut", "plain"]
     assert spark.table("found.cut").where("p = 1").count() == 2
