@@ -1,6 +1,7 @@
 """The KPI tables, computed from a folder of Parquet input tables.
 
 The published tables and answers are also written below ``output_dir`` and returned as written.
+Without an ``output_dir`` they go to scratch space and last only as long as the application.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -2,7 +2,7 @@
 
 In each step the nodes are dealt out to tasks, and every task merges nodes of its own part while
 that raises the modularity of the whole graph. Parts share no node, so their gains simply add up.
-Spark then contracts the merged nodes, and the steps go on until no merge pays.
+Spark then makes each group one node, and the steps go on until no merge pays.
 """
 
 import numpy as np

@@ -8,8 +8,9 @@ from kerbline.dimensions import by_location_number
 from kerbline.facts import rental_facts
 from kerbline.functions import finite, named
 from kerbline.operators.skew import lookup, measured, repeat_rows
-from kerbline.session import cached, run_together
+from kerbline.session import run_together
 from kerbline.sources.parquet import replace_table
+from kerbline.sources.scratch import materialized
 
 # A row gets the first outcome that applies.
 OUTCOME = """CASE
@@ -50,7 +51,7 @@ def load_validated_rentals(
     with their ``outcome``; further copies of a good row are ``repeated_row``. ``validation_log``
     counts rows and money per outcome, measured on the two written tables.
     """
-    with cached(judge_rentals(rentals, locations, vehicles, users)) as judged:
+    with materialized(judge_rentals(rentals, locations, vehicles, users)) as judged:
         good = judged.where("outcome = 'accepted'")
         repeats = good.where("copies > 1").withColumns(
             {"copies": F.expr("copies - 1"), "outcome": F.lit("repeated_row")}

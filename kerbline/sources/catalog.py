@@ -39,7 +39,9 @@ def register_tables(
     root = files.qualified(folder)
     if names is None:
         names = [name for name in files.folder_names(root) if CATALOG_NAME.fullmatch(name)]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {catalog_name(database)}")
+    # A new database lies beside its tables, since Spark's default is a folder on one machine.
+    home = {"home": f"{root}/_{database}.db"}
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {catalog_name(database)} LOCATION :home", home)
     tables = {catalog_name(database, name): f"{root}/{name}" for name in names}
     run_together(spark, [partial(_register, spark, *table) for table in tables.items()])
     return list(names)

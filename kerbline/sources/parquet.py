@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from kerbline.session import estimated_bytes, shuffle_partitions
+from kerbline.session import estimated_bytes
 from kerbline.sources.files import literal_path
 
 SMALL_TABLE_BYTES = 4 * 2**20
+SMALL_TABLE_WRITERS = 8
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
@@ -29,7 +30,7 @@ def clustered(rows: DataFrame, by: str) -> DataFrame:
     if estimated_bytes(rows) > SMALL_TABLE_BYTES:
         return rows.hint("rebalance", by)
     # Rebalancing would give a small table to one task, which then creates every folder in turn.
-    return rows.repartition(shuffle_partitions(rows.sparkSession), by)
+    return rows.repartition(SMALL_TABLE_WRITERS, by)
 
 
 def _read_back(rows: DataFrame, path: str) -> DataFrame:

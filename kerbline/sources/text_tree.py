@@ -15,11 +15,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.session import shuffle_partitions
 from kerbline.sources.files import Files
 
 RANGE_BYTES = 32 * 2**20
-RANGES_PER_TASK = 4
 READ_AHEAD_BYTES = 2**16
 
 RANGES = "file_path string, size bigint, offset bigint"
@@ -56,8 +54,8 @@ def read_lines(
     are counted through first, so lines get their numbers as they are read and are never shuffled.
     """
     root = Files(spark).uri(folder)
-    volume = sum(file.size for file in files) // (range_bytes * RANGES_PER_TASK)
-    tasks = max(shuffle_partitions(spark), volume)
+    volume = sum(file.size for file in files) // RANGE_BYTES
+    tasks = max(1, volume, min(len(files), spark.sparkContext.defaultParallelism))
     listing = pa.table(
         {
             "file_path": pa.array([file.path for file in files], pa.string()),

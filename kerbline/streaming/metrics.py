@@ -13,14 +13,19 @@ from kerbline.functions.times import SECONDS_PER_DAY
 from kerbline.kpis.published import daily_figures, vehicle_type_figures
 from kerbline.kpis.totals import merge_totals, totals_by_vehicle
 from kerbline.operators.intervals import merge_close_intervals
+from kerbline.session import shuffle_partitions
 from kerbline.sources.stored_table import StoredTable
 from kerbline.streaming.running import fold_into, upsert_into
 
+# Rentals are added up per day before they reach the state, which is tiny on any cluster.
+DAILY_STATE_PARTITIONS = 4
+
 
 def keep_daily_metrics(rentals: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep the daily metrics table current, rewriting the days that each batch changed."""
     table = StoredTable(rentals.sparkSession, folder)
-    return upsert_into(table, daily_figures(rental_facts(rentals)), "rental_date", every)
+    days = daily_figures(rental_facts(rentals))
+    return upsert_into(table, days, "rental_date", DAILY_STATE_PARTITIONS, every)
 
 
 def keep_vehicle_positions(
@@ -42,7 +47,8 @@ def keep_vehicle_positions(
             "returns",
         )
     )
-    return upsert_into(StoredTable(rentals.sparkSession, folder), positions, "vehicle_id", every)
+    table = StoredTable(rentals.sparkSession, folder)
+    return upsert_into(table, positions, "vehicle_id", shuffle_partitions(table.spark), every)
 
 
 def keep_vehicle_type_performance(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbline import schemas
+from kerbline.session import settings
 from kerbline.sources.csv_files import arrival_options
 from kerbline.sources.stored_table import StoredTable
 
@@ -57,7 +58,7 @@ def fold_into(
 
 
 def upsert_into(
-    table: StoredTable, aggregate: DataFrame, key: str, every: str | None
+    table: StoredTable, aggregate: DataFrame, key: str, state_partitions: int, every: str | None
 ) -> StreamingQuery:
     """Replace the table's rows for the keys of a streaming aggregate that each batch changed.
 
@@ -71,5 +72,7 @@ def upsert_into(
         both = stored.unionByName(changed.withColumn("is_new", F.lit(True)))
         table.overwrite(both.groupBy(key).agg(newest).select("row.*"))
 
-    writer = checkpointed(aggregate, table.folder, every)
-    return writer.outputMode("update").foreachBatch(on_batch).start()
+    writer = checkpointed(aggregate, table.folder, every).outputMode("update")
+    # A query copies the settings when it starts, and keeps one state store per shuffle partition.
+    with settings(table.spark, {"spark.sql.shuffle.partitions": state_partitions}):
+        return writer.foreachBatch(on_batch).start()

@@ -1,12 +1,11 @@
 """Running SQL on DuckDB, and comparing tables without regard to row order."""
 
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from kerbline import schemas
 
@@ -47,19 +46,6 @@ def assert_same_rows(
         assert same, f"{got} != {wanted}"
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def _without_zones(table: pa.Table) -> pa.Table:
     kinds = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]
     return table.cast(pa.schema(zip(table.column_names, kinds, strict=True)))

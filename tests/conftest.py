@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.comparing import settings
+from kerbline.session import settings
 from tests.samples import awkward_tables, write_tables
 
 # Makes small inputs take the routes that large ones do, away from the UTC time zone.

@@ -20,8 +20,9 @@ from kerbline.functions import (
     great_circle_km,
     utc_day,
 )
+from kerbline.session import settings
 from kerbline.sources.tables import Tables
-from tests.comparing import rows_of, settings
+from tests.comparing import rows_of
 from tests.samples import BAD_TIMES, frame, rental
 
 

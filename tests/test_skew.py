@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from kerbline.operators.ordered import Timelines
 from kerbline.operators.skew import HotKeys, label, lookup, measured, repeat_rows
-from kerbline.session import fits_broadcast
-from tests.comparing import assert_same_rows, rows_of, settings
+from kerbline.session import fits_broadcast, settings
+from tests.comparing import assert_same_rows, rows_of
 
 ROWS = 24_000
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kerbline import schemas
 from kerbline.definitions import definition
+from kerbline.session import settings
 from kerbline.sources.catalog import catalog_name, register_tables
 from kerbline.sources.csv_files import read_csv, read_csv_inferred, read_csv_tree, write_csv
 from kerbline.sources.parquet import replace_partitioned_table, replace_table
@@ -20,7 +21,7 @@ from kerbline.sources.raw_zone import land_csv_tree
 from kerbline.sources.scratch import materialized, shared_folder
 from kerbline.sources.tables import Tables
 from kerbline.sources.text_tree import list_tree, read_lines
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, settings
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.samples import delivered_files, write_files
 
 
