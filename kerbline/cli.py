@@ -26,6 +26,7 @@ from kerbline.plans.exploration import explore
 from kerbline.plans.publisher import Publisher
 from kerbline.plans.workflow import run_workflow
 from kerbline.quality import queries as quality
+from kerbline.quality.rules import log_data_quality
 from kerbline.session import start_session
 from kerbline.sources.catalog import DEFAULT_DATABASE, RESULT_FORMATS
 from kerbline.sources.parquet import replace_table
@@ -43,6 +44,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 INPUT_FORMATS = {
     "csv": Tables.csv,
     "multiline-csv": partial(Tables.csv, multiline=True),
+    "checked-csv": partial(Tables.csv, check_header=True),
     "raw-zone": Tables.raw_zone,
     "parquet": Tables.parquet,
 }
@@ -89,8 +91,11 @@ def _job(job: jobs.Job, arguments: Namespace) -> DataFrame:
 
 
 def _workflow(arguments: Namespace) -> DataFrame:
+    inputs = _inputs(arguments)
+    if arguments.quality_log:
+        log_data_quality(inputs, arguments.quality_log)
     destination = (arguments.results, arguments.database, arguments.answer_format)
-    return run_workflow(_inputs(arguments), _publisher(arguments), *destination).answers
+    return run_workflow(inputs, _publisher(arguments), *destination).answers
 
 
 def _explore(arguments: Namespace) -> DataFrame:
@@ -168,6 +173,7 @@ def _parser() -> ArgumentParser:
     workflow.add_argument("results", help="folder for the answers")
     workflow.add_argument("--database", default=DEFAULT_DATABASE)
     workflow.add_argument("--answer-format", choices=RESULT_FORMATS, default="parquet")
+    workflow.add_argument("--quality-log", help="first add a data quality report to this table")
 
     exploring = add("explore", _explore, "profile CSV inputs, build exploratory tables", folders)
     exploring.add_argument("--multiline", action="store_true", help="fields hold line breaks")

@@ -118,5 +118,8 @@ def by_revenue(table: DataFrame) -> DataFrame:
 
 
 def with_revenue_rank(table: DataFrame) -> DataFrame:
-    """Add ``revenue_rank``: 1 plus the number of rows that earn more, to the cent."""
+    """Add ``revenue_rank``: 1 plus the number of rows that earn more, to the cent.
+
+    The table is read twice, so give it as written, when its sums can no longer vary.
+    """
     return with_descending_rank(table, "round(total_revenue, 2)", "revenue_rank")

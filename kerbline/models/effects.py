@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import named
 from kerbline.operators.skew import lookup
-from kerbline.session import cached
-from kerbline.sources.scratch import materialize
+from kerbline.sources.scratch import materialize, materialized
 
 RIDGE = 1e-4
 
@@ -55,15 +54,15 @@ class EffectsModel:
         mistyped value cannot carry its group away.
         """
         residual = f"greatest(-{largest_residual}, least(label - prediction, {largest_residual}))"
-        with cached(examples):
-            if examples.isEmpty():
+        with materialized(examples) as training:
+            if training.isEmpty():
                 return None
             regression = LinearRegression(regParam=RIDGE, solver="normal")
-            fitted = regression.fit(feature_vectors(examples, features, "label"))
+            fitted = regression.fit(feature_vectors(training, features, "label"))
             model = cls(linear_formula(fitted.intercept, fitted.coefficients, features))
             for columns, prior_rows in groupings.items():
                 effects = (
-                    model.predict(examples)
+                    model.predict(training)
                     .groupBy(F.xxhash64(*columns).alias("_group"))
                     .agg(*named(_effect=f"sum({residual}) / (count(*) + {prior_rows})"))
                 )

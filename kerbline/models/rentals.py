@@ -31,7 +31,7 @@ PRICE_INPUTS = ("hours", "day", "pickup_location", "dropoff_location")
 VEHICLE_DETAILS = ("vehicle_type", "brand", "vehicle_year")
 
 DURATION_FEATURES = tuple(f"weekday(day) = {weekday}" for weekday in range(1, 7))
-DURATION_GROUPINGS = {("vehicle_type",): 10, ("user_id",): 1.5, ("pickup_location",): 200}
+DURATION_GROUPINGS = {("vehicle_type",): 10, ("user_id",): 1.5}
 
 # Keeps a prediction finite and positive, whatever the model was trained on.
 FROM_LOGARITHM = "exp(greatest(-700, least(prediction, 700)))"

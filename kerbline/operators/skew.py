@@ -28,13 +28,13 @@ def frequent_values(rows: DataFrame, value: Column | str, share: float) -> DataF
     the exact ``total`` of rows. Only sketches are shuffled, and they are merged in two levels.
     """
     tracked, listed = math.ceil(12 / share), math.ceil(2 / share)
-    partial = (
+    lanes = (
         rows.select(*named(value=value, lane=f"spark_partition_id() % {SKETCH_MERGE_TASKS}"))
         .groupBy("lane")
         .agg(*named(sketch=f"approx_top_k_accumulate(value, {tracked})", total="count(*)"))
     )
     # One group rather than a global aggregate, so that an empty input has no sketch to read.
-    merged = partial.groupBy(F.expr("total > 0")).agg(
+    merged = lanes.groupBy(F.expr("total > 0")).agg(
         *named(sketch=f"approx_top_k_combine(sketch, {tracked})", total="sum(total)")
     )
     counts = f"inline(approx_top_k_estimate(sketch, {listed})) AS (value, estimate)"
@@ -110,7 +110,8 @@ def label(totals: DataFrame, table: DataFrame, key: str) -> DataFrame:
     if not hot:
         return totals.join(table, key, "left")
     unmatched = totals.join(table.select(key).distinct(), key, "left_anti")
-    return unmatched.unionByName(_salted_join(table, totals, hot, "inner"), True)
+    matched = _salted_join(table, totals, hot, "inner")
+    return unmatched.unionByName(matched, allowMissingColumns=True)
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str) -> DataFrame:

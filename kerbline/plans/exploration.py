@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline import schemas
+from kerbline.facts import for_counting
 from kerbline.kpis import exploratory
 from kerbline.kpis.rentals import enriched_rentals
 from kerbline.operators.stacking import row_counts
@@ -16,16 +17,7 @@ from kerbline.sources.csv_files import read_csv_inferred
 from kerbline.sources.parquet import replace_table
 from kerbline.sources.tables import Tables
 
-FACT_COLUMNS = (
-    "rental_id",
-    "user_id",
-    "vehicle_id",
-    "pickup_location",
-    "day",
-    "amount",
-    "seconds",
-    "hours",
-)
+FACT_COLUMNS = ("user_id", "vehicle_id", "pickup_location", "day", "amount", "seconds", "hours")
 LONGER_PREVIEWS = {"location_kpi_wide": 10}
 
 log = logging.getLogger(__name__)
@@ -57,7 +49,7 @@ def explore(
     widened = enriched_rentals(inputs.rentals, inputs.locations, inputs.vehicles)
     profiles = [partial(profile, name) for name in schemas.EXTRACTS]
     run_together(spark, [*profiles, partial(log_preview, "enriched_rentals", widened)])
-    with cached(inputs.facts.select(*FACT_COLUMNS)) as facts:
+    with cached(for_counting(inputs.facts, *FACT_COLUMNS)) as facts:
         sized = exploratory.daily_and_user_tables(facts)
         tables = {**_other_tables(facts, inputs), **sized}
         written = dict(run_together(spark, [partial(write, *table) for table in tables.items()]))

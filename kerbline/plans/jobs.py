@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from kerbline.facts import for_counting
 from kerbline.functions import named
 from kerbline.kpis import published
 from kerbline.operators.stacking import per_table
@@ -51,7 +52,7 @@ VEHICLE_LOCATION = Job(
         Step(published.vehicle_type_performance, ("vehicles",)),
         Step(published.top_vehicles, ("vehicles",)),
     ),
-    columns=("rental_id", "vehicle_id", "pickup_location", "amount", "hours"),
+    columns=("vehicle_id", "pickup_location", "amount", "hours"),
 )
 USER_TRANSACTIONS = Job(
     steps=(
@@ -59,7 +60,7 @@ USER_TRANSACTIONS = Job(
         Step(published.daily_metrics),
         Step(published.avg_transaction_value),
     ),
-    columns=("rental_id", "user_id", "day", "amount", "hours"),
+    columns=("user_id", "day", "amount", "hours"),
 )
 
 
@@ -68,7 +69,7 @@ def run_jobs(jobs: Sequence[Job], inputs: Tables, publisher: Publisher) -> Publi
 
     All inputs are opened first, so a missing one fails the run before any table is replaced.
     """
-    facts = inputs.facts.select(*sorted({name for job in jobs for name in job.columns}))
+    facts = for_counting(inputs.facts, *sorted({name for job in jobs for name in job.columns}))
     actions = [
         partial(step.run, publisher, facts, *map(inputs.read, step.dimensions))
         for job in jobs

@@ -1,12 +1,9 @@
 """The data quality checks, run on a folder of Parquet input tables."""
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.operators.stacking import per_table
 from kerbline.quality import deliveries, profile, reconciliation, rules, validation
-from kerbline.sources.parquet import replace_table
 from kerbline.sources.raw_zone import parse_landed_table
 from kerbline.sources.scratch import output_folder
 from kerbline.sources.tables import Tables
@@ -31,12 +28,8 @@ def data_quality_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Count rule violations in the four inputs, and add the report to a log of all runs."""
-    tables = Tables.parquet(spark, data_dir)
-    report = rules.data_quality_report(
-        tables.facts, tables.locations, tables.vehicles, tables.users
-    )
-    run = f"checked_at={datetime.now(timezone.utc):%Y%m%dT%H%M%S.%fZ}"
-    return replace_table(report, f"{output_folder(spark, output_dir)}/data_quality_log/{run}")
+    folder = f"{output_folder(spark, output_dir)}/data_quality_log"
+    return rules.log_data_quality(Tables.parquet(spark, data_dir), folder)
 
 
 def validated_rental_load(

@@ -1,5 +1,7 @@
 """Rule checks that count what is wrong with the inputs, without changing or dropping a row."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from kerbline.dimensions import by_location_number
 from kerbline.functions import finite, named
 from kerbline.operators.skew import lookup, measured
 from kerbline.operators.stacking import union_all
+from kerbline.sources.parquet import replace_table
+from kerbline.sources.tables import Tables
 
 # Rules that a rental row breaks all by itself.
 ROW_RULES = {
@@ -52,6 +56,13 @@ def data_quality_report(
     )
 
 
+def log_data_quality(inputs: Tables, folder: str) -> DataFrame:
+    """Add the report on ``inputs`` to the log table in ``folder``, under the time of the check."""
+    report = data_quality_report(inputs.facts, inputs.locations, inputs.vehicles, inputs.users)
+    now = datetime.now(timezone.utc)
+    return replace_table(report, f"{folder}/checked_at={now:%Y%m%dT%H%M%S.%fZ}")
+
+
 def _counted(rows: DataFrame, total_rows: str = "count(*)", **violations: str) -> DataFrame:
     totals = rows.agg(*named(total_rows=total_rows, **violations))
     return totals.unpivot("total_rows", list(violations), "rule", "violations").select(

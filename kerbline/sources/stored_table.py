@@ -35,8 +35,8 @@ class Snapshot:
 class StoredTable:
     """A partitioned table in ``folder`` whose partitions are replaced atomically.
 
-    Writers give ``partition``, an expression with few, plain values such as a month. Readers
-    need only the folder: ``StoredTable(spark, folder).read()``.
+    Writers may give ``partition``, an expression with few, plain values such as a month; without
+    it the table is one partition. Readers need only ``StoredTable(spark, folder).read()``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, partition: Column | None = None) -> None:
@@ -70,8 +70,6 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong to."""
-        if self._partition is None:
-            return {NO_PARTITION}
         return {row.part for row in self._with_partition(rows).select("part").distinct().collect()}
 
     def create_if_missing(self, schema: StructType) -> None:

@@ -29,12 +29,14 @@ class Tables:
         return cls(read)
 
     @classmethod
-    def csv(cls, spark: SparkSession, folder: str, multiline: bool = False) -> "Tables":
+    def csv(
+        cls, spark: SparkSession, folder: str, multiline: bool = False, check_header: bool = False
+    ) -> "Tables":
         """Tables stored as headered ``<folder>/<name>.csv``, each a file or a folder of files."""
 
         def read(name: str) -> DataFrame:
-            path = f"{folder}/{name}.csv"
-            return read_csv(spark, path, schemas.TABLES[name], multiline=multiline)
+            path, schema = f"{folder}/{name}.csv", schemas.TABLES[name]
+            return read_csv(spark, path, schema, multiline=multiline, check_header=check_header)
 
         return cls(read)
 

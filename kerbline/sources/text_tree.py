@@ -5,6 +5,7 @@ faithful copy of a delivery needs both. Files are cut into byte ranges that task
 Arrow's file systems, so one huge file is shared by many tasks.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -35,9 +36,14 @@ class TreeFile(NamedTuple):
         return self.path.rpartition("/")[2]
 
 
+def arrow_uri(spark: SparkSession, folder: str) -> str:
+    """A folder's address for Arrow, which has its own name for one of Hadoop's schemes."""
+    return re.sub("^s3a:", "s3:", Files(spark).uri(folder))
+
+
 def list_tree(spark: SparkSession, folder: str) -> list[TreeFile]:
     """All files below ``folder``, hidden ones included. A missing folder is an error."""
-    system, root = fs.FileSystem.from_uri(Files(spark).uri(folder))
+    system, root = fs.FileSystem.from_uri(arrow_uri(spark, folder))
     return [
         TreeFile(entry.path.removeprefix(root).lstrip("/"), entry.size)
         for entry in system.get_file_info(fs.FileSelector(root, recursive=True))
@@ -53,7 +59,7 @@ def read_lines(
     The bytes of a line are kept even if they are not valid UTF-8. Files of more than one range
     are counted through first, so lines get their numbers as they are read and are never shuffled.
     """
-    root = Files(spark).uri(folder)
+    root = arrow_uri(spark, folder)
     volume = sum(file.size for file in files) // RANGE_BYTES
     tasks = max(1, volume, min(len(files), spark.sparkContext.defaultParallelism))
     listing = pa.table(

@@ -31,7 +31,8 @@ def csv_dir(spark, small_dir, tmp_path_factory):
 @pytest.fixture(scope="module")
 def finished_run(csv_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("run")
-    cli.main(["workflow", csv_dir, f"{folder}/tables", f"{folder}/results", "--database", "daily"])
+    options = ["--database", "daily", "--format", "checked-csv", "--quality-log", f"{folder}/log"]
+    cli.main(["workflow", csv_dir, f"{folder}/tables", f"{folder}/results", *options])
     return folder
 
 
@@ -61,6 +62,11 @@ def test_workflow_saves_the_answers(spark, small_dir, finished_run, question):
     assert_matches_sql(saved, small_dir, definition("kpis", f"sql_{question}"))
 
 
+def test_workflow_logs_the_quality_of_its_inputs(spark, small_dir, finished_run):
+    logged = spark.read.parquet(f"{finished_run}/log").drop("checked_at")
+    assert_matches_sql(logged, small_dir, definition("quality", "data_quality_report"))
+
+
 def test_tables_are_written_in_their_order(finished_run):
     descending = {
         "top_locations": "total_revenue",
