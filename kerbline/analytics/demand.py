@@ -7,7 +7,7 @@ from kerbline.dimensions import location_positions
 from kerbline.functions import as_text, named, utc_day
 from kerbline.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR
 from kerbline.operators.skew import lookup
-from kerbline.operators.spatial import nearest, pairs_within
+from kerbline.operators.spatial import nearest, sums_within
 from kerbline.sources.scratch import materialize
 
 
@@ -61,19 +61,20 @@ def nearby_location_demand(facts: DataFrame, locations: DataFrame, km: float = 1
         .selectExpr("location_id AS id", "position", "coalesce(pickups, 0) AS pickups")
     )
     spots = sites.groupBy("position").agg(
-        *named(id="min(id)", sites="count(*)", pickups="sum(pickups)")
-    )
-    areas = (
-        pairs_within(spots.select("id", "position"), spots, km)
-        .groupBy("id", "position")
-        .agg(*named(area_sites="sum(target.sites)", area_pickups="sum(target.pickups)"))
+        *named(id="min(id)", area_sites="count(*)", area_pickups="sum(pickups)")
     )
+    areas = sums_within(spots, spots, km, ["area_sites", "area_pickups"])
     # The first site of a spot is nearest to the spot's other sites; its own nearest is the
     # second there, or else the first of another spot.
     place_on_spot = F.row_number().over(Window.partitionBy("position").orderBy("id"))
     first_two = sites.withColumn("place", place_on_spot).where("place <= 2")
-    surroundings = areas.join(nearest(spots, first_two), "id", "left")
-    return lookup(sites, surroundings.withColumnRenamed("id", "first_id"), ["position"]).selectExpr(
+    surroundings = (
+        spots.select("id", "position")
+        .join(areas, "id")
+        .join(nearest(spots, first_two), "id", "left")
+        .withColumnRenamed("id", "first_id")
+    )
+    return lookup(sites, surroundings, ["position"]).selectExpr(
         "id AS location_id",
         "pickups",
         "area_sites - 1 AS neighbours",

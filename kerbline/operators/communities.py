@@ -7,13 +7,14 @@ Spark then makes each group one node, and the steps go on until no merge pays.
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.operators.contraction import EDGES_PER_TASK, final_labels, relabel, tasks_for
 from kerbline.operators.skew import lookup
 from kerbline.sources.scratch import materialize
 
+FOLLOWERS_PER_STEP = 1_000
 SMALLEST_GAIN = 1e-9
 
 
@@ -41,8 +42,9 @@ def _dealt_out(edges: DataFrame, tasks: int, seed: int) -> tuple[DataFrame, Data
     """The nodes with their ``part``, and the links that stay within a part.
 
     A node's ``mass`` is scaled so that the product of two is the weight expected between them by
-    chance. Nodes that are each other's best match always share a part, so a step makes progress
-    whenever any is possible.
+    chance. Nodes are drawn to the part of their best match, and two that are each other's best
+    always share one, so a step makes progress whenever any is possible. A hub draws only so many
+    at a time, which keeps its part small; the others get their turn in later steps.
     """
     total = edges.agg(F.sum("weight")).scalar()
     nodes = edges.groupBy(F.expr("src AS node")).agg(F.expr("sum(weight) AS degree"))
@@ -51,10 +53,16 @@ def _dealt_out(edges: DataFrame, tasks: int, seed: int) -> tuple[DataFrame, Data
     if tasks == 1:
         return nodes.selectExpr("*", "0L AS part"), links.selectExpr("*", "0L AS src_part")
 
+    nodes = materialize(nodes)
+    keenest_first = Window.partitionBy("best").orderBy(F.desc("gain"), F.desc("node"))
     best = (
-        _with_both_ends(links, materialize(nodes), "mass")
+        _with_both_ends(links, nodes, "mass")
         .groupBy(F.expr("src AS node"))
-        .agg(F.expr("max_by(dst, struct(weight - src_mass * dst_mass, dst)) AS best"))
+        .agg(F.expr("max(struct(weight - src_mass * dst_mass AS gain, dst AS best)) AS choice"))
+        .select("node", "choice.*")
+        .withColumn("place", F.row_number().over(keenest_first))
+        .where(F.col("place") <= FOLLOWERS_PER_STEP)
+        .select("node", "best")
     )
     part = f"pmod(least(xxhash64(node, {seed}), xxhash64(nvl(best, node), {seed})), {tasks})"
     nodes = materialize(nodes.join(best, "node", "left").withColumn("part", F.expr(part)))

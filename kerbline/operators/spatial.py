@@ -1,6 +1,7 @@
-"""Radius and nearest-neighbour joins on the globe, as equi-joins on grid cells.
+"""Radius sums and nearest neighbours on the globe, as equi-joins on grid cells.
 
-Both sides have a ``position``. The cells are cubes in space, ``4 ** level`` kilometres wide.
+Points have an ``id`` and a ``position``. The cells are cubes in space, ``4 ** level`` kilometres
+wide, and the denser the targets lie, the finer the level at which they are searched.
 """
 
 import math
@@ -10,20 +11,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions import great_circle_km, named, space_coordinates
+from kerbline.functions.geo import EARTH_RADIUS_KM
 from kerbline.operators.skew import lookup
+from kerbline.operators.stacking import union_all
+from kerbline.sources.scratch import materialize
 
 # From cells of a metre up to one cell that holds the whole Earth.
 LEVELS = range(-5, 8)
 AXES = ("x", "y", "z")
 CELL = ("level", *AXES)
+TARGETS_PER_CELL = 256
 ROUNDING_KM = 1e-6
 
 
-def pairs_within(points: DataFrame, targets: DataFrame, km: float) -> DataFrame:
-    """Each point beside every ``target`` row at most ``km`` away, with ``distance_km``."""
+def sums_within(
+    points: DataFrame,
+    targets: DataFrame,
+    km: float,
+    sums: Sequence[str],
+    targets_per_cell: int = TARGETS_PER_CELL,
+) -> DataFrame:
+    """Per point ``id``: the exact ``sums`` over the targets at most ``km`` away, if there are any.
+
+    A point meets targets one by one only in cells that hold few. A crowded cell is divided; those
+    of its parts that are wholly in reach count as one row, and only those on the rim are opened.
+    """
     level = math.ceil(math.log(km, 4))
-    searches = points.withColumns({"radius": F.lit(km), "level": F.lit(level)})
-    return _search(searches, targets, [level]).select(*points.columns, "target", "distance_km")
+    searches = points.select("id", "position", *named(radius=F.lit(km), level=F.lit(level)))
+    probes = _cells_in_reach(searches)
+    targets, found = targets.select("position", *sums), []
+    while level > LEVELS[0]:
+        filed = _in_cells(targets, [level])
+        crowded = filed.groupBy(*CELL).count().where(F.col("count") > targets_per_cell)
+        if crowded.isEmpty():
+            break
+        sparse = lookup(filed, crowded, CELL, "left_anti").select(*targets.columns)
+        found.append(_close_targets(probes, sparse, [level]))
+        targets = materialize(lookup(filed, crowded, CELL, "left_semi").select(*targets.columns))
+        level -= 1
+        parts = materialize(_finer_cells_in_reach(probes, targets, level, sums))
+        found.append(parts.where("is_whole"))
+        probes = parts.where("NOT is_whole").drop("is_whole", "target")
+    found.append(_close_targets(probes, targets, [level]))
+    shares = union_all(rows.select("id", *[f"target.{name}" for name in sums]) for rows in found)
+    return shares.groupBy("id").agg(*[F.sum(name).alias(name) for name in sums])
 
 
 def nearest(points: DataFrame, targets: DataFrame) -> DataFrame:
@@ -31,7 +62,7 @@ def nearest(points: DataFrame, targets: DataFrame) -> DataFrame:
 
     The answer is exact at any distance, the smallest id wins ties, and a point without another
     target has no row. Any target that shares a cell with a point limits how far the nearest one
-    can be, so each point searches only that far, in a grid as fine as its surroundings are dense.
+    can be, so each point searches only that far.
     """
     points, targets = points.select("id", "position"), targets.select("id", "position")
     witnesses = (
@@ -49,7 +80,7 @@ def nearest(points: DataFrame, targets: DataFrame) -> DataFrame:
         .withColumn("level", F.expr(fitting_level))
     )
     return (
-        _search(searches, targets, LEVELS)
+        _close_targets(_cells_in_reach(searches), targets, LEVELS)
         .where("target.id <> id")
         .groupBy("id")
         .agg(F.expr("min(struct(distance_km, target.id)) AS best"))
@@ -69,15 +100,43 @@ def _in_cells(rows: DataFrame, levels: Sequence[int]) -> DataFrame:
     return located.select("*", *named(**{axis: _cell_of(f"space.{axis}") for axis in AXES}))
 
 
-def _search(searches: DataFrame, targets: DataFrame, levels: Sequence[int]) -> DataFrame:
-    """The targets within each search's ``radius``, from the cells of its ``level`` in reach."""
+def _cells_in_reach(searches: DataFrame) -> DataFrame:
+    """Each search once per cell of its ``level`` that its ``radius`` may reach."""
     probes = searches.withColumn("space", space_coordinates("position"))
     for axis in AXES:
         low, high = (_cell_of(f"space.{axis} {side} (radius + {ROUNDING_KM})") for side in "-+")
         probes = probes.withColumn(axis, F.expr(f"explode(sequence({low}, {high}))"))
+    return probes
+
+
+def _close_targets(probes: DataFrame, targets: DataFrame, levels: Sequence[int]) -> DataFrame:
+    """Each probe beside every ``target`` of its cell that is within its radius."""
     filed = _in_cells(targets, levels).select(*CELL, F.struct(*targets.columns).alias("target"))
     return (
         lookup(probes, filed, CELL, "inner")
         .withColumn("distance_km", great_circle_km("position", "target.position"))
         .where("distance_km <= radius")
     )
+
+
+def _finer_cells_in_reach(
+    probes: DataFrame, targets: DataFrame, level: int, sums: Sequence[str]
+) -> DataFrame:
+    """Move probes down to the occupied cells of ``level``, whose sums become their ``target``."""
+    cells = (
+        _in_cells(targets, [level])
+        .groupBy(F.struct(*CELL).alias("finer"))
+        .agg(F.struct(*[F.sum(name).alias(name) for name in sums]).alias("target"))
+        .selectExpr("*", "finer.level + 1 AS level", *[f"finer.{a} DIV 4 AS {a}" for a in AXES])
+    )
+    width = 4.0**level
+    from_centre = [f"abs(space.{axis} - (finer.{axis} + 0.5D) * {width}D)" for axis in AXES]
+    closest = " + ".join(f"pow(greatest({gap} - {width / 2}D, 0), 2)" for gap in from_centre)
+    farthest = " + ".join(f"pow({gap} + {width / 2}D, 2)" for gap in from_centre)
+    chord = f"2 * {EARTH_RADIUS_KM} * sin(least(double(radius) / {EARTH_RADIUS_KM}, pi()) / 2)"
+    return (
+        lookup(probes, cells, CELL, "inner")
+        .where(f"sqrt({closest}) <= {chord} + {ROUNDING_KM}")
+        .withColumn("is_whole", F.expr(f"sqrt({farthest}) < {chord} - {ROUNDING_KM}"))
+        .select("id", "position", "radius", "space", "finer.*", "target", "is_whole")
+    )

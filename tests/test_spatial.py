@@ -8,7 +8,7 @@ import pytest
 
 from kerbline.analytics import queries
 from kerbline.definitions import self_contained
-from kerbline.operators.spatial import nearest, pairs_within
+from kerbline.operators.spatial import TARGETS_PER_CELL, nearest, sums_within
 from kerbline.operators.transport import SITES_PER_TASK, closest_first_transfers
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
@@ -45,10 +45,20 @@ def places():
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-def test_radius_join_finds_exactly_the_close_pairs(spark, places):
-    sites = spark.createDataFrame(places.items(), SITE)
-    expected = [(a, b) for a in places for b in places if km(places[a], places[b]) <= 10]
-    assert_same_rows(pairs_within(sites, sites, 10).select("id", "target.id"), expected)
+@pytest.mark.parametrize("targets_per_cell", [TARGETS_PER_CELL, 2])
+def test_radius_sums_count_exactly_the_close_targets(spark, places, targets_per_cell):
+    sites = spark.createDataFrame(places.items(), SITE).selectExpr("*", "1 AS one", "id AS ids")
+    close = {a: [b for b in places if km(places[a], places[b]) <= 10] for a in places}
+    assert_same_rows(
+        sums_within(sites, sites, 10, ["one", "ids"], targets_per_cell),
+        [(site, len(others), sum(others)) for site, others in close.items()],
+    )
+
+
+def test_a_crowd_in_one_district_is_summed_without_forming_its_pairs(spark):
+    position = "struct(48 + id % 300 / 1e4 AS latitude, 11 + id DIV 300 / 1e4 AS longitude)"
+    crowd = spark.range(90_000).selectExpr("id", f"{position} AS position", "1 AS one")
+    assert rows_of(sums_within(crowd, crowd, 10, ["one"]).groupBy("one").count()) == [(90_000,) * 2]
 
 
 @pytest.mark.usefixtures("like_a_cluster")
