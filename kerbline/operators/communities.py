@@ -5,6 +5,8 @@ that raises the modularity of the whole graph. Parts share no node, so their gai
 Spark then makes each group one node, and the steps go on until no merge pays.
 """
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -31,7 +33,8 @@ def communities(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataF
         tasks = tasks_for(edges, edges_per_task)
         nodes, links = _dealt_out(edges, tasks, seed=len(steps))
         together = nodes.groupBy("part").cogroup(links.groupBy("src_part"))
-        labels = together.applyInPandas(_merge_part, f"node {node_type}, label {node_type}")
+        merge = partial(_merge_part, tasks == 1)
+        labels = together.applyInPandas(merge, f"node {node_type}, label {node_type}")
         steps.append(materialize(labels))
         if tasks == 1 or steps[-1].where("node <> label").isEmpty():
             return final_labels(steps)
@@ -77,8 +80,12 @@ def _with_both_ends(links: DataFrame, nodes: DataFrame, name: str) -> DataFrame:
     return described
 
 
-def _merge_part(nodes: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-    """Label each node of a part with the smallest node of the group it ends up in."""
+def _merge_part(whole_graph: bool, nodes: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
+    """Label each node of a part with the smallest node of the group it ends up in.
+
+    Only a task with the whole graph goes on to merge groups of groups. In a part, a group's best
+    partners may be elsewhere, and a merge with a lesser one could never be undone.
+    """
     nodes = nodes.sort_values("node")
     index, mass = pd.Index(nodes.node), nodes.mass.to_numpy()
     links = links.assign(src=index.get_indexer(links.src), dst=index.get_indexer(links.dst))
@@ -86,9 +93,10 @@ def _merge_part(nodes: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
     while True:
         links = links[links.src != links.dst].groupby(["src", "dst"], as_index=False).weight.sum()
         kept, merged = np.unique(_move_nodes(links, mass), return_inverse=True)
-        if len(kept) == len(mass):
+        group = merged[group]
+        if len(kept) == len(mass) or not whole_graph:
             return nodes[["node"]].assign(label=nodes.node.groupby(group).transform("min"))
-        group, mass = merged[group], np.bincount(merged, mass)
+        mass = np.bincount(merged, mass)
         links = links.assign(src=merged[links.src], dst=merged[links.dst])
 
 

@@ -95,6 +95,18 @@ def test_service_areas_are_modular_repeatable_and_named_by_their_smallest(spark,
     assert_same_rows(queries.location_service_areas(spark, medium_dir), areas)
 
 
+def test_cutting_a_noisy_graph_into_parts_costs_little_modularity(spark):
+    dice = random.Random(8)
+    starts = [dice.randrange(3000) for _ in range(20_000)]
+    edges = [
+        (start, dice.randrange(3000) if dice.random() < 0.1 else start // 20 * 20 + step % 20, 1)
+        for step, start in enumerate(starts)
+    ]
+    found = dict(rows_of(communities(spark.createDataFrame(edges, EDGES), edges_per_task=16_000)))
+    planted = {node: node // 20 for node in range(3000)}
+    assert modularity(edges, found) >= 0.9 * modularity(edges, planted)
+
+
 def test_without_one_way_rentals_there_is_no_network(spark, empty_dir):
     assert queries.location_flow_rank(spark, empty_dir).count() == 0
     assert queries.location_service_areas(spark, empty_dir).count() == 0
