@@ -116,13 +116,12 @@ def exact_percentiles(
         .select("value", "copies", F.struct(*keys, "block").alias("slot"))
     )
     group = [f"slot.{key}" for key in keys]
-    blocks = (
-        histogram.groupBy("slot")
-        .agg(F.expr("sum(copies) AS size"))
-        .withColumn("before", F.sum("size").over(_earlier_rows(group, ["slot.block"])))
-        .withColumn("total", F.sum("size").over(Window.partitionBy(*group)))
-        .fillna({"before": 0})
-    )
+    offsets = {
+        "before": F.sum("size").over(_earlier_rows(group, ["slot.block"])),
+        "total": F.sum("size").over(Window.partitionBy(*group)),
+    }
+    blocks = histogram.groupBy("slot").agg(F.expr("sum(copies) AS size"))
+    blocks = blocks.withColumns(offsets).fillna({"before": 0})
     positions = {f"p{percent}": f"(total * {percent} + 99) DIV 100" for percent in percents}
     wanted = " OR ".join(f"{at} BETWEEN before + 1 AND before + size" for at in positions.values())
     reached = F.expr("before + sum(copies) OVER (PARTITION BY slot ORDER BY value)")

@@ -48,7 +48,7 @@ def explore(
 
     widened = enriched_rentals(inputs.rentals, inputs.locations, inputs.vehicles)
     profiles = [partial(profile, name) for name in schemas.EXTRACTS]
-    run_together(spark, [*profiles, partial(log_preview, "enriched_rentals", widened)])
+    run_together(spark, [*profiles, partial(write, "enriched_rentals", widened)])
     with cached(for_counting(inputs.facts, *FACT_COLUMNS)) as facts:
         sized = exploratory.daily_and_user_tables(facts)
         tables = {**_other_tables(facts, inputs), **sized}

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import as_text, named
 from kerbline.operators.stacking import per_table
-from kerbline.session import run_together
+from kerbline.session import run_together, settings
 from kerbline.sources.parquet import replace_partitioned_table
 from kerbline.sources.tables import Tables
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def store_partitioned(inputs: Tables, folder: str) -> DataFrame:
     """Replace rentals stored by day, locations by state and users by year of registration.
@@ -31,7 +33,10 @@ def store_partitioned(inputs: Tables, folder: str) -> DataFrame:
         written = replace_partitioned_table(rows, f"{folder}/{name}", column)
         return name, written.select(as_text(column, "partition_value"))
 
-    stored = dict(run_together(rentals.sparkSession, [partial(store, name) for name in layouts]))
+    spark = rentals.sparkSession
+    # Left to itself, Spark starts a task for every single folder that it lists.
+    with settings(spark, {LISTING_TASKS: spark.sparkContext.defaultParallelism}):
+        stored = dict(run_together(spark, [partial(store, name) for name in layouts]))
     return per_table(
         stored, lambda table: table.groupBy("partition_value").agg(*named(row_count="count(*)"))
     )

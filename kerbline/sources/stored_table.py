@@ -106,6 +106,12 @@ class StoredTable:
         self._commit(Snapshot(version, rows.schema.jsonValue(), last_batch, content))
         self._remove_own_superseded_data()
 
+    def defragment(self, most_folders: int = 100) -> None:
+        """Rewrite the partitions that appends have spread over more than ``most_folders``."""
+        spread = [p for p, held in self.snapshot.partitions.items() if len(held) > most_folders]
+        if spread:
+            self.replace(spread, self.read(spread))
+
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         value = F.coalesce(self._partition.cast("string"), F.lit(NO_PARTITION))
         return rows.withColumn("part", value)

@@ -51,6 +51,7 @@ def store_distinct_rentals(
         both = stored.selectExpr("*", "true AS seen").union(rows.selectExpr("*", "false"))
         different = both.groupBy(*rows.columns).agg(F.expr("bool_or(seen) AS seen"))
         table.append(different.where("NOT seen").drop("seen"), batch)
+        table.defragment()
 
     return once_per_batch(table, rentals, store, every)
 

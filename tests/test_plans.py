@@ -141,7 +141,7 @@ def test_exploration_profiles_the_inputs_and_writes_its_tables(
     assert shown.items() <= previews.items()
 
     tables = [folder for folder in tmp_path.iterdir() if not folder.name.endswith("_profile")]
-    assert len(tables) == 14
+    assert len(tables) == 15
     for folder in tables:
         written = spark.read.parquet(str(folder))
         assert_matches_sql(written, small_dir, definition("kpis", folder.name))

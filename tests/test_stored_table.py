@@ -37,6 +37,16 @@ def test_partitions_are_replaced_dropped_added_to_or_left_alone(spark, table):
     assert reopened.snapshot.last_batch == 7
 
 
+def test_only_partitions_spread_over_many_folders_are_defragmented(spark, table):
+    table.append(rows(spark, [("a", 5), ("b", 6)]), batch=0)
+    table.append(rows(spark, [("a", 7)]), batch=1)
+    table.defragment(most_folders=2)
+    folders = {partition: len(held) for partition, held in table.snapshot.partitions.items()}
+    assert folders == {"a": 1, "b": 2, "none": 1}
+    assert table.snapshot.last_batch == 1
+    assert_same_rows(table.read(), [*ROWS, ("a", 5), ("b", 6), ("a", 7)])
+
+
 def test_a_failed_write_changes_nothing(spark, table):
     failing = table.read().withColumn("n", F.expr("IF(n = 3, raise_error('staged failure'), 0)"))
     with pytest.raises(Exception, match="staged failure"):
