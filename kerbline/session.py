@@ -9,6 +9,7 @@ from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CONCURRENT_ACTIONS = 8
+UNPACKING_FACTOR = 10
 
 Result = TypeVar("Result")
 
@@ -43,9 +44,13 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table's estimated size is within the session's broadcast limit."""
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+    """Whether a table is safely within the session's broadcast limit.
+
+    The estimate comes from compressed files. Without room for unpacking, Spark could find the
+    table too large at run time and fall back to a shuffle that nobody has prepared for skew.
+    """
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(table) * UNPACKING_FACTOR <= limit
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from kerbline.operators.ordered import Timelines
 from kerbline.operators.skew import HotKeys, label, lookup, measured, repeat_rows
-from kerbline.session import fits_broadcast, settings
+from kerbline.session import estimated_bytes, fits_broadcast, settings
+from kerbline.sources.scratch import materialize
 from tests.comparing import assert_same_rows, rows_of
 
 ROWS = 24_000
@@ -79,6 +80,14 @@ def test_very_many_copies_are_made_by_several_tasks(spark):
     assert largest_task_share(copies) < 0.3
 
 
+def test_a_table_that_fits_only_while_compressed_is_not_trusted_to_be_broadcast(spark, skewed):
+    table = materialize(skewed)
+    for room, trusted in ((2, False), (20, True)):
+        limit = {"spark.sql.autoBroadcastJoinThreshold": room * estimated_bytes(table)}
+        with settings(spark, limit):
+            assert fits_broadcast(table) is trusted
+
+
 def test_a_small_aggregate_of_a_large_table_is_measured_before_it_is_broadcast(spark):
     totals = spark.range(3_000_000).groupBy(F.expr("id % 3 AS key")).count()
     assert not fits_broadcast(totals)
