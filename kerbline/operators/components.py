@@ -12,29 +12,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.operators.contraction import EDGES_PER_TASK, final_labels, relabel, tasks_for
-from kerbline.sources.scratch import materialize
+from kerbline.sources.scratch import Workspace
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each ``node`` that is linked to another, with a member of its component as ``label``."""
-    node_type = edges.schema["src"].dataType.simpleString()
-    steps: list[DataFrame] = []
-    while True:
-        links = edges.where("src <> dst").selectExpr("least(src, dst)", "greatest(src, dst)")
-        links = materialize(links.toDF("src", "dst").distinct())
-        tasks, seed = tasks_for(links, edges_per_task), len(steps)
-        priorities = [f"xxhash64({end}, {seed}) AS {end}_priority" for end in ("src", "dst")]
-        labels = (
-            links.selectExpr("*", *priorities)
-            .groupBy(F.expr(f"pmod(xxhash64(src, dst), {tasks})"))
-            .applyInPandas(_label_part, f"node {node_type}, label {node_type}")
-            .groupBy("node")
-            .agg(F.expr(f"min_by(label, xxhash64(label, {seed})) AS label"))
-        )
-        steps.append(materialize(labels))
-        if tasks == 1:
-            return final_labels(steps)
-        edges = relabel(links, steps[-1])
+    with Workspace() as work:
+        links = work.store(_distinct_links(edges))
+        steps: list[DataFrame] = []
+        while True:
+            tasks = tasks_for(links, edges_per_task)
+            steps.append(work.store(_contraction_step(links, tasks, seed=len(steps))))
+            if tasks == 1:
+                return final_labels(steps)
+            links = work.store(_distinct_links(relabel(links, steps[-1])), links)
+
+
+def lowest_connected(count: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """For the nodes 0 to ``count - 1`` within one task, the lowest node that each is joined to."""
+    root = np.arange(count)
+    while (root[src] != root[dst]).any():
+        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
+def _distinct_links(edges: DataFrame) -> DataFrame:
+    links = edges.where("src <> dst").selectExpr("least(src, dst)", "greatest(src, dst)")
+    return links.toDF("src", "dst").distinct()
+
+
+def _contraction_step(links: DataFrame, tasks: int, seed: int) -> DataFrame:
+    node_type = links.schema["src"].dataType.simpleString()
+    priorities = [f"xxhash64({end}, {seed}) AS {end}_priority" for end in ("src", "dst")]
+    return (
+        links.selectExpr("*", *priorities)
+        .groupBy(F.expr(f"pmod(xxhash64(src, dst), {tasks})"))
+        .applyInPandas(_label_part, f"node {node_type}, label {node_type}")
+        .groupBy("node")
+        .agg(F.expr(f"min_by(label, xxhash64(label, {seed})) AS label"))
+    )
 
 
 def _label_part(edges: pd.DataFrame) -> pd.DataFrame:
@@ -42,11 +60,5 @@ def _label_part(edges: pd.DataFrame) -> pd.DataFrame:
     ends = np.concatenate([edges.src, edges.dst])
     by_priority = np.argsort(np.concatenate([edges.src_priority, edges.dst_priority]))
     nodes = pd.Index(pd.unique(ends[by_priority]))
-    src, dst = nodes.get_indexer(edges.src), nodes.get_indexer(edges.dst)
-
-    root = np.arange(len(nodes))
-    while (root[src] != root[dst]).any():
-        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
-        while (root != root[root]).any():
-            root = root[root]
+    root = lowest_connected(len(nodes), nodes.get_indexer(edges.src), nodes.get_indexer(edges.dst))
     return pd.DataFrame({"node": nodes, "label": nodes[root]})

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.operators.skew import lookup
-from kerbline.sources.scratch import materialize
+from kerbline.sources.scratch import Workspace, materialize
 
 EDGES_PER_TASK = 500_000
 
@@ -32,9 +32,13 @@ def relabel(edges: DataFrame, step: DataFrame) -> DataFrame:
 
 
 def final_labels(steps: Sequence[DataFrame]) -> DataFrame:
-    """The last ``label`` of each original ``node``, composed from the smallest step outwards."""
-    labels = steps[-1]
-    for step in reversed(steps[:-1]):
-        onward = lookup(step, labels.selectExpr("node AS label", "label AS last"), ["label"])
-        labels = materialize(onward.selectExpr("node", "coalesce(last, label) AS label"))
-    return labels
+    """The last ``label`` of each original ``node``, composed from the smallest step outwards.
+
+    The result is a table of its own, so the steps may be removed afterwards.
+    """
+    with Workspace() as work:
+        labels = steps[-1]
+        for step in reversed(steps[:-1]):
+            onward = lookup(step, labels.selectExpr("node AS label", "label AS last"), ["label"])
+            labels = work.store(onward.selectExpr("node", "coalesce(last, label) AS label"), labels)
+        return materialize(labels)

@@ -14,6 +14,7 @@ from kerbline.functions import named
 from kerbline.functions.columns import column
 from kerbline.functions.times import SECONDS_PER_HOUR
 from kerbline.operators.skew import HotKeys, lookup
+from kerbline.sources.scratch import materialize
 
 BLOCKS_PER_E_FOLD = 256
 
@@ -63,6 +64,29 @@ def with_preceding(
     return scan(seeded, within_block).where("_real").drop("_block", "_real")
 
 
+def with_preceding_in_ranges(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    store: Callable[[DataFrame], DataFrame] = materialize,
+    **measures: Measure,
+) -> DataFrame:
+    """:func:`with_preceding` for any distribution: the blocks are ranges of the full sort key.
+
+    Spark samples the boundaries, so the ranges are even whatever the skew, and rows that tie
+    completely are split by their input partition. The ranges are written with ``store``, because
+    a second sample would cut them differently.
+    """
+    values = rows.withColumns({name: column(value) for name, (_, value) in measures.items()})
+    ranged = store(
+        values.withColumn("_range", F.spark_partition_id())
+        .repartitionByRange(*keys, *order, "_range")
+        .withColumn("_range", F.spark_partition_id())
+    )
+    stored = {name: (combine, name) for name, (combine, _) in measures.items()}
+    return with_preceding(ranged, keys, order, F.col("_range"), **stored).drop("_range")
+
+
 class Timelines:
     """Scans along the time line of each of many keys, a few of which may be huge.
 

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.sources.files import Files
+from kerbline.sources.files import Files, OwnFolder
 from kerbline.sources.parquet import replace_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -40,15 +40,43 @@ def materialize(rows: DataFrame) -> DataFrame:
     return replace_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
+class Workspace:
+    """Materializes the intermediate tables of a block, and removes them when the block ends.
+
+    A loop passes the tables that a new one supersedes, so it holds two steps at most. Whatever is
+    to outlive the block must go through :func:`materialize` before it ends.
+    """
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame, *superseded: DataFrame) -> DataFrame:
+        """Write ``rows`` to shared storage, release the ``superseded`` tables, and read back."""
+        spark = rows.sparkSession
+        self._folders[rows] = Files(spark).new_folder(shared_folder(spark), "kerbline-work")
+        stored = replace_table(rows, f"{self._folders[rows].path}/rows")
+        self._folders[stored] = self._folders.pop(rows)
+        self.release(*superseded)
+        return stored
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`store` returned. Any other table is left alone."""
+        for table in tables:
+            if table in self._folders:
+                self._folders.pop(table).remove()
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """:func:`materialize` for the length of a block, so that an endless stream leaves nothing."""
-    spark = rows.sparkSession
-    folder = Files(spark).new_folder(shared_folder(spark), "kerbline-work")
-    try:
-        yield replace_table(rows, f"{folder.path}/rows")
-    finally:
-        folder.remove()
+    with Workspace() as work:
+        yield work.store(rows)
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
