@@ -2,8 +2,9 @@
 
 A byte-level BPE tokenizer splits a text into words by a fixed pattern and never merges across
 them. Texts are therefore cut where that pattern is sure to split, and the ids of a fragment are
-looked up once it has been seen. The ids are exactly those of the whole text. Any other kind of
-tokenizer is given whole texts.
+looked up once it has been seen. New fragments that are plain words need no further splitting, and
+go straight to the tokenizer's model, many to a call. The ids are exactly those of the whole text.
+Any other kind of tokenizer is given whole texts.
 """
 
 import json
@@ -14,14 +15,22 @@ from string import ascii_letters, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from kerbline.llm.arrays import binary_array, bounds_of, flat_bytes
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2 * 2**20
 REMEMBERED_IDS = 2_000_000
-FRAGMENTS_PER_CALL = 256
+FRAGMENTS_PER_CALL = 128
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-Ρα-ωА-я]+$"
+
+# Byte-level vocabularies spell a printable byte as itself, and the others in order from U+0100 on.
+PRINTABLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
+BYTE_LETTERS = np.where(PRINTABLE, np.arange(256), 0xFF + np.cumsum(~PRINTABLE)).astype("<u2")
+SEPARATOR = chr(BYTE_LETTERS[0])
 
 # Kinds of bytes. DOUBTFUL ones may be white space, or begin a character that is.
 DOUBTFUL, SPACE, LINE_FEED, ALPHANUMERIC, PUNCTUATION, OTHER = range(6)
@@ -50,11 +59,14 @@ class Encoder:
     """Encodes the texts of one task. A special token's spelling in a text is ordinary text."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
+        # A task has one core, on which the library's threads would only cost time and memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._end_id = vocabulary.end_id
         self._tokenizer = Tokenizer.from_file(vocabulary.path)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model_alone = Tokenizer(self._tokenizer.model)
         self._splits_into_words = _splits_into_words(self._tokenizer)
         self._forget()
 
@@ -63,8 +75,7 @@ class Encoder:
         data, text_bounds = flat_bytes(texts)
         cuts = _word_cuts(data, text_bounds) if self._splits_into_words else np.unique(text_bounds)
         entries = self._entries(binary_array(data, cuts))
-        starts = self._bounds[entries]
-        lengths = self._bounds[entries + 1] - starts
+        starts, lengths = self._spans.take(entries, axis=0).T
         places = bounds_of(lengths)
         ids = self._ids[np.repeat(starts - places[:-1], lengths) + np.arange(places[-1])]
         bounds = places[np.searchsorted(cuts, text_bounds)]
@@ -73,7 +84,7 @@ class Encoder:
     def _forget(self) -> None:
         self._known = pa.array([], pa.binary())
         self._ids = np.empty(0, "<u4")
-        self._bounds = np.zeros(1, np.int64)
+        self._spans = np.empty((0, 2), np.int64)
 
     def _entries(self, fragments: pa.Array) -> np.ndarray:
         """Each fragment's place in the memo, after encoding those that are new to it."""
@@ -82,26 +93,52 @@ class Encoder:
         known = len(self._known)
         numbered = pa.concat_arrays([self._known, fragments]).dictionary_encode()
         self._known = numbered.dictionary
-        ids, lengths = [self._ids], [np.diff(self._bounds)]
-        for start in range(known, len(self._known), FRAGMENTS_PER_CALL):
-            new = self._known.slice(start, FRAGMENTS_PER_CALL).cast(pa.string())
-            texts = new.to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            encoded = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(encoded), "<u4"))
-            lengths.append(np.fromiter(map(len, encoded), np.int64))
-        self._ids, self._bounds = np.concatenate(ids), bounds_of(np.concatenate(lengths))
+        self._learn(self._known[known:].cast(pa.string()))
         return numbered.indices.to_numpy()[known:]
 
+    def _learn(self, new: pa.Array) -> None:
+        """Append the ids of fragments to the memo, and for each where they start and how many."""
+        plain = np.asarray(pc.match_substring_regex(new, PLAIN_WORD)) & self._splits_into_words
+        ids, spans, filled = [self._ids], np.empty((len(new), 2), np.int64), len(self._ids)
+        for chosen, encode in ((plain, self._encode_words), (~plain, self._encode_texts)):
+            places, fragments = np.flatnonzero(chosen), new.filter(chosen)
+            for first in range(0, len(places), FRAGMENTS_PER_CALL):
+                some = slice(first, first + FRAGMENTS_PER_CALL)
+                found, lengths = encode(np.asarray(fragments[some]).tolist())
+                spans[places[some]] = np.column_stack([filled + bounds_of(lengths)[:-1], lengths])
+                ids.append(found)
+                filled += len(found)
+        self._ids, self._spans = np.concatenate(ids), np.concatenate([self._spans, spans])
+
+    def _encode_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        encoded = [encoding.ids for encoding in encodings]
+        return np.fromiter(chain.from_iterable(encoded), "<u4"), np.array([*map(len, encoded)])
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Each word is closed by a zero byte, which the model merges with nothing."""
+        joined = np.frombuffer("\0".join([*words, ""]).encode(), np.uint8)
+        spelled = BYTE_LETTERS[joined].tobytes().decode("utf-16-le")
+        ids = np.array(self._model_alone.encode_batch_fast([spelled])[0].ids, "<u4")
+        closes = ids == self._tokenizer.token_to_id(SEPARATOR)
+        return ids[~closes], np.diff(np.flatnonzero(closes), prepend=-1) - 1
+
 
 def _splits_into_words(tokenizer: Tokenizer) -> bool:
-    """Whether nothing but the byte-level word pattern stands between a text and the model."""
+    """Whether a text meets only the byte-level word pattern, and then plain BPE merges."""
+    model = tokenizer.model
     if tokenizer.normalizer is not None or tokenizer.pre_tokenizer is None:
         return False
     settings = json.loads(tokenizer.pre_tokenizer.__getstate__())
     expected = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    added = tokenizer.get_added_tokens_decoder().values()
-    return expected.items() <= settings.items() and all(token.special for token in added)
+    options = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
+    return (
+        expected.items() <= settings.items()
+        and isinstance(model, BPE)
+        and not any(getattr(model, option) for option in options)
+        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+        and [token for token in tokenizer.get_vocab(False) if SEPARATOR in token] == [SEPARATOR]
+    )
 
 
 def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
