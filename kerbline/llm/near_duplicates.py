@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import named
 from kerbline.llm.arrays import bounds_of, owners, small_batches, text_slices
+from kerbline.llm.bloom import likely_matches
 from kerbline.llm.chosen_path import EMBEDDING, ChosenPath, embed
 from kerbline.llm.columns import readable, whole_row
 from kerbline.llm.shingles import SHINGLE_WORDS, distinct, shingle_sets
@@ -81,10 +82,10 @@ def _classify(docs: DataFrame, search: ChosenPath, width: int, block_volume: int
         )
         sets = work.store(rows.groupBy("node").agg(*folded))
         hoods = connected_components(search.candidate_edges(sets.where("shingles > 0")))
-        wanted = sets.join(hoods, "node").selectExpr(
-            "first.row_key", "label AS hood", "node", "copies", "shingles"
-        )
-        members = lookup(texts.drop("doc_id"), work.store(wanted), ["row_key"], "inner", like=rows)
+        columns = ("first.row_key", "label AS hood", "node", "copies", "shingles")
+        wanted = work.store(sets.join(hoods, "node").selectExpr(*columns))
+        members = likely_matches(texts.drop("doc_id"), wanted, "row_key")
+        members = lookup(members, wanted, ["row_key"], "inner", like=rows)
         members = work.store(members.dropDuplicates(["row_key"]).drop("row_key"))
         found = work.store(_exact_links(members, search.threshold, width, block_volume, work))
 
