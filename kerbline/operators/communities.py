@@ -1,119 +1,120 @@
-"""Communities of a weighted graph by the Louvain method (Blondel et al., 2008).
+"""Communities of a weighted graph by the Louvain method (Blondel et al., 2008), as joins.
 
-In each step the nodes are dealt out to tasks, and every task merges nodes of its own part while
-that raises the modularity of the whole graph. Parts share no node, so their gains simply add up.
-Spark then makes each group one node, and the steps go on until no merge pays.
+Every node works out which neighbouring group suits it best, and a hash-chosen share of the nodes
+move at once. If together they do not raise the modularity, the step is tried again with a smaller
+share, down to the one best move, which always does. When moving no longer pays, each group becomes
+a node of a smaller graph. All sums are exact, so partitioning cannot change the result.
 """
 
-from functools import partial
+from itertools import count
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from kerbline.operators.contraction import EDGES_PER_TASK, final_labels, relabel, tasks_for
-from kerbline.operators.skew import lookup
-from kerbline.sources.scratch import materialize
+from kerbline.functions import named
+from kerbline.operators.contraction import final_labels, relabel
+from kerbline.operators.skew import HotKeys, lookup
+from kerbline.sources.scratch import Workspace
 
-FOLLOWERS_PER_STEP = 1_000
-SMALLEST_GAIN = 1e-9
+# Moving stops when all possible moves together promise less modularity than this.
+NEGLIGIBLE_GAIN = 1e-4
+MOVING_SHARE = 0.7
 
 
-def communities(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def communities(edges: DataFrame) -> DataFrame:
     """Each ``node`` of ``src``, ``dst``, ``weight`` edges, with its group's smallest as ``label``.
 
-    Direction is ignored. The same edges always give the same groups.
+    Weights are whole numbers, and direction is ignored. The same edges always give the same groups.
     """
-    node_type = edges.schema["src"].dataType.simpleString()
-    edges = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
-    steps: list[DataFrame] = []
-    while True:
-        edges = materialize(edges.groupBy("src", "dst").agg(F.expr("sum(weight) AS weight")))
-        tasks = tasks_for(edges, edges_per_task)
-        nodes, links = _dealt_out(edges, tasks, seed=len(steps))
-        together = nodes.groupBy("part").cogroup(links.groupBy("src_part"))
-        merge = partial(_merge_part, tasks == 1)
-        labels = together.applyInPandas(merge, f"node {node_type}, label {node_type}")
-        steps.append(materialize(labels))
-        if tasks == 1 or steps[-1].where("node <> label").isEmpty():
-            return final_labels(steps)
-        edges = relabel(edges, steps[-1])
-
-
-def _dealt_out(edges: DataFrame, tasks: int, seed: int) -> tuple[DataFrame, DataFrame]:
-    """The nodes with their ``part``, and the links that stay within a part.
-
-    A node's ``mass`` is scaled so that the product of two is the weight expected between them by
-    chance. Nodes are drawn to the part of their best match, and two that are each other's best
-    always share one, so a step makes progress whenever any is possible. A hub draws only so many
-    at a time, which keeps its part small; the others get their turn in later steps.
+    with Workspace() as work:
+        both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
+        graph = work.store(_summed(both_ways))
+        total = graph.agg(F.sum("weight")).first()[0] or 0
+        steps: list[DataFrame] = []
+        while True:
+            steps.append(_group_nodes(graph, total, work))
+            if steps[-1].where("node <> label").isEmpty():
+                return final_labels(steps)
+            graph = work.store(_summed(relabel(graph, steps[-1])), graph)
+
+
+def _summed(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("src", "dst").agg(F.expr("sum(weight) AS weight"))
+
+
+def _group_nodes(graph: DataFrame, total: int, work: Workspace) -> DataFrame:
+    """Start with every node alone, and move nodes between groups for as long as that pays."""
+    links = graph.where("src <> dst")
+    hubs = HotKeys.of(links, ["dst"])
+
+    def assessed(members: DataFrame) -> tuple[DataFrame, Row]:
+        stored = work.store(_with_best_moves(members, links, hubs, total))
+        return stored, _summary(stored, total)
+
+    alone = graph.groupBy(F.expr("src AS node")).agg(F.expr("sum(weight) AS degree"))
+    members, state = assessed(alone.withColumn("label", F.col("node")))
+    share = MOVING_SHARE
+    for attempt in count():
+        if not state.promised or state.promised <= NEGLIGIBLE_GAIN * total**2:
+            break
+        drawn = F.pmod(F.xxhash64("node", F.lit(attempt)), 2**30) < int(share * 2**30)
+        moves = (F.col("gain") > 0) & (drawn | (F.col("node") == state.keenest))
+        label = F.when(moves, F.col("best")).otherwise(F.col("label"))
+        trial, outcome = assessed(members.select("node", "degree", label.alias("label")))
+        if outcome.modularity > state.modularity:
+            work.release(members)
+            members, state, share = trial, outcome, min(2 * share, MOVING_SHARE)
+        else:
+            work.release(trial)
+            share /= 2
+    smallest = members.groupBy("label").agg(F.expr("min(node) AS smallest"))
+    labels = lookup(members, smallest, ["label"]).selectExpr("node", "smallest AS label")
+    return work.store(labels, members)
+
+
+def _with_best_moves(members: DataFrame, links: DataFrame, hubs: HotKeys, total: int) -> DataFrame:
+    """Add each node's weight ``inside`` its group, its ``best`` group, and the ``gain`` of going.
+
+    The gain is half the rise in modularity, times the square of the total weight.
     """
-    total = edges.agg(F.sum("weight")).scalar()
-    nodes = edges.groupBy(F.expr("src AS node")).agg(F.expr("sum(weight) AS degree"))
-    nodes = nodes.select("node", (F.col("degree") / F.sqrt(total)).alias("mass"))
-    links = edges.where("src <> dst")
-    if tasks == 1:
-        return nodes.selectExpr("*", "0L AS part"), links.selectExpr("*", "0L AS src_part")
-
-    nodes = materialize(nodes)
-    keenest_first = Window.partitionBy("best").orderBy(F.desc("gain"), F.desc("node"))
-    best = (
-        _with_both_ends(links, nodes, "mass")
-        .groupBy(F.expr("src AS node"))
-        .agg(F.expr("max(struct(weight - src_mass * dst_mass AS gain, dst AS best)) AS choice"))
-        .select("node", "choice.*")
-        .withColumn("place", F.row_number().over(keenest_first))
-        .where(F.col("place") <= FOLLOWERS_PER_STEP)
-        .select("node", "best")
+    sizes = members.groupBy("label").agg(F.expr("sum(degree) AS size"))
+    sized = lookup(members, sizes, ["label"], "inner")
+    neighbours = hubs.join(links, sized.selectExpr("node AS dst", "label", "size"), "inner")
+    options = (
+        neighbours.selectExpr("src AS node", "label", "size", "weight")
+        .union(sized.selectExpr("node", "label", "size", "0L"))
+        .groupBy("node", F.expr("label AS option"), "size")
+        .agg(F.expr("sum(weight) AS weight"))
+    )
+    others = "size - IF(option = label, degree, 0)"
+    fit = f"{_exact('weight')} * {total} - {_exact('degree')} * ({others})"
+    own = "FILTER (WHERE option = label)"
+    return (
+        HotKeys(["node"], hubs.pieces_by_hash)
+        .join(options, members, "inner")
+        .withColumn("fit", F.expr(fit))
+        .groupBy("node", "degree", "label")
+        .agg(
+            *named(
+                inside=f"max(weight) {own}",
+                size=f"max(size) {own}",
+                best="max(struct(fit, option)).option",
+                gain=f"max(fit) - max(fit) {own}",
+            )
+        )
     )
-    part = f"pmod(least(xxhash64(node, {seed}), xxhash64(nvl(best, node), {seed})), {tasks})"
-    nodes = materialize(nodes.join(best, "node", "left").withColumn("part", F.expr(part)))
-    return nodes.drop("best"), _with_both_ends(links, nodes, "part").where("src_part = dst_part")
-
 
-def _with_both_ends(links: DataFrame, nodes: DataFrame, name: str) -> DataFrame:
-    described = links
-    for end in ("src", "dst"):
-        values = nodes.selectExpr(f"node AS {end}", f"{name} AS {end}_{name}")
-        described = lookup(described, values, [end], "inner", like=links)
-    return described
 
+def _summary(members: DataFrame, total: int) -> Row:
+    """The modularity, up to a constant, and what moves promise; both times the squared total."""
+    return members.agg(
+        *named(
+            modularity=f"sum({_exact('inside')} * {total} - {_exact('degree')} * size)",
+            promised="2 * sum(gain)",
+            keenest="max(struct(gain, node)).node",
+        )
+    ).first()
 
-def _merge_part(whole_graph: bool, nodes: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-    """Label each node of a part with the smallest node of the group it ends up in.
 
-    Only a task with the whole graph goes on to merge groups of groups. In a part, a group's best
-    partners may be elsewhere, and a merge with a lesser one could never be undone.
-    """
-    nodes = nodes.sort_values("node")
-    index, mass = pd.Index(nodes.node), nodes.mass.to_numpy()
-    links = links.assign(src=index.get_indexer(links.src), dst=index.get_indexer(links.dst))
-    group = np.arange(len(index))
-    while True:
-        links = links[links.src != links.dst].groupby(["src", "dst"], as_index=False).weight.sum()
-        kept, merged = np.unique(_move_nodes(links, mass), return_inverse=True)
-        group = merged[group]
-        if len(kept) == len(mass) or not whole_graph:
-            return nodes[["node"]].assign(label=nodes.node.groupby(group).transform("min"))
-        mass = np.bincount(merged, mass)
-        links = links.assign(src=merged[links.src], dst=merged[links.dst])
-
-
-def _move_nodes(links: pd.DataFrame, mass: np.ndarray) -> np.ndarray:
-    """Move one node at a time to the neighbouring group that suits it best, until none moves."""
-    bounds = np.searchsorted(links.src, np.arange(len(mass) + 1))
-    neighbours, weights = links.dst.to_numpy(), links.weight.to_numpy()
-    group, group_mass = np.arange(len(mass)), mass.copy()
-    moved = True
-    while moved:
-        moved = False
-        for node in np.flatnonzero(np.diff(bounds)):
-            own = slice(bounds[node], bounds[node + 1])
-            group_mass[group[node]] -= mass[node]
-            choices, at = np.unique(group[np.append(neighbours[own], node)], return_inverse=True)
-            gains = np.bincount(at, np.append(weights[own], 0)) - mass[node] * group_mass[choices]
-            if gains.max() - gains[at[-1]] > SMALLEST_GAIN * weights[own].sum():
-                group[node], moved = choices[gains.argmax()], True
-            group_mass[group[node]] += mass[node]
-    return group
+def _exact(name: str) -> str:
+    return f"CAST({name} AS DECIMAL(18, 0))"

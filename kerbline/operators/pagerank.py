@@ -1,65 +1,45 @@
-"""Weighted PageRank by block iteration.
+"""Weighted PageRank by repeated joins and aggregations.
 
 If a walk jumps uniformly from nodes without a way out, its visit shares are proportional to the
-solution of ``score = 1 + damping * inflow``. The nodes are hashed into blocks that fit a task.
-Each task solves its own block given what flows in from the others, and Spark exchanges those
-flows until nothing changes. A small graph is one block and needs no exchange.
+solution of ``score = 1 + damping * inflow``. Each step sends the scores along the edges and adds up
+what arrives. Several steps make one Spark job, whose result on shared storage cuts the lineage.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.operators.contraction import EDGES_PER_TASK, tasks_for
-from kerbline.operators.skew import lookup
-from kerbline.sources.scratch import materialize
+from kerbline.functions import named
+from kerbline.operators.skew import HotKeys, lookup
+from kerbline.sources.scratch import Workspace, materialize
 
-BLOCK_TOLERANCE = 1e-14
+STEPS_PER_JOB = 8
 
 
-def pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    edges_per_task: int = EDGES_PER_TASK,
-) -> DataFrame:
-    """The ``score`` of each ``node`` of ``src``, ``dst``, ``weight`` edges; scores add up to 1."""
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+    """The ``score`` of each ``node`` of ``src``, ``dst``, ``weight`` edges; scores add up to 1.
+
+    The steps go on until one changes no score by more than ``tolerance`` of itself.
+    """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and less than 1")
-    outgoing = edges.groupBy("src").agg(F.expr("sum(weight) AS outgoing"))
-    flows = materialize(
-        lookup(edges, outgoing, ["src"], "inner").selectExpr(
+    with Workspace() as work:
+        nodes = work.store(edges.selectExpr("explode(array(src, dst)) AS src").distinct())
+        outgoing = edges.groupBy("src").agg(F.expr("sum(weight) AS outgoing"))
+        shares = lookup(edges, outgoing, ["src"], "inner").selectExpr(
             "src", "dst", f"{damping}D * weight / outgoing AS share"
         )
-    )
-    blocks = tasks_for(flows, edges_per_task)
-    block = f"pmod(xxhash64({{}}), {blocks})".format
-    inside = F.expr(f"{block('src')} = {block('dst')}")
-    schema = f"node {edges.schema['src'].dataType.simpleString()}, score double, change double"
-
-    def solve_blocks(nodes: DataFrame) -> DataFrame:
-        own_flows = flows.where(inside).groupBy(F.expr(block("dst")))
-        together = nodes.groupBy(F.expr(block("node"))).cogroup(own_flows)
-        return materialize(together.applyInPandas(_solve_block, schema))
-
-    nodes = flows.selectExpr("explode(array(src, dst)) AS node").distinct()
-    scores = solve_blocks(nodes.selectExpr("node", "1D AS score", "0D AS inflow"))
-    while blocks > 1 and scores.agg(F.max("change")).first()[0] > tolerance:
-        sent = lookup(flows.where(~inside), scores.selectExpr("node AS src", "score"), ["src"])
-        inflow = sent.groupBy(F.expr("dst AS node")).agg(F.expr("sum(share * score) AS inflow"))
-        scores = solve_blocks(scores.join(inflow, "node", "left").fillna({"inflow": 0}))
-    total = scores.agg(F.sum("score")).scalar()
-    return scores.select("node", (F.col("score") / total).alias("score"))
-
-
-def _solve_block(nodes: pd.DataFrame, flows: pd.DataFrame) -> pd.DataFrame:
-    """New scores of one block, and how much each differs from the old in relative terms."""
-    index = pd.Index(nodes.node)
-    src, dst = index.get_indexer(flows.src), index.get_indexer(flows.dst)
-    share, base = flows.share.to_numpy(), 1 + nodes.inflow.to_numpy()
-    score, settled = nodes.score.to_numpy(), False
-    while not settled:
-        previous, score = score, base + np.bincount(dst, share * score[src], len(index))
-        settled = (score <= previous * (1 + BLOCK_TOLERANCE)).all()
-    return pd.DataFrame({"node": nodes.node, "score": score, "change": 1 - nodes.score / score})
+        # An empty edge to itself keeps a node that nothing flows to, and hands on its last score.
+        flows = work.store(shares.union(nodes.selectExpr("src", "src", "0D")))
+        hubs = HotKeys.of(flows, ["src"])
+        step = named(score="1 + sum(share * score)", last="max(IF(src = dst, score, NULL))")
+
+        scores, settled = nodes.withColumn("score", F.lit(1 / (1 - damping))), False
+        while not settled:
+            stepped = scores
+            for _ in range(STEPS_PER_JOB):
+                arriving = hubs.join(flows, stepped, "inner").groupBy("dst")
+                stepped = arriving.agg(*step).withColumnRenamed("dst", "src")
+            scores = work.store(stepped, scores)
+            settled = scores.where(f"abs(score - last) > {tolerance} * score").isEmpty()
+        total = scores.agg(F.sum("score")).scalar()
+        return materialize(scores.select(*named(node="src", score=F.col("score") / total)))

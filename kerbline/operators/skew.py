@@ -73,6 +73,16 @@ class HotKeys:
         entries = ", ".join(f"{key}L, {count}" for key, count in self.pieces_by_hash.items())
         return F.when(self.contain_row(), F.expr(f"map({entries})[{self._hash}]")).otherwise(1)
 
+    def join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        """Join on the key columns, cutting up the hot ``rows`` and copying their ``table`` rows."""
+        if not self:
+            return rows.join(table, list(self.columns), how)
+        # The input partition is the salt. Unlike a content hash it separates identical rows, and
+        # unlike a random number it is the same when a lost task runs again.
+        salted = rows.withColumn("_salt", F.spark_partition_id() % self.pieces())
+        copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self.pieces() - 1)))
+        return salted.join(copied, [*self.columns, "_salt"], how).drop("_salt")
+
     @property
     def _hash(self) -> str:
         return "xxhash64({})".format(", ".join(f"`{name}`" for name in self.columns))
@@ -101,7 +111,7 @@ def lookup(
     ``rows`` is costly to compute, ``like`` names a cheaper table to find the hot keys in.
     """
     hot = None if fits_broadcast(table) else HotKeys.of(rows if like is None else like, keys)
-    return _salted_join(rows, table, hot, how) if hot else rows.join(table, list(keys), how)
+    return hot.join(rows, table, how) if hot else rows.join(table, list(keys), how)
 
 
 def label(totals: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -110,18 +120,10 @@ def label(totals: DataFrame, table: DataFrame, key: str) -> DataFrame:
     if not hot:
         return totals.join(table, key, "left")
     unmatched = totals.join(table.select(key).distinct(), key, "left_anti")
-    matched = _salted_join(table, totals, hot, "inner")
+    matched = hot.join(table, totals, "inner")
     return unmatched.unionByName(matched, allowMissingColumns=True)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str) -> DataFrame:
-    # The input partition is the salt. Unlike a content hash it separates identical rows, and
-    # unlike a random number it is the same when a lost task runs again.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % hot.pieces())
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))
-    return salted.join(copied, [*hot.columns, "_salt"], how).drop("_salt")
-
-
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Repeat each row as often as its ``times`` column says, and drop that column.
 

@@ -57,6 +57,14 @@ def sums_within(
     return shares.groupBy("id").agg(*[F.sum(name).alias(name) for name in sums])
 
 
+def pairs_within(points: DataFrame, targets: DataFrame, km: float) -> DataFrame:
+    """Each point's columns beside every ``target`` at most ``km`` away, and its ``distance_km``."""
+    level = math.ceil(math.log(km, 4))
+    searches = points.select("*", *named(radius=F.lit(km), level=F.lit(level)))
+    close = _close_targets(_cells_in_reach(searches), targets, [level])
+    return close.select(*points.columns, "target", "distance_km")
+
+
 def nearest(points: DataFrame, targets: DataFrame) -> DataFrame:
     """Per point ``id``: ``nearest_id`` and ``nearest_km`` of the closest target of another id.
 

@@ -1,89 +1,74 @@
 """Balancing supply and demand between places by always serving the closest remaining pair.
 
-A sender and a receiver that are each other's nearest counterpart will be paired by that rule
-whatever happens elsewhere. So all such pairs can be settled at once, in any order, and no table
-of all distances is ever needed.
+Pairs are taken in bands of widening distance, and only among the sites that nearer bands left
+open. Within a band, a pair is sure of whatever both its ends would have left even if all their
+closer pairs took as much as they could. Moving those amounts everywhere at once, again and again,
+gives exactly the plan of serving one pair at a time.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from kerbline.functions import space_coordinates
-from kerbline.operators.spatial import nearest
+from kerbline.functions import named
+from kerbline.operators.spatial import pairs_within
 from kerbline.operators.stacking import union_all
-from kerbline.sources.scratch import materialize
+from kerbline.sources.scratch import Workspace, materialize
 
-SITES_PER_TASK = 20_000
+# The last band reaches round the Earth.
+BANDS_KM = [4**power for power in range(9)]
+MOVES_PER_JOB = 4
+STILL_OPEN = "spare > 0 AND lacking > 0"
+CLOSER = "ORDER BY distance_km, sender, receiver ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
-def closest_first_transfers(sites: DataFrame, sites_per_task: int = SITES_PER_TASK) -> DataFrame:
+def closest_first_transfers(sites: DataFrame) -> DataFrame:
     """The ``sender``, ``receiver`` and ``units`` of transfers that bring every surplus to 0.
 
-    ``sites`` has ``id``, ``position`` and a ``surplus`` that adds up to 0. Spatial joins settle
-    mutually nearest pairs until at most ``sites_per_task`` sites are open. The rest of the work is
-    long chains of dependent choices, which one task follows to the same result.
+    ``sites`` has ``id``, ``position`` and a ``surplus`` that adds up to 0. Of equally distant
+    pairs, that with the smaller ids is served first.
     """
-    id_type = sites.schema["id"].dataType.simpleString()
-    transfers = []
-    sites = materialize(sites.where("surplus <> 0").select("id", "position", "surplus"))
-    while sites.count() > sites_per_task:
-        transfers.append(materialize(_mutually_nearest(sites)))
-        if transfers[-1].isEmpty():
-            raise ValueError("The surpluses do not add up to 0")
-        sites = materialize(_still_open(sites, transfers[-1]))
-    rest = (
-        sites.withColumn("space", space_coordinates("position"))
-        .select("id", "surplus", "space.*")
-        .groupBy()
-        .applyInPandas(_follow_chains, f"sender {id_type}, receiver {id_type}, units bigint")
-    )
-    return union_all([*transfers, rest])
+    with Workspace() as work:
+        sites = work.store(sites.where("surplus <> 0").select("id", "position", "surplus"))
+        transfers = []
+        for km in BANDS_KM:
+            transfers.append(_settle_band(sites, km, work))
+            sites = work.store(_left_open(sites, transfers[-1]), sites)
+            if sites.isEmpty():
+                return materialize(union_all(transfers))
+    raise ValueError("The surpluses do not add up to 0")
+
+
+def _settle_band(sites: DataFrame, km: float, work: Workspace) -> DataFrame:
+    """The transfers after which no open sender is within ``km`` of an open receiver."""
+    close = pairs_within(sites.where("surplus > 0"), sites.where("surplus < 0"), km)
+    ends = named(sender="id", receiver="target.id", spare="surplus", lacking="-target.surplus")
+    pairs = work.store(close.select(*ends, "distance_km", *named(units="0L")))
+    while not pairs.where(STILL_OPEN).isEmpty():
+        moved = pairs
+        for _ in range(MOVES_PER_JOB):
+            moved = _move_sure_amounts(moved)
+        pairs = work.store(moved, pairs)
+    return pairs.select("sender", "receiver", "units")
 
 
-def _mutually_nearest(sites: DataFrame) -> DataFrame:
-    senders, receivers = sites.where("surplus > 0"), sites.where("surplus < 0")
-    offers = nearest(senders, receivers).join(senders, "id")
-    requests = nearest(receivers, senders).join(receivers, "id")
+def _move_sure_amounts(pairs: DataFrame) -> DataFrame:
+    """One move over all pairs. A pair is dropped once it is closed without having moved a unit."""
+    claimed = f"coalesce(sum(least(spare, lacking)) OVER (PARTITION BY {{}} {CLOSER}), 0)".format
     return (
-        offers.selectExpr("id AS sender", "nearest_id AS receiver", "surplus AS spare")
-        .join(
-            requests.selectExpr("nearest_id AS sender", "id AS receiver", "-surplus AS lacking"),
-            ["sender", "receiver"],
-        )
-        .selectExpr("sender", "receiver", "least(spare, lacking) AS units")
+        pairs.withColumn("offered", F.expr(f"spare - {claimed('sender')}"))
+        .withColumn("sure", F.expr(f"greatest(least(offered, lacking - {claimed('receiver')}), 0)"))
+        .withColumn("lacking", F.expr("lacking - sum(sure) OVER (PARTITION BY receiver)"))
+        .withColumn("spare", F.expr("spare - sum(sure) OVER (PARTITION BY sender)"))
+        .withColumn("units", F.expr("units + sure"))
+        .where(f"units > 0 OR {STILL_OPEN}")
+        .drop("offered", "sure")
     )
 
 
-def _still_open(sites: DataFrame, transfers: DataFrame) -> DataFrame:
-    moved = transfers.selectExpr("stack(2, sender, -units, receiver, units) AS (id, change)")
+def _left_open(sites: DataFrame, transfers: DataFrame) -> DataFrame:
+    ends = transfers.selectExpr("stack(2, sender, -units, receiver, units) AS (id, change)")
     return (
-        sites.join(moved, "id", "left")
+        sites.join(ends.groupBy("id").agg(F.expr("sum(change) AS change")), "id", "left")
         .selectExpr("id", "position", "surplus + coalesce(change, 0) AS surplus")
         .where("surplus <> 0")
     )
-
-
-def _follow_chains(sites: pd.DataFrame) -> pd.DataFrame:
-    """Walk from site to nearest counterpart until two choose each other, and settle those."""
-    sites = sites.sort_values("id")
-    ids, places = sites.id.to_numpy(), sites[["x", "y", "z"]].to_numpy()
-    surplus = sites.surplus.to_numpy().copy()
-    transfers = []
-    for start in range(len(ids)):
-        chain = [start]
-        while chain:
-            here = chain.pop()
-            if surplus[here] == 0:
-                continue
-            others = np.flatnonzero(np.sign(surplus) == -np.sign(surplus[here]))
-            there = others[np.square(places[others] - places[here]).sum(axis=1).argmin()]
-            if chain[-1:] != [there]:
-                chain += [here, there]
-                continue
-            sender, receiver = (here, there) if surplus[here] > 0 else (there, here)
-            units = min(surplus[sender], -surplus[receiver])
-            surplus[sender] -= units
-            surplus[receiver] += units
-            transfers.append((ids[sender], ids[receiver], units))
-    return pd.DataFrame(transfers, columns=["sender", "receiver", "units"])

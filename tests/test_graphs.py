@@ -1,4 +1,4 @@
-"""Graph operators against brute force, in one task and cut into several."""
+"""Graph operators against brute force."""
 
 import random
 from collections import Counter
@@ -11,6 +11,7 @@ from kerbline.operators.communities import communities
 from kerbline.operators.components import connected_components
 from kerbline.operators.contraction import EDGES_PER_TASK
 from kerbline.operators.pagerank import pagerank
+from kerbline.session import settings
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 EDGES = "src int, dst int, weight bigint"
@@ -57,19 +58,19 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark, edges_per_task):
     assert groups_of(labels) == set(map(frozenset, [chain, [*leaves, "hub"], ["a", ""]]))
 
 
-def test_pagerank_in_several_blocks_reaches_the_exact_solution(spark):
+def test_pagerank_with_a_hub_loops_and_dead_ends_reaches_the_exact_solution(spark, like_a_cluster):
     dice = random.Random(5)
     edges = [(dice.randrange(15), dice.randrange(25), dice.randint(1, 9)) for _ in range(70)]
-    scores = pagerank(spark.createDataFrame(edges, EDGES), 0.2, 1e-6, edges_per_task=40)
-    assert_same_rows(scores, solved_pagerank(edges, 0.2).items(), tolerance=1e-6)
+    edges += [(0, leaf, 1) for leaf in range(40)]
+    scores = pagerank(spark.createDataFrame(edges, EDGES))
+    assert_same_rows(scores, solved_pagerank(edges, 0.85).items())
 
 
-@pytest.mark.parametrize("edges_per_task", [EDGES_PER_TASK, 100])
-def test_communities_are_the_planted_ones(spark, edges_per_task):
+def test_communities_are_the_planted_ones(spark):
     cliques = [range(start, start + 7) for start in range(0, 60, 10)]
     edges = [(a, b, 5) for clique in cliques for a in clique for b in clique if a < b]
     edges += [(start, start + 11, 1) for start in range(0, 40, 10)]
-    labels = communities(spark.createDataFrame(edges, EDGES), edges_per_task)
+    labels = communities(spark.createDataFrame(edges, EDGES))
     assert_same_rows(labels, [(node, clique[0]) for clique in cliques for node in clique])
 
 
@@ -92,19 +93,21 @@ def test_service_areas_are_modular_repeatable_and_named_by_their_smallest(spark,
     assert modularity(edges, labels) >= 0.6
     assert {min(group) for group in groups_of(labels)} == set(labels.values())
     assert sum(rentals for *_, rentals in areas) == 2 * sum(weight for *_, weight in edges)
-    assert_same_rows(queries.location_service_areas(spark, medium_dir), areas)
+    three_tasks = {"spark.sql.shuffle.partitions": 3, "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, three_tasks):
+        assert_same_rows(queries.location_service_areas(spark, medium_dir), areas)
 
 
-def test_cutting_a_noisy_graph_into_parts_costs_little_modularity(spark):
+def test_a_noisy_graph_reaches_its_planted_modularity(spark):
     dice = random.Random(8)
     starts = [dice.randrange(3000) for _ in range(20_000)]
     edges = [
         (start, dice.randrange(3000) if dice.random() < 0.1 else start // 20 * 20 + step % 20, 1)
         for step, start in enumerate(starts)
     ]
-    found = dict(rows_of(communities(spark.createDataFrame(edges, EDGES), edges_per_task=16_000)))
+    found = dict(rows_of(communities(spark.createDataFrame(edges, EDGES))))
     planted = {node: node // 20 for node in range(3000)}
-    assert modularity(edges, found) >= 0.9 * modularity(edges, planted)
+    assert modularity(edges, found) >= 0.99 * modularity(edges, planted)
 
 
 def test_without_one_way_rentals_there_is_no_network(spark, empty_dir):

@@ -9,7 +9,7 @@ import pytest
 from kerbline.analytics import queries
 from kerbline.definitions import self_contained
 from kerbline.operators.spatial import TARGETS_PER_CELL, nearest, sums_within
-from kerbline.operators.transport import SITES_PER_TASK, closest_first_transfers
+from kerbline.operators.transport import closest_first_transfers
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 SITE = "id int, position struct<latitude: double, longitude: double>"
@@ -73,15 +73,14 @@ def test_nearest_reaches_the_antipode_and_leaves_out_a_lone_point(spark):
     assert_same_rows(nearest(sites, sites.where("id = 2")), [(1, 2, 6371 * math.pi)])
 
 
-@pytest.mark.parametrize("sites_per_task", [SITES_PER_TASK, 90])
-def test_transfers_are_those_of_the_closest_first_rule(spark, places, sites_per_task):
+def test_transfers_are_those_of_the_closest_first_rule(spark, places):
     dice = random.Random(6)
     surplus = {site: dice.randint(-6, 6) for site in places}
     surplus[0] -= sum(surplus.values())
     rows = [(site, position, surplus[site]) for site, position in places.items()]
     sites = spark.createDataFrame(rows, f"{SITE}, surplus bigint")
     expected = [transfer[:3] for transfer in closest_first(places, surplus)]
-    assert_same_rows(closest_first_transfers(sites, sites_per_task), expected)
+    assert_same_rows(closest_first_transfers(sites), expected)
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "small_dir", "empty_dir"])
