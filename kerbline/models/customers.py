@@ -23,20 +23,21 @@ CHURN_FEATURES = (
     # How many rentals the user's own pace would have brought during the present silence.
     "ln(1 + idle_days * past_rentals / (known_days - idle_days + 30))",
 )
-TRAINING_PERIODS = 2
 
 SEGMENT_MEASURES = ("rentals", "avg_amount", "avg_hours")
 SEGMENT_SEED = 7
 NEGLIGIBLE_SPREAD = 1e-12
 
 
-def user_churn_model(facts: DataFrame, cutoff: date, horizon_days: int = 90) -> DataFrame:
+def user_churn_model(
+    facts: DataFrame, cutoff: date, horizon_days: int = 90, training_periods: int = 2
+) -> DataFrame:
     """Each user's chance of not renting within ``horizon_days`` of ``cutoff``, and what happened.
 
-    A logistic regression learns from the same question asked one and two horizons earlier, whose
-    answers were known at the cut-off.
+    A logistic regression learns from the same question asked 1 to ``training_periods`` horizons
+    earlier, whose answers were known at the cut-off.
     """
-    snapshots = materialize(_user_snapshots(facts, cutoff, horizon_days))
+    snapshots = materialize(_user_snapshots(facts, cutoff, horizon_days, training_periods))
     examples = snapshots.where("periods_back > 0").withColumn("label", F.expr("double(churned)"))
     left, asked = examples.selectExpr("count_if(churned)", "count(*)").first()
     if 0 < left < asked:
@@ -50,12 +51,12 @@ def user_churn_model(facts: DataFrame, cutoff: date, horizon_days: int = 90) ->
     )
 
 
-def _user_snapshots(facts: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
+def _user_snapshots(facts: DataFrame, cutoff: date, horizon_days: int, periods: int) -> DataFrame:
     """Each user's history and outcome as of the cut-off and of the training days before it."""
     age = f"datediff(DATE '{cutoff}', day) - periods_back * {horizon_days}"
     return (
         dated(facts.where("user_id IS NOT NULL"))
-        .withColumn("periods_back", F.expr(f"explode(sequence(0, {TRAINING_PERIODS}))"))
+        .withColumn("periods_back", F.expr(f"explode(sequence(0, {periods}))"))
         .withColumn("age", F.expr(age))
         .groupBy("user_id", "periods_back")
         .agg(

@@ -14,9 +14,10 @@ from kerbline.facts import dated
 from kerbline.sources.scratch import materialize
 
 YEAR_DAYS = 365.25
-HISTORY_DAYS = 1_096
 LEVEL_DAYS = 28
 SHARE_HALF_LIFE_DAYS = 120
+# The ridge penalties of the seven weekdays, then of the trend and the two terms of the season.
+PENALTIES = (1e-9,) * 7 + (2.0,) * 3
 
 
 def location_demand_forecast(facts: DataFrame, cutoff: date, days: int = 28) -> DataFrame:
@@ -27,9 +28,8 @@ def location_demand_forecast(facts: DataFrame, cutoff: date, days: int = 28) ->
         .agg(F.expr("count(*) AS pickups"))
     )
     past = daily.where("offset < 0")
-    # One row per day of a fixed span, however many locations and rentals there are.
-    company = past.where(f"offset >= -{HISTORY_DAYS}").groupBy("offset").sum("pickups")
-    totals = dict(company.collect())
+    # One row per calendar day, however many locations and rentals there are.
+    totals = dict(past.groupBy("offset").sum("pickups").collect())
     weight_of_all = sum(n * 2 ** (offset / SHARE_HALF_LIFE_DAYS) for offset, n in totals.items())
     per_weight = company_forecast(totals, days) / (weight_of_all or 1)
 
@@ -51,23 +51,23 @@ def location_demand_forecast(facts: DataFrame, cutoff: date, days: int = 28) ->
 def company_forecast(totals: dict[int, int], days: int) -> np.ndarray:
     """The totals of days 0 to ``days - 1``, from those of earlier, negatively numbered days.
 
-    Trend and season are used only once there is more than a year to tell them apart. The level is
-    set so that the curve matches the last four weeks.
+    Every day counts. A ridge penalty holds trend and season near zero until the history is long
+    enough to show them. The level is set so that the curve matches the last four weeks.
     """
     if not totals:
         return np.zeros(days)
-    offsets = np.arange(min(totals), days)
-    known = offsets < 0
-    counts = np.array([totals.get(offset, 0) for offset in offsets[known]])
+    # A day without any rental is taken for a gap in the data rather than for a lack of demand.
+    offsets, counts = np.array(sorted(totals.items())).T
+    design, observed = _terms(offsets), np.log(counts)
+    normal = design.T @ design + np.diag(PENALTIES)
+    weights = np.linalg.solve(normal, design.T @ (observed - observed.mean()))
 
-    terms = [offsets % 7 == weekday for weekday in range(7)]
-    if len(totals) > YEAR_DAYS:
-        years = offsets / YEAR_DAYS
-        terms += [years, np.sin(2 * np.pi * years), np.cos(2 * np.pi * years)]
-    design = np.column_stack(terms).astype(float)
+    recent = np.arange(max(offsets[0], -LEVEL_DAYS), 0)
+    level = counts[offsets >= recent[0]].sum() / np.exp(_terms(recent) @ weights).sum()
+    return level * np.exp(_terms(np.arange(days)) @ weights)
 
-    # A day without any rental is taken for a gap in the data rather than for a lack of demand.
-    observed = np.log(counts[counts > 0])
-    weights = np.linalg.lstsq(design[known][counts > 0], observed - observed.mean(), rcond=1e-3)[0]
-    curve = np.exp(design @ weights)
-    return curve[~known] * counts[-LEVEL_DAYS:].sum() / curve[known][-LEVEL_DAYS:].sum()
+
+def _terms(offsets: np.ndarray) -> np.ndarray:
+    years = offsets / YEAR_DAYS
+    weekdays = [offsets % 7 == weekday for weekday in range(7)]
+    return np.column_stack([*weekdays, years, np.sin(2 * np.pi * years), np.cos(2 * np.pi * years)])

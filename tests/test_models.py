@@ -11,7 +11,7 @@ from kerbline.facts import rental_facts
 from kerbline.models import anomalies, customers, demand, queries, recommendations, rentals
 from kerbline.sources.tables import Tables
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.samples import rental, write_tables
+from tests.samples import BEGINNING, frame, rental, write_tables
 
 MIDYEAR = date(2024, 7, 1)
 AWKWARD_CUTOFF = date(2024, 3, 13)
@@ -100,6 +100,22 @@ def test_company_forecast_follows_the_weekdays_and_survives_a_thin_history():
     assert demand.company_forecast({-500: 4}, 3) == pytest.approx([0, 0, 0])
 
 
+def test_all_of_five_years_enters_the_forecast_and_the_shares_add_up(spark):
+    totals = {offset: 3 + offset % 2 for offset in range(-5 * 365, 0)}
+    forecast = demand.company_forecast(totals, 28)
+    for offset in totals:
+        assert (demand.company_forecast(totals | {offset: 900}, 28) != forecast).any()
+
+    rows = [
+        rental("r", 24 * offset, 24 * offset + 1, pickup_location=number + (offset < -1200))
+        for offset, pickups in totals.items()
+        for number in range(pickups)
+    ]
+    facts = rental_facts(frame(spark, "rental_transactions", rows))
+    result = demand.location_demand_forecast(facts, BEGINNING.date())
+    assert sum(row[3] for row in rows_of(result)) == pytest.approx(forecast.sum(), rel=1e-9)
+
+
 def test_churn_scores_separate_leavers_from_stayers(spark, medium_dir):
     result = queries.user_churn_model(spark, medium_dir)
     truth = """
