@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import named
 from kerbline.functions.columns import column
-from kerbline.functions.times import SECONDS_PER_HOUR
 from kerbline.operators.skew import HotKeys, lookup
 from kerbline.sources.scratch import materialize
 
@@ -90,8 +89,8 @@ def with_preceding_in_ranges(
 class Timelines:
     """Scans along the time line of each of many keys, a few of which may be huge.
 
-    Hot keys are looked for once, in the key columns of ``rows`` alone, and cut into hours. All
-    other keys cost one ordinary window.
+    Hot keys are looked for once, in the key columns of ``rows`` alone, and cut into even
+    ranges. All other keys cost one ordinary window.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -106,9 +105,12 @@ class Timelines:
         self, rows: DataFrame, seconds: str, *then: Column | str, **measures: Measure
     ) -> DataFrame:
         """Aggregate over each row's predecessors, in the order of ``seconds`` and ``then``."""
-        hour = F.expr(f"floor({seconds} / {SECONDS_PER_HOUR})")
-        block = F.when(self._hot.contain_row(), hour) if self._hot else None
-        return with_preceding(rows, self.keys, [F.expr(seconds), *then], block, **measures)
+        order, is_hot = [F.expr(seconds), *then], self._hot.contain_row()
+        ordinary = with_preceding(rows.where(~is_hot), self.keys, order, None, **measures)
+        if not self._hot:
+            return ordinary
+        hot = with_preceding_in_ranges(rows.where(is_hot), self.keys, order, **measures)
+        return ordinary.unionByName(hot)
 
 
 def with_descending_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
@@ -148,11 +150,11 @@ def exact_percentiles(
     blocks = blocks.withColumns(offsets).fillna({"before": 0})
     positions = {f"p{percent}": f"(total * {percent} + 99) DIV 100" for percent in percents}
     wanted = " OR ".join(f"{at} BETWEEN before + 1 AND before + size" for at in positions.values())
-    reached = F.expr("before + sum(copies) OVER (PARTITION BY slot ORDER BY value)")
+    candidates = histogram.join(blocks.where(wanted), "slot")
     picks = {name: f"min(IF(reached >= {at}, value, NULL))" for name, at in positions.items()}
     return (
-        histogram.join(blocks.where(wanted), "slot")
-        .withColumn("reached", reached)
+        with_preceding_in_ranges(candidates, ["slot"], ["value"], lower=(F.sum, "copies"))
+        .withColumn("reached", F.expr("before + coalesce(lower, 0) + copies"))
         .groupBy(*group)
         .agg(*named(count="max(total)", **picks))
     )

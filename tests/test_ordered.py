@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from kerbline.operators import ordered
 from kerbline.operators.intervals import (
     covered_time,
     merge_close_intervals,
@@ -13,6 +14,7 @@ from kerbline.operators.intervals import (
     peak_overlap,
 )
 from kerbline.operators.ordered import Timelines, exact_percentiles, magnitude_block, with_preceding
+from kerbline.session import settings
 from tests.comparing import assert_same_rows
 
 KEYS = ("hot",) * 12 + (None,) * 4 + tuple("abcdefghijklmnop")
@@ -79,6 +81,36 @@ def test_percentiles_are_exact(spark):
     assert_same_rows(exact_percentiles(table, ["key"], "amount", percents), expected, tolerance=0)
 
 
+@pytest.fixture
+def block_sizes(spark, monkeypatch):
+    """The sizes of the blocks that scans sort, with Spark not merging partitions for being tiny."""
+    sizes = []
+
+    def recording(rows, keys, order, block, **measures):
+        blocks = rows.groupBy(*keys, F.lit(True) if block is None else block).count()
+        sizes.extend(row["count"] for row in blocks.collect())
+        return with_preceding(rows, keys, order, block, **measures)
+
+    monkeypatch.setattr(ordered, "with_preceding", recording)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield sizes
+
+
+def test_one_key_with_one_start_is_cut_into_even_blocks(spark, block_sizes):
+    rows = spark.range(20_000).selectExpr("'hot' AS key", "0L AS started", "id AS ended")
+    timelines = Timelines(rows, ["key"])
+    scanned = timelines.with_preceding(rows, "started", "ended", reach=(F.max, "ended"))
+    assert scanned.where("coalesce(reach, -1) = ended - 1").count() == 20_000
+    assert max(block_sizes) < 0.3 * 20_000
+
+
+def test_nearly_equal_values_are_cut_into_even_blocks(spark, block_sizes):
+    rows = spark.range(20_000).selectExpr("'hot' AS key", "100 + id / 1e7 AS amount")
+    medians = exact_percentiles(rows, ["key"], "amount", [50])
+    assert medians.collect() == [("hot", 20_000, 100 + 9_999 / 1e7)]
+    assert max(block_sizes) < 0.3 * 20_000
+
+
 def test_covered_time_counts_overlaps_once(intervals, spans):
     expected = []
     for key, own in by_key(spans).items():
