@@ -7,7 +7,7 @@ from kerbline.dimensions import by_location_number, with_vehicle_details
 from kerbline.facts import dated, timed
 from kerbline.functions import month_text, named, utc_day
 from kerbline.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR
-from kerbline.kpis.totals import rental_totals
+from kerbline.kpis.totals import Totals
 from kerbline.operators.ordered import exact_percentiles
 from kerbline.operators.skew import lookup
 from kerbline.sources.scratch import materialize
@@ -27,7 +27,7 @@ def revenue_rollup(facts: DataFrame, locations: DataFrame) -> DataFrame:
         .agg(F.expr(f"min({nulls_last}) AS place"))
         .select("pickup_location", "place.state", "place.city")
     )
-    totals = rental_totals(facts, "pickup_location", "user_id")
+    totals = Totals(facts).per("pickup_location", "user_id")
     level = "elt(1 + bit_count(grouping_id()), 'location', 'city', 'state', 'total')"
     measures = {
         "total_transactions": "sum(transactions)",

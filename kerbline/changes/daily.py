@@ -7,6 +7,7 @@ from kerbline.changes.rentals import RentalStore, apply_changes, as_changes, liv
 from kerbline.facts import rental_facts
 from kerbline.functions import as_text
 from kerbline.kpis.published import daily_figures
+from kerbline.kpis.totals import Totals
 from kerbline.sources.scratch import materialized
 from kerbline.sources.stored_table import NO_PARTITION, StoredTable
 
@@ -52,7 +53,7 @@ class DailyStore:
 
 
 def _figures(facts: DataFrame) -> DataFrame:
-    return daily_figures(facts).select(*FIGURES)
+    return daily_figures(Totals(facts)).select(*FIGURES)
 
 
 def _is_one_of(name: str, days: list[str | None]) -> str:

@@ -23,12 +23,15 @@ from kerbline.models import queries as models
 from kerbline.plans import jobs
 from kerbline.plans import queries as plans
 from kerbline.plans.exploration import explore
+from kerbline.plans.gate import run_gated_workflow
+from kerbline.plans.partitioned import publish_period, store_partitioned
 from kerbline.plans.publisher import Publisher
 from kerbline.plans.workflow import run_workflow
 from kerbline.quality import queries as quality
+from kerbline.quality.restatements import compare_publications
 from kerbline.quality.rules import log_data_quality
 from kerbline.session import start_session
-from kerbline.sources.catalog import DEFAULT_DATABASE, RESULT_FORMATS
+from kerbline.sources.catalog import DEFAULT_DATABASE, RESULT_FORMATS, query_folder
 from kerbline.sources.parquet import replace_table
 from kerbline.sources.raw_zone import land_csv_tree
 from kerbline.sources.tables import Tables
@@ -91,11 +94,35 @@ def _job(job: jobs.Job, arguments: Namespace) -> DataFrame:
 
 
 def _workflow(arguments: Namespace) -> DataFrame:
-    inputs = _inputs(arguments)
+    inputs, publisher, results = _inputs(arguments), _publisher(arguments), arguments.results
     if arguments.quality_log:
         log_data_quality(inputs, arguments.quality_log)
-    destination = (arguments.results, arguments.database, arguments.answer_format)
-    return run_workflow(inputs, _publisher(arguments), *destination).answers
+    options = (arguments.database, arguments.answer_format)
+    if arguments.max_rejected_percent is None:
+        return run_workflow(inputs, publisher, results, *options).answers
+    validation = arguments.validation or f"{arguments.output}/_validation"
+    gate = (validation, arguments.max_rejected_percent)
+    return run_gated_workflow(inputs, publisher, results, *gate, *options)[1].answers
+
+
+def _sql(arguments: Namespace) -> DataFrame:
+    destination = (arguments.result, arguments.database, arguments.answer_format)
+    return query_folder(start_session(), arguments.folder, arguments.statement, *destination)
+
+
+def _partition(arguments: Namespace) -> DataFrame:
+    return store_partitioned(_inputs(arguments), arguments.output)
+
+
+def _period(arguments: Namespace) -> DataFrame:
+    days, vehicles = (arguments.first_day, arguments.last_day), _inputs(arguments).vehicles
+    tables = publish_period(arguments.layout, vehicles, _publisher(arguments), *days)
+    return jobs.control_totals(tables)
+
+
+def _compare(arguments: Namespace) -> DataFrame:
+    changes = compare_publications(start_session(), arguments.old, arguments.new)
+    return replace_table(changes, arguments.report)
 
 
 def _explore(arguments: Namespace) -> DataFrame:
@@ -130,7 +157,8 @@ def _start_stream(spark: SparkSession, arguments: Namespace) -> StreamingQuery:
     inbox, output, every = arguments.inbox, arguments.output, arguments.every
     arriving = partial(stream_parquet, spark, inbox, files_per_batch=arguments.files_per_batch)
     if arguments.name == "csv-rentals":
-        return loading.load_csv_rentals(spark, inbox, output, arguments.files_per_batch, every)
+        options = (arguments.files_per_batch, every, arguments.skip_hidden)
+        return loading.load_csv_rentals(spark, inbox, output, *options)
     if arguments.name == "rental-updates":
         store = RentalStore(spark, output)
         store.load_if_missing(Tables.parquet(spark, arguments.tables).rentals)
@@ -158,8 +186,11 @@ def _parser() -> ArgumentParser:
     formats.add_argument("--format", choices=INPUT_FORMATS, default="csv", help="of the input")
     run = ArgumentParser(add_help=False, parents=[formats])
     run.add_argument("--run-id", help="repeat a stopped run's id to keep the tables it finished")
+    answers = ArgumentParser(add_help=False)
+    answers.add_argument("--database", default=DEFAULT_DATABASE)
+    answers.add_argument("--answer-format", choices=RESULT_FORMATS, default="parquet")
 
-    ingest = add("ingest", _ingest, "land all CSV files of a folder tree in a raw zone")
+    ingest = add("ingest", _ingest, "add all CSV files of a folder tree to a raw zone")
     ingest.add_argument("source")
     ingest.add_argument("raw_zone")
 
@@ -169,11 +200,29 @@ def _parser() -> ArgumentParser:
     add("vehicle-location", partial(_job, jobs.VEHICLE_LOCATION), "publish four KPI tables", run)
     add("user-transactions", partial(_job, jobs.USER_TRANSACTIONS), "publish the other four", run)
 
-    workflow = add("workflow", _workflow, "publish and register all tables, save the answers", run)
+    workflow = add("workflow", _workflow, "publish all tables and save the answers", run, answers)
     workflow.add_argument("results", help="folder for the answers")
-    workflow.add_argument("--database", default=DEFAULT_DATABASE)
-    workflow.add_argument("--answer-format", choices=RESULT_FORMATS, default="parquet")
     workflow.add_argument("--quality-log", help="first add a data quality report to this table")
+    workflow.add_argument(
+        "--max-rejected-percent", type=float, help="publish valid rentals only, or stop above this"
+    )
+    workflow.add_argument("--validation", help="folder for that check's quarantine and log")
+
+    sql = add("sql", _sql, "run a statement on a folder of published tables", answers)
+    sql.add_argument("folder")
+    sql.add_argument("statement")
+    sql.add_argument("result", help="folder that the result replaces")
+
+    add("partition", _partition, "store the inputs by day, state and year of sign-up", formats)
+    period = add("period", _period, "publish all tables for a date range of that layout", run)
+    period.add_argument("layout", help="output of partition; only vehicles come from the input")
+    period.add_argument("first_day", type=date.fromisoformat)
+    period.add_argument("last_day", type=date.fromisoformat)
+
+    compare = add("compare", _compare, "list the figures that differ between two publications")
+    compare.add_argument("old")
+    compare.add_argument("new")
+    compare.add_argument("report", help="folder that the list replaces")
 
     exploring = add("explore", _explore, "profile CSV inputs, build exploratory tables", folders)
     exploring.add_argument("--multiline", action="store_true", help="fields hold line breaks")
@@ -192,4 +241,5 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--tables", help="folder of the Parquet vehicles or starting rentals")
     stream.add_argument("--every", help="such as '1 minute'; by default catch up and stop")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--skip-hidden", action="store_true", help="no CSV from _* or .* folders")
     return parser

@@ -4,23 +4,26 @@ Each package keeps them in its ``sql`` folder, one file per query. They are writ
 over views named like the input tables, take the direct route with no regard for scale, and are
 what the tests compare the Spark jobs with. A statement may use the views in ``shared_views.sql``,
 and may select from another statement by its quoted path, as in ``FROM "kpis/user_metrics"``.
+``FROM "kpis/user_metrics of changes/rental_upsert"`` evaluates the first statement on the rentals
+that the second returns.
 """
 
 import re
 from importlib.resources import files
 
 ROOT = files("kerbline")
-OTHER_STATEMENT = re.compile(r'"(\w+)/(\w+)"')
+OTHER_STATEMENT = re.compile(r'"(\w+/\w+)(?: of (\w+/\w+))?"')
 
 
 def defined_queries(package: str) -> list[str]:
-    """The names of a package's queries that have a statement."""
-    return sorted(file.name.removesuffix(".sql") for file in (ROOT / package / "sql").iterdir())
+    """The names of a package's queries that have a statement; ``_name.sql`` is a mere part."""
+    names = (file.name.removesuffix(".sql") for file in (ROOT / package / "sql").iterdir())
+    return sorted(name for name in names if not name.startswith("_"))
 
 
 def definition(package: str, query: str) -> str:
     """The self-contained statement of a query."""
-    return self_contained(_source(package, query))
+    return self_contained(_source(f"{package}/{query}"))
 
 
 def self_contained(statement: str) -> str:
@@ -29,10 +32,21 @@ def self_contained(statement: str) -> str:
     return f"{views}SELECT * FROM {_inlined(statement)}"
 
 
-def _source(package: str, query: str) -> str:
+def _source(path: str) -> str:
+    package, query = path.split("/")
     return (ROOT / package / "sql" / f"{query}.sql").read_text()
 
 
 def _inlined(statement: str) -> str:
-    body = OTHER_STATEMENT.sub(lambda other: _inlined(_source(*other.groups())), statement)
-    return f"(\n{body})"
+    return f"(\n{OTHER_STATEMENT.sub(_other, statement)})"
+
+
+def _other(reference: re.Match) -> str:
+    path, rentals = reference.groups()
+    if not rentals:
+        return _inlined(_source(path))
+    statement = self_contained(_source(path))
+    return f"""(
+        WITH chosen_rentals AS {_inlined(_source(rentals))}
+        FROM (WITH rental_transactions AS (FROM chosen_rentals) FROM ({statement}))
+    )"""

@@ -34,11 +34,6 @@ def rental_facts(rentals: DataFrame) -> DataFrame:
     return rentals.withColumns(parsed).withColumns(derived)
 
 
-def for_counting(facts: DataFrame, *columns: str) -> DataFrame:
-    """Some columns and, as ``rental_id``, only whether there is one: the least worth caching."""
-    return facts.select(F.expr("IF(rental_id IS NULL, NULL, true) AS rental_id"), *columns)
-
-
 def dated(facts: DataFrame) -> DataFrame:
     """The rentals whose start is readable."""
     return where_parsed(facts, "day IS NOT NULL")

@@ -7,7 +7,9 @@ from kerbline import dimensions
 from kerbline.functions import named
 from kerbline.kpis import exploratory, published, rentals
 from kerbline.kpis.queries import prepare_rentals
+from kerbline.kpis.totals import PER_DAY, PER_USER, SharedTotals
 from kerbline.operators.stacking import row_counts
+from kerbline.sources.scratch import materialize
 from kerbline.sources.tables import Tables
 
 
@@ -61,8 +63,8 @@ def location_revenue_and_volume(spark: SparkSession, data_dir: str) -> DataFrame
     """Revenue and transactions lined up by location and name; an unnamed one has no volume."""
     tables = Tables.parquet(spark, data_dir)
     names = tables.locations.select("location_id", "location_name").distinct()
-    return exploratory.revenue_per_location(tables.facts, names).join(
-        exploratory.transactions_per_location(tables.facts, names),
+    return exploratory.revenue_per_location(tables.totals, names).join(
+        exploratory.transactions_per_location(tables.totals, names),
         ["pickup_location", "location_name"],
         "left",
     )
@@ -70,15 +72,15 @@ def location_revenue_and_volume(spark: SparkSession, data_dir: str) -> DataFrame
 
 def dated_volume_and_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily transactions matched with daily revenue, which leaves out the null day."""
-    facts = Tables.parquet(spark, data_dir).facts
-    volume = exploratory.transactions_per_day(facts)
-    return volume.join(exploratory.revenue_per_day(facts), "rental_date")
+    totals = Tables.parquet(spark, data_dir).totals
+    volume = exploratory.transactions_per_day(totals)
+    return volume.join(exploratory.revenue_per_day(totals), "rental_date")
 
 
 def daily_revenue_with_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's revenue beside the largest and smallest amount of all time."""
-    facts = Tables.parquet(spark, data_dir).facts
-    return exploratory.with_amount_extremes(exploratory.revenue_per_day(facts), facts)
+    totals = Tables.parquet(spark, data_dir).totals
+    return exploratory.with_amount_extremes(exploratory.revenue_per_day(totals), totals)
 
 
 def amounts_per_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,12 +125,13 @@ def overall_rental_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exploratory_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows of the daily and the per-user exploratory tables."""
-    return row_counts(exploratory.daily_and_user_tables(Tables.parquet(spark, data_dir).facts))
+    totals = SharedTotals(Tables.parquet(spark, data_dir).facts, [PER_USER, PER_DAY], materialize)
+    return row_counts(exploratory.daily_and_user_tables(totals))
 
 
 def days_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """All days, the one with the highest revenue first."""
-    days = exploratory.revenue_per_day(Tables.parquet(spark, data_dir).facts)
+    days = exploratory.revenue_per_day(Tables.parquet(spark, data_dir).totals)
     return days.orderBy(F.round("total_revenue", 2).desc(), F.asc_nulls_last("rental_date"))
 
 
@@ -137,7 +140,7 @@ def leading_locations(spark: SparkSession, data_dir: str, limit: int = 5) -> Dat
     tables = Tables.parquet(spark, data_dir)
     ties = map(F.asc_nulls_last, ("pickup_location", "location_name", "city", "state"))
     return (
-        published.location_performance(tables.facts, tables.locations)
+        published.location_performance(tables.totals, tables.locations)
         .orderBy(F.round("total_revenue", 2).desc(), *ties)
         .limit(limit)
     )

@@ -4,56 +4,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.dimensions import with_location_labels
-from kerbline.facts import dated
+from kerbline.facts import where_parsed
 from kerbline.functions import as_text, named
-from kerbline.kpis.totals import totals_by_vehicle
+from kerbline.kpis.totals import MEAN_AMOUNT, MEAN_HOURS, Totals
 
 LOCATION_MEASURES = {
-    "total_revenue": "sum(amount)",
-    "total_transactions": "count(rental_id)",
-    "avg_transaction": "avg(amount)",
-    "max_transaction": "max(amount)",
-    "min_transaction": "min(amount)",
-    "unique_vehicles": "count(DISTINCT vehicle_id)",
-    "total_revenue_by_location": "sum(amount)",
-    "total_rental_duration_by_location": "sum(hours)",
+    "total_revenue": "revenue",
+    "total_transactions": "transactions",
+    "avg_transaction": MEAN_AMOUNT,
+    "max_transaction": "max_amount",
+    "min_transaction": "min_amount",
+    "unique_vehicles": "vehicles",
+    "total_revenue_by_location": "revenue",
+    "total_rental_duration_by_location": "hours",
 }
 
 
-def _per_location(facts: DataFrame, locations: DataFrame, *measures: str) -> DataFrame:
+def _per_location(totals: Totals, locations: DataFrame, *measures: str) -> DataFrame:
+    rows = totals.per_location() if "unique_vehicles" in measures else totals.per("pickup_location")
     chosen = named(**{name: LOCATION_MEASURES[name] for name in measures})
-    totals = facts.groupBy("pickup_location").agg(*chosen)
-    return with_location_labels(totals, locations, "location_name")
+    return with_location_labels(rows.select("pickup_location", *chosen), locations, "location_name")
 
 
-def revenue_per_location(facts: DataFrame, locations: DataFrame) -> DataFrame:
+def revenue_per_location(totals: Totals, locations: DataFrame) -> DataFrame:
     """Revenue per pickup location."""
-    return _per_location(facts, locations, "total_revenue")
+    return _per_location(totals, locations, "total_revenue")
 
 
-def transactions_per_location(facts: DataFrame, locations: DataFrame) -> DataFrame:
+def transactions_per_location(totals: Totals, locations: DataFrame) -> DataFrame:
     """Transactions per pickup location."""
-    return _per_location(facts, locations, "total_transactions")
+    return _per_location(totals, locations, "total_transactions")
 
 
-def amounts_per_location(facts: DataFrame, locations: DataFrame) -> DataFrame:
+def amounts_per_location(totals: Totals, locations: DataFrame) -> DataFrame:
     """Mean, largest and smallest amount per pickup location."""
-    return _per_location(facts, locations, "avg_transaction", "max_transaction", "min_transaction")
+    return _per_location(totals, locations, "avg_transaction", "max_transaction", "min_transaction")
 
 
-def unique_vehicles_per_location(facts: DataFrame, locations: DataFrame) -> DataFrame:
+def unique_vehicles_per_location(totals: Totals, locations: DataFrame) -> DataFrame:
     """The exact number of different vehicles picked up at each location."""
-    return _per_location(facts, locations, "unique_vehicles")
+    return _per_location(totals, locations, "unique_vehicles")
 
 
-def duration_revenue_by_location(facts: DataFrame, locations: DataFrame) -> DataFrame:
+def duration_revenue_by_location(totals: Totals, locations: DataFrame) -> DataFrame:
     """Revenue beside rented hours per pickup location."""
     return _per_location(
-        facts, locations, "total_revenue_by_location", "total_rental_duration_by_location"
+        totals, locations, "total_revenue_by_location", "total_rental_duration_by_location"
     )
 
 
-def location_kpi_wide(facts: DataFrame, locations: DataFrame) -> DataFrame:
+def location_kpi_wide(totals: Totals, locations: DataFrame) -> DataFrame:
     """All the per-location tables side by side, from a single aggregation.
 
     The tables are lined up by location and name, so a location without a name shows only its
@@ -65,69 +65,67 @@ def location_kpi_wide(facts: DataFrame, locations: DataFrame) -> DataFrame:
         for measure in LOCATION_MEASURES
         if measure != "total_revenue"
     }
-    return _per_location(facts, names, *LOCATION_MEASURES).withColumns(only_if_named)
+    return _per_location(totals, names, *LOCATION_MEASURES).withColumns(only_if_named)
 
 
-def duration_by_vehicle_type(facts: DataFrame, vehicles: DataFrame) -> DataFrame:
+def duration_by_vehicle_type(totals: Totals, vehicles: DataFrame) -> DataFrame:
     """Rental rows, with or without an id, and their mean and total hours per vehicle type."""
-    return totals_by_vehicle(facts, vehicles, "vehicle_type").selectExpr(
+    return totals.per_vehicle_detail(vehicles, "vehicle_type").selectExpr(
         "vehicle_type",
         "rentals AS total_rentals_by_vehicle",
-        "try_divide(hours, durations) AS avg_rental_duration_by_vehicle",
+        f"{MEAN_HOURS} AS avg_rental_duration_by_vehicle",
         "hours AS total_rental_duration_by_vehicle",
     )
 
 
-def daily_transactions_revenue(facts: DataFrame) -> DataFrame:
+def daily_transactions_revenue(totals: Totals) -> DataFrame:
     """Transactions and revenue per start day, the null day included."""
-    measures = {"total_transactions": "count(rental_id)", "total_revenue": "sum(amount)"}
-    days = facts.groupBy("day").agg(*named(**measures))
-    return days.select(as_text("day", "rental_date"), *measures)
+    figures = named(total_transactions="transactions", total_revenue="revenue")
+    return totals.per("day").select(as_text("day", "rental_date"), *figures)
 
 
-def transactions_per_day(facts: DataFrame) -> DataFrame:
+def transactions_per_day(totals: Totals) -> DataFrame:
     """Transactions per start day."""
-    return daily_transactions_revenue(facts).drop("total_revenue")
+    return daily_transactions_revenue(totals).drop("total_revenue")
 
 
-def revenue_per_day(facts: DataFrame) -> DataFrame:
+def revenue_per_day(totals: Totals) -> DataFrame:
     """Revenue per start day."""
-    return daily_transactions_revenue(facts).drop("total_transactions")
+    return daily_transactions_revenue(totals).drop("total_transactions")
 
 
-def global_amount_extremes(facts: DataFrame) -> DataFrame:
+def global_amount_extremes(totals: Totals) -> DataFrame:
     """One row with the largest and the smallest amount of all time."""
-    return facts.agg(
-        *named(max_transaction_amount="max(amount)", min_transaction_amount="min(amount)")
-    )
+    extremes = named(max_transaction_amount="max_amount", min_transaction_amount="min_amount")
+    return totals.per().select(*extremes)
 
 
-def with_amount_extremes(table: DataFrame, facts: DataFrame) -> DataFrame:
+def with_amount_extremes(table: DataFrame, totals: Totals) -> DataFrame:
     """Put the all-time extremes in every row, as a scalar subquery that reads only the amounts."""
-    extremes = global_amount_extremes(facts).select(F.struct("*")).scalar()
+    extremes = global_amount_extremes(totals).select(F.struct("*")).scalar()
     return table.withColumn("extremes", extremes).select(*table.columns, "extremes.*")
 
 
-def daily_kpi_wide(facts: DataFrame) -> DataFrame:
+def daily_kpi_wide(totals: Totals) -> DataFrame:
     """Each real day's figures beside the extremes of all rentals, those without a start too."""
-    return with_amount_extremes(daily_transactions_revenue(dated(facts)), facts)
+    real_days = where_parsed(daily_transactions_revenue(totals), "rental_date IS NOT NULL")
+    return with_amount_extremes(real_days, totals)
 
 
-def user_spend_duration(facts: DataFrame) -> DataFrame:
+def user_spend_duration(totals: Totals) -> DataFrame:
     """Total spending and mean rental length in seconds per user."""
-    return facts.groupBy("user_id").agg(
-        *named(total_amount_spent="sum(amount)", avg_rental_duration="avg(seconds)")
-    )
+    mean_seconds = "try_divide(seconds, durations)"
+    figures = named(total_amount_spent="revenue", avg_rental_duration=mean_seconds)
+    return totals.per("user_id").select("user_id", *figures)
 
 
-def user_spending_extremes(facts: DataFrame) -> DataFrame:
+def user_spending_extremes(totals: Totals) -> DataFrame:
     """The largest and the smallest amount per user."""
-    return facts.groupBy("user_id").agg(
-        *named(max_spending="max(amount)", min_spending="min(amount)")
-    )
+    extremes = named(max_spending="max_amount", min_spending="min_amount")
+    return totals.per("user_id").select("user_id", *extremes)
 
 
-def daily_and_user_tables(facts: DataFrame) -> dict[str, DataFrame]:
+def daily_and_user_tables(totals: Totals) -> dict[str, DataFrame]:
     """By name, the tables whose sizes tell how many days and users the rentals cover."""
     builders = (
         daily_transactions_revenue,
@@ -135,4 +133,4 @@ def daily_and_user_tables(facts: DataFrame) -> dict[str, DataFrame]:
         user_spend_duration,
         user_spending_extremes,
     )
-    return {build.__name__: build(facts) for build in builders}
+    return {build.__name__: build(totals) for build in builders}

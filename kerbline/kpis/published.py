@@ -10,103 +10,95 @@ from pyspark.sql import functions as F
 
 from kerbline.dimensions import USER_PROFILE, user_profiles, with_location_labels
 from kerbline.functions import as_text, named
-from kerbline.kpis.totals import totals_by_vehicle
+from kerbline.kpis.totals import MEAN_AMOUNT, MEAN_HOURS, Totals
 from kerbline.operators.ordered import with_descending_rank
 from kerbline.operators.skew import label
 
+OFFER = ("vehicle_type", "brand")
+AMOUNT_STATISTICS = {
+    "avg_transaction_amount": MEAN_AMOUNT,
+    "max_transaction_amount": "max_amount",
+    "min_transaction_amount": "min_amount",
+}
 
-def location_performance(facts: DataFrame, locations: DataFrame) -> DataFrame:
+
+def location_performance(totals: Totals, locations: DataFrame) -> DataFrame:
     """Revenue, volume, amount statistics and distinct vehicles per pickup location."""
-    totals = facts.groupBy("pickup_location").agg(
-        *named(
-            total_revenue="sum(amount)",
-            total_transactions="count(rental_id)",
-            avg_transaction_amount="avg(amount)",
-            max_transaction_amount="max(amount)",
-            min_transaction_amount="min(amount)",
-            unique_vehicles="count(DISTINCT vehicle_id)",
-        )
+    figures = named(
+        total_revenue="revenue",
+        total_transactions="transactions",
+        **AMOUNT_STATISTICS,
+        unique_vehicles="vehicles",
     )
-    return with_location_labels(totals, locations, "location_name", "city", "state")
-
+    rows = totals.per_location().select("pickup_location", *figures)
+    return with_location_labels(rows, locations, "location_name", "city", "state")
 
-def vehicle_type_performance(facts: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Rental hours, revenue and volume per vehicle type."""
-    return vehicle_type_figures(totals_by_vehicle(facts, vehicles, "vehicle_type"))
 
-
-def vehicle_type_figures(totals: DataFrame, *extra: Column) -> DataFrame:
-    """The vehicle type table from mergeable totals per type, followed by any ``extra`` columns."""
+def vehicle_type_performance(per_type: DataFrame, *extra: Column) -> DataFrame:
+    """Rental hours, revenue and volume from the totals per vehicle type, then ``extra`` columns."""
     figures = named(
-        avg_rental_duration="try_divide(hours, durations)",
+        avg_rental_duration=MEAN_HOURS,
         max_rental_duration="max_hours",
         min_rental_duration="min_hours",
         total_revenue="revenue",
         total_rentals="transactions",
-        avg_revenue_per_rental="try_divide(revenue, amounts)",
+        avg_revenue_per_rental=MEAN_AMOUNT,
     )
-    return totals.select("vehicle_type", *figures, *extra)
+    return per_type.select("vehicle_type", *figures, *extra)
 
 
-def top_vehicles(facts: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Rentals and revenue of every vehicle type and brand, the most rented first."""
-    offer = ("vehicle_type", "brand")
-    return (
-        totals_by_vehicle(facts, vehicles, *offer)
-        .select(*offer, *named(total_rentals="transactions", total_revenue="revenue"))
-        .orderBy(F.desc("total_rentals"), *map(F.asc_nulls_last, offer))
-    )
+def top_vehicles(per_offer: DataFrame) -> DataFrame:
+    """Rentals and revenue from the totals per vehicle type and brand, the most rented first."""
+    figures = named(total_rentals="transactions", total_revenue="revenue")
+    most_rented = (F.desc("total_rentals"), *map(F.asc_nulls_last, OFFER))
+    return per_offer.select(*OFFER, *figures).orderBy(*most_rented)
 
 
-def daily_figures(facts: DataFrame) -> DataFrame:
-    """Volume, amounts and hours per start day, in no order; ``facts`` may be a stream.
+def daily_figures(totals: Totals) -> DataFrame:
+    """Volume, amounts and hours per start day, in no order; the rentals may be a stream.
 
     A rental belongs wholly to its start day, and those without a start form one null day.
     """
-    measures = {
-        "total_transactions": "count(rental_id)",
-        "total_revenue": "sum(amount)",
-        "avg_transaction_amount": "avg(amount)",
-        "max_transaction_amount": "max(amount)",
-        "min_transaction_amount": "min(amount)",
-        "total_rental_hours": "sum(hours)",
-    }
-    days = facts.groupBy("day").agg(*named(**measures))
-    return days.select(as_text("day", "rental_date"), *measures)
+    figures = named(
+        total_transactions="transactions",
+        total_revenue="revenue",
+        **AMOUNT_STATISTICS,
+        total_rental_hours="hours",
+    )
+    return totals.per("day").select(as_text("day", "rental_date"), *figures)
 
 
-def daily_metrics(facts: DataFrame) -> DataFrame:
+def daily_metrics(totals: Totals) -> DataFrame:
     """The daily figures by ascending day, the null day first."""
-    return daily_figures(facts).orderBy("rental_date")
+    return daily_figures(totals).orderBy("rental_date")
 
 
-def avg_transaction_value(facts: DataFrame) -> DataFrame:
+def avg_transaction_value(totals: Totals) -> DataFrame:
     """One row with the mean and extreme amounts, the volume and the revenue of all rentals."""
-    return facts.agg(
+    return totals.per().select(
         *named(
-            avg_transaction_value="avg(amount)",
-            min_transaction_value="min(amount)",
-            max_transaction_value="max(amount)",
-            total_transactions="count(rental_id)",
-            total_revenue="sum(amount)",
+            avg_transaction_value=MEAN_AMOUNT,
+            min_transaction_value="min_amount",
+            max_transaction_value="max_amount",
+            total_transactions="coalesce(transactions, 0)",
+            total_revenue="revenue",
         )
     )
 
 
-def user_metrics(facts: DataFrame, users: DataFrame) -> DataFrame:
+def user_metrics(totals: Totals, users: DataFrame) -> DataFrame:
     """Spending and rental hours of every user who has rented, beside the user's profile."""
-    measures = {
-        "total_transactions": "count(rental_id)",
-        "total_revenue": "sum(amount)",
-        "avg_spending": "avg(amount)",
-        "max_spending": "max(amount)",
-        "min_spending": "min(amount)",
-        "total_rental_hours": "sum(hours)",
-        "avg_rental_hours": "avg(hours)",
+    figures = {
+        "total_transactions": "transactions",
+        "total_revenue": "revenue",
+        "avg_spending": MEAN_AMOUNT,
+        "max_spending": "max_amount",
+        "min_spending": "min_amount",
+        "total_rental_hours": "hours",
+        "avg_rental_hours": MEAN_HOURS,
     }
-    totals = facts.groupBy("user_id").agg(*named(**measures))
-    labelled = label(totals, user_profiles(users), "user_id")
-    return labelled.select("user_id", *USER_PROFILE, *measures)
+    rows = totals.per("user_id").select("user_id", *named(**figures))
+    return label(rows, user_profiles(users), "user_id").select("user_id", *USER_PROFILE, *figures)
 
 
 def by_revenue(table: DataFrame) -> DataFrame:

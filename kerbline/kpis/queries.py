@@ -7,14 +7,14 @@ Without an ``output_dir`` they go to scratch space and last only as long as the
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.kpis import exploratory, published, questions, rentals, summaries
+from kerbline.plans.publisher import publish_table
 from kerbline.sources.catalog import DEFAULT_DATABASE, register_tables
-from kerbline.sources.parquet import replace_table
 from kerbline.sources.scratch import output_folder
 from kerbline.sources.tables import Tables
 
 
 def _publish(rows: DataFrame, name: str, output_dir: str | None) -> DataFrame:
-    return replace_table(rows, f"{output_folder(rows.sparkSession, output_dir)}/{name}")
+    return publish_table(rows, output_folder(rows.sparkSession, output_dir), name)
 
 
 def _answer(spark: SparkSession, question: questions.Question, output_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def location_performance(
 ) -> DataFrame:
     """Publish revenue, volume, amount statistics and vehicles used per pickup location."""
     tables = Tables.parquet(spark, data_dir)
-    rows = published.location_performance(tables.facts, tables.locations)
+    rows = published.location_performance(tables.totals, tables.locations)
     return _publish(rows, "location_performance", output_dir)
 
 
@@ -42,20 +42,22 @@ def vehicle_type_performance(
 ) -> DataFrame:
     """Publish rental hours, revenue and volume per vehicle type."""
     tables = Tables.parquet(spark, data_dir)
-    rows = published.vehicle_type_performance(tables.facts, tables.vehicles)
+    per_type = tables.totals.per_vehicle_detail(tables.vehicles, "vehicle_type")
+    rows = published.vehicle_type_performance(per_type)
     return _publish(rows, "vehicle_type_performance", output_dir)
 
 
 def top_vehicles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish vehicle types and brands, the most rented first."""
     tables = Tables.parquet(spark, data_dir)
-    rows = published.top_vehicles(tables.facts, tables.vehicles)
+    per_offer = tables.totals.per_vehicle_detail(tables.vehicles, *published.OFFER)
+    rows = published.top_vehicles(per_offer)
     return _publish(rows, "top_vehicles", output_dir).orderBy("total_rentals", ascending=False)
 
 
 def daily_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish volume, revenue, amount statistics and rented hours per start day."""
-    rows = published.daily_metrics(Tables.parquet(spark, data_dir).facts)
+    rows = published.daily_metrics(Tables.parquet(spark, data_dir).totals)
     return _publish(rows, "daily_metrics", output_dir)
 
 
@@ -63,14 +65,14 @@ def avg_transaction_value(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the mean and extreme amounts, the volume and the revenue of all rentals."""
-    rows = published.avg_transaction_value(Tables.parquet(spark, data_dir).facts)
+    rows = published.avg_transaction_value(Tables.parquet(spark, data_dir).totals)
     return _publish(rows, "avg_transaction_value", output_dir)
 
 
 def user_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish spending and rental hours per user, with profile details."""
     tables = Tables.parquet(spark, data_dir)
-    return _publish(published.user_metrics(tables.facts, tables.users), "user_metrics", output_dir)
+    return _publish(published.user_metrics(tables.totals, tables.users), "user_metrics", output_dir)
 
 
 def top_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -164,75 +166,75 @@ def user_metrics_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per pickup location."""
     tables = Tables.parquet(spark, data_dir)
-    return exploratory.revenue_per_location(tables.facts, tables.locations)
+    return exploratory.revenue_per_location(tables.totals, tables.locations)
 
 
 def transactions_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions per pickup location."""
     tables = Tables.parquet(spark, data_dir)
-    return exploratory.transactions_per_location(tables.facts, tables.locations)
+    return exploratory.transactions_per_location(tables.totals, tables.locations)
 
 
 def amounts_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, largest and smallest amount per pickup location."""
     tables = Tables.parquet(spark, data_dir)
-    return exploratory.amounts_per_location(tables.facts, tables.locations)
+    return exploratory.amounts_per_location(tables.totals, tables.locations)
 
 
 def unique_vehicles_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of different vehicles picked up at each location."""
     tables = Tables.parquet(spark, data_dir)
-    return exploratory.unique_vehicles_per_location(tables.facts, tables.locations)
+    return exploratory.unique_vehicles_per_location(tables.totals, tables.locations)
 
 
 def duration_revenue_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue beside rented hours per pickup location."""
     tables = Tables.parquet(spark, data_dir)
-    return exploratory.duration_revenue_by_location(tables.facts, tables.locations)
+    return exploratory.duration_revenue_by_location(tables.totals, tables.locations)
 
 
 def location_kpi_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exploratory per-location tables side by side."""
     tables = Tables.parquet(spark, data_dir)
-    return exploratory.location_kpi_wide(tables.facts, tables.locations)
+    return exploratory.location_kpi_wide(tables.totals, tables.locations)
 
 
 def duration_by_vehicle_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of rentals and their mean and total hours per vehicle type."""
     tables = Tables.parquet(spark, data_dir)
-    return exploratory.duration_by_vehicle_type(tables.facts, tables.vehicles)
+    return exploratory.duration_by_vehicle_type(tables.totals, tables.vehicles)
 
 
 def transactions_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions per start day."""
-    return exploratory.transactions_per_day(Tables.parquet(spark, data_dir).facts)
+    return exploratory.transactions_per_day(Tables.parquet(spark, data_dir).totals)
 
 
 def revenue_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per start day."""
-    return exploratory.revenue_per_day(Tables.parquet(spark, data_dir).facts)
+    return exploratory.revenue_per_day(Tables.parquet(spark, data_dir).totals)
 
 
 def daily_transactions_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions and revenue per start day."""
-    return exploratory.daily_transactions_revenue(Tables.parquet(spark, data_dir).facts)
+    return exploratory.daily_transactions_revenue(Tables.parquet(spark, data_dir).totals)
 
 
 def daily_kpi_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily transactions and revenue beside the largest and smallest amount of all time."""
-    return exploratory.daily_kpi_wide(Tables.parquet(spark, data_dir).facts)
+    return exploratory.daily_kpi_wide(Tables.parquet(spark, data_dir).totals)
 
 
 def global_amount_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest and the smallest amount of all time."""
-    return exploratory.global_amount_extremes(Tables.parquet(spark, data_dir).facts)
+    return exploratory.global_amount_extremes(Tables.parquet(spark, data_dir).totals)
 
 
 def user_spend_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total spending and mean rental length in seconds per user."""
-    return exploratory.user_spend_duration(Tables.parquet(spark, data_dir).facts)
+    return exploratory.user_spend_duration(Tables.parquet(spark, data_dir).totals)
 
 
 def user_spending_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest and the smallest amount per user."""
-    return exploratory.user_spending_extremes(Tables.parquet(spark, data_dir).facts)
+    return exploratory.user_spending_extremes(Tables.parquet(spark, data_dir).totals)

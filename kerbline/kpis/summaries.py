@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from kerbline.dimensions import with_location_labels
 from kerbline.facts import timed
 from kerbline.functions import as_text, exact_cent_sums, named
-from kerbline.kpis.totals import rental_totals
+from kerbline.kpis.totals import Totals
 from kerbline.operators.intervals import covered_time
 from kerbline.operators.ordered import Timelines
 from kerbline.operators.skew import measured
 
+INT_COUNT = "coalesce(try_cast(rentals AS INT), raise_error('a count does not fit in 32 bits'))"
 EXACT_TOTAL = "IF(oversize_sum IS NULL, try_cast(exact_sum AS DECIMAL(18, 2)), NULL)"
 # These precisions leave the quotient enough digits that rounding it to cents is exact.
 EXACT_MEAN = """IF(
@@ -45,7 +46,7 @@ def user_kpis_compact(facts: DataFrame) -> DataFrame:
 
 def geographic_performance(facts: DataFrame, locations: DataFrame) -> DataFrame:
     """Revenue and volume per state and city; a rental counts once per matching locations row."""
-    totals = rental_totals(facts, "pickup_location")
+    totals = Totals(facts).per("pickup_location")
     return (
         with_location_labels(totals, locations, "state", "city")
         .groupBy("state", "city")
@@ -63,7 +64,8 @@ def geographic_performance(facts: DataFrame, locations: DataFrame) -> DataFrame:
 def location_performance_typed(facts: DataFrame) -> DataFrame:
     """Exact revenue, row count, mean amount and utilization per pickup location.
 
-    Amounts are rounded to cents before they are added. A figure too large for its type is null.
+    Amounts are rounded to cents before they are added. Money too large for its type is null, and
+    such a count is an error.
     """
     money = facts.groupBy("pickup_location").agg(
         *exact_cent_sums("amount"), *named(rentals="count(*)", amounts="count(amount)")
@@ -73,7 +75,7 @@ def location_performance_typed(facts: DataFrame) -> DataFrame:
         *named(
             location_id="pickup_location",
             total_revenue=EXACT_TOTAL,
-            transaction_count="try_cast(rentals AS INT)",
+            transaction_count=INT_COUNT,
             avg_transaction_amount=EXACT_MEAN,
             utilization_rate="float(utilization_rate)",
         )
@@ -100,7 +102,7 @@ def location_utilization(facts: DataFrame) -> DataFrame:
 
 
 def user_metrics_typed(facts: DataFrame) -> DataFrame:
-    """Exact spending, row count and mean hours per user; null if too large for the type."""
+    """Exact spending, row count and mean hours per user, typed like the location table."""
     totals = facts.groupBy("user_id").agg(
         *exact_cent_sums("amount"), *named(rentals="count(*)", hours="avg(hours)")
     )
@@ -108,7 +110,7 @@ def user_metrics_typed(facts: DataFrame) -> DataFrame:
         "user_id",
         *named(
             total_spent=EXACT_TOTAL,
-            rental_count="try_cast(rentals AS INT)",
+            rental_count=INT_COUNT,
             avg_rental_duration="float(hours)",
         ),
     )

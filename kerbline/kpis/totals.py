@@ -1,45 +1,88 @@
 """Rental totals that can be merged.
 
 Means are kept as a sum and a count, so totals of parts add up to the totals of the whole. That
-lets rentals be reduced before a join, and lets a stream fold each batch into stored totals.
+lets rentals be reduced before a join, lets a job derive all its tables from one pass over them,
+and lets a stream fold each batch into stored totals.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbline.functions import named
 from kerbline.operators.skew import label
 
+# Each total as the function that merges it, and its aggregate over rentals.
+MEASURES = {
+    "rentals": ("sum", "count(*)"),
+    "transactions": ("sum", "count(rental_id)"),
+    "amounts": ("sum", "count(amount)"),
+    "revenue": ("sum", "sum(amount)"),
+    "max_amount": ("max", "max(amount)"),
+    "min_amount": ("min", "min(amount)"),
+    "durations": ("sum", "count(hours)"),
+    "seconds": ("sum", "sum(double(seconds))"),
+    "hours": ("sum", "sum(hours)"),
+    "max_hours": ("max", "max(hours)"),
+    "min_hours": ("min", "min(hours)"),
+}
+OVER_RENTALS = {name: aggregate for name, (_, aggregate) in MEASURES.items()}
+OVER_TOTALS = {name: f"{merge}({name})" for name, (merge, _) in MEASURES.items()}
+MEAN_AMOUNT = "try_divide(revenue, amounts)"
+MEAN_HOURS = "try_divide(hours, durations)"
+
+Grain = tuple[str, ...]
+PER_PICKUP_AND_VEHICLE = ("pickup_location", "vehicle_id")
+PER_USER = ("user_id",)
+PER_DAY = ("day",)
+
+
+class Totals:
+    """The totals of some rental facts, by whichever keys a table needs."""
+
+    def __init__(self, facts: DataFrame) -> None:
+        self._facts = facts
+
+    def per(self, *keys: str) -> DataFrame:
+        """Counts, sums and extremes per key. Spark computes only those that are used later."""
+        return self._facts.groupBy(*keys).agg(*named(**OVER_RENTALS))
+
+    def per_location(self) -> DataFrame:
+        """The totals per pickup location, with its number of different ``vehicles``."""
+        merged = named(**OVER_TOTALS, vehicles="count(vehicle_id)")
+        return self.per(*PER_PICKUP_AND_VEHICLE).groupBy("pickup_location").agg(*merged)
+
+    def per_vehicle_detail(self, vehicles: DataFrame, *details: str) -> DataFrame:
+        """The totals per value of the vehicle columns ``details``.
+
+        A rental counts once for every vehicles row with its id, or else once under null. The join
+        sees one row per vehicle, however many rentals that vehicle has.
+        """
+        listed = vehicles.select("vehicle_id", *details)
+        return merge_totals(label(self.per("vehicle_id"), listed, "vehicle_id"), *details)
+
+
+class SharedTotals(Totals):
+    """Totals for several tables, from a single scan and shuffle that ``store`` writes out."""
+
+    def __init__(
+        self, facts: DataFrame, grains: Sequence[Grain], store: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        super().__init__(facts)
+        self._grains = grains
+        self._keys = sorted({key for grain in grains for key in grain})
+        grouped = facts.groupingSets(grains, *self._keys)
+        self._stored = store(grouped.agg(*named(**OVER_RENTALS, grain="grouping_id()")))
 
-def rental_totals(facts: DataFrame, *keys: Column | str) -> DataFrame:
-    """Counts, sums and extremes per key. Spark computes only those that are used later."""
-    return facts.groupBy(*keys).agg(
-        *named(
-            rentals="count(*)",
-            transactions="count(rental_id)",
-            amounts="count(amount)",
-            revenue="sum(amount)",
-            durations="count(hours)",
-            hours="sum(hours)",
-            max_hours="max(hours)",
-            min_hours="min(hours)",
-        )
-    )
+    def per(self, *keys: str) -> DataFrame:
+        """The totals of the last grain that has all ``keys``, merged if it has others too."""
+        grain = [grain for grain in self._grains if set(keys) <= set(grain)][-1]
+        left_out = "".join("0" if key in grain else "1" for key in self._keys)
+        rows = self._stored.where(F.col("grain") == int(left_out, 2)).select(*keys, *MEASURES)
+        return rows if len(keys) == len(grain) else merge_totals(rows, *keys)
 
 
 def merge_totals(totals: DataFrame, *keys: str) -> DataFrame:
-    """Combine rows of :func:`rental_totals` that share ``keys``."""
-    added = ("rentals", "transactions", "amounts", "revenue", "durations", "hours")
-    return totals.groupBy(*keys).agg(
-        *named(**{name: f"sum({name})" for name in added}),
-        *named(max_hours="max(max_hours)", min_hours="min(min_hours)"),
-    )
-
-
-def totals_by_vehicle(facts: DataFrame, vehicles: DataFrame, *details: str) -> DataFrame:
-    """Totals per value of the vehicle columns ``details``.
-
-    A rental counts once for every vehicles row with its id, or else once under null. The join
-    sees one row per vehicle, however many rentals that vehicle has.
-    """
-    listed = vehicles.select("vehicle_id", *details)
-    return merge_totals(label(rental_totals(facts, "vehicle_id"), listed, "vehicle_id"), *details)
+    """Combine the rows of totals that share ``keys``."""
+    return totals.groupBy(*keys).agg(*named(**OVER_TOTALS))

@@ -12,6 +12,12 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def stack_keys(rows: DataFrame, keys: Mapping[str, str], *others: str) -> DataFrame:
+    """Each row once per ``kind`` of key, with that ``key`` as text, so one scan serves them all."""
+    pairs = ", ".join(f"'{kind}', string({value})" for kind, value in keys.items())
+    return rows.selectExpr(f"stack({len(keys)}, {pairs}) AS (kind, key)", *others)
+
+
 def per_table(
     tables: Mapping[str, DataFrame], report: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -6,18 +6,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline import schemas
-from kerbline.facts import for_counting
 from kerbline.kpis import exploratory
 from kerbline.kpis.rentals import enriched_rentals
+from kerbline.kpis.totals import PER_DAY, PER_PICKUP_AND_VEHICLE, PER_USER, SharedTotals, Totals
 from kerbline.operators.stacking import row_counts
 from kerbline.plans.publisher import PREVIEW_ROWS, log_preview
 from kerbline.quality.profile import describe
-from kerbline.session import cached, run_together
+from kerbline.session import run_together
 from kerbline.sources.csv_files import read_csv_inferred
 from kerbline.sources.parquet import replace_table
+from kerbline.sources.scratch import Workspace
 from kerbline.sources.tables import Tables
 
-FACT_COLUMNS = ("user_id", "vehicle_id", "pickup_location", "day", "amount", "seconds", "hours")
+GRAINS = (PER_PICKUP_AND_VEHICLE, PER_USER, PER_DAY)
 LONGER_PREVIEWS = {"location_kpi_wide": 10}
 
 log = logging.getLogger(__name__)
@@ -30,33 +31,34 @@ def explore(
 
     Returns the sizes of the daily and per-user tables. Inferred types are only reported: the
     tables are built from the declared schemas, so one dirty value cannot change what they mean.
+    After the inference, each input is parsed once and read from Parquet from then on.
     """
-    inputs = Tables.csv(spark, csv_folder, multiline)
 
-    def profile(name: str) -> None:
+    def write(name: str, table: DataFrame) -> tuple[str, DataFrame]:
+        written = replace_table(table, f"{output}/{name}")
+        log_preview(name, written, LONGER_PREVIEWS.get(name, PREVIEW_ROWS))
+        return name, written
+
+    def load(name: str) -> tuple[str, DataFrame]:
         inferred = read_csv_inferred(spark, f"{csv_folder}/{name}.csv", multiline=multiline)
         log.info("Inferred types of %s: %s", name, inferred.schema.simpleString())
-        table = inputs.read(name)
+        table = work.store(Tables.csv(spark, csv_folder, multiline).read(name))
         statistics = replace_table(describe(table), f"{output}/{name}_profile")
         log_preview(f"{name}_profile", statistics, len(table.columns))
         log_preview(name, table)
+        return name, table
 
-    def write(name: str, table: DataFrame) -> tuple[str, DataFrame]:
-        written = replace_table(table, f"{output}/{name}")
-        log_preview(name, written, LONGER_PREVIEWS.get(name, PREVIEW_ROWS))
-        return name, written
-
-    widened = enriched_rentals(inputs.rentals, inputs.locations, inputs.vehicles)
-    profiles = [partial(profile, name) for name in schemas.EXTRACTS]
-    run_together(spark, [*profiles, partial(write, "enriched_rentals", widened)])
-    with cached(for_counting(inputs.facts, *FACT_COLUMNS)) as facts:
-        sized = exploratory.daily_and_user_tables(facts)
-        tables = {**_other_tables(facts, inputs), **sized}
+    with Workspace() as work:
+        loaded = dict(run_together(spark, [partial(load, name) for name in schemas.EXTRACTS]))
+        inputs = Tables(loaded.__getitem__)
+        totals = SharedTotals(inputs.facts, GRAINS, work.store)
+        sized = exploratory.daily_and_user_tables(totals)
+        tables = {**_other_tables(totals, inputs), **sized}
         written = dict(run_together(spark, [partial(write, *table) for table in tables.items()]))
     return row_counts({name: written[name] for name in sized})
 
 
-def _other_tables(facts: DataFrame, inputs: Tables) -> dict[str, DataFrame]:
+def _other_tables(totals: Totals, inputs: Tables) -> dict[str, DataFrame]:
     per_location = (
         exploratory.revenue_per_location,
         exploratory.transactions_per_location,
@@ -66,9 +68,10 @@ def _other_tables(facts: DataFrame, inputs: Tables) -> dict[str, DataFrame]:
         exploratory.location_kpi_wide,
     )
     return {
-        **{build.__name__: build(facts, inputs.locations) for build in per_location},
-        "duration_by_vehicle_type": exploratory.duration_by_vehicle_type(facts, inputs.vehicles),
-        "transactions_per_day": exploratory.transactions_per_day(facts),
-        "revenue_per_day": exploratory.revenue_per_day(facts),
-        "global_amount_extremes": exploratory.global_amount_extremes(facts),
+        "enriched_rentals": enriched_rentals(inputs.rentals, inputs.locations, inputs.vehicles),
+        **{build.__name__: build(totals, inputs.locations) for build in per_location},
+        "duration_by_vehicle_type": exploratory.duration_by_vehicle_type(totals, inputs.vehicles),
+        "transactions_per_day": exploratory.transactions_per_day(totals),
+        "revenue_per_day": exploratory.revenue_per_day(totals),
+        "global_amount_extremes": exploratory.global_amount_extremes(totals),
     }

@@ -1,7 +1,7 @@
 """The two jobs that publish the eight KPI tables.
 
-A job is a few independent steps, which run side by side. Parsing is the dear part of reading
-rentals, so they are parsed once and only the columns that the steps use are kept for them.
+The rentals are scanned and shuffled once, into totals at the few grains that the jobs need. Every
+table is derived from those totals, by steps that run side by side.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,12 +10,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from kerbline.facts import for_counting
 from kerbline.functions import named
 from kerbline.kpis import published
+from kerbline.kpis.totals import (
+    PER_DAY,
+    PER_PICKUP_AND_VEHICLE,
+    PER_USER,
+    Grain,
+    SharedTotals,
+    Totals,
+    merge_totals,
+)
 from kerbline.operators.stacking import per_table
 from kerbline.plans.publisher import Publisher
-from kerbline.session import cached, run_together
+from kerbline.session import run_together
+from kerbline.sources.scratch import Workspace, materialized
 from kerbline.sources.tables import Tables
 
 Published = dict[str, DataFrame]
@@ -23,61 +32,72 @@ Published = dict[str, DataFrame]
 
 @dataclass(frozen=True)
 class Step:
-    """One KPI table, named after the function that builds it from the facts and dimensions."""
+    """Drafts some tables from the totals of one ``grain`` and from the named input tables."""
 
-    build: Callable[..., DataFrame]
+    draft: Callable[..., None]
+    grain: Grain
     dimensions: tuple[str, ...] = ()
-    also_by_revenue: str | None = None
 
-    def run(self, publisher: Publisher, *inputs: DataFrame) -> Published:
-        """Publish the table, and its sorted copy from the written files."""
-        name = self.build.__name__
-        tables = {name: publisher.publish(name, self.build, *inputs)}
-        if ordered := self.also_by_revenue:
-            tables[ordered] = publisher.publish(ordered, published.by_revenue, tables[name])
-        return tables
 
+Job = tuple[Step, ...]
 
-@dataclass(frozen=True)
-class Job:
-    """The steps of a job, and the columns of the rental facts that they read."""
 
-    steps: tuple[Step, ...]
-    columns: tuple[str, ...]
+def _location_tables(publisher: Publisher, totals: Totals, locations: DataFrame) -> None:
+    build = published.location_performance
+    table = publisher.draft("location_performance", build, totals, locations)
+    publisher.draft("top_locations", published.by_revenue, table)
+
+
+def _vehicle_tables(publisher: Publisher, totals: Totals, vehicles: DataFrame) -> None:
+    with materialized(totals.per_vehicle_detail(vehicles, *published.OFFER)) as per_offer:
+        per_type = merge_totals(per_offer, "vehicle_type")
+        publisher.draft("vehicle_type_performance", published.vehicle_type_performance, per_type)
+        publisher.draft("top_vehicles", published.top_vehicles, per_offer)
+
 
+def _user_tables(publisher: Publisher, totals: Totals, users: DataFrame) -> None:
+    table = publisher.draft("user_metrics", published.user_metrics, totals, users)
+    publisher.draft("top_users", published.by_revenue, table)
 
-VEHICLE_LOCATION = Job(
-    steps=(
-        Step(published.location_performance, ("locations",), also_by_revenue="top_locations"),
-        Step(published.vehicle_type_performance, ("vehicles",)),
-        Step(published.top_vehicles, ("vehicles",)),
-    ),
-    columns=("vehicle_id", "pickup_location", "amount", "hours"),
+
+def _daily_and_overall_tables(publisher: Publisher, totals: Totals) -> None:
+    publisher.draft("daily_metrics", published.daily_metrics, totals)
+    publisher.draft("avg_transaction_value", published.avg_transaction_value, totals)
+
+
+VEHICLE_LOCATION: Job = (
+    Step(_location_tables, PER_PICKUP_AND_VEHICLE, ("locations",)),
+    Step(_vehicle_tables, PER_PICKUP_AND_VEHICLE, ("vehicles",)),
+)
+USER_TRANSACTIONS: Job = (
+    Step(_user_tables, PER_USER, ("users",)),
+    Step(_daily_and_overall_tables, PER_DAY),
 )
-USER_TRANSACTIONS = Job(
-    steps=(
-        Step(published.user_metrics, ("users",), also_by_revenue="top_users"),
-        Step(published.daily_metrics),
-        Step(published.avg_transaction_value),
-    ),
-    columns=("user_id", "day", "amount", "hours"),
+BOTH_JOBS = (VEHICLE_LOCATION, USER_TRANSACTIONS)
+TABLE_NAMES = (
+    "location_performance",
+    "top_locations",
+    "vehicle_type_performance",
+    "top_vehicles",
+    "user_metrics",
+    "top_users",
+    "daily_metrics",
+    "avg_transaction_value",
 )
 
 
 def run_jobs(jobs: Sequence[Job], inputs: Tables, publisher: Publisher) -> Published:
     """Publish the tables of some jobs from one pass over the rentals, and return them by name.
 
-    All inputs are opened first, so a missing one fails the run before any table is replaced.
+    No live table is replaced unless all the new ones have been written.
     """
-    facts = for_counting(inputs.facts, *sorted({name for job in jobs for name in job.columns}))
-    actions = [
-        partial(step.run, publisher, facts, *map(inputs.read, step.dimensions))
-        for job in jobs
-        for step in job.steps
-    ]
-    with cached(facts):
-        results = run_together(publisher.spark, actions)
-    return {name: table for tables in results for name, table in tables.items()}
+    steps = {step: [inputs.read(name) for name in step.dimensions] for job in jobs for step in job}
+    grains = list(dict.fromkeys(step.grain for step in steps))
+    with Workspace() as work:
+        totals = SharedTotals(inputs.facts, grains, work.store)
+        drafts = [partial(step.draft, publisher, totals, *read) for step, read in steps.items()]
+        run_together(publisher.spark, drafts)
+    return publisher.commit()
 
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,13 +1,19 @@
-"""Storing the inputs so that readers can load one day, one state or one year of sign-ups."""
+"""Storing the inputs by day, state and year of sign-up, and publishing a period from that."""
 
+from contextlib import AbstractContextManager
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline import schemas
 from kerbline.functions import as_text, named
 from kerbline.operators.stacking import per_table
+from kerbline.plans.jobs import BOTH_JOBS, Published, run_jobs
+from kerbline.plans.publisher import Publisher
 from kerbline.session import run_together, settings
+from kerbline.sources.files import literal_path
 from kerbline.sources.parquet import replace_partitioned_table
 from kerbline.sources.tables import Tables
 
@@ -34,9 +40,40 @@ def store_partitioned(inputs: Tables, folder: str) -> DataFrame:
         return name, written.select(as_text(column, "partition_value"))
 
     spark = rentals.sparkSession
-    # Left to itself, Spark starts a task for every single folder that it lists.
-    with settings(spark, {LISTING_TASKS: spark.sparkContext.defaultParallelism}):
+    with _few_listing_tasks(spark):
         stored = dict(run_together(spark, [partial(store, name) for name in layouts]))
     return per_table(
         stored, lambda table: table.groupBy("partition_value").agg(*named(row_count="count(*)"))
     )
+
+
+def read_period(layout: str, vehicles: DataFrame, first_day: date, last_day: date) -> Tables:
+    """The stored tables with only the rentals that start from ``first_day`` to ``last_day``.
+
+    The days are picked by folder name, so no file of any other day is opened.
+    """
+    spark = vehicles.sparkSession
+    with _few_listing_tasks(spark):
+        reader = spark.read.schema(f"{schemas.RENTALS.toDDL()}, rental_date string")
+        rentals = reader.parquet(literal_path(f"{layout}/rental_transactions"))
+    in_period = F.col("rental_date").between(first_day.isoformat(), last_day.isoformat())
+
+    def read(name: str) -> DataFrame:
+        if name == "vehicles":
+            return vehicles
+        schema, path = schemas.TABLES[name], literal_path(f"{layout}/{name}")
+        return spark.read.schema(schema).parquet(path).select(schema.names)
+
+    return Tables(read).with_rentals(rentals.where(in_period).drop("rental_date"))
+
+
+def publish_period(
+    layout: str, vehicles: DataFrame, publisher: Publisher, first_day: date, last_day: date
+) -> Published:
+    """Publish the eight KPI tables of the rentals that start in a period, both days included."""
+    return run_jobs(BOTH_JOBS, read_period(layout, vehicles, first_day, last_day), publisher)
+
+
+def _few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
+    """Left to itself, Spark starts a task for every single folder that it lists."""
+    return settings(spark, {LISTING_TASKS: spark.sparkContext.defaultParallelism})

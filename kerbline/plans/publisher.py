@@ -1,47 +1,85 @@
-"""Writing the tables of one run so that the run can be resumed."""
+"""Replacing published tables so that a failed run harms none of them, and can be resumed."""
 
 import logging
 from collections.abc import Callable
+from datetime import datetime, timezone
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from kerbline.sources.files import Files, literal_path
 from kerbline.sources.parquet import replace_table
 
 PREVIEW_ROWS = 5
 RUN_MARKER = "_RUN"
+REPLACED = "_replaced"
 
 log = logging.getLogger(__name__)
 
 
 def log_preview(name: str, table: DataFrame, rows: int = PREVIEW_ROWS) -> None:
-    """Log a table's column names and its first few rows."""
-    lines = [table.columns, *table.take(rows)]
-    log.info("%s\n%s", name, "\n".join(" | ".join(map(str, line)) for line in lines))
+    """Log a table's column names and its first few rows, if anyone is listening."""
+    if log.isEnabledFor(logging.INFO):
+        lines = [table.columns, *table.take(rows)]
+        log.info("%s\n%s", name, "\n".join(" | ".join(map(str, line)) for line in lines))
 
 
 class Publisher:
     """Replaces tables in ``folder`` on behalf of one run.
 
-    A finished table gets a marker file with the run's id. Starting again with the same id skips
-    those tables and redoes the rest. The marker lies inside the table's folder, so it goes as soon
-    as anything else replaces the table.
+    Tables are first drafted beside the live ones, which :meth:`commit` then exchanges for them by
+    renaming. A finished draft gets a marker file with the run's id, so starting again with the same
+    id keeps it and redoes only the rest. Replaced tables move to ``_replaced/<time>``, where they
+    can be compared with their successors; removing them is left to a retention policy.
     """
 
     def __init__(self, spark: SparkSession, folder: str, run_id: str | None = None) -> None:
         self.spark, self.folder = spark, folder
         self.run_id = run_id or uuid4().hex
         self._files = Files(spark)
+        self._schemas: dict[str, StructType] = {}
 
-    def publish(self, name: str, build: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:
-        """Write ``build(*inputs)`` as ``name``, unless this run already has; return the files."""
-        path = f"{self.folder}/{name}"
-        marker = f"{path}/{RUN_MARKER}"
-        if self._files.exists(marker) and self._files.read_text(marker) == self.run_id:
-            log.info("%s was already published by run %s", name, self.run_id)
-            return self.spark.read.parquet(literal_path(path))
-        table = replace_table(build(*inputs), path)
-        self._files.create_text(marker, self.run_id)
-        log_preview(name, table)
+    def draft(self, name: str, build: Callable[..., DataFrame], *inputs: object) -> DataFrame:
+        """Write ``build(*inputs)`` as the next ``name``, unless this run already has.
+
+        The written rows are returned, and can be read until the commit.
+        """
+        path = self._draft_path(name)
+        if done := [each for each in (path, f"{self.folder}/{name}") if self._is_finished(each)]:
+            log.info("%s was already written by run %s", name, self.run_id)
+            table = self.spark.read.parquet(literal_path(done[0]))
+        else:
+            table = replace_table(build(*inputs), path)
+            self._files.create_text(f"{path}/{RUN_MARKER}", self.run_id)
+            log_preview(name, table)
+        self._schemas[name] = table.schema
         return table
+
+    def commit(self) -> dict[str, DataFrame]:
+        """Make all drafts the live tables, and return those by name."""
+        archive = f"{self.folder}/{REPLACED}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%fZ}"
+        tables = {}
+        for name, schema in sorted(self._schemas.items()):
+            live = f"{self.folder}/{name}"
+            if self._files.exists(self._draft_path(name)):
+                if self._files.exists(live):
+                    self._files.rename(live, f"{archive}/{name}")
+                self._files.rename(self._draft_path(name), live)
+            tables[name] = self.spark.read.schema(schema).parquet(literal_path(live))
+        return tables
+
+    def _draft_path(self, name: str) -> str:
+        return f"{self.folder}/{name}.draft-{sha256(self.run_id.encode()).hexdigest()[:16]}"
+
+    def _is_finished(self, path: str) -> bool:
+        marker = f"{path}/{RUN_MARKER}"
+        return self._files.exists(marker) and self._files.read_text(marker) == self.run_id
+
+
+def publish_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Replace a single published table, and return it as written."""
+    publisher = Publisher(rows.sparkSession, folder)
+    publisher.draft(name, lambda: rows)
+    return publisher.commit()[name]

@@ -1,14 +1,124 @@
 """Runs that start from a folder of Parquet input tables."""
 
+from collections.abc import Sequence
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kerbline.plans.partitioned import store_partitioned
-from kerbline.sources.scratch import output_folder
+from kerbline.changes.rentals import apply_changes, as_changes, as_records, live
+from kerbline.functions import named
+from kerbline.operators.stacking import union_all
+from kerbline.plans import jobs
+from kerbline.plans.gate import GateClosed, run_gated_workflow
+from kerbline.plans.partitioned import publish_period, store_partitioned
+from kerbline.plans.publisher import Publisher
+from kerbline.quality.restatements import compare_publications
+from kerbline.session import run_together
+from kerbline.sources import catalog
+from kerbline.sources.scratch import materialize, output_folder
 from kerbline.sources.tables import Tables
 
+REVENUE_BY_ACCOUNT_STATUS = """
+    SELECT
+        is_active,
+        count(*) AS account_rows,
+        sum(total_transactions) AS total_transactions,
+        sum(total_revenue) AS total_revenue,
+        sum(total_revenue) / (
+            SELECT max(total_revenue) FROM avg_transaction_value WHERE round(total_revenue, 2) <> 0
+        ) AS revenue_share
+    FROM user_metrics
+    GROUP BY is_active
+"""
+
 
 def partitioned_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store rentals by day, locations by state and users by registration year."""
     return store_partitioned(Tables.parquet(spark, data_dir), output_folder(spark, output_dir))
+
+
+def period_kpis(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_day: date = date(2023, 11, 15),
+    last_day: date = date(2024, 2, 29),
+) -> DataFrame:
+    """Store the partitioned layout, and publish the eight tables of one period from it."""
+    inputs, output = Tables.parquet(spark, data_dir), output_folder(spark, output_dir)
+    store_partitioned(inputs, f"{output}/layout")
+    publisher = Publisher(spark, f"{output}/tables")
+    tables = publish_period(f"{output}/layout", inputs.vehicles, publisher, first_day, last_day)
+    return jobs.control_totals(tables)
+
+
+def gated_kpis(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    limits: Sequence[int] = (1, 30),
+) -> DataFrame:
+    """Try the gated workflow at each limit in turn, and show what the catalog holds after each.
+
+    The trial starts with none of the eight tables registered.
+    """
+    inputs, output = Tables.parquet(spark, data_dir), output_folder(spark, output_dir)
+    folders = (f"{output}/results", f"{output}/validation")
+    catalog.unregister_tables(spark, catalog.DEFAULT_DATABASE, jobs.TABLE_NAMES)
+    reports = []
+    for limit in limits:
+        try:
+            publisher = Publisher(spark, f"{output}/tables")
+            inspection, passed = run_gated_workflow(inputs, publisher, *folders, limit)[0], True
+        except GateClosed as closed:
+            inspection, passed = closed.inspection, False
+        report = _catalogued_totals(spark).select(
+            F.lit(limit).alias("max_rejected_percent"),
+            "table_name",
+            *named(passed=F.lit(passed), rejected_rows=f"{inspection.rejected_rows}L"),
+            "row_count",
+            "total_revenue",
+        )
+        reports.append(materialize(report))
+    return union_all(reports)
+
+
+def revenue_by_account_status(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the user tables, then ask their folder in SQL how revenue splits by status."""
+    output = output_folder(spark, output_dir)
+    publisher = Publisher(spark, f"{output}/tables")
+    jobs.run_jobs([jobs.USER_TRANSACTIONS], Tables.parquet(spark, data_dir), publisher)
+    result = f"{output}/results/revenue_by_account_status"
+    return catalog.query_folder(spark, publisher.folder, REVENUE_BY_ACCOUNT_STATUS, result)
+
+
+def restated_kpis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish before and after the late corrections, and list the figures that they changed."""
+    old, output = Tables.parquet(spark, data_dir), output_folder(spark, output_dir)
+    merged = live(apply_changes(as_records(old.rentals), as_changes(old.rental_updates)))
+    versions = {f"{output}/old": old, f"{output}/new": old.with_rentals(merged)}
+    runs = [
+        partial(jobs.run_jobs, jobs.BOTH_JOBS, inputs, Publisher(spark, folder))
+        for folder, inputs in versions.items()
+    ]
+    run_together(spark, runs)
+    return compare_publications(spark, *versions)
+
+
+def _catalogued_totals(spark: SparkSession) -> DataFrame:
+    """Rows and revenue of each of the eight tables; null for one that is not registered."""
+    absent = spark.range(1).selectExpr("bigint(NULL) AS row_count", "double(NULL) AS total_revenue")
+    measures = named(row_count="count(*)", total_revenue="sum(total_revenue)")
+
+    def totals(name: str) -> DataFrame:
+        table = catalog.catalog_name(catalog.DEFAULT_DATABASE, name)
+        found = spark.table(table).agg(*measures) if spark.catalog.tableExists(table) else absent
+        return found.withColumn("table_name", F.lit(name))
+
+    return union_all(map(totals, jobs.TABLE_NAMES))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from kerbline.kpis.questions import QUESTIONS
 from kerbline.operators.stacking import union_all
-from kerbline.plans.jobs import USER_TRANSACTIONS, VEHICLE_LOCATION, run_jobs
+from kerbline.plans.jobs import BOTH_JOBS, run_jobs
 from kerbline.plans.publisher import Publisher
 from kerbline.session import run_together
 from kerbline.sources.catalog import DEFAULT_DATABASE, catalog_name, register_tables
@@ -34,12 +34,12 @@ def run_workflow(
 ) -> WorkflowResult:
     """Publish all KPI tables, register them, and only then answer the business questions.
 
-    Any error ends the run before an answer is saved. To finish a stopped run, start it again:
-    with the same run id it keeps the tables it had finished, with another it redoes them all.
+    An error in a job ends the run with the earlier tables and answers untouched. To finish it,
+    start it again: the same run id keeps the drafts it had finished, and another redoes them all.
     """
     spark = publisher.spark
     log.info("Starting run %s", publisher.run_id)
-    names = list(run_jobs([VEHICLE_LOCATION, USER_TRANSACTIONS], inputs, publisher))
+    names = list(run_jobs(BOTH_JOBS, inputs, publisher))
     register_tables(spark, publisher.folder, database, names)
     destination = (database, results_folder, answer_format)
     saving = [partial(asked.answer, spark, *destination) for asked in QUESTIONS]

@@ -1,12 +1,15 @@
 """Explaining why the totals of the published tables differ from those of the raw rentals."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from kerbline.dimensions import by_location_number
 from kerbline.functions import named
-from kerbline.kpis.totals import rental_totals
-from kerbline.operators.stacking import per_table
+from kerbline.operators.stacking import stack_keys, union_all
+
+RENTAL_KEYS = {
+    "location_performance": "pickup_location",
+    "vehicle_type_performance": "vehicle_id",
+    "user_metrics": "user_id",
+}
 
 
 def kpi_reconciliation(
@@ -16,24 +19,34 @@ def kpi_reconciliation(
 
     A rental is published once per dimension row with its key, so any gap comes from the
     ``multiplied_rows``. The ``unmatched_rows`` are published once, without labels.
+    The rentals are read once for all three tables.
     """
-    pickups = by_location_number(locations, "pickup_location")
-    matched = {
-        "location_performance": _with_matches(facts, pickups, "pickup_location"),
-        "vehicle_type_performance": _with_matches(facts, vehicles, "vehicle_id"),
-        "user_metrics": _with_matches(facts, users, "user_id"),
-    }
-    measures = named(
-        source_transactions="coalesce(sum(transactions), 0)",
-        published_transactions="coalesce(sum(transactions * coalesce(matches, 1)), 0)",
+    listed = [
+        stack_keys(locations, {"location_performance": "location_id"}),
+        stack_keys(vehicles, {"vehicle_type_performance": "vehicle_id"}),
+        stack_keys(users, {"user_metrics": "user_id"}),
+        # A null key matches nothing, but gives a table its row even if all inputs are empty.
+        stack_keys(facts.sparkSession.range(1), dict.fromkeys(RENTAL_KEYS, "NULL")),
+    ]
+    per_key = named(
+        rentals="count(is_rental)",
+        transactions="count(rental_id)",
+        revenue="sum(amount)",
+        matches="count_if(is_rental IS NULL AND key IS NOT NULL)",
+    )
+    per_table = named(
+        source_transactions="sum(transactions)",
+        published_transactions="sum(transactions * greatest(matches, 1))",
         source_revenue="sum(revenue)",
-        published_revenue="sum(revenue * coalesce(matches, 1))",
-        unmatched_rows="coalesce(sum(rentals) FILTER (WHERE matches IS NULL), 0)",
-        multiplied_rows="coalesce(sum(rentals) FILTER (WHERE matches > 1), 0)",
+        published_revenue="sum(revenue * greatest(matches, 1))",
+        unmatched_rows="sum(IF(matches = 0, rentals, 0))",
+        multiplied_rows="sum(IF(matches > 1, rentals, 0))",
+    )
+    return (
+        stack_keys(facts, RENTAL_KEYS, "true AS is_rental", "rental_id", "amount")
+        .unionByName(union_all(listed), allowMissingColumns=True)
+        .groupBy("kind", "key")
+        .agg(*per_key)
+        .groupBy(*named(table_name="kind"))
+        .agg(*per_table)
     )
-    return per_table(matched, lambda totals: totals.agg(*measures))
-
-
-def _with_matches(facts: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    matches = table.groupBy(key).agg(F.expr("count(*) AS matches"))
-    return rental_totals(facts, key).join(matches, key, "left")

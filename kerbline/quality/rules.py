@@ -1,18 +1,20 @@
 """Rule checks that count what is wrong with the inputs, without changing or dropping a row."""
 
+from collections.abc import Iterator
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline import schemas
-from kerbline.dimensions import by_location_number
 from kerbline.functions import finite, named
 from kerbline.operators.skew import lookup, measured
-from kerbline.operators.stacking import union_all
+from kerbline.operators.stacking import stack_keys, union_all
 from kerbline.sources.parquet import replace_table
+from kerbline.sources.scratch import materialize
 from kerbline.sources.tables import Tables
 
+RENTALS = "rental_transactions"
 # Rules that a rental row breaks all by itself.
 ROW_RULES = {
     "null_key": "rental_id IS NULL",
@@ -23,6 +25,15 @@ ROW_RULES = {
     "bad_amount": "amount < 0 OR (amount IS NULL AND total_amount IS NOT NULL)",
     "null_pickup": "pickup_location IS NULL",
 }
+RENTAL_KEYS = {
+    "rental": "rental_id",
+    "user": "user_id",
+    "vehicle": "vehicle_id",
+    "pickup": "pickup_location",
+    "dropoff": "dropoff_location",
+    # The row rules that a rental breaks are the bits of one more key, which has few values.
+    "row": " + ".join(f"IF({test}, {2**bit}, 0)" for bit, test in enumerate(ROW_RULES.values())),
+}
 
 
 def data_quality_report(
@@ -30,29 +41,21 @@ def data_quality_report(
 ) -> DataFrame:
     """The ``violations`` of each ``rule`` beside the ``total_rows`` of its table.
 
-    Rules are independent, so a row may break several. Keys are counted before they are compared
-    with their table, so no join sees a key more than once.
+    Rules are independent, so a row may break several. The rentals are read once: their keys are
+    stacked with those that the other tables list, and all are counted in one aggregation.
     """
-    pickups = by_location_number(locations, "pickup_location")
-    dropoffs = by_location_number(locations, "dropoff_location")
-    row_rules = {rule: f"count_if({broken})" for rule, broken in ROW_RULES.items()}
-    checks = {
-        "rental_transactions": [
-            _counted(facts, **row_rules),
-            _counted(facts, duplicate_key=_duplicates("rental_id")),
-            _unknown_keys("unknown_user", facts, users, "user_id"),
-            _unknown_keys("unknown_vehicle", facts, vehicles, "vehicle_id"),
-            _unknown_keys("unknown_pickup", facts, pickups, "pickup_location"),
-            _unknown_keys("unknown_dropoff", facts, dropoffs, "dropoff_location"),
-        ],
-        "locations": [_key_rules(locations, "location_id")],
-        "vehicles": [_key_rules(vehicles, "vehicle_id")],
-        "users": [_key_rules(users, "user_id")],
-    }
-    return union_all(
-        check.selectExpr(f"'{table}' AS table_name", "*")
-        for table, table_checks in checks.items()
-        for check in table_checks
+    listed = [
+        stack_keys(locations, {"pickup": "location_id", "dropoff": "location_id"}),
+        stack_keys(vehicles, {"vehicle": "vehicle_id"}),
+        stack_keys(users, {"user": "user_id"}),
+    ]
+    return (
+        stack_keys(facts, RENTAL_KEYS, "1L AS uses")
+        .union(union_all(listed).selectExpr("*", "0L"))
+        .groupBy("kind", "key")
+        .agg(*named(uses="sum(uses)", listings="count(*) - sum(uses)"))
+        .agg(F.array(*(_report_row(*rule) for rule in _rules())).alias("report"))
+        .select(F.inline("report"))
     )
 
 
@@ -63,26 +66,23 @@ def log_data_quality(inputs: Tables, folder: str) -> DataFrame:
     return replace_table(report, f"{folder}/checked_at={now:%Y%m%dT%H%M%S.%fZ}")
 
 
-def _counted(rows: DataFrame, total_rows: str = "count(*)", **violations: str) -> DataFrame:
-    totals = rows.agg(*named(total_rows=total_rows, **violations))
-    return totals.unpivot("total_rows", list(violations), "rule", "violations").select(
-        "rule", "violations", "total_rows"
-    )
-
-
-def _duplicates(key: str) -> str:
-    return f"count({key}) - count(DISTINCT {key})"
-
-
-def _key_rules(table: DataFrame, key: str) -> DataFrame:
-    return _counted(table, null_key=f"count_if({key} IS NULL)", duplicate_key=_duplicates(key))
+def _rules() -> Iterator[tuple[str, str, str, str]]:
+    """Each rule's table and name, the kind of key it looks at, and its violations per such key."""
+    for bit, rule in enumerate(ROW_RULES):
+        yield RENTALS, rule, "row", f"uses * getbit(int(key), {bit})"
+    yield RENTALS, "duplicate_key", "rental", "IF(key IS NULL, 0, uses - 1)"
+    for kind in ("user", "vehicle", "pickup", "dropoff"):
+        yield RENTALS, f"unknown_{kind}", kind, "IF(key IS NULL OR listings > 0, 0, uses)"
+    for table, kind in (("locations", "pickup"), ("vehicles", "vehicle"), ("users", "user")):
+        yield table, "null_key", kind, "IF(key IS NULL, listings, 0)"
+        yield table, "duplicate_key", kind, "IF(key IS NULL, 0, greatest(listings - 1, 0))"
 
 
-def _unknown_keys(rule: str, facts: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    listed = table.selectExpr(key, "true AS listed").distinct()
-    used = facts.groupBy(key).agg(F.expr("count(*) AS uses")).join(listed, key, "left")
-    unknown = f"coalesce(sum(uses) FILTER (WHERE {key} IS NOT NULL AND listed IS NULL), 0)"
-    return _counted(used, "coalesce(sum(uses), 0)", **{rule: unknown})
+def _report_row(table: str, rule: str, kind: str, violations: str) -> Column:
+    total = f"coalesce(sum(IF(kind = '{kind}', {{}}, 0)), 0)".format
+    rows = total("uses" if table == RENTALS else "listings")
+    labels = named(table_name=F.lit(table), rule=F.lit(rule))
+    return F.struct(*labels, *named(violations=total(violations), total_rows=rows))
 
 
 def repeated_rental_ids(rentals: DataFrame) -> DataFrame:
@@ -94,16 +94,18 @@ def repeated_rental_ids(rentals: DataFrame) -> DataFrame:
     repeated id are compared in full.
     """
     repeated = rentals.groupBy("rental_id").count().where("count > 1").select("rental_id")
-    versions = (
+    amounts = materialize(
         lookup(rentals, measured(repeated), ["rental_id"], "left_semi")
         .groupBy(*schemas.RENTALS.names)
         .agg(F.expr("count(*) AS copies"))
-        .withColumn("amount", finite("total_amount"))
+        .groupBy("rental_id", finite("total_amount").alias("amount"))
+        .agg(*named(copies="sum(copies)", versions="count(*)"))
     )
-    return versions.groupBy("rental_id").agg(
-        *named(
-            copies="sum(copies)",
-            versions="count(*)",
-            excess_revenue="coalesce(sum(amount * copies) - max(amount), 0)",
-        )
+    # The largest amount is left out before adding, since taking it off a sum could cancel the rest.
+    largest = amounts.groupBy("rental_id").agg(F.expr("max(amount) AS largest"))
+    excess = "coalesce(sum(amount * (copies - int(amount = largest))), 0)"
+    return (
+        lookup(amounts, largest, ["rental_id"])
+        .groupBy("rental_id")
+        .agg(*named(copies="sum(copies)", versions="sum(versions)", excess_revenue=excess))
     )

@@ -1,6 +1,6 @@
 """Validating rentals before they are processed: good rows are loaded, the others set aside."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline import schemas
@@ -9,6 +9,7 @@ from kerbline.facts import rental_facts
 from kerbline.functions import finite, named
 from kerbline.operators.skew import lookup, measured, repeat_rows
 from kerbline.session import run_together
+from kerbline.sources.files import literal_path
 from kerbline.sources.parquet import replace_table
 from kerbline.sources.scratch import materialized
 
@@ -71,3 +72,8 @@ def load_validated_rentals(
         .agg(*named(row_count="count(*)", total_amount=F.sum(finite("total_amount"))))
     )
     return replace_table(log, f"{folder}/validation_log")
+
+
+def accepted_rentals(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that :func:`load_validated_rentals` accepted into ``folder``."""
+    return spark.read.schema(schemas.RENTALS).parquet(literal_path(f"{folder}/accepted_rentals"))

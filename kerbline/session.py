@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import StorageLevel, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CONCURRENT_ACTIONS = 8
@@ -62,15 +62,3 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once for several actions. Lineage stays, so lost blocks are recomputed."""
-    rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # Concurrent actions on an unfilled cache would each compute the rows for themselves.
-        rows.count()
-        yield rows
-    finally:
-        rows.unpersist()

@@ -1,8 +1,10 @@
 """Making written Parquet folders queryable by name, and saving the results of SQL on them."""
 
+import json
 import re
 from collections.abc import Sequence
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,26 +35,52 @@ def register_tables(
     """Register subfolders as external tables of the same names, and return those names.
 
     Schemas and partitions are discovered from the files, so registering again picks up whatever
-    has changed. Without ``names``, every subfolder that can be a table's name is taken.
+    has changed. Without ``names``, every subfolder that can be a table's name is taken, and
+    tables whose subfolder has gone are unregistered.
     """
     files = Files(spark)
     root = files.qualified(folder)
-    if names is None:
-        names = [name for name in files.folder_names(root) if CATALOG_NAME.fullmatch(name)]
     # A new database lies beside its tables, since Spark's default is a folder on one machine.
     home = {"home": f"{root}/_{database}.db"}
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {catalog_name(database)} LOCATION :home", home)
+    if names is None:
+        names = [name for name in files.folder_names(root) if CATALOG_NAME.fullmatch(name)]
+        unregister_tables(spark, database, _vanished(spark, database, root, names))
     tables = {catalog_name(database, name): f"{root}/{name}" for name in names}
     run_together(spark, [partial(_register, spark, *table) for table in tables.items()])
     return list(names)
 
 
-def _register(spark: SparkSession, table: str, path: str) -> None:
+def unregister_tables(spark: SparkSession, database: str, names: Sequence[str]) -> None:
+    """Make the catalog forget external tables, if it knows them. Their files stay."""
+    for name in names:
+        _unregister(spark, catalog_name(database, name))
+
+
+def _unregister(spark: SparkSession, table: str) -> None:
     if spark.catalog.tableExists(table):
         # Dropping an external table leaves its files alone; any other kind is not ours to drop.
         if spark.catalog.getTable(table).tableType != "EXTERNAL":
             raise ValueError(f"{table} exists and is not an external table")
         spark.sql(f"DROP TABLE {table}")
+
+
+def _vanished(spark: SparkSession, database: str, root: str, present: Sequence[str]) -> list[str]:
+    """The tables that were registered from a subfolder of ``root`` that is no longer there."""
+
+    def location(name: str) -> str:
+        described = spark.sql(f"DESCRIBE EXTENDED {catalog_name(database, name)} AS JSON")
+        uri = json.loads(described.first()[0]).get("location", root)
+        return Files(spark).qualified(unquote(uri))
+
+    listed = spark.sql(f"SHOW TABLES IN {catalog_name(database)}").where("NOT isTemporary")
+    others = {row.tableName for row in listed.collect()} - set(present)
+    others = filter(CATALOG_NAME.fullmatch, others)
+    return [name for name in others if location(name) == f"{root}/{name}"]
+
+
+def _register(spark: SparkSession, table: str, path: str) -> None:
+    _unregister(spark, table)
     spark.catalog.createTable(table, path=path, source="parquet")
     if any("=" in name for name in Files(spark).folder_names(path)):
         spark.catalog.recoverPartitions(table)
@@ -69,3 +97,25 @@ def save_result(
         return replace_table(result, path)
     write_csv(result, path)
     return read_csv(spark, path, result.schema, multiline=True)
+
+
+def query_folder(
+    spark: SparkSession,
+    folder: str,
+    sql: str,
+    path: str,
+    database: str = DEFAULT_DATABASE,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """Register all tables found in ``folder``, run a statement on them, and save its result.
+
+    Nothing is recomputed, so this works long after the run that wrote the tables has ended. The
+    statement may name the tables with or without their database.
+    """
+    register_tables(spark, folder, database)
+    current = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(database)
+    try:
+        return save_result(spark, sql, path, file_format)
+    finally:
+        spark.catalog.setCurrentDatabase(current)

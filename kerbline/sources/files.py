@@ -66,6 +66,14 @@ class Files:
         if system.exists(resolved) or not system.rename(draft, resolved):
             raise FileExistsError(path)
 
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file or folder a path at which there is nothing yet."""
+        system, resolved = self._resolve(path)
+        target = self._path_type(new_path)
+        system.mkdirs(target.getParent())
+        if system.exists(target) or not system.rename(resolved, target):
+            raise OSError(f"Cannot rename {path} to {new_path}")
+
     def new_folder(self, parent: str, label: str) -> "OwnFolder":
         """Create a uniquely named folder, which its creator may remove again."""
         system, resolved = self._resolve(f"{parent}/{label}-{uuid4().hex}")

@@ -1,8 +1,9 @@
 """The raw zone: delivered CSV files kept line by line, before anything is interpreted.
 
-It is one Parquet table, ``landing_lines``, of ``file_path``, ``line_no`` and ``line_text``. Equal
-file names from different folders stay apart, many small files become a few large ones, and a
-malformed line is still there to be audited.
+It is one Parquet table, ``landing_lines``, of ``file_path``, ``line_no`` and ``line_text``, with a
+partition per file. Equal file names from different folders stay apart, a file can be replaced
+without touching another, and a malformed line is still there to be audited. The table
+``landings`` records which files each delivery brought.
 """
 
 import logging
@@ -14,31 +15,61 @@ from kerbline import schemas
 from kerbline.functions import is_blank, named
 from kerbline.operators.skew import lookup, measured
 from kerbline.sources.csv_files import DIALECT, declared, parser_schema
-from kerbline.sources.parquet import replace_table
+from kerbline.sources.files import Files, literal_path
 from kerbline.sources.text_tree import list_tree, read_lines
 
+LANDINGS = "file_path string, row_count bigint, landing int"
+
 log = logging.getLogger(__name__)
 
 
 def land_csv_tree(spark: SparkSession, source: str, raw_zone: str) -> DataFrame:
-    """Make ``raw_zone`` a copy of every ``*.csv`` below ``source``, and return its manifest.
+    """Add every ``*.csv`` below ``source`` to ``raw_zone``, and return the zone's manifest.
 
-    The manifest is stored beside the lines and measured on them: ``file_path``, ``file_name`` and
-    ``row_count``, the non-blank lines after the header. Landing again replaces both tables, so
-    give each delivery that should be kept a raw zone folder of its own.
+    A file replaces the one with the same path, and all others stay. The manifest has each file's
+    ``file_path``, ``file_name``, ``row_count`` (the non-blank lines after the header, counted in
+    the zone) and ``status``: whether this delivery ``added``, ``replaced`` or ``kept`` it.
     """
-    files = [file for file in list_tree(spark, source) if file.path.endswith(".csv")]
-    lines = replace_table(read_lines(spark, source, files), f"{raw_zone}/landing_lines.parquet")
+    files = list_tree(spark, source).where("endswith(file_path, '.csv')")
+    landed = _store_lines(source, files, f"{raw_zone}/landing_lines.parquet")
+    is_data = F.expr("line_no > 1") & ~is_blank("line_text")
+    counts = landed.groupBy("file_path").agg(F.count_if(is_data).alias("row_count"))
+
+    history, storage = f"{raw_zone}/landings.parquet", Files(spark)
+    landing = 1 + len(storage.folder_names(history) if storage.exists(history) else [])
+    counts.write.parquet(f"{history}/landing={landing}")
+    log.info("Landed %d files from %s in %s", files.count(), source, raw_zone)
+
+    status = f"IF(max(landing) < {landing}, 'kept', IF(count(*) > 1, 'replaced', 'added'))"
+    return (
+        spark.read.schema(LANDINGS)
+        .parquet(literal_path(history))
+        .groupBy("file_path", file_name())
+        .agg(*named(row_count="max_by(row_count, landing)", status=status))
+    )
+
 
-    filled = F.when(~is_blank("line_text"), F.col("line_no"))
-    header_is_filled = F.min(filled).eqNullSafe(F.min("line_no")).cast("int")
-    counts = lines.groupBy("file_path").agg(*named(row_count=F.count(filled) - header_is_filled))
-    if empty := [(file.path, 0) for file in files if file.size == 0]:
-        counts = counts.union(spark.createDataFrame(empty, counts.schema))
-    manifest = counts.select("file_path", file_name(), "row_count")
-    manifest = replace_table(manifest, f"{raw_zone}/manifest.parquet")
-    log.info("Landed %d files from %s in %s", len(files), source, raw_zone)
-    return manifest
+def _store_lines(source: str, files: DataFrame, path: str) -> DataFrame:
+    """Replace the partitions of ``files``, and return what those now hold."""
+    # An empty file gets one row without text, or it would not replace an earlier version.
+    marks = files.where("size = 0").selectExpr("file_path", "0L", "string(NULL)")
+    file_id = F.sha1("file_path").alias("file_id")
+    lines = read_lines(source, files).union(marks).select("*", file_id)
+    writer = lines.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy="file_id")
+    stored = files.sparkSession.read.schema(lines.schema).parquet(literal_path(path))
+    # The join is on the partition column, so Spark skips the folders of other files.
+    return stored.join(files.select(file_id), "file_id", "left_semi")
+
+
+def read_csv_tree(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Read every ``<table>.csv`` at any depth, adding its ``file_path`` relative to ``folder``."""
+    return read_csv_files(folder, lines_of_tables(list_tree(spark, folder), table), table)
+
+
+def read_csv_files(folder: str, files: DataFrame, table: str) -> DataFrame:
+    """The typed rows of some listed files, by the same rules as if they had been landed first."""
+    return _parse(read_lines(folder, files).where("line_no > 1"), table)
 
 
 def file_name() -> Column:
@@ -47,7 +78,7 @@ def file_name() -> Column:
 
 
 def lines_of_tables(lines: DataFrame, *tables: str) -> DataFrame:
-    """The lines of the files called ``<table>.csv``, in any folder, with their ``file_name``."""
+    """The lines or listed files called ``<table>.csv``, in any folder, with their ``file_name``."""
     names = [f"{table}.csv" for table in tables]
     return lines.select("*", file_name()).where(F.col("file_name").isin(names))
 
@@ -63,12 +94,16 @@ def with_header_flag(lines: DataFrame) -> DataFrame:
 
 
 def parse_landed_table(lines: DataFrame, table: str) -> DataFrame:
-    """The typed rows of all landed ``<table>.csv`` files, read as the files themselves would be."""
+    """The typed rows of all landed ``<table>.csv`` files, each with its ``file_path``."""
+    return _parse(with_header_flag(lines_of_tables(lines, table)).where("NOT is_header"), table)
+
+
+def _parse(data_lines: DataFrame, table: str) -> DataFrame:
+    """One row for every line that is not empty or only spaces."""
     schema = schemas.TABLES[table]
     record = F.from_csv("line_text", parser_schema(schema).simpleString(), DIALECT)
     return (
-        with_header_flag(lines_of_tables(lines, table))
-        .where(~F.col("is_header") & ~is_blank("line_text"))
+        data_lines.where(~is_blank("line_text"))
         .select("file_path", F.inline(F.array(record)))
         .select("file_path", *declared(schema))
     )

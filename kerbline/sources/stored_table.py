@@ -9,7 +9,7 @@ snapshot has not happened. A table has one writer at a time.
 import json
 from collections import deque
 from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,7 @@ class Snapshot:
     schema: dict | None = None
     last_batch: int = -1
     partitions: dict[str, list[str]] = field(default_factory=dict)
+    stream: str | None = None
 
 
 class StoredTable:
@@ -77,6 +78,13 @@ class StoredTable:
         if not self.exists:
             self._commit(Snapshot(version=1, schema=schema.jsonValue()))
 
+    def claim(self, stream: str) -> None:
+        """Tie the table to the stream whose batch numbers it keeps; any other is refused."""
+        if self.snapshot.stream is None:
+            self._commit(replace(self.snapshot, version=self.snapshot.version + 1, stream=stream))
+        elif self.snapshot.stream != stream:
+            raise RuntimeError(f"{self.folder} was filled from another checkpoint; restore it")
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole content."""
         self.replace(self.snapshot.partitions, rows)
@@ -103,17 +111,18 @@ class StoredTable:
             partition = name.removeprefix("part=")
             content[partition] = [*content.get(partition, []), folder.name]
         last_batch = max(batch, self.snapshot.last_batch)
-        self._commit(Snapshot(version, rows.schema.jsonValue(), last_batch, content))
+        schema = rows.schema.jsonValue()
+        self._commit(Snapshot(version, schema, last_batch, content, self.snapshot.stream))
         self._remove_own_superseded_data()
 
-    def defragment(self, most_folders: int = 100) -> None:
+    def defragment(self, most_folders: int = 100, only: Collection[str] | None = None) -> None:
         """Rewrite the partitions that appends have spread over more than ``most_folders``."""
         spread = [p for p, held in self.snapshot.partitions.items() if len(held) > most_folders]
-        if spread:
+        if spread := [partition for partition in spread if only is None or partition in only]:
             self.replace(spread, self.read(spread))
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
-        value = F.coalesce(self._partition.cast("string"), F.lit(NO_PARTITION))
+        value = F.coalesce(F.lit(self._partition).cast("string"), F.lit(NO_PARTITION))
         return rows.withColumn("part", value)
 
     def _latest_snapshot(self) -> Snapshot:

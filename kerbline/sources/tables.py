@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline import schemas
 from kerbline.facts import rental_facts
+from kerbline.kpis.totals import Totals
 from kerbline.sources.csv_files import read_csv
 from kerbline.sources.files import literal_path
 from kerbline.sources.raw_zone import parse_landed_table
@@ -52,6 +53,10 @@ class Tables:
 
         return cls(read)
 
+    def with_rentals(self, rentals: DataFrame) -> "Tables":
+        """The same tables with other rentals."""
+        return Tables(lambda name: rentals if name == "rental_transactions" else self.read(name))
+
     @cached_property
     def rentals(self) -> DataFrame:
         """One row per rental, as delivered."""
@@ -62,6 +67,11 @@ class Tables:
         """The rentals with parsed times and finite amounts."""
         return rental_facts(self.rentals)
 
+    @cached_property
+    def totals(self) -> Totals:
+        """The rentals' mergeable totals, by whichever keys are asked for."""
+        return Totals(self.facts)
+
     @cached_property
     def locations(self) -> DataFrame:
         """The branches."""
@@ -89,8 +99,8 @@ class Tables:
 
     @cached_property
     def landing_lines(self) -> DataFrame:
-        """Delivered files, one row per line."""
-        return self.read("landing_lines")
+        """Delivered files, one row per line. A raw zone's marks for empty files are left out."""
+        return self.read("landing_lines").where("line_text IS NOT NULL").drop("file_id")
 
     def extracts(self) -> dict[str, DataFrame]:
         """Rentals, locations, vehicles and users, by table name."""

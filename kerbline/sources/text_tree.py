@@ -6,9 +6,8 @@ Arrow's file systems, so one huge file is shared by many tasks.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,24 +15,15 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.operators.stacking import union_all
 from kerbline.sources.files import Files
+from kerbline.sources.scratch import Workspace, materialize
 
 RANGE_BYTES = 32 * 2**20
 READ_AHEAD_BYTES = 2**16
 
-RANGES = "file_path string, size bigint, offset bigint"
-
-
-class TreeFile(NamedTuple):
-    """A file's path below the root of its tree, and its length in bytes."""
-
-    path: str
-    size: int
-
-    @property
-    def name(self) -> str:
-        """The path without its folders."""
-        return self.path.rpartition("/")[2]
+FILES = "file_path string, size bigint"
+RANGES = f"{FILES}, offset bigint"
 
 
 def arrow_uri(spark: SparkSession, folder: str) -> str:
@@ -41,38 +31,39 @@ def arrow_uri(spark: SparkSession, folder: str) -> str:
     return re.sub("^s3a:", "s3:", Files(spark).uri(folder))
 
 
-def list_tree(spark: SparkSession, folder: str) -> list[TreeFile]:
-    """All files below ``folder``, hidden ones included. A missing folder is an error."""
-    system, root = fs.FileSystem.from_uri(arrow_uri(spark, folder))
-    return [
-        TreeFile(entry.path.removeprefix(root).lstrip("/"), entry.size)
-        for entry in system.get_file_info(fs.FileSelector(root, recursive=True))
-        if entry.is_file
-    ]
-
+def list_tree(spark: SparkSession, folder: str, work: Workspace | None = None) -> DataFrame:
+    """The relative ``file_path`` and ``size`` of all files below ``folder``, hidden ones included.
 
-def read_lines(
-    spark: SparkSession, folder: str, files: Sequence[TreeFile], range_bytes: int = RANGE_BYTES
-) -> DataFrame:
+    Tasks list the folders of one depth after another. The listing lasts as long as ``work``, or
+    else as the application. A missing folder is an error.
+    """
+    if not Files(spark).exists(folder):
+        raise FileNotFoundError(folder)
+    store = work.store if work else materialize
+    entries = partial(_list_folders, arrow_uri(spark, folder))
+    levels, folders = [], spark.range(1, numPartitions=1).selectExpr("'' AS file_path")
+    while count := folders.count():
+        tasks = min(count, spark.sparkContext.defaultParallelism)
+        levels.append(store(folders.repartition(tasks).mapInArrow(entries, FILES)))
+        folders = levels[-1].where("size IS NULL")
+    return union_all(levels).where("size IS NOT NULL")
+
+
+def read_lines(folder: str, files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """``file_path``, ``line_no`` from 1, and ``line_text`` without its LF or CRLF.
 
     The bytes of a line are kept even if they are not valid UTF-8. Files of more than one range
     are counted through first, so lines get their numbers as they are read and are never shuffled.
     """
+    spark = files.sparkSession
     root = arrow_uri(spark, folder)
-    volume = sum(file.size for file in files) // RANGE_BYTES
-    tasks = max(1, volume, min(len(files), spark.sparkContext.defaultParallelism))
-    listing = pa.table(
-        {
-            "file_path": pa.array([file.path for file in files], pa.string()),
-            "size": pa.array([file.size for file in files], pa.int64()),
-        }
-    )
-    ranges = spark.createDataFrame(listing).withColumn(
+    count, volume, largest = files.agg(F.count("*"), F.sum("size"), F.max("size")).fillna(0).first()
+    tasks = max(1, volume // RANGE_BYTES, min(count, spark.sparkContext.defaultParallelism))
+    ranges = files.select("file_path", "size").withColumn(
         "offset", F.expr(f"explode(sequence(0, greatest(size - 1, 0), {range_bytes}))")
     )
     numbered = ranges.where("offset = 0").withColumn("lines_before", F.lit(0).cast("bigint"))
-    if any(file.size > range_bytes for file in files):
+    if largest > range_bytes:
         followers = (
             ranges.where(f"offset + {range_bytes} < size")
             .repartition(tasks, "file_path", "offset")
@@ -95,6 +86,17 @@ def read_lines(
     )
 
 
+def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entries directly in each folder; subfolders have no size."""
+    system, top = fs.FileSystem.from_uri(root)
+    for folder in (path for batch in batches for path in batch["file_path"].to_pylist()):
+        found = system.get_file_info(fs.FileSelector(f"{top}/{folder}".rstrip("/")))
+        found = [entry for entry in found if entry.is_file or entry.type == fs.FileType.Directory]
+        paths = pa.array([f"{folder}/{entry.base_name}".lstrip("/") for entry in found], "string")
+        sizes = pa.array([entry.size if entry.is_file else None for entry in found], "int64")
+        yield pa.record_batch({"file_path": paths, "size": sizes})
+
+
 def _count_lines(
     root: str, range_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep stored tables current as rentals and updates arrive.
 
-Rentals can be weeks late and none may be lost, so no job sets a watermark. Where state is one row
-per day or vehicle, it lives in Spark's state store. Where it would grow with the rentals, the
-stored table is the state, and a batch reads and rewrites only the months that it touches.
+Rentals can be weeks late and none may be lost, so no job sets a watermark. One row per day lives in
+Spark's state store. Where state would grow with the business, the stored table is the state, and a
+batch writes no more than its own rows.
 
 Each job keeps its checkpoint inside its table's folder. Starting it again on the same folder
 resumes where it stopped, and a batch that is replayed changes nothing.

@@ -1,18 +1,24 @@
 """Streams that store rental rows: from CSV files, without redeliveries, and under corrections."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline import schemas
-from kerbline.changes.rentals import RentalStore, start_month
-from kerbline.functions import finite, named
-from kerbline.session import fits_broadcast
-from kerbline.sources.csv_files import stream_csv_tree
+from kerbline.changes.rentals import RentalStore
+from kerbline.functions import epoch_seconds, finite, named, utc_day
+from kerbline.sources.raw_zone import lines_of_tables, read_csv_files
+from kerbline.sources.scratch import Workspace, materialized
 from kerbline.sources.stored_table import StoredTable
+from kerbline.sources.text_tree import list_tree
 from kerbline.streaming.running import checkpointed, once_per_batch
 
+LOADED_ROWS, RECEIPTS = "rentals", "receipts"
+HIDDEN_FOLDER = r"(^|/)[_.][^/]*/"
+# Eight bytes each: the largest batch whose row hashes are broadcast.
+MOST_BROADCAST_HASHES = 4_000_000
+
 
 def load_csv_rentals(
     spark: SparkSession,
@@ -20,16 +26,52 @@ def load_csv_rentals(
     folder: str,
     files_per_batch: int | None = None,
     every: str | None = None,
+    skip_hidden: bool = False,
 ) -> StreamingQuery:
-    """Append the typed rows of each rental CSV file below ``inbox`` once, with ``file_path``."""
-    rows = stream_csv_tree(spark, inbox, "rental_transactions", files_per_batch)
-    return checkpointed(rows, folder, every).start(folder, format="parquet")
+    """Append the typed rows of each rental CSV file below ``inbox`` once, with ``file_path``.
+
+    Spark's file streams pass over some folder names and some lines. So at every trigger the tree
+    is listed in tasks, and the files without a receipt are loaded. Their rows and receipts are
+    committed together. A file must appear whole: if senders upload to folders whose names start
+    with ``_`` or ``.`` and rename from there, ``skip_hidden`` leaves those folders alone.
+    """
+    table = StoredTable(spark, folder, F.col("kind"))
+    columns = [T.StructField(name, T.StringType()) for name in ("kind", "file_path")]
+    table.create_if_missing(T.StructType([*columns, *schemas.RENTALS]))
+    watched = ~F.col("file_path").rlike(HIDDEN_FOLDER) if skip_hidden else F.lit(True)
+
+    def load_some(listed: DataFrame) -> bool:
+        """Load one batch of the files that have no receipt, and say whether more may wait."""
+        new = listed.join(table.read([RECEIPTS]), "file_path", "left_anti")
+        if files_per_batch:
+            new = new.orderBy("file_path").limit(files_per_batch)
+        with materialized(new) as files:
+            if count := files.count():
+                rows = read_csv_files(inbox, files, "rental_transactions")
+                rows = rows.select(F.lit(LOADED_ROWS).alias("kind"), "*")
+                receipts = files.select(F.lit(RECEIPTS).alias("kind"), "file_path")
+                table.append(rows.unionByName(receipts, allowMissingColumns=True))
+                table.defragment(only=[RECEIPTS])
+        return count == files_per_batch
+
+    def on_trigger(*_: object) -> None:
+        with Workspace() as work:
+            listed = lines_of_tables(list_tree(spark, inbox, work), "rental_transactions")
+            while load_some(listed.where(watched)):
+                pass
+
+    clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return checkpointed(clock, folder, every).foreachBatch(on_trigger).start()
 
 
 def loaded_csv_rentals(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that :func:`load_csv_rentals` has committed so far."""
-    schema = T.StructType([T.StructField("file_path", T.StringType()), *schemas.RENTALS])
-    return spark.read.schema(schema).parquet(folder)
+    return StoredTable(spark, folder).read([LOADED_ROWS]).drop("kind")
+
+
+def start_day() -> Column:
+    """The day by which distinct rentals are stored; null if the start is unreadable."""
+    return utc_day(epoch_seconds("rental_start_time"))
 
 
 def store_distinct_rentals(
@@ -37,20 +79,23 @@ def store_distinct_rentals(
 ) -> StreamingQuery:
     """Append each different row once, however long after the first its copies arrive.
 
-    Copies share their start, so a batch is compared only with the stored rows of its own months.
-    A small batch first narrows those down by hash, so that they are read but not shuffled.
+    Copies share their start, so a batch is compared only with the stored rows of its own days.
+    Unless the batch is huge, its hashes first narrow those down to the likely copies, so that the
+    days are read but not shuffled.
     """
-    table = StoredTable(rentals.sparkSession, folder, start_month())
+    table = StoredTable(rentals.sparkSession, folder, start_day())
     table.create_if_missing(rentals.schema)
     row_hash = F.xxhash64(*rentals.columns)
 
-    def store(rows: DataFrame, batch: int) -> None:
-        stored, hashes = table.read(table.partitions_of(rows)), rows.select(row_hash.alias("hash"))
-        if fits_broadcast(hashes):
-            stored = stored.join(hashes, row_hash == hashes.hash, "left_semi")
-        both = stored.selectExpr("*", "true AS seen").union(rows.selectExpr("*", "false"))
-        different = both.groupBy(*rows.columns).agg(F.expr("bool_or(seen) AS seen"))
-        table.append(different.where("NOT seen").drop("seen"), batch)
+    def store(arrived: DataFrame, batch: int) -> None:
+        with materialized(arrived.distinct()) as rows:
+            stored = table.read(table.partitions_of(rows))
+            if rows.count() <= MOST_BROADCAST_HASHES:
+                hashes = F.broadcast(rows.select(row_hash.alias("hash")))
+                stored = stored.join(hashes, row_hash == F.col("hash"), "left_semi")
+            both = stored.selectExpr("*", "true AS seen").union(rows.selectExpr("*", "false"))
+            different = both.groupBy(*rows.columns).agg(F.expr("bool_or(seen) AS seen"))
+            table.append(different.where("NOT seen").drop("seen"), batch)
         table.defragment()
 
     return once_per_batch(table, rentals, store, every)

@@ -1,20 +1,22 @@
 """Streams that keep figures current as rentals arrive, in any order and however late.
 
-Each takes a stream of rental rows and the folder of its :class:`StoredTable`.
+Each takes a stream of rental rows and the folder of its table. The daily and vehicle type tables
+are a small :class:`StoredTable`. The others grow with the business, so a batch only adds its own
+part; open them with :func:`vehicle_positions`, :func:`pickup_windows` and :func:`user_sessions`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.facts import dated, rental_facts, timed, where_parsed
-from kerbline.functions import month_text, named, utc_day
+from kerbline.functions import named, utc_day
 from kerbline.functions.times import SECONDS_PER_DAY
-from kerbline.kpis.published import daily_figures, vehicle_type_figures
-from kerbline.kpis.totals import merge_totals, totals_by_vehicle
+from kerbline.kpis.published import daily_figures, vehicle_type_performance
+from kerbline.kpis.totals import Totals, merge_totals
 from kerbline.operators.intervals import merge_close_intervals
-from kerbline.session import shuffle_partitions
 from kerbline.sources.stored_table import StoredTable
+from kerbline.streaming.folded import FoldedTable
 from kerbline.streaming.running import fold_into, upsert_into
 
 # Rentals are added up per day before they reach the state, which is tiny on any cluster.
@@ -24,33 +26,10 @@ DAILY_STATE_PARTITIONS = 4
 def keep_daily_metrics(rentals: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep the daily metrics table current, rewriting the days that each batch changed."""
     table = StoredTable(rentals.sparkSession, folder)
-    days = daily_figures(rental_facts(rentals))
+    days = daily_figures(Totals(rental_facts(rentals)))
     return upsert_into(table, days, "rental_date", DAILY_STATE_PARTITIONS, every)
 
 
-def keep_vehicle_positions(
-    rentals: DataFrame, folder: str, every: str | None = None
-) -> StreamingQuery:
-    """Keep where and when each vehicle was last returned, and how often it has been.
-
-    Time decides, not arrival: a late row with an earlier end never moves the vehicle.
-    """
-    facts = rental_facts(rentals.where("vehicle_id IS NOT NULL AND dropoff_location IS NOT NULL"))
-    positions = (
-        where_parsed(facts, "ended IS NOT NULL")
-        .groupBy("vehicle_id")
-        .agg(*named(latest="max(struct(ended, dropoff_location))", returns="count(*)"))
-        .selectExpr(
-            "vehicle_id",
-            "latest.dropoff_location AS location_id",
-            "timestamp_seconds(latest.ended) AS returned_at",
-            "returns",
-        )
-    )
-    table = StoredTable(rentals.sparkSession, folder)
-    return upsert_into(table, positions, "vehicle_id", shuffle_partitions(table.spark), every)
-
-
 def keep_vehicle_type_performance(
     rentals: DataFrame, vehicles: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
@@ -62,10 +41,11 @@ def keep_vehicle_type_performance(
     table = StoredTable(rentals.sparkSession, folder)
 
     def with_figures(totals: DataFrame) -> DataFrame:
-        return vehicle_type_figures(totals, F.struct(*totals.columns).alias("totals"))
+        return vehicle_type_performance(totals, F.struct(*totals.columns).alias("totals"))
 
     def reduce(batch: DataFrame) -> DataFrame:
-        return with_figures(totals_by_vehicle(rental_facts(batch), vehicles, "vehicle_type"))
+        totals = Totals(rental_facts(batch))
+        return with_figures(totals.per_vehicle_detail(vehicles, "vehicle_type"))
 
     def store(rows: DataFrame, batch: int) -> None:
         totals = merge_totals(table.read().unionByName(rows).select("totals.*"), "vehicle_type")
@@ -74,6 +54,51 @@ def keep_vehicle_type_performance(
     return fold_into(table, rentals, reduce, store, every)
 
 
+def vehicle_positions(spark: SparkSession, folder: str) -> FoldedTable:
+    """Where and when each vehicle was last returned, and how often it has been.
+
+    Time decides, not arrival: a late row with an earlier end never moves the vehicle.
+    """
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("vehicle_id")
+            .agg(*named(latest="max(struct(returned_at, location_id))", returns="sum(returns)"))
+            .select("vehicle_id", "latest.location_id", "latest.returned_at", "returns")
+        )
+
+    return FoldedTable(StoredTable(spark, folder), ["vehicle_id"], combine)
+
+
+def keep_vehicle_positions(
+    rentals: DataFrame, folder: str, every: str | None = None
+) -> StreamingQuery:
+    """Keep :func:`vehicle_positions` current."""
+    positions = vehicle_positions(rentals.sparkSession, folder)
+
+    def returns(batch: DataFrame) -> DataFrame:
+        facts = rental_facts(batch.where("vehicle_id IS NOT NULL AND dropoff_location IS NOT NULL"))
+        return where_parsed(facts, "ended IS NOT NULL").selectExpr(
+            "vehicle_id",
+            "dropoff_location AS location_id",
+            "timestamp_seconds(ended) AS returned_at",
+            "1L AS returns",
+        )
+
+    return fold_into(positions.table, rentals, returns, positions.add, every)
+
+
+def pickup_windows(spark: SparkSession, folder: str) -> FoldedTable:
+    """Pickups and revenue per location and window of start time, stored by day."""
+    keys = ["pickup_location", "window_start", "window_end"]
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*named(pickups="sum(pickups)", revenue="sum(revenue)"))
+
+    day = utc_day(F.unix_seconds("window_start"))
+    return FoldedTable(StoredTable(spark, folder, day), keys, combine)
+
+
 def keep_pickup_windows(
     rentals: DataFrame,
     folder: str,
@@ -81,64 +106,61 @@ def keep_pickup_windows(
     length: str = "60 minutes",
     slide: str = "30 minutes",
 ) -> StreamingQuery:
-    """Keep pickups and revenue per location in sliding windows of start time."""
-    month = month_text(utc_day(F.unix_seconds("window_start")))
-    table = StoredTable(rentals.sparkSession, folder, month)
+    """Keep :func:`pickup_windows` current, for windows of ``length`` that begin every ``slide``."""
+    windows = pickup_windows(rentals.sparkSession, folder)
 
-    def reduce(batch: DataFrame) -> DataFrame:
+    def pickups(batch: DataFrame) -> DataFrame:
         return (
             dated(rental_facts(batch.where("pickup_location IS NOT NULL")))
-            .groupBy("pickup_location", F.window(F.timestamp_seconds("started"), length, slide))
-            .agg(*named(pickups="count(*)", revenue="sum(amount)"))
+            .withColumn("window", F.window(F.timestamp_seconds("started"), length, slide))
             .selectExpr(
                 "pickup_location",
                 "window.start AS window_start",
                 "window.end AS window_end",
-                "pickups",
-                "revenue",
+                "1L AS pickups",
+                "amount AS revenue",
             )
         )
 
-    def store(rows: DataFrame, batch: int) -> None:
-        months = table.partitions_of(rows)
-        merged = (
-            table.read(months)
-            .unionByName(rows)
-            .groupBy("pickup_location", "window_start", "window_end")
-            .agg(*named(pickups="sum(pickups)", revenue="sum(revenue)"))
-        )
-        table.replace(months, merged, batch)
+    return fold_into(windows.table, rentals, pickups, windows.add, every)
 
-    return fold_into(table, rentals, reduce, store, every)
+
+def user_sessions(
+    spark: SparkSession, folder: str, gap_seconds: int = SECONDS_PER_DAY
+) -> FoldedTable:
+    """Each user's journeys: rentals that follow one another within ``gap_seconds``.
+
+    A new rental is a journey of its own that is merged with the stored ones, so a late one can
+    join two. Journeys are stored by the day they end on. Readers must give the writer's gap.
+    """
+    sums = ("rentals", "revenue")
+    in_seconds = named(started="unix_seconds(session_start)", ended="unix_seconds(session_end)")
+
+    def combine(rows: DataFrame) -> DataFrame:
+        pieces = rows.select("user_id", *in_seconds, *sums)
+        return _as_journeys(merge_close_intervals(pieces, ["user_id"], gap_seconds, sums), *sums)
+
+    day = utc_day(F.unix_seconds("session_end"))
+    return FoldedTable(StoredTable(spark, folder, day), ["user_id"], combine)
 
 
 def keep_user_sessions(
     rentals: DataFrame, folder: str, every: str | None = None, gap_seconds: int = SECONDS_PER_DAY
 ) -> StreamingQuery:
-    """Keep each user's journeys: rentals that follow one another within ``gap_seconds``.
+    """Keep :func:`user_sessions` current."""
+    sessions = user_sessions(rentals.sparkSession, folder, gap_seconds)
 
-    A new rental is a journey of its own that is merged with the stored ones, so a late one can
-    join two. Journeys are stored by the month they end in, and a batch leaves alone the months
-    that were over before its earliest rental could reach them.
-    """
-    month = month_text(utc_day(F.unix_seconds("session_end")))
-    table = StoredTable(rentals.sparkSession, folder, month)
-    as_timestamps = named(
-        session_start="timestamp_seconds(started)", session_end="timestamp_seconds(ended)"
-    )
-    as_seconds = named(started="unix_seconds(session_start)", ended="unix_seconds(session_end)")
-    sums = ("rentals", "revenue")
+    def hires(batch: DataFrame) -> DataFrame:
+        facts = timed(rental_facts(batch.where("user_id IS NOT NULL")))
+        return _as_journeys(facts, "1L AS rentals", "amount AS revenue")
 
-    def reduce(batch: DataFrame) -> DataFrame:
-        hires = timed(rental_facts(batch.where("user_id IS NOT NULL")))
-        return hires.select("user_id", *as_timestamps, *named(rentals="1L", revenue="amount"))
+    return fold_into(sessions.table, rentals, hires, sessions.add, every)
 
-    def store(rows: DataFrame, batch: int) -> None:
-        reach = F.unix_seconds(F.min("session_start")) - gap_seconds
-        earliest = rows.select(month_text(utc_day(reach))).first()[0]
-        months = [month for month in table.snapshot.partitions if earliest and month >= earliest]
-        pieces = table.read(months).unionByName(rows).select("user_id", *as_seconds, *sums)
-        journeys = merge_close_intervals(pieces, ["user_id"], gap_seconds, sums)
-        table.replace(months, journeys.select("user_id", *as_timestamps, *sums), batch)
 
-    return fold_into(table, rentals, reduce, store, every)
+def _as_journeys(spans: DataFrame, *figures: str) -> DataFrame:
+    return spans.selectExpr(
+        "user_id",
+        "timestamp_seconds(started) AS session_start",
+        "timestamp_seconds(ended) AS session_end",
+        *figures,
+    )

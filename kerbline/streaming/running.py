@@ -1,5 +1,6 @@
 """Starting streams that feed a stored table."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbline import schemas
 from kerbline.session import settings
-from kerbline.sources.csv_files import arrival_options
+from kerbline.sources.files import Files
 from kerbline.sources.stored_table import StoredTable
 
 
@@ -16,8 +17,10 @@ def stream_parquet(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files of an input table as they arrive at any depth below ``folder``."""
-    reader = spark.readStream.schema(schemas.TABLES[table])
-    reader = reader.options(**arrival_options(files_per_batch))
+    # By default Spark would ignore a file with an old timestamp.
+    reader = spark.readStream.schema(schemas.TABLES[table]).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
@@ -36,9 +39,13 @@ def once_per_batch(
     """Hand each batch to ``store``, which must commit the batch's number together with its rows.
 
     After a stop Spark may replay the last batch; the number in the table shows that it is done.
+    A checkpoint that is new, or ahead of the table, fails the stream instead of losing rows.
     """
 
     def on_batch(batch: DataFrame, number: int) -> None:
+        table.claim(_stream_id(table))
+        if number > table.snapshot.last_batch + 1:
+            raise RuntimeError(f"{table.folder} lacks batches that its checkpoint has passed")
         if number > table.snapshot.last_batch:
             store(batch, number)
 
@@ -68,6 +75,7 @@ def upsert_into(
     newest = F.max_by(F.struct(*aggregate.columns), "is_new").alias("row")
 
     def on_batch(changed: DataFrame, _: int) -> None:
+        table.claim(_stream_id(table))
         stored = table.read().withColumn("is_new", F.lit(False))
         both = stored.unionByName(changed.withColumn("is_new", F.lit(True)))
         table.overwrite(both.groupBy(key).agg(newest).select("row.*"))
@@ -76,3 +84,8 @@ def upsert_into(
     # A query copies the settings when it starts, and keeps one state store per shuffle partition.
     with settings(table.spark, {"spark.sql.shuffle.partitions": state_partitions}):
         return writer.foreachBatch(on_batch).start()
+
+
+def _stream_id(table: StoredTable) -> str:
+    """The id that Spark gave the query when it created the table's checkpoint."""
+    return json.loads(Files(table.spark).read_text(f"{table.folder}/_checkpoint/metadata"))["id"]

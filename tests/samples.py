@@ -197,3 +197,20 @@ def _locations(dice: random.Random) -> list[dict]:
         }
         for location_id, (latitude, longitude) in zip(ids, places, strict=True)
     ]
+
+
+# Files that a plain CSV reader or file stream would read in part, and their rentals' amounts.
+EASILY_LOST_FILES = {
+    "_late/rental_transactions.csv": ["header", "r1,,,,,,,1"],
+    "a/.x/rental_transactions.csv": ["header", "r2,,,,,,,2"],
+    "blank/rental_transactions.csv": ["", "r3,,,,,,,3", "  ", "r4,,,,,,,4"],
+    "tab/rental_transactions.csv": ["header", "\t", "header"],
+}
+EASILY_LOST_ROWS = [
+    ("_late/rental_transactions.csv", "r1", 1.0),
+    ("a/.x/rental_transactions.csv", "r2", 2.0),
+    ("blank/rental_transactions.csv", "r3", 3.0),
+    ("blank/rental_transactions.csv", "r4", 4.0),
+    ("tab/rental_transactions.csv", "\t", None),
+    ("tab/rental_transactions.csv", "header", None),
+]

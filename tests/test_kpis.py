@@ -1,16 +1,18 @@
 """The KPI tables on six rentals that can be checked by hand, and the plans behind them."""
 
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
 from kerbline.analytics import queries as analytics
+from kerbline.changes import queries as changes
 from kerbline.facts import rental_facts
 from kerbline.kpis import adhoc, published, queries, questions, summaries
 from kerbline.sources.catalog import DEFAULT_DATABASE
 from kerbline.sources.tables import Tables
 from tests.comparing import assert_same_rows, rows_of
-from tests.samples import frame, rental, write_tables
+from tests.samples import clock, frame, rental, write_tables
 
 COLUMNS = ("user_id", "vehicle_id", "pickup_location", "total_amount")
 
@@ -41,7 +43,15 @@ def six_rentals(tmp_path_factory):
             {"vehicle_id": "v2", "brand": "Bolt", "vehicle_type": "van"},
             {"vehicle_id": "v3", "brand": "Acme", "vehicle_type": "van"},
         ],
-        users=[{"user_id": "u1", "first_name": "A"}, {"user_id": "u2", "first_name": "B"}],
+        users=[
+            {"user_id": "u1", "first_name": "A", "creation_date": date(2024, 1, 31)},
+            {"user_id": "u2", "first_name": "B", "creation_date": date(2024, 3, 1)},
+            {"user_id": "u3", "first_name": "C", "creation_date": date(2024, 1, 1)},
+        ],
+        vehicle_updates=[
+            {"vehicle_id": "v1", "last_update_timestamp": clock(hour), "active": active}
+            for hour, active in ((1, 1), (2, 0), (2, 1), (3, 0), (4, 0))
+        ],
     )
 
 
@@ -77,6 +87,25 @@ WORKED_BY_HAND = {
     ],
     analytics.vehicle_utilization: [("sedan", 1, 4.0, 0.125), ("van", 2, 5.5, 0.0859375)],
     analytics.double_bookings: [("v1", "r1", "r2", 3600)],
+    analytics.user_cohort_retention: [
+        ("2024-01", 2, 2, 1, 0.5, 170.0),
+        ("2024-03", 0, 1, 1, 1.0, 150.0),
+    ],
+    analytics.user_rfm_scores: [("u1", 0, 3, 170.0, 1, 3, 3), ("u2", 0, 2, 150.0, 1, 1, 1)],
+    analytics.revenue_concentration: [
+        (34, 1, 170.0, 170.0, 170 / 350),
+        (67, 1, 150.0, 150.0, 320 / 350),
+        (100, 1, 30.0, 30.0, 1.0),
+    ],
+    analytics.daily_prorated_revenue: [
+        (date(2024, 3, 9), 3, 5.5, 200.0),
+        (date(2024, 3, 10), 2, 5.0, 120.0),
+    ],
+    analytics.vehicle_turnaround: [("v1", 2, 0.0, 0.0, 1), ("v2", 2, 11.0, 11.0, 0)],
+    changes.vehicle_status_history: [
+        ("v1", datetime(2024, 3, 9, 1), datetime(2024, 3, 9, 3), 1, False),
+        ("v1", datetime(2024, 3, 9, 3), None, 0, True),
+    ],
 }
 
 
@@ -116,9 +145,14 @@ def test_exact_money_is_null_on_overflow_and_rounds_its_mean_half_up(spark):
     )
 
 
+def test_a_count_beyond_32_bits_is_an_error(spark):
+    with pytest.raises(Exception, match="does not fit"):
+        spark.sql(f"SELECT {summaries.INT_COUNT} FROM VALUES ({2**31}) totals(rentals)").collect()
+
+
 def test_location_table_reads_neither_times_nor_users(spark, six_rentals, capsys):
     tables = Tables.parquet(spark, six_rentals)
-    published.location_performance(tables.facts, tables.locations).explain("formatted")
+    published.location_performance(tables.totals, tables.locations).explain("formatted")
     read = "struct<rental_id:string,vehicle_id:string,pickup_location:int,total_amount:double>"
     assert f"ReadSchema: {read}" in capsys.readouterr().out
 

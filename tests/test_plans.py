@@ -1,6 +1,7 @@
 """The publishing jobs, the workflow and its recovery, exploration, and the command line."""
 
 import logging
+from datetime import date
 from math import inf
 from pathlib import Path
 
@@ -11,13 +12,18 @@ from pyspark.errors import AnalysisException
 
 from kerbline import cli
 from kerbline.definitions import definition
+from kerbline.plans import jobs
+from kerbline.plans.gate import GateClosed
+from kerbline.plans.partitioned import read_period
 from kerbline.plans.publisher import Publisher
 from kerbline.plans.workflow import run_workflow
+from kerbline.quality.reconciliation import kpi_reconciliation
+from kerbline.quality.rules import log_data_quality
 from kerbline.sources.csv_files import write_csv
 from kerbline.sources.stored_table import StoredTable
 from kerbline.sources.tables import Tables
-from tests.comparing import assert_matches_sql, rows_of
-from tests.samples import arrow_table, delivered_files, rental, write_files
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.samples import arrow_table, delivered_files, rental, write_files, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -82,7 +88,7 @@ def test_tables_are_written_in_their_order(finished_run):
     assert days == sorted(days)
 
 
-def test_a_failed_run_saves_no_answers_and_its_restart_does_only_the_rest(
+def test_a_failed_run_changes_nothing_and_its_restart_does_only_the_rest(
     spark, small_dir, awkward_dir, tmp_path
 ):
     def run(inputs, run_id):
@@ -98,15 +104,111 @@ def test_a_failed_run_saves_no_answers_and_its_restart_does_only_the_rest(
     with pytest.raises(Exception, match="staged failure"):
         run(Tables(broken.__getitem__), "tuesday")
     assert data_files(tmp_path / "results") == answers
-    finished_early = data_files(tmp_path / "tables/top_locations")
+    for name in jobs.TABLE_NAMES:
+        assert_matches_sql(spark.table(f"recovered.{name}"), small_dir, published_sql(name))
+    finished_early = [file.name for file in tmp_path.glob("tables/top_locations.draft-*/part-*")]
 
     result = run(inputs, "tuesday")
-    assert data_files(tmp_path / "tables/top_locations") == finished_early
+    published = [file.name for file in data_files(tmp_path / "tables/top_locations")]
+    assert published == sorted(finished_early)
     assert result.answers.count() == 12
     for name, table in result.tables.items():
         assert_matches_sql(table, awkward_dir, published_sql(name))
 
 
+def test_each_run_reads_the_rentals_once(spark, small_dir, tmp_path):
+    tables, read = Tables.parquet(spark, small_dir), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    inputs = tables.with_rentals(tables.rentals.mapInArrow(counting, tables.rentals.schema))
+    jobs.run_jobs(jobs.BOTH_JOBS, inputs, Publisher(spark, f"{tmp_path}/tables"))
+    log_data_quality(inputs, f"{tmp_path}/log")
+    kpi_reconciliation(inputs.facts, inputs.locations, inputs.vehicles, inputs.users).collect()
+    assert read.value == 3 * tables.rentals.count()
+
+
+def test_a_closed_gate_leaves_a_quarantine_and_the_earlier_tables(spark, tmp_path):
+    data = write_tables(
+        tmp_path / "data",
+        rental_transactions=[rental("a"), rental("b"), rental("c"), rental("d", total_amount=-1.0)],
+        users=[{"user_id": "u1"}],
+        vehicles=[{"vehicle_id": "v1"}],
+        locations=[{"location_id": "1"}],
+    )
+
+    def run(limit):
+        options = ["--format", "parquet", "--database", "gated", "--max-rejected-percent", limit]
+        folders = [f"{tmp_path}/tables", f"{tmp_path}/answers{limit}"]
+        cli.main(["workflow", data, *folders, *options, "--validation", f"{tmp_path}/check{limit}"])
+
+    run("25")
+    with pytest.raises(GateClosed, match="1 of 4"):
+        run("24")
+    assert len(list(tmp_path.glob("answers25/*"))) == 3 and not (tmp_path / "answers24").exists()
+    quarantine = spark.read.parquet(f"{tmp_path}/check24/quarantine")
+    assert rows_of(quarantine.select("rental_id", "outcome")) == [("d", "bad_amount")]
+    assert rows_of(spark.table("gated.avg_transaction_value")) == [(10.0, 10.0, 10.0, 3, 30.0)]
+
+
+def test_a_period_reads_only_its_own_days(spark, tmp_path, capsys):
+    rentals = [rental(f"day {day}", 24 * day + 23, 24 * day + 30) for day in range(5)]
+    data, layout = write_tables(tmp_path / "data", rental_transactions=rentals), tmp_path / "layout"
+    cli.main(["partition", data, str(layout), "--format", "parquet"])
+    # Broken on purpose: opening these days would fail the job.
+    for day in ("09", "12"):
+        for file in layout.glob(f"rental_transactions/rental_date=2024-03-{day}/part-*"):
+            file.write_text("not Parquet")
+
+    period = [str(layout), "2024-03-10", "2024-03-11"]
+    cli.main(["period", data, f"{tmp_path}/out", *period, "--format", "parquet"])
+    days = spark.read.parquet(f"{tmp_path}/out/daily_metrics").select("rental_date")
+    assert_same_rows(days, [("2024-03-10",), ("2024-03-11",)])
+    vehicles = Tables.parquet(spark, data).vehicles
+    read_period(str(layout), vehicles, date(2024, 3, 10), date.max).rentals.explain("formatted")
+    assert "PartitionFilters: [isnotnull(rental_date" in capsys.readouterr().out
+
+
+def test_sql_command_sees_a_folder_as_it_is_now(spark, tmp_path):
+    def ask(statement):
+        cli.main(["sql", f"{tmp_path}/my kpis", statement, f"{tmp_path}/out", "--database", "late"])
+        return rows_of(spark.read.parquet(f"{tmp_path}/out"))
+
+    for name in ("kept", "retired"):
+        spark.range(3).write.parquet(f"{tmp_path}/my kpis/{name}")
+    assert ask("SELECT count(*) AS n FROM kept JOIN late.retired USING (id)") == [(3,)]
+    spark.range(5).write.parquet(f"{tmp_path}/my kpis/kept", mode="overwrite")
+    (tmp_path / "my kpis/retired").rename(tmp_path / "elsewhere")
+    assert ask("SELECT count(*) AS n FROM kept") == [(5,)]
+    with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
+        ask("SELECT * FROM retired")
+    assert spark.catalog.currentDatabase() == "default"
+
+
+def test_a_publication_can_be_compared_with_the_one_it_replaced(spark, tmp_path):
+    for amount in (10.0, 12.5):
+        rentals = [rental("a", total_amount=amount), rental("b", 48, 49, user_id=f"u{amount}")]
+        data = write_tables(tmp_path / f"data{amount}", rental_transactions=rentals)
+        publisher = Publisher(spark, f"{tmp_path}/k")
+        jobs.run_jobs(jobs.BOTH_JOBS, Tables.parquet(spark, data), publisher)
+    [replaced] = tmp_path.glob("k/_replaced/*")
+    cli.main(["compare", str(replaced), f"{tmp_path}/k", f"{tmp_path}/report"])
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/report"),
+        [
+            ("location_performance", "1", "restated", 2, 2, 20.0, 22.5),
+            ("vehicle_type_performance", None, "restated", 2, 2, 20.0, 22.5),
+            ("daily_metrics", "2024-03-09", "restated", 1, 1, 10.0, 12.5),
+            ("user_metrics", "u1", "restated", 1, 1, 10.0, 12.5),
+            ("user_metrics", "u10.0", "removed", 1, None, 10.0, None),
+            ("user_metrics", "u12.5", "added", None, 1, None, 10.0),
+        ],
+    )
+
+
 def test_a_missing_input_fails_the_job_before_anything_is_written(spark, tmp_path):
     folder = write_files(tmp_path / "csv", {"rental_transactions.csv": ["header"]})
     with pytest.raises(AnalysisException, match="users.csv"):

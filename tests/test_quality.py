@@ -5,8 +5,10 @@ from math import nan, sqrt
 
 from kerbline.quality import queries
 from kerbline.quality.profile import describe
+from kerbline.quality.rules import repeated_rental_ids
 from kerbline.sources.tables import Tables
 from tests.comparing import assert_same_rows
+from tests.samples import frame, rental
 
 
 def test_validation_loses_no_row_and_a_rerun_replaces_its_outputs(
@@ -30,6 +32,15 @@ def test_each_quality_report_is_added_to_the_log(spark, awkward_dir, tmp_path):
     assert_same_rows(runs.select("count"), [(18,), (18,)])
 
 
+def test_a_huge_amount_does_not_swallow_the_excess_of_its_id(spark):
+    amounts = {"a": [1e18, 45.5], "b": [1e15, 45.55], "c": [7.0, 7.0, 1.0, nan], "d": [None, 3.0]}
+    rows = [rental(name, total_amount=amount) for name, own in amounts.items() for amount in own]
+    assert_same_rows(
+        repeated_rental_ids(frame(spark, "rental_transactions", rows)),
+        [("a", 2, 2, 45.5), ("b", 2, 2, 45.55), ("c", 4, 3, 8.0), ("d", 2, 2, 0.0)],
+    )
+
+
 def test_describe_covers_columns_of_every_type(spark):
     rows = [(1.0, "b", date(2024, 1, 2)), (3.0, "a", None), (nan, None, None)]
     assert_same_rows(

@@ -15,14 +15,14 @@ from kerbline import schemas
 from kerbline.definitions import definition
 from kerbline.session import settings
 from kerbline.sources.catalog import catalog_name, register_tables
-from kerbline.sources.csv_files import read_csv, read_csv_inferred, read_csv_tree, write_csv
+from kerbline.sources.csv_files import read_csv, read_csv_inferred, write_csv
 from kerbline.sources.parquet import replace_partitioned_table, replace_table
-from kerbline.sources.raw_zone import land_csv_tree
-from kerbline.sources.scratch import materialized, shared_folder
+from kerbline.sources.raw_zone import land_csv_tree, read_csv_tree
+from kerbline.sources.scratch import Workspace, materialized, shared_folder
 from kerbline.sources.tables import Tables
 from kerbline.sources.text_tree import list_tree, read_lines
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
-from tests.samples import delivered_files, write_files
+from tests.samples import EASILY_LOST_FILES, EASILY_LOST_ROWS, delivered_files, write_files
 
 
 @pytest.fixture
@@ -68,6 +68,28 @@ def test_a_tree_is_read_in_hidden_folders_too(spark, tmp_path):
     ]
 
 
+def test_only_first_lines_and_lines_of_spaces_are_skipped(spark, tmp_path):
+    rows = read_csv_tree(spark, write_files(tmp_path, EASILY_LOST_FILES), "rental_transactions")
+    assert_same_rows(rows.select("file_path", "rental_id", "total_amount"), EASILY_LOST_ROWS)
+
+
+def test_a_delivery_adds_and_replaces_files_and_leaves_the_others_untouched(spark, tmp_path):
+    raw_zone = str(tmp_path / "raw")
+    first = {"mon.csv": ["h", "1"], "_a/b.csv": ["h", "old", "old"], "gone.csv": ["h", "old"]}
+    second = {"tue.csv": ["h", "2", " "], "_a/b.csv": ["h", "new"], "gone.csv": []}
+    land_csv_tree(spark, write_files(tmp_path / "first", first), raw_zone)
+    before = set(Tables.raw_zone(spark, raw_zone).landing_lines.inputFiles())
+    manifest = land_csv_tree(spark, write_files(tmp_path / "second", second), raw_zone)
+
+    statuses = [("mon.csv", 1, "kept"), ("tue.csv", 1, "added")]
+    statuses += [("_a/b.csv", 1, "replaced"), ("gone.csv", 0, "replaced")]
+    assert_same_rows(manifest.drop("file_name"), statuses)
+    lines = Tables.raw_zone(spark, raw_zone).landing_lines
+    files = (first | second).items()
+    assert_same_rows(lines, [(path, *line) for path, own in files for line in enumerate(own, 1)])
+    assert len(before & set(lines.inputFiles())) == 1
+
+
 def test_missing_inputs_are_errors(spark, tmp_path):
     missing = str(tmp_path / "missing")
     with pytest.raises(FileNotFoundError):
@@ -89,7 +111,8 @@ def test_landing_keeps_every_line_and_landing_again_changes_nothing(spark, tree,
 
     assert f"Landed {len(files)} files" in caplog.text
     data_lines = {path: sum(bool(line.strip()) for line in files[path][1:]) for path in files}
-    assert_same_rows(manifest, [(path, Path(path).name, n) for path, n in data_lines.items()])
+    expected = [(path, Path(path).name, n, "replaced") for path, n in data_lines.items()]
+    assert_same_rows(manifest, expected)
     landed = Tables.raw_zone(spark, raw_zone)
     assert_same_rows(
         landed.landing_lines,
@@ -107,10 +130,10 @@ def test_lines_survive_any_cut_into_byte_ranges(spark, tmp_path, range_bytes):
         (tmp_path / name).write_bytes(ending.join(lines))
         (tmp_path / f"{name} closed").write_bytes(ending.join([*lines, b""]))
     files = list_tree(spark, str(tmp_path))
-    read = read_lines(spark, str(tmp_path), files, range_bytes)
+    read = read_lines(str(tmp_path), files, range_bytes)
     assert_same_rows(
         read.withColumn("line_text", F.col("line_text").cast("binary")),
-        [(file.path, *line) for file in files for line in enumerate(lines, 1)],
+        [(path, *line) for path, _ in files.collect() for line in enumerate(lines, 1)],
     )
 
 
@@ -160,6 +183,15 @@ def test_scoped_scratch_tables_lie_in_the_shared_folder_and_go_afterwards(spark)
     assert not file.exists()
 
 
+def test_a_workspace_removes_a_table_as_soon_as_it_is_superseded(spark):
+    with Workspace() as work:
+        first = work.store(spark.range(1, numPartitions=1))
+        file = Path(first.inputFiles()[0].removeprefix("file:"))
+        second = work.store(first.selectExpr("id + 1 AS id"), first)
+        assert not file.exists()
+        assert rows_of(second) == [(1,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})

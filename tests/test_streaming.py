@@ -11,11 +11,13 @@ from kerbline.changes.rentals import RentalStore
 from kerbline.definitions import definition
 from kerbline.sources.stored_table import StoredTable
 from kerbline.sources.tables import Tables
-from kerbline.streaming import loading, metrics
+from kerbline.streaming import folded, loading, metrics
 from kerbline.streaming.running import stream_parquet
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.samples import (
     BEGINNING,
+    EASILY_LOST_FILES,
+    EASILY_LOST_ROWS,
     arrow_table,
     awkward_tables,
     delivered_files,
@@ -23,6 +25,12 @@ from tests.samples import (
     write_files,
 )
 
+READERS = {
+    metrics.keep_pickup_windows: metrics.pickup_windows,
+    metrics.keep_user_sessions: metrics.user_sessions,
+    metrics.keep_vehicle_positions: metrics.vehicle_positions,
+}
+
 
 @pytest.fixture
 def deliver(spark, tmp_path):
@@ -33,7 +41,7 @@ def deliver(spark, tmp_path):
     def deliver(start, rows, table="rental_transactions"):
         pq.write_table(arrow_table(table, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
         start(stream_parquet(spark, str(inbox), table), f"{tmp_path}/table").awaitTermination()
-        return StoredTable(spark, f"{tmp_path}/table").read()
+        return READERS.get(start, StoredTable)(spark, f"{tmp_path}/table").read()
 
     return deliver
 
@@ -43,8 +51,8 @@ def eventful_run(deliver, monkeypatch, like_a_cluster):
     """Stream a table in three parts, and crash once the second is stored but not acknowledged."""
     replace = StoredTable.replace
 
-    def replace_and_crash(*arguments):
-        replace(*arguments)
+    def replace_and_crash(*arguments, **options):
+        replace(*arguments, **options)
         raise InterruptedError("staged crash")
 
     def run(start, table="rental_transactions"):
@@ -59,6 +67,11 @@ def eventful_run(deliver, monkeypatch, like_a_cluster):
     return run
 
 
+@pytest.fixture(params=[1, 20])
+def any_tidying(request, monkeypatch):
+    monkeypatch.setattr(folded, "BATCHES_BEFORE_TIDYING", request.param)
+
+
 @pytest.fixture(scope="module")
 def facts(spark, awkward_dir):
     return Tables.parquet(spark, awkward_dir).facts.collect()
@@ -105,7 +118,7 @@ def test_update_merge(spark, eventful_run, awkward_dir, tmp_path, compact_after)
     assert_matches_sql(merged, awkward_dir, definition("changes", "rental_upsert"))
 
 
-def test_pickup_windows(eventful_run, facts):
+def test_pickup_windows(eventful_run, facts, any_tidying):
     windows = defaultdict(list)
     for row in facts:
         if None not in (row.pickup_location, row.started):
@@ -118,7 +131,7 @@ def test_pickup_windows(eventful_run, facts):
     assert_same_rows(eventful_run(metrics.keep_pickup_windows), expected)
 
 
-def test_vehicle_positions(eventful_run, facts):
+def test_vehicle_positions(eventful_run, facts, any_tidying):
     returns = defaultdict(list)
     for row in facts:
         if None not in (row.vehicle_id, row.dropoff_location, row.ended):
@@ -127,7 +140,7 @@ def test_vehicle_positions(eventful_run, facts):
     assert_same_rows(eventful_run(metrics.keep_vehicle_positions), expected)
 
 
-def test_user_sessions(eventful_run, facts):
+def test_user_sessions(eventful_run, facts, any_tidying):
     journeys = defaultdict(list)
     hires = [row for row in facts if row.user_id is not None and (row.seconds or 0) > 0]
     for row in sorted(hires, key=lambda row: row.started):
@@ -143,7 +156,9 @@ def test_user_sessions(eventful_run, facts):
     assert_same_rows(eventful_run(metrics.keep_user_sessions), expected)
 
 
-def test_a_late_rental_joins_two_journeys_and_old_months_stay_untouched(deliver):
+def test_a_late_rental_joins_two_journeys_and_old_months_stay_untouched(deliver, monkeypatch):
+    monkeypatch.setattr(folded, "BATCHES_BEFORE_TIDYING", 1)
+
     def march_files(journeys):
         return [file for file in journeys.inputFiles() if "2024-03" in file]
 
@@ -166,3 +181,36 @@ def test_each_csv_file_is_loaded_once_across_restarts(spark, awkward_dir, tmp_pa
         loading.load_csv_rentals(spark, inbox, f"{tmp_path}/table", 1).awaitTermination()
     loaded = loading.loaded_csv_rentals(spark, f"{tmp_path}/table")
     assert_matches_sql(loaded, awkward_dir, definition("quality", "landed_rentals"))
+
+
+def test_hidden_folders_and_odd_lines_are_loaded_unless_skipped(spark, tmp_path):
+    inbox, folder = write_files(tmp_path / "inbox", EASILY_LOST_FILES), f"{tmp_path}/table"
+    for skip_hidden, expected in ((True, EASILY_LOST_ROWS[2:]), (False, EASILY_LOST_ROWS)):
+        loading.load_csv_rentals(spark, inbox, folder, skip_hidden=skip_hidden).awaitTermination()
+        loaded = loading.loaded_csv_rentals(spark, folder)
+        assert_same_rows(loaded.select("file_path", "rental_id", "total_amount"), expected)
+
+
+@pytest.mark.parametrize("start", [loading.store_distinct_rentals, metrics.keep_daily_metrics])
+def test_a_table_without_its_checkpoint_is_refused(deliver, tmp_path, start):
+    deliver(start, [rental("first")])
+    (tmp_path / "table/_checkpoint").rename(tmp_path / "mislaid")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        deliver(start, [rental("second")])
+
+
+@pytest.mark.parametrize("start", [*READERS, loading.store_distinct_rentals])
+def test_one_late_row_writes_only_itself_into_two_years(spark, deliver, tmp_path, start):
+    def stored_rows():
+        files = (tmp_path / "table").glob("data-*/*/*.parquet")
+        return {file: pq.read_metadata(file).num_rows for file in files}
+
+    hours = range(0, 2 * 365 * 24, 10 * 24)
+    history = [rental(f"r{at}", at, at + 1, vehicle_id=f"v{at}") for at in hours]
+    count = deliver(start, history).count()
+    if start in READERS:
+        READERS[start](spark, f"{tmp_path}/table").compact()
+    before = stored_rows()
+    current = deliver(start, [rental("late", 100, 101)])
+    written = sum(rows for file, rows in stored_rows().items() if file not in before)
+    assert written == current.count() - count == (2 if start is metrics.keep_pickup_windows else 1)
