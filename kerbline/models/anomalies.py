@@ -17,21 +17,25 @@ from kerbline.sources.scratch import materialize
 QUARTILES_TO_DEVIATION = 1.349
 SMALLEST_DEVIATION = 0.05
 
-# Per part of the score: a deviation in logarithms, and the things that should never happen.
+# Deviations in logarithms; the last two are from the account's other rentals.
 DEVIATIONS = {
     "price": "ln(amount) - prediction",
     "length": "ln(hours)",
-    "account": "ln(amount) - try_divide(log_spending - ln(amount), paid_rentals - 1)",
+    "own_length": "ln(hours) - try_divide(log_hours - ln(hours), timed_rentals - 1)",
+    "own_amount": "ln(amount) - try_divide(log_spending - ln(amount), paid_rentals - 1)",
 }
+# Per part of the score, the things that should never happen.
 FLAGS = {
     "price": {"no_real_amount": "total_amount IS NOT NULL AND nvl(amount, 0) <= 0"},
     "length": {"no_real_length": "seconds <= 0"},
+    "route": {"no_real_dropoff": "rare_route IS NOT NULL AND has_pickups IS NULL"},
     "account": {
         "unknown_account": "listed IS NULL",
         "before_sign_up": "day < signed_up",
         "licence_expired": "day > licence_expiry",
     },
 }
+SURPRISES = ("rare_route", "new_pickup_location", "new_vehicle_type")
 PARTS = ("price", "length", "route", "account")
 SHOWN = {
     "rental_id": "rental_id",
@@ -52,25 +56,35 @@ def suspicious_rental_scores(facts: DataFrame, users: DataFrame, vehicles: DataF
     ``length_score``
         How far the length is from the usual.
     ``route_score``
-        How seldom the pickup location sends a vehicle to that drop-off.
+        How seldom the pickup location sends a vehicle to that drop-off, or a drop-off at which
+        nobody has ever picked up a vehicle.
     ``account_score``
-        An unknown account, a rental before sign-up or on an expired licence, or an amount far
-        from those of the account's other rentals.
+        An unknown account, a rental before sign-up or on an expired licence, or one that is unlike
+        the account's others both in length and in place or vehicle type. Either alone is common,
+        so only the weaker of the two surprises counts.
     """
-    flags = {name: test for own in FLAGS.values() for name, test in own.items()}
-    evidence = named(**SHOWN, **DEVIATIONS, **flags, route="nvl(route_surprise, 0)")
-    rentals = materialize(_in_context(facts, users, vehicles).select(*evidence))
+    rentals = materialize(rental_evidence(facts, users, vehicles))
 
-    quartiles = {part: f"percentile_approx({part}, array(.25, .5, .75), 1000)" for part in FLAGS}
-    occurrences = {name: f"count_if({name})" for name in flags}
+    quartiles = {name: f"percentile_approx({name}, array(.25, .5, .75))" for name in DEVIATIONS}
+    occurrences = {name: f"count_if({name})" for own in FLAGS.values() for name in own}
     usual = rentals.agg(*named(rentals="count(*)", **quartiles, **occurrences)).first()
 
-    scores = {f"{part}_score": _score(part, usual) if part in FLAGS else part for part in PARTS}
+    scores = {f"{part}_score": _score(part, usual) for part in PARTS}
     largest = ", ".join(f"struct({part}_score AS score, '{part}' AS part)" for part in PARTS)
     verdict = named(score=" + ".join(scores), main_reason=f"greatest({largest}).part")
     return rentals.select(*SHOWN, *named(**scores)).select("*", *verdict)
 
 
+def rental_evidence(
+    facts: DataFrame, users: DataFrame, vehicles: DataFrame, *keep: str
+) -> DataFrame:
+    """Each rental's shown and ``keep`` columns, with its deviations, flags and surprises."""
+    flags = {name: test for own in FLAGS.values() for name, test in own.items()}
+    surprises = {name: f"nvl({name}, 0)" for name in SURPRISES}
+    evidence = named(**SHOWN, **DEVIATIONS, **flags, **surprises)
+    return _in_context(facts, users, vehicles).select(*keep, *evidence)
+
+
 def _in_context(facts: DataFrame, users: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Each rental beside what is known of its vehicle, expected price, account and route."""
     accounts = users.groupBy("user_id").agg(
@@ -81,34 +95,58 @@ def _in_context(facts: DataFrame, users: DataFrame, vehicles: DataFrame) -> Data
         )
     )
     habits = facts.groupBy("user_id").agg(
-        *named(paid_rentals="count(ln(amount))", log_spending="sum(ln(amount))")
+        *named(paid_rentals="count(ln(amount))", log_spending="sum(ln(amount))"),
+        *named(timed_rentals="count(ln(hours))", log_hours="sum(ln(hours))"),
     )
-    rentals = with_vehicle_details(facts, vehicles, *VEHICLE_DETAILS)
-    prices = fit_price_model(rentals.where("amount > 0 AND hours > 0"))
-    rentals = (prices or EffectsModel("double(NULL)")).predict(rentals)
+    detailed = with_vehicle_details(facts, vehicles, *VEHICLE_DETAILS)
+    novelties = {name: _novelty(detailed, name) for name in ("pickup_location", "vehicle_type")}
+    prices = fit_price_model(detailed.where("amount > 0 AND hours > 0"))
+    rentals = (prices or EffectsModel("double(NULL)")).predict(detailed)
     histories = measured(habits.join(accounts, "user_id", "left"))
     rentals = lookup(rentals, histories, ["user_id"], like=facts)
+    for name, novelty in novelties.items():
+        rentals = lookup(rentals, measured(novelty), ["user_id", name], like=detailed)
     route = ["pickup_location", "dropoff_location"]
     return lookup(rentals, measured(_route_surprises(facts)), route, like=facts)
 
 
+def _novelty(rentals: DataFrame, name: str) -> DataFrame:
+    """Per value that an account has only once: minus the logarithm of how often it does that."""
+    account = "OVER (PARTITION BY user_id)"
+    surprise = f"ln(try_divide(sum(count) {account}, count_if(count = 1) {account}))"
+    return (
+        rentals.dropna(subset=["user_id", name])
+        .groupBy("user_id", name)
+        .count()
+        .withColumn(f"new_{name}", F.expr(surprise))
+        .where("count = 1")
+        .drop("count")
+    )
+
+
 def _route_surprises(facts: DataFrame) -> DataFrame:
     """Per route: minus the logarithm of the share of its pickup's rentals on routes as rare."""
     as_rare = "sum(rentals) OVER (PARTITION BY pickup_location ORDER BY rentals)"
     from_there = "sum(rentals) OVER (PARTITION BY pickup_location)"
+    branches = facts.selectExpr("pickup_location AS dropoff_location", "true AS has_pickups")
     return (
         facts.where("pickup_location IS NOT NULL AND dropoff_location IS NOT NULL")
         .groupBy("pickup_location", "dropoff_location")
         .agg(F.expr("count(*) AS rentals"))
-        .withColumn("route_surprise", F.expr(f"ln({from_there} / {as_rare})"))
+        .withColumn("rare_route", F.expr(f"ln({from_there} / {as_rare})"))
         .drop("rentals")
+        .join(branches.distinct(), "dropoff_location", "left")
     )
 
 
 def _score(part: str, usual: Row) -> str:
-    """The surprise of a part's deviation, plus that of each of its flags that is raised."""
-    raised = [f"IF({flag}, ln({usual.rentals + 1} / {usual[flag] + 1}), 0)" for flag in FLAGS[part]]
-    return " + ".join([_surprise(part, usual[part]), *raised])
+    """A part's own surprise, plus that of each of its flags that is raised."""
+    unusual = {name: _surprise(name, usual[name]) for name in DEVIATIONS}
+    unlike = f"2 * least({unusual['own_length']}, new_pickup_location + new_vehicle_type)"
+    terms = [{**unusual, "route": "rare_route", "account": unlike}[part]]
+    for flag in FLAGS.get(part, ()):
+        terms.append(f"IF({flag}, ln({usual.rentals + 1} / {usual[flag] + 1}), 0)")
+    return " + ".join(terms)
 
 
 def _surprise(value: str, quartiles: list[float] | None) -> str:

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.models import anomalies, customers, demand, recommendations, rentals
+from kerbline.models import anomalies, audits, customers, demand, recommendations, rentals
 from kerbline.sources.tables import Tables
 
 
@@ -55,3 +55,9 @@ def suspicious_rental_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every rental by how unusual its price, length, route and account history are."""
     tables = Tables.parquet(spark, data_dir)
     return anomalies.suspicious_rental_scores(tables.facts, tables.users, tables.vehicles)
+
+
+def audit_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each audit's finding from the closed ones, so that likely faults are seen first."""
+    tables = Tables.parquet(spark, data_dir)
+    return audits.audit_triage(tables.rental_audits, tables.rentals, tables.users, tables.vehicles)

@@ -65,6 +65,7 @@ USERS = _columns(
 RENTAL_UPDATES = T.StructType(
     [*_columns(update_id=T.LongType(), received_at=T.TimestampType(), change_type=TEXT), *RENTALS]
 )
+RENTAL_AUDITS = T.StructType([*_columns(audit_id=T.LongType()), *RENTALS, *_columns(finding=TEXT)])
 LANDING_LINES = _columns(file_path=TEXT, line_no=T.LongType(), line_text=TEXT)
 
 EXTRACTS = {
@@ -77,5 +78,6 @@ TABLES = {
     **EXTRACTS,
     "rental_updates": RENTAL_UPDATES,
     "vehicle_updates": VEHICLES,
+    "rental_audits": RENTAL_AUDITS,
     "landing_lines": LANDING_LINES,
 }

@@ -97,6 +97,11 @@ class Tables:
         """Further extracts of the inventory."""
         return self.read("vehicle_updates")
 
+    @cached_property
+    def rental_audits(self) -> DataFrame:
+        """Rentals that were held back for an audit, with its finding once it is closed."""
+        return self.read("rental_audits")
+
     @cached_property
     def landing_lines(self) -> DataFrame:
         """Delivered files, one row per line. A raw zone's marks for empty files are left out."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbline.definitions import self_contained
 from kerbline.facts import rental_facts
-from kerbline.models import anomalies, customers, demand, queries, recommendations, rentals
+from kerbline.models import anomalies, audits, customers, demand, queries, recommendations, rentals
 from kerbline.sources.tables import Tables
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.samples import BEGINNING, frame, rental, write_tables
@@ -24,6 +24,7 @@ ALL_MODELS = [
     queries.vehicle_recommendations,
     queries.suspicious_rental_scores,
 ]
+AUDITED = ("finding", "likeliest_finding", "fault_probability")
 
 
 def sql_rows(data_dir, sql):
@@ -150,6 +151,15 @@ def test_five_tight_segments(spark, medium_dir):
     assert (within**2).sum(axis=1).sum() <= 0.35 * (points**2).sum(axis=1).sum()
 
 
+def test_segments_show_each_users_own_figures(spark, awkward_dir):
+    figures = """
+        SELECT user_id, count(*), avg(amount), avg(length_hours)
+        FROM timed_facts WHERE user_id IS NOT NULL AND amount > 0 GROUP BY user_id
+    """
+    users = queries.user_spending_segments(spark, awkward_dir)
+    assert_same_rows(users.drop("segment"), sql_rows(awkward_dir, figures))
+
+
 def best_offers_sql(cutoff, score):
     """Every untried offer of every user, scored one by one."""
     return f"""
@@ -202,8 +212,12 @@ def test_planted_oddities_score_high_for_the_right_reason(spark, medium_dir):
     tables = Tables.parquet(spark, medium_dir)
     oddities = {
         "price": {"total_amount": F.expr("total_amount / 40")},
+        "length": {"rental_end_time": F.expr("string(timestamp_seconds(started + 500 * seconds))")},
+        "route": {"dropoff_location": F.expr("-1000 - abs(hash(rental_id) % 1000)")},
         "account": {"user_id": F.expr("'stranger ' || rental_id")},
     }
+    # Without an amount, a mistyped end cannot be taken for a wrong price.
+    oddities["length"]["total_amount"] = F.lit(None).cast("double")
     ordinary = tables.facts.where("amount > 0 AND hours > 0").orderBy("rental_id").limit(15)
     rows = tables.facts
     for reason, change in oddities.items():
@@ -219,6 +233,31 @@ def test_planted_oddities_score_high_for_the_right_reason(spark, medium_dir):
         assert scored.main_reason[planted].mode()[0] == reason
 
 
+def test_scores_rank_every_kind_of_audited_fault_above_sound_rentals(spark, medium_dir):
+    tables = Tables.parquet(spark, medium_dir)
+    audited = tables.rental_audits.where("finding IS NOT NULL")
+    audited = audited.withColumn("rental_id", F.col("finding")).select(tables.rentals.columns)
+    facts = rental_facts(tables.rentals.withColumn("rental_id", F.lit("")).union(audited))
+    scored = anomalies.suspicious_rental_scores(facts, tables.users, tables.vehicles).toPandas()
+    for finding in audits.FINDINGS[1:]:
+        pair = scored[scored.rental_id.isin(["ok", finding])]
+        assert area_under_curve(pair.score, pair.rental_id == finding) > 0.75
+
+
+def test_triage_predicts_held_out_findings(spark, medium_dir):
+    triage = queries.audit_triage(spark, medium_dir)
+    assert triage.count() == Tables.parquet(spark, medium_dir).rental_audits.count()
+    tested = triage.where("held_out AND finding IS NOT NULL").select(*AUDITED).toPandas()
+    assert (tested.finding == tested.likeliest_finding).mean() > 0.8
+    assert area_under_curve(tested.fault_probability, tested.finding != "ok") > 0.9
+
+
+def test_without_a_closed_audit_nothing_is_suspected(spark, tmp_path):
+    waiting = [{"audit_id": 1}, rental("r", audit_id=2)]
+    triage = queries.audit_triage(spark, write_tables(tmp_path, rental_audits=waiting))
+    assert rows_of(triage.select(*AUDITED)) == [(None, "ok", 0.0)] * 2
+
+
 @pytest.mark.parametrize(
     "query", [queries.user_spending_segments, queries.suspicious_rental_scores]
 )
