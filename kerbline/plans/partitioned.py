@@ -1,10 +1,9 @@
 """Storing the inputs by day, state and year of sign-up, and publishing a period from that."""
 
-from contextlib import AbstractContextManager
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline import schemas
@@ -12,13 +11,11 @@ from kerbline.functions import as_text, named
 from kerbline.operators.stacking import per_table
 from kerbline.plans.jobs import BOTH_JOBS, Published, run_jobs
 from kerbline.plans.publisher import Publisher
-from kerbline.session import run_together, settings
+from kerbline.session import few_listing_tasks, run_together
 from kerbline.sources.files import literal_path
 from kerbline.sources.parquet import replace_partitioned_table
 from kerbline.sources.tables import Tables
 
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def store_partitioned(inputs: Tables, folder: str) -> DataFrame:
     """Replace rentals stored by day, locations by state and users by year of registration.
@@ -40,7 +37,7 @@ def store_partitioned(inputs: Tables, folder: str) -> DataFrame:
         return name, written.select(as_text(column, "partition_value"))
 
     spark = rentals.sparkSession
-    with _few_listing_tasks(spark):
+    with few_listing_tasks(spark):
         stored = dict(run_together(spark, [partial(store, name) for name in layouts]))
     return per_table(
         stored, lambda table: table.groupBy("partition_value").agg(*named(row_count="count(*)"))
@@ -53,7 +50,7 @@ def read_period(layout: str, vehicles: DataFrame, first_day: date, last_day: dat
     The days are picked by folder name, so no file of any other day is opened.
     """
     spark = vehicles.sparkSession
-    with _few_listing_tasks(spark):
+    with few_listing_tasks(spark):
         reader = spark.read.schema(f"{schemas.RENTALS.toDDL()}, rental_date string")
         rentals = reader.parquet(literal_path(f"{layout}/rental_transactions"))
     in_period = F.col("rental_date").between(first_day.isoformat(), last_day.isoformat())
@@ -72,8 +69,3 @@ def publish_period(
 ) -> Published:
     """Publish the eight KPI tables of the rentals that start in a period, both days included."""
     return run_jobs(BOTH_JOBS, read_period(layout, vehicles, first_day, last_day), publisher)
-
-
-def _few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
-    """Left to itself, Spark starts a task for every single folder that it lists."""
-    return settings(spark, {LISTING_TASKS: spark.sparkContext.defaultParallelism})

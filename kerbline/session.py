@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,14 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 CONCURRENT_ACTIONS = 8
 UNPACKING_FACTOR = 10
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 Result = TypeVar("Result")
 
 
 def start_session(name: str = "kerbline") -> SparkSession:
     """A session that prints times in UTC; master and resources are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config("spark.sql.session.timeZone", "UTC")
-    return builder.getOrCreate()
+    return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -38,6 +43,11 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
             spark.conf.set(name, value)
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
+    """List folders with one task per core. Left to itself, Spark starts one for every folder."""
+    return settings(spark, {LISTING_TASKS: spark.sparkContext.defaultParallelism})
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark expects ``rows`` to have, from file sizes and without running a job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbline.session import few_listing_tasks
 from kerbline.sources.files import Files, OwnFolder, literal_path
 from kerbline.sources.parquet import clustered
 
@@ -67,7 +68,8 @@ class StoredTable:
             if partitions is None or partition in partitions
             for folder in folders
         ]
-        return self.spark.read.schema(StructType.fromJson(self.snapshot.schema)).parquet(*paths)
+        with few_listing_tasks(self.spark):
+            return self.spark.read.schema(StructType.fromJson(self.snapshot.schema)).parquet(*paths)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong to."""

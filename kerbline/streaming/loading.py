@@ -52,7 +52,7 @@ def load_csv_rentals(
                 receipts = files.select(F.lit(RECEIPTS).alias("kind"), "file_path")
                 table.append(rows.unionByName(receipts, allowMissingColumns=True))
                 table.defragment(only=[RECEIPTS])
-        return count == files_per_batch
+        return 0 < count == files_per_batch
 
     def on_trigger(*_: object) -> None:
         with Workspace() as work:

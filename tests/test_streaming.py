@@ -214,3 +214,10 @@ def test_one_late_row_writes_only_itself_into_two_years(spark, deliver, tmp_path
     current = deliver(start, [rental("late", 100, 101)])
     written = sum(rows for file, rows in stored_rows().items() if file not in before)
     assert written == current.count() - count == (2 if start is metrics.keep_pickup_windows else 1)
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 0, 1])
+def test_an_empty_inbox_loads_nothing_and_stops(spark, tmp_path, files_per_batch):
+    inbox, folder = write_files(tmp_path / "inbox", {"notes.txt": []}), f"{tmp_path}/table"
+    assert loading.load_csv_rentals(spark, inbox, folder, files_per_batch).awaitTermination(120)
+    assert loading.loaded_csv_rentals(spark, folder).count() == 0
