@@ -17,8 +17,9 @@ from kerbline.operators.skew import HotKeys, lookup
 from kerbline.sources.scratch import Workspace
 
 # Moving stops when all possible moves together promise less modularity than this.
-NEGLIGIBLE_GAIN = 1e-4
-MOVING_SHARE = 0.7
+NEGLIGIBLE_GAIN = 1e-3
+# Moves to a smaller group are this much rarer, so that two nodes seldom just trade places.
+DOWNWARD_RELUCTANCE = 4
 
 
 def communities(edges: DataFrame) -> DataFrame:
@@ -53,17 +54,18 @@ def _group_nodes(graph: DataFrame, total: int, work: Workspace) -> DataFrame:
 
     alone = graph.groupBy(F.expr("src AS node")).agg(F.expr("sum(weight) AS degree"))
     members, state = assessed(alone.withColumn("label", F.col("node")))
-    share = MOVING_SHARE
+    share = 1.0
     for attempt in count():
         if not state.promised or state.promised <= NEGLIGIBLE_GAIN * total**2:
             break
-        drawn = F.pmod(F.xxhash64("node", F.lit(attempt)), 2**30) < int(share * 2**30)
+        draw = f"pmod(xxhash64(node, {attempt}), {2**30}) * IF(upward, 1, {DOWNWARD_RELUCTANCE})"
+        drawn = F.expr(draw) < int(share * 2**30)
         moves = (F.col("gain") > 0) & (drawn | (F.col("node") == state.keenest))
         label = F.when(moves, F.col("best")).otherwise(F.col("label"))
         trial, outcome = assessed(members.select("node", "degree", label.alias("label")))
         if outcome.modularity > state.modularity:
             work.release(members)
-            members, state, share = trial, outcome, min(2 * share, MOVING_SHARE)
+            members, state, share = trial, outcome, min(2 * share, 1.0)
         else:
             work.release(trial)
             share /= 2
@@ -75,7 +77,8 @@ def _group_nodes(graph: DataFrame, total: int, work: Workspace) -> DataFrame:
 def _with_best_moves(members: DataFrame, links: DataFrame, hubs: HotKeys, total: int) -> DataFrame:
     """Add each node's weight ``inside`` its group, its ``best`` group, and the ``gain`` of going.
 
-    The gain is half the rise in modularity, times the square of the total weight.
+    The gain is half the rise in modularity, times the square of the total weight. A move is
+    ``upward`` if it leads to a larger group.
     """
     sizes = members.groupBy("label").agg(F.expr("sum(degree) AS size"))
     sized = lookup(members, sizes, ["label"], "inner")
@@ -88,7 +91,8 @@ def _with_best_moves(members: DataFrame, links: DataFrame, hubs: HotKeys, total:
     )
     others = "size - IF(option = label, degree, 0)"
     fit = f"{_exact('weight')} * {total} - {_exact('degree')} * ({others})"
-    own = "FILTER (WHERE option = label)"
+    own, target = "FILTER (WHERE option = label)", "struct(size, option)"
+    best = f"max(struct(fit, {target} AS target))"
     return (
         HotKeys(["node"], hubs.pieces_by_hash)
         .join(options, members, "inner")
@@ -98,7 +102,8 @@ def _with_best_moves(members: DataFrame, links: DataFrame, hubs: HotKeys, total:
             *named(
                 inside=f"max(weight) {own}",
                 size=f"max(size) {own}",
-                best="max(struct(fit, option)).option",
+                best=f"{best}.target.option",
+                upward=f"{best}.target > max({target}) {own}",
                 gain=f"max(fit) - max(fit) {own}",
             )
         )
