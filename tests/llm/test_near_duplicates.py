@@ -58,6 +58,12 @@ def test_odd_rows_with_the_usual_settings(spark):
     assert Counter(map(tuple, found.collect())) == by_all_pairs(rows)
 
 
+def test_texts_larger_than_a_block_leave_most_blocks_empty(spark):
+    rows = [(seed, edited(prose(1, 400), seed, 2)) for seed in range(3)]
+    found = near_duplicate_classes(documents(spark, rows), block_volume=100)
+    assert Counter(map(tuple, found.collect())) == by_all_pairs(rows)
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     near = [(None, edited(prose(6, 40), 0, 0) + " more"), (20, prose(8, 40).upper())]
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, *near]))
