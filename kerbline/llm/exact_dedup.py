@@ -62,21 +62,23 @@ def misra_gries(rows: DataFrame, key: Column, total: int, counters: int) -> Data
     others, "Mergeable Summaries", 2012), so that no group grows with the input.
     """
     run_rows = counters * SUMMARIES_PER_MERGE
-    groups = max(1, -(-total // run_rows))
-    run = f"xxhash64(monotonically_increasing_id() DIV {counters})"
+    # The first step keeps every run to itself; the later ones merge ever fewer lanes.
+    lanes = [2**62, max(1, -(-total // run_rows))]
+    while lanes[-1] > 1:
+        lanes.append(-(-lanes[-1] // SUMMARIES_PER_MERGE))
+    run = f"xxhash64(monotonically_increasing_id() DIV {run_rows})"
     summary = rows.select(*named(key=key, lane=run, count="1L"))
     by_count = Window.partitionBy("lane").orderBy(F.desc("count"))
     whole_lane = by_count.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # Taking the first count that has no counter from all counts is Misra-Gries' decrement step.
     decrement = F.coalesce(F.nth_value("count", counters + 1).over(whole_lane), F.lit(0))
-    while groups:
+    for count in lanes:
         summary = (
-            summary.groupBy(F.pmod("lane", groups).alias("lane"), "key")
+            summary.groupBy(F.pmod("lane", count).alias("lane"), "key")
             .agg(F.sum("count").alias("count"))
             .withColumn("count", F.col("count") - decrement)
             .where("count > 0")
         )
-        groups = -(-groups // SUMMARIES_PER_MERGE) if groups > 1 else 0
     return summary.drop("lane")
 
 
