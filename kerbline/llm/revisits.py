@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.facts import where_parsed
 from kerbline.functions import named
 from kerbline.operators.ordered import with_preceding_in_ranges
 from kerbline.operators.skew import lookup
@@ -62,10 +63,10 @@ def resolve_revisits(records: DataFrame, updatable: Sequence[str] = UPDATABLE_HE
     The as-of join runs in ranges of URL and time, so one URL may hold any share of the records. It
     moves no payload; those are shuffled once, to the revisits that were matched.
     """
-    is_full = F.expr("record_type = 'response' AND status = 200 AND truncated IS NOT TRUE")
-    is_revisit = F.expr(f"record_type = 'revisit' AND endswith(profile, '{NOT_MODIFIED_PROFILE}')")
+    is_full = "record_type = 'response' AND status = 200 AND truncated IS NOT TRUE"
+    is_revisit = f"record_type = 'revisit' AND endswith(profile, '{NOT_MODIFIED_PROFILE}')"
     key = F.xxhash64("record_id", "target_uri", "captured_at")
-    events = records.where(is_full | is_revisit).select(
+    events = where_parsed(records, f"({is_full}) OR ({is_revisit})").select(
         "record_id",
         "captured_at",
         *named(
@@ -79,7 +80,7 @@ def resolve_revisits(records: DataFrame, updatable: Sequence[str] = UPDATABLE_HE
         matched = materialize(_with_latest_response(work.store(events), work))
 
     stored = named(key=key, stored="coalesce(headers, array())", payload="payload")
-    responses = records.where(is_full).select(*stored).dropDuplicates(["key"])
+    responses = where_parsed(records, is_full).select(*stored).dropDuplicates(["key"])
     resolved = F.col("outcome") == "resolved"
     return (
         lookup(matched, responses, ["key"])
