@@ -22,7 +22,9 @@ def small_batches(
     batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose ``text`` column has about ``size`` bytes."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], size))
+    yield from (batch[rows] for batch in batches for rows in text_slices(batch["text"], size))
+    # The worker outlives its task, and Arrow would keep the freed pages for as long.
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
