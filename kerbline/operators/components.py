@@ -3,7 +3,8 @@
 In each step the edges are dealt out to tasks of bounded size, every task joins up what it can
 see, and a node takes the lowest-priority node that any task connected it with. Priorities are
 hashes drawn anew for each step, so the graph shrinks by a constant factor whatever its shape, and
-long chains take logarithmically many steps (Bögeholz, Brand and Todor, ICDE 2020).
+long chains take logarithmically many steps (Bögeholz, Brand and Todor, ICDE 2020). The graph itself
+is dealt out at any size; only a remainder that contraction has left is finished in one task.
 """
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.operators.contraction import EDGES_PER_TASK, final_labels, relabel, tasks_for
+from kerbline.session import shuffle_partitions
 from kerbline.sources.scratch import Workspace
 
 
@@ -21,7 +23,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         links = work.store(_distinct_links(edges))
         steps: list[DataFrame] = []
         while True:
-            tasks = tasks_for(links, edges_per_task)
+            fewest = 1 if steps else max(shuffle_partitions(edges.sparkSession), 2)
+            tasks = max(tasks_for(links, edges_per_task), fewest)
             steps.append(work.store(_contraction_step(links, tasks, seed=len(steps))))
             if tasks == 1:
                 return final_labels(steps)
