@@ -7,12 +7,14 @@ Those choices depend on lengths alone, and there are at most ``capacity`` differ
 packing of the whole corpus is therefore planned from a histogram, as patterns that repeat, and
 every piece finds its place from its rank among the pieces of its length. The result is that of
 one sequential run over all pieces, however they are partitioned.
+
+A corpus in training order is planned phase by phase, so that its sequences keep that order.
 """
 
 import zlib
 from bisect import bisect_right, insort
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -20,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.functions import named
 from kerbline.llm.arrays import binary_array, bounds_of, owners, small_batches
 from kerbline.llm.columns import readable, whole_row
 from kerbline.llm.tokens import BATCH_BYTES, Encoder, Vocabulary
@@ -28,43 +31,55 @@ from kerbline.session import shuffle_partitions
 from kerbline.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
+MAX_PHASES = 100
 PLACEMENT = ("sequence_id", "offset")
 SLOT_COLUMNS = ("length", "first_rank", "stop_rank", "first_sequence", "repeats", "first_offset")
 
 
 def cut_pieces(
-    docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE_TOKENS, id_bytes: int = 4
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    capacity: int = SEQUENCE_TOKENS,
+    id_bytes: int = 4,
+    phase: str | None = None,
 ) -> DataFrame:
     """Tokenize ``text``, append the end id, and cut only what is longer than ``capacity``.
 
     Returns ``doc_id``, ``piece`` from 0, ``start``, ``length``, ``ids_crc32`` (of the ids as
     little-endian 32-bit numbers) and ``ids`` (little-endian, ``id_bytes`` each). All pieces but a
     document's first are full. An empty text is its end id alone. Every row is a document, even if
-    its ``doc_id`` is null or repeated, so a mix may hold a document twice.
+    its ``doc_id`` is null or repeated, so a mix may hold a document twice. If ``phase`` names a
+    column, every piece gets its document's value as ``phase``.
     """
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids binary"
-    texts = docs.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
-    return texts.mapInArrow(partial(_cut, vocabulary, capacity, id_bytes), schema)
+    columns = [F.col("doc_id").cast("bigint"), readable("text").alias("text")]
+    if phase:
+        schema += ", phase int"
+        columns.append(F.col(phase).cast("int").alias("phase"))
+    return docs.select(*columns).mapInArrow(partial(_cut, vocabulary, capacity, id_bytes), schema)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, phase: str | None = None
+) -> DataFrame:
     """Give each piece a ``sequence_id`` and an ``offset``, replacing columns of those names.
 
     Needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length is an
     error. Sequences are numbered from 0 and filled without gaps. Equal lengths are ordered by a
     hash of their ids. ``pieces`` is computed once and shuffled once.
+
+    If ``phase`` names a column, the sequences are numbered phase by phase, and a piece lies in its
+    own phase or the next. A null phase, or one outside ``range(MAX_PHASES)``, is an error.
     """
     spark = pieces.sparkSession
     pieces = materialize(pieces.drop(*PLACEMENT))
-    checked = F.expr(f"IF(length BETWEEN 1 AND {capacity}, length, NULL)")
-    histogram = dict(pieces.groupBy(checked).count().collect())
-    if None in histogram:
-        raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
-    slots = spark.createDataFrame(_slots(best_two_fit(histogram, capacity)))
-
-    keyed = pieces.select(whole_row(), "length", F.xxhash64("doc_id", "piece").alias("draw"))
-    lane = F.expr(f"floor(draw / {2.0**64 / shuffle_partitions(spark)})")
-    ranked = with_preceding(keyed, ["length"], ["draw"], lane, rank=(F.sum, F.lit(1)))
+    order = named(phase=F.col(phase) if phase else F.lit(0), draw=F.xxhash64("doc_id", "piece"))
+    keyed = pieces.select(whole_row(), "length", *order)
+    slots = spark.createDataFrame(_slots(phase_by_phase(_histograms(keyed, capacity), capacity)))
+
+    lanes = shuffle_partitions(spark)
+    lane = F.expr(f"phase * {lanes + 1}L + floor(draw / {2.0**64 / lanes})")
+    ranked = with_preceding(keyed, ["length"], ["phase", "draw"], lane, rank=(F.sum, F.lit(1)))
     return (
         ranked.fillna({"rank": 0})
         .join(F.broadcast(slots), "length")
@@ -119,6 +134,45 @@ def best_two_fit(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[
         yield pattern, 1 + again
 
 
+def phase_by_phase(histograms: Sequence[Counter], capacity: int) -> Iterator[tuple[Counter, int]]:
+    """:func:`best_two_fit` for consecutive parts of a corpus.
+
+    Sequences that a phase cannot fill are taken apart again, the emptiest first, and their pieces
+    wait for the next phase. No piece waits twice.
+    """
+    waiting = Counter()
+    for fresh in histograms[:-1]:
+        patterns = best_two_fit(waiting + fresh, capacity)
+        waiting = Counter()
+        for pattern, repeats in sorted(patterns, key=lambda planned: _tokens(planned[0])):
+            may_wait = min((fresh[size] - waiting[size]) // n for size, n in pattern.items())
+            undone = min(repeats, may_wait) if _tokens(pattern) < capacity else 0
+            waiting.update({size: n * undone for size, n in pattern.items()})
+            if undone < repeats:
+                yield pattern, repeats - undone
+    yield from best_two_fit(sum(histograms[-1:], waiting), capacity)
+
+
+def _tokens(pattern: Counter) -> int:
+    return sum(length * count for length, count in pattern.items())
+
+
+def _histograms(pieces: DataFrame, capacity: int) -> list[Counter]:
+    """How many pieces of each length there are, for each phase that has any."""
+    checked = named(
+        phase=f"IF(phase BETWEEN 0 AND {MAX_PHASES - 1}, phase, NULL)",
+        length=f"IF(length BETWEEN 1 AND {capacity}, length, NULL)",
+    )
+    histograms: dict[int, Counter] = {}
+    for phase, length, count in pieces.groupBy(*checked).count().collect():
+        if length is None:
+            raise ValueError(f"Some pieces have no length between 1 and {capacity}")
+        if phase is None:
+            raise ValueError(f"Some pieces have no phase between 0 and {MAX_PHASES - 1}")
+        histograms.setdefault(phase, Counter())[length] = count
+    return [histograms[phase] for phase in sorted(histograms)]
+
+
 class _Stock:
     """How many pieces of each length are still unpacked."""
 
@@ -177,7 +231,7 @@ def _cut(
         doc = owners(piece_bounds)
         pieces_after = piece_bounds[1:][doc] - np.arange(len(doc)) - 1
         cuts = np.concatenate([[0], bounds[1:][doc] - pieces_after * capacity])
-        yield pa.record_batch(
+        pieces = pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(doc),
                 "piece": (np.arange(len(doc)) - piece_bounds[doc]).astype(np.int32),
@@ -187,3 +241,5 @@ def _cut(
                 "ids": binary_array(ids.astype(f"<u{id_bytes}"), cuts),
             }
         )
+        phased = "phase" in batch.column_names
+        yield pieces.append_column("phase", batch["phase"].take(doc)) if phased else pieces

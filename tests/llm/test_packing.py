@@ -8,7 +8,13 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from kerbline.llm.packing import assemble_sequences, best_two_fit, cut_pieces, pack_pieces
+from kerbline.llm.packing import (
+    assemble_sequences,
+    best_two_fit,
+    cut_pieces,
+    pack_pieces,
+    phase_by_phase,
+)
 from kerbline.llm.tokens import Vocabulary
 from tests.llm.corpora import ODD_ROWS, documents, token_ids, with_clashing_columns
 
@@ -67,6 +73,38 @@ def test_pieces_take_the_planned_places_when_one_length_dominates(spark, like_a_
     assert [sorted(sequences[n]) for n in range(len(sequences))] == one_by_one(lengths, 50)
 
 
+def test_an_unfilled_sequence_waits_for_the_next_phase_only():
+    def packed(*phases):
+        patterns = phase_by_phase([Counter(lengths) for lengths in phases], 10)
+        return [sorted(pattern.elements()) for pattern, times in patterns for _ in range(times)]
+
+    assert packed([7, 5, 5], [3, 10]) == [[5, 5], [10], [3, 7]]
+    assert packed([7], [10], [3]) == [[7], [10], [3]]
+    assert packed() == []
+
+
+def test_sequences_follow_the_phases(spark, like_a_cluster):
+    lengths = random.Random(2).choices([7] * 25 + [*range(1, 51)], k=600)
+    rows = [(n % 500, 0, size, n // 100) for n, size in enumerate(lengths)]
+    pieces = spark.createDataFrame(rows, f"{PIECES}, step int")
+    packed = pack_pieces(pieces, 50, phase="step").orderBy("sequence_id", "offset").collect()
+    assert sorted(row[:4] for row in packed) == sorted(rows)
+    filled, latest = Counter(), 0
+    for row in packed:
+        assert row.offset == filled[row.sequence_id] and row.step >= latest - 1
+        filled[row.sequence_id] += row.length
+        latest = max(latest, row.step)
+    assert sorted(filled) == [*range(len(filled))] and max(filled.values()) <= 50
+    assert len(filled) <= 1.02 * len(planned(lengths, 50))
+
+
+@pytest.mark.parametrize("phase", [None, -1, 100])
+def test_a_piece_without_a_phase_is_an_error(spark, phase):
+    pieces = spark.createDataFrame([(1, 0, 1, phase)], f"{PIECES}, phase int")
+    with pytest.raises(ValueError, match="no phase between"):
+        pack_pieces(pieces, 10, phase="phase")
+
+
 @pytest.mark.parametrize("id_bytes", [2, 4])
 def test_odd_documents_come_back_from_their_sequences(spark, id_bytes):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))

@@ -37,6 +37,15 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert results[4].groupBy().sum("length").first()[0] == sum(map(len, token_ids(texts, 0)))
 
 
+def test_sequences_keep_the_curriculum(spark, tmp_path):
+    rows = [(n, prose(n, 20 + n % 150), "abc"[n % 3]) for n in range(900)]
+    mixed = materialize(corpus_pipeline.mix_sources(spark, documents(spark, rows), str(tmp_path)))
+    pieces = corpus_pipeline.pack_sequences(spark, mixed, str(tmp_path)).orderBy("sequence_id")
+    sources = ["abc"[row.doc_id % 3] for row in pieces.collect()]
+    early, late = Counter(sources[: len(sources) // 4]), Counter(sources[-len(sources) // 4 :])
+    assert early["a"] > 1.5 * late["a"] and late["c"] > 2 * early["c"]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
