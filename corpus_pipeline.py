@@ -14,6 +14,7 @@ from kerbline.llm import queries
 from kerbline.llm.exact_dedup import drop_copies
 from kerbline.llm.near_duplicates import drop_near_duplicates
 from kerbline.llm.packing import cut_pieces, pack_pieces
+from kerbline.llm.phases import with_phase
 from kerbline.llm.quality import document_features
 from kerbline.llm.tokens import Vocabulary
 from kerbline.session import start_session
@@ -54,8 +55,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """One row per piece of each row, with its 16-bit token ``ids`` and its place in a sequence.
 
     A document that the mix took twice is packed twice. A null or empty text is its end id alone.
+    Sequences are numbered by the ``phase`` of training in which the mix placed their documents.
     """
-    return pack_pieces(cut_pieces(docs, Vocabulary.default(queries.PACKED_END_ID), id_bytes=2))
+    vocabulary = Vocabulary.default(queries.PACKED_END_ID)
+    pieces = cut_pieces(with_phase(docs), vocabulary, id_bytes=2, phase="phase")
+    return pack_pieces(pieces, phase="phase")
 
 
 STAGES = [
