@@ -3,7 +3,7 @@
 In each step the edges are dealt out to tasks of bounded size, every task joins up what it can
 see, and a node takes the lowest-priority node that any task connected it with. Priorities are
 hashes drawn anew for each step, so the graph shrinks by a constant factor whatever its shape, and
-long chains take logarithmically many steps (Bögeholz, Brand and Todor, ICDE 2020). The graph itself
+long chains take logarithmically many steps (Bögeholz, Brand and Todor, ICDE 2020). The whole graph
 is dealt out at any size; only a remainder that contraction has left is finished in one task.
 """
 
