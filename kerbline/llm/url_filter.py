@@ -25,6 +25,8 @@ BEFORE_START, AFTER_END = "\x02", "\x03"
 UNSEEN_CHARACTER = 1 / 256
 CALIBRATION_FOLDS = 5
 CALIBRATION_RIDGE = 0.01
+# Decides only which join brings a window its score, never the score itself.
+MOST_BROADCAST_WINDOWS = 250_000
 ADDED_COLUMNS = ("host", "path", "rule", "verdict", "log_ratio", "block_probability")
 
 
@@ -52,7 +54,6 @@ def judge_urls(
     examples: DataFrame | None = None,
     block_from: float = 0.9,
     order: int = 4,
-    max_grams: int = 250_000,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``log_ratio`` and ``block_probability``.
 
@@ -78,7 +79,7 @@ def judge_urls(
     labelled = labelled.where(F.col("verdict").isin(*VERDICTS))
 
     held_out = F.pmod(F.xxhash64("host", "path"), CALIBRATION_FOLDS) == 0
-    models = CharacterModels.fit(labelled.where(~held_out), order, max_grams)
+    models = CharacterModels.fit(labelled.where(~held_out), order)
     slope, intercept = _calibrate(models.with_log_ratio(labelled.where(held_out)))
     probability = (1 + F.tanh((slope * F.col("log_ratio") + intercept) / 2)) / 2
     learnt = F.when(F.col("block_probability") >= block_from, BLOCK).otherwise(ALLOW)
@@ -103,11 +104,11 @@ class CharacterModels:
     contexts: DataFrame
 
     @classmethod
-    def fit(cls, labelled: DataFrame, order: int, max_grams: int) -> "CharacterModels":
+    def fit(cls, labelled: DataFrame, order: int) -> "CharacterModels":
         """Count every character of ``host`` and ``path`` after contexts of 0 to ``order``.
 
-        An n-gram with less than ``1 / max_grams`` of all counts hands its mass to the shorter
-        context. That is what makes the order vary, and it bounds both tables by ``max_grams``.
+        Every n-gram is kept, however rare, so both tables grow with the corpus. The order varies
+        because a context that a model has never seen leaves all its weight to the shorter one.
         """
         longest = labelled.select("verdict", _windows(order)).groupBy("window")
         counts = (
@@ -115,44 +116,64 @@ class CharacterModels:
             .select(*VERDICTS, F.explode(F.array(*map(_gram, range(order + 1)))).alias("gram"))
             .groupBy("gram")
             .agg(*named(**{name: f"sum({name})" for name in VERDICTS}))
-            .withColumn("context", F.expr("left(gram, length(gram) - 1)"))
+            .withColumn("context", _context())
         )
         with materialized(counts) as counts:
-            occurrences = F.col(ALLOW) + F.col(BLOCK)
-            total = counts.agg(F.sum(occurrences)).first()[0] or 0
             # Witten-Bell counts each different follower of a context as one unseen event.
             events = {f"{name}_events": f"sum({name}) + count_if({name} > 0)" for name in VERDICTS}
             shares = {name: f"{name} / greatest({name}_events, 1)" for name in VERDICTS}
+            totals = counts.groupBy("context").agg(*named(**events))
             grams = materialize(
-                counts.where(occurrences >= total / max_grams)
-                .join(counts.groupBy("context").agg(*named(**events)), "context")
-                .select("gram", "context", *named(**shares))
+                counts.join(totals, "context").select("gram", "context", *named(**shares))
             )
         left_over = named(**{name: f"1 - sum({name})" for name in VERDICTS})
-        return cls(order, grams.drop("context"), grams.groupBy("context").agg(*left_over))
-
-    def with_log_ratio(self, addresses: DataFrame) -> DataFrame:
-        """Each different row, with the mean log of blocked over allowed probability."""
-        steps = addresses.select(
-            whole_row(),
-            _windows(self.order),
-            *named(**{f"p_{name}": F.lit(UNSEEN_CHARACTER) for name in VERDICTS}),
+        contexts = materialize(grams.groupBy("context").agg(*left_over))
+        return cls(order, grams.drop("context"), contexts)
+
+    def with_log_ratio(
+        self, addresses: DataFrame, most_broadcast: int = MOST_BROADCAST_WINDOWS
+    ) -> DataFrame:
+        """Each different row, with the mean log of blocked over allowed probability.
+
+        Each different window is scored once. The frequent ones, ``most_broadcast`` at most, are
+        broadcast, and all others meet their addresses in a shuffle.
+        """
+        # A digest stands for the address, or a long one would be shuffled once per character.
+        digest = F.unhex(F.sha2(F.concat("host", "path"), 256)).alias("address")
+        keyed = addresses.select(whole_row(), digest, "host", "path")
+        steps = keyed.select("address", _windows(self.order))
+        with materialized(steps.groupBy("window").count()) as windows:
+            total = windows.agg(F.sum("count")).first()[0] or 0
+            scores = materialize(self._with_evidence(windows))
+        is_frequent = F.col("count") >= total / most_broadcast
+        frequent = F.broadcast(scores.where(is_frequent).drop("count"))
+        rare = scores.where(~is_frequent).drop("count")
+        scored = steps.join(frequent, "window").unionByName(
+            lookup(steps.join(frequent, "window", "left_anti"), rare, ["window"], "inner")
         )
-        backed_off = {f"p_{name}": F.expr(f"p_{name} * coalesce({name}, 1)") for name in VERDICTS}
-        raised = {f"p_{name}": F.expr(f"p_{name} + coalesce({name}, 0)") for name in VERDICTS}
-        for length in range(self.order + 1):
-            steps = (
-                steps.withColumn("gram", _gram(length))
-                .withColumn("context", F.left("gram", F.lit(length)))
-                .join(F.broadcast(self.contexts), "context", "left")
-                .withColumns(backed_off)
-                .drop(*VERDICTS)
-                .join(F.broadcast(self.grams), "gram", "left")
-                .withColumns(raised)
-                .drop(*VERDICTS)
-            )
-        ratio = F.expr(f"round(avg(ln(p_{BLOCK} / p_{ALLOW})), 9) AS log_ratio")
-        return steps.groupBy("row").agg(ratio).select("row.*", "log_ratio")
+        ratios = scored.groupBy("address").agg(F.expr("round(avg(evidence), 9) AS log_ratio"))
+        rows = keyed.select("row", "address").distinct()
+        return rows.join(ratios, "address").select("row.*", "log_ratio")
+
+    def _with_evidence(self, windows: DataFrame) -> DataFrame:
+        """Add ``evidence``: the log of blocked over allowed probability of the last character."""
+        lengths = range(self.order + 1)
+        asked = windows.withColumn("gram", F.explode(F.array(*map(_gram, lengths))))
+        asked = asked.withColumn("context", _context())
+        weights = self.contexts.select("context", F.struct(*VERDICTS).alias("weight"))
+        shares = self.grams.select("gram", F.struct(*VERDICTS).alias("share"))
+        found = lookup(lookup(asked, weights, ["context"]), shares, ["gram"], like=asked)
+
+        def probability(verdict: str) -> Column:
+            chance = F.lit(UNSEEN_CHARACTER)
+            for length in lengths:
+                own = f"FILTER (WHERE length(context) = {length})"
+                chance *= F.expr(f"coalesce(max(weight.{verdict}) {own}, 1)")
+                chance += F.expr(f"coalesce(max(share.{verdict}) {own}, 0)")
+            return chance
+
+        evidence = F.ln(probability(BLOCK) / probability(ALLOW))
+        return found.groupBy(*windows.columns).agg(evidence.alias("evidence"))
 
 
 def _host_and_path() -> list[Column]:
@@ -171,6 +192,10 @@ def _gram(context_length: int) -> Column:
     return F.right("window", F.lit(context_length + 1))
 
 
+def _context() -> Column:
+    return F.expr("left(gram, length(gram) - 1)")
+
+
 def _calibrate(held_out: DataFrame) -> tuple[float, float]:
     """Platt's slope and intercept, from a histogram whose size the range of the ratio bounds."""
     histogram = held_out.groupBy(F.round("log_ratio", 2), "verdict").count().collect()

@@ -20,7 +20,7 @@ def invented_url(chance, spam):
     return f"https://{host}{chance.randrange(99)}.example/{chance.randrange(10**4)}"
 
 
-def plain_log_ratio(labelled, address, order, max_grams):
+def plain_log_ratio(labelled, address, order):
     def grams(text):
         padded = "\x02" * order + text + "\x03"
         ends = range(order + 1, len(padded) + 1)
@@ -29,15 +29,13 @@ def plain_log_ratio(labelled, address, order, max_grams):
     counts = {"allow": Counter(), "block": Counter()}
     for host, path, verdict in labelled:
         counts[verdict].update(gram for each in grams(host + path) for gram in each)
-    both = counts["allow"] + counts["block"]
-    kept = {gram for gram, count in both.items() if count >= both.total() / max_grams}
 
     def probability(own, shortest_first):
         chance = 1 / 256
         for gram in shortest_first:
             followers = {other: n for other, n in own.items() if other[:-1] == gram[:-1]}
             events = sum(followers.values()) + len(followers)
-            shares = {other: n / events for other, n in followers.items() if other in kept}
+            shares = {other: n / events for other, n in followers.items()}
             chance = shares.get(gram, 0) + (1 - sum(shares.values())) * chance
         return chance
 
@@ -46,15 +44,30 @@ def plain_log_ratio(labelled, address, order, max_grams):
     return sum(map(math.log, ratios)) / len(steps)
 
 
-@pytest.mark.parametrize("max_grams", [150, 10**6])
-def test_log_ratio_matches_plain_interpolation(spark, max_grams):
+@pytest.mark.parametrize("most_broadcast", [1, 150, 10**6])
+def test_log_ratio_matches_plain_interpolation(spark, like_a_cluster, most_broadcast):
     chance = random.Random(0)
     labelled = [(invented_url(chance, n % 2), "/", ("allow", "block")[n % 2]) for n in range(12)]
-    models = CharacterModels.fit(spark.createDataFrame(labelled, ADDRESSES), 2, max_grams)
-    assert models.grams.count() <= max_grams
-    asked = [(host, "", None) for host in ("", "win-bets.example", "wiki/😀\n")]
-    for row in models.with_log_ratio(spark.createDataFrame(asked, ADDRESSES)).collect():
-        assert row.log_ratio == pytest.approx(plain_log_ratio(labelled, row.host, 2, max_grams))
+    models = CharacterModels.fit(spark.createDataFrame(labelled, ADDRESSES), 2)
+    hosts = ["", "win-bets.example", "wiki/😀\n", *(host for host, *_ in labelled)]
+    asked = spark.createDataFrame([(host, "", None) for host in hosts], ADDRESSES)
+    rows = models.with_log_ratio(asked, most_broadcast).collect()
+    assert sorted(row.host for row in rows) == sorted(hosts)
+    for row in rows:
+        assert row.log_ratio == pytest.approx(plain_log_ratio(labelled, row.host, 2))
+
+
+def test_a_hot_host_does_not_erase_the_evidence_about_rare_ones(spark):
+    hot = spark.range(20_000).selectExpr(
+        "concat('http://hot.example/', id DIV 2) AS url",
+        "IF(id % 2 = 0, 'allow', 'block') AS verdict",
+    )
+    rare = [("http://qzjv.example/", "block"), ("http://wkyb.example/", "allow")]
+    taught = [(f"{url}{page}", verdict) for url, verdict in rare for page in range(3)]
+    pages = spark.createDataFrame([(n, url) for n, (url, _) in enumerate(rare)], PAGES)
+    judged = judge_urls(pages, [], hot.union(spark.createDataFrame(taught, hot.schema)))
+    blocked, allowed = (row.log_ratio for row in judged.orderBy("page_id").collect())
+    assert blocked > 1 and allowed < -1
 
 
 def test_rules_and_odd_urls(spark, like_a_cluster):
