@@ -58,7 +58,23 @@ class Curriculum:
 
         The result is range-partitioned by position, so its files are consecutive parts of training.
         """
-        plan = materialize(self.plan(docs).select("draw", "positions"))
+        return self._mixed(docs, materialize(self.plan(docs).select("draw", "positions")))
+
+    def usage(self, docs: DataFrame) -> DataFrame:
+        """:meth:`plan` with ``taken``: a row's words, counted in the texts that the mix emits."""
+        plan = materialize(self.plan(docs))
+        mixed = self._mixed(docs, plan.select("draw", "positions"))
+        # Stored in training order first, since Spark drops a sort that only feeds an aggregate.
+        emitted = materialize(mixed.select(self._draw(), word_count("text").alias("words")))
+        taken = (
+            emitted.selectExpr("draw", "words", "0 AS equal_rows")
+            .union(plan.selectExpr("draw", "0", "1"))
+            .groupBy("draw")
+            .agg(F.expr("sum(words) DIV sum(equal_rows) AS taken"))
+        )
+        return lookup(plan, taken, ["draw"]).select(*plan.columns, "taken")
+
+    def _mixed(self, docs: DataFrame, plan: DataFrame) -> DataFrame:
         taken = plan.where("size(positions) > 0").dropDuplicates(["draw"])
         return (
             lookup(docs.select(whole_row(), self._draw()), taken, ["draw"], "inner", like=plan)

@@ -115,7 +115,7 @@ def stored_tokens(spark: SparkSession, data_dir: str, output: str | None = None)
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the curriculum takes from each document, in the order of first use."""
     docs = read_table(spark, data_dir, "documents")
-    columns = ("doc_id", "size", "source_size", "target", "size * size(positions) AS taken")
+    columns = ("doc_id", "size", "source_size", "target", "taken")
     times = ("get(positions, 0) AS first_position", "array_max(positions) AS last_position")
-    plan = curriculum(docs).plan(docs).selectExpr(*columns, "source", *times)
-    return plan.orderBy(F.asc_nulls_last("first_position"), "doc_id")
+    usage = curriculum(docs).usage(docs).selectExpr(*columns, "source", *times)
+    return usage.orderBy(F.asc_nulls_last("first_position"), "doc_id")

@@ -69,6 +69,18 @@ def test_odd_rows_are_taken_twice_unless_they_have_no_words(spark):
     assert_no_python(mixed)
 
 
+def test_taken_words_are_those_that_the_mix_emits(spark, tmp_path, monkeypatch):
+    rows = [(1, "a b", "web"), (1, "a b", "web"), (None, "c d e", "web"), (2, "f", "web")]
+    documents(spark, [*rows, (3, None, "web")]).write.parquet(f"{tmp_path}/documents.parquet")
+    twice = Curriculum(spark.createDataFrame([("web", [1.0, 1.0])], SCHEDULES), 2, 2)
+    mixed = Curriculum._mixed
+    monkeypatch.setattr(queries, "curriculum", lambda docs: twice)
+    # A document that goes missing from the mix must show, whatever was planned for it.
+    monkeypatch.setattr(Curriculum, "_mixed", lambda *given: mixed(*given).where("text <> 'f'"))
+    found = queries.source_mix(spark, str(tmp_path)).select("doc_id", "taken").collect()
+    assert Counter(map(tuple, found)) == Counter([(1, 4), (1, 4), (None, 6), (2, 0), (3, 0)])
+
+
 def test_a_negative_weight_is_an_error(spark):
     curriculum = Curriculum(spark.createDataFrame([("web", [1.0, -1.0])], SCHEDULES))
     with pytest.raises(Exception, match="bad weight schedule"):
