@@ -74,6 +74,12 @@ def test_communities_are_the_planted_ones(spark):
     assert_same_rows(labels, [(node, clique[0]) for clique in cliques for node in clique])
 
 
+def test_quiet_nodes_are_still_grouped_beside_a_dominant_route(spark):
+    edges = [(0, 1, 6000), (10, 11, 1), (11, 12, 1), (12, 13, 1)]
+    labels = dict(rows_of(communities(spark.createDataFrame(edges, EDGES))))
+    assert groups_of(labels) == {frozenset({0, 1}), frozenset({10, 11, 12, 13})}
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir"])
 def test_flow_rank(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
