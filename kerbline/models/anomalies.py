@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from kerbline.dimensions import with_vehicle_details
-from kerbline.functions import named
+from kerbline.functions import finite, named, utc_day
+from kerbline.functions.times import SECONDS_PER_HOUR
 from kerbline.models.effects import EffectsModel
 from kerbline.models.rentals import VEHICLE_DETAILS, fit_price_model
-from kerbline.operators.skew import lookup, measured
+from kerbline.operators.skew import ROWS_PER_TASK, HotKeys, lookup, measured, tasks_for
 from kerbline.sources.scratch import materialize
 
 QUARTILES_TO_DEVIATION = 1.349
@@ -46,6 +47,21 @@ SHOWN = {
     "total_amount": "total_amount",
     "expected_amount": "exp(prediction)",
 }
+ROUTE = ("pickup_location", "dropoff_location")
+# What a rental takes through a shuffle; its other facts are derived from these afterwards.
+CARRIED = ("rental_id", "user_id", "vehicle_id", "started", "seconds", "total_amount", *ROUTE)
+ACCOUNT = {
+    "listed": "true",
+    "signed_up": "min(creation_date)",
+    "licence_expiry": "max(driver_license_expiry)",
+}
+HABITS = {
+    "paid_rentals": "count(ln(amount))",
+    "log_spending": "sum(ln(amount))",
+    "timed_rentals": "count(ln(hours))",
+    "log_hours": "sum(ln(hours))",
+}
+CHOICES = ("pickup_location", "vehicle_type")
 
 
 def suspicious_rental_scores(facts: DataFrame, users: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -67,7 +83,9 @@ def suspicious_rental_scores(facts: DataFrame, users: DataFrame, vehicles: DataF
 
     quartiles = {name: f"percentile_approx({name}, array(.25, .5, .75))" for name in DEVIATIONS}
     occurrences = {name: f"count_if({name})" for own in FLAGS.values() for name in own}
-    usual = rentals.agg(*named(rentals="count(*)", **quartiles, **occurrences)).first()
+    # Every merge of two sketches costs precision, so small files share one.
+    pooled = rentals.coalesce(1 + rentals.count() // ROWS_PER_TASK)
+    usual = pooled.agg(*named(rentals="count(*)", **quartiles, **occurrences)).first()
 
     scores = {f"{part}_score": _score(part, usual) for part in PARTS}
     largest = ", ".join(f"struct({part}_score AS score, '{part}' AS part)" for part in PARTS)
@@ -79,35 +97,72 @@ def rental_evidence(
     facts: DataFrame, users: DataFrame, vehicles: DataFrame, *keep: str
 ) -> DataFrame:
     """Each rental's shown and ``keep`` columns, with its deviations, flags and surprises."""
+    priced = with_vehicle_details(facts, vehicles, *VEHICLE_DETAILS)
+    prices = fit_price_model(priced.where("amount > 0 AND hours > 0"))
+    rentals = facts.select(*dict.fromkeys([*CARRIED, *keep]))
+    rentals = _in_context(rentals, users, vehicles)
+    rentals = (prices or EffectsModel("double(NULL)")).predict(rentals)
+    rentals = lookup(rentals, measured(_route_surprises(facts)), ROUTE, like=facts)
+
     flags = {name: test for own in FLAGS.values() for name, test in own.items()}
     surprises = {name: f"nvl({name}, 0)" for name in SURPRISES}
-    evidence = named(**SHOWN, **DEVIATIONS, **flags, **surprises)
-    return _in_context(facts, users, vehicles).select(*keep, *evidence)
-
-
-def _in_context(facts: DataFrame, users: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Each rental beside what is known of its vehicle, expected price, account and route."""
-    accounts = users.groupBy("user_id").agg(
-        *named(
-            listed="true",
-            signed_up="min(creation_date)",
-            licence_expiry="max(driver_license_expiry)",
-        )
+    return rentals.select(*keep, *named(**SHOWN, **DEVIATIONS, **flags, **surprises))
+
+
+def _in_context(rentals: DataFrame, users: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Each rental beside what is known of its vehicle, its account and that account's rentals."""
+
+    def detailed(rows: DataFrame) -> DataFrame:
+        return with_vehicle_details(rows, vehicles, *VEHICLE_DETAILS)
+
+    hot = HotKeys.of(rentals, ["user_id"])
+    is_hot, tasks = hot.contain_row(), tasks_for(rentals.sparkSession, rentals.count())
+    ordinary = _with_own_history(detailed(rentals.where(~is_hot)), users, tasks)
+    if not hot:
+        return ordinary
+    large = _with_joined_history(detailed(rentals.where(is_hot)), users.where(is_hot))
+    return ordinary.unionByName(large)
+
+
+def _with_own_history(rentals: DataFrame, users: DataFrame, tasks: int) -> DataFrame:
+    """Add the account, its habits and the novelties, all from one shuffle by account."""
+    account = "OVER (PARTITION BY user_id)"
+    history = {name: f"{total} {account}" for name, total in HABITS.items()}
+    once = {}
+    for name in CHOICES:
+        once[f"only_{name}"] = f"count({name}) OVER (PARTITION BY user_id, {name}) = 1"
+        surprise = f"ln(try_divide(count({name}) {account}, count_if(only_{name}) {account}))"
+        history[f"new_{name}"] = f"IF(only_{name}, {surprise}, NULL)"
+    if_known = {name: f"IF(user_id IS NULL, NULL, {value})" for name, value in history.items()}
+    return (
+        _with_derived_facts(rentals.repartition(tasks, "user_id"))
+        .select("*", *named(**once))
+        .select("*", *named(**if_known))
+        .drop(*once)
+        .join(_accounts(users).repartition(tasks, "user_id"), "user_id", "left")
     )
-    habits = facts.groupBy("user_id").agg(
-        *named(paid_rentals="count(ln(amount))", log_spending="sum(ln(amount))"),
-        *named(timed_rentals="count(ln(hours))", log_hours="sum(ln(hours))"),
+
+
+def _with_joined_history(rentals: DataFrame, users: DataFrame) -> DataFrame:
+    """:func:`_with_own_history` for the few accounts that are too large for one task."""
+    rentals = rows = _with_derived_facts(materialize(rentals))
+    habits = rentals.groupBy("user_id").agg(*named(**HABITS))
+    tables = {("user_id",): habits.join(_accounts(users), "user_id", "left")}
+    tables |= {("user_id", name): _novelty(rentals, name) for name in CHOICES}
+    for keys, table in tables.items():
+        rows = lookup(rows, measured(table), keys, like=rentals)
+    return rows
+
+
+def _accounts(users: DataFrame) -> DataFrame:
+    return users.groupBy("user_id").agg(*named(**ACCOUNT))
+
+
+def _with_derived_facts(rentals: DataFrame) -> DataFrame:
+    hours = F.col("seconds") / SECONDS_PER_HOUR
+    return rentals.withColumns(
+        {"amount": finite("total_amount"), "hours": hours, "day": utc_day("started")}
     )
-    detailed = with_vehicle_details(facts, vehicles, *VEHICLE_DETAILS)
-    novelties = {name: _novelty(detailed, name) for name in ("pickup_location", "vehicle_type")}
-    prices = fit_price_model(detailed.where("amount > 0 AND hours > 0"))
-    rentals = (prices or EffectsModel("double(NULL)")).predict(detailed)
-    histories = measured(habits.join(accounts, "user_id", "left"))
-    rentals = lookup(rentals, histories, ["user_id"], like=facts)
-    for name, novelty in novelties.items():
-        rentals = lookup(rentals, measured(novelty), ["user_id", name], like=detailed)
-    route = ["pickup_location", "dropoff_location"]
-    return lookup(rentals, measured(_route_surprises(facts)), route, like=facts)
 
 
 def _novelty(rentals: DataFrame, name: str) -> DataFrame:

@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions import named
@@ -19,6 +19,7 @@ from kerbline.sources.scratch import materialize
 SMALLEST_HOT_SHARE = 0.0002
 SKETCH_MERGE_TASKS = 64
 COPIES_PER_RUN = 65_536
+ROWS_PER_TASK = 250_000
 
 
 def frequent_values(rows: DataFrame, value: Column | str, share: float) -> DataFrame:
@@ -88,6 +89,11 @@ class HotKeys:
         return "xxhash64({})".format(", ".join(f"`{name}`" for name in self.columns))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to keep every core busy, and for each to sort its share of rows in memory."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+
+
 def measured(table: DataFrame) -> DataFrame:
     """Give an aggregate its true size before a join, unless its estimate is already small.
 
