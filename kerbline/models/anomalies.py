@@ -12,6 +12,7 @@ from kerbline.functions import finite, named, utc_day
 from kerbline.functions.times import SECONDS_PER_HOUR
 from kerbline.models.effects import EffectsModel
 from kerbline.models.rentals import VEHICLE_DETAILS, fit_price_model
+from kerbline.operators.membership import KeyFilter
 from kerbline.operators.skew import ROWS_PER_TASK, HotKeys, lookup, measured, tasks_for
 from kerbline.sources.scratch import materialize
 
@@ -94,13 +95,19 @@ def suspicious_rental_scores(facts: DataFrame, users: DataFrame, vehicles: DataF
 
 
 def rental_evidence(
-    facts: DataFrame, users: DataFrame, vehicles: DataFrame, *keep: str
+    facts: DataFrame, users: DataFrame, vehicles: DataFrame, *keep: str, only: str | None = None
 ) -> DataFrame:
-    """Each rental's shown and ``keep`` columns, with its deviations, flags and surprises."""
+    """Each rental's shown and ``keep`` columns, with its deviations, flags and surprises.
+
+    ``only`` is a condition on the ``keep`` columns that picks the rentals to describe. They are
+    still compared with all rentals.
+    """
     priced = with_vehicle_details(facts, vehicles, *VEHICLE_DETAILS)
     prices = fit_price_model(priced.where("amount > 0 AND hours > 0"))
     rentals = facts.select(*dict.fromkeys([*CARRIED, *keep]))
-    rentals = _in_context(rentals, users, vehicles)
+    if only:
+        rentals = rentals.where(KeyFilter(facts.where(only), "user_id").may_contain("user_id"))
+    rentals = _in_context(rentals, users, vehicles).where(only or "true")
     rentals = (prices or EffectsModel("double(NULL)")).predict(rentals)
     rentals = lookup(rentals, measured(_route_surprises(facts)), ROUTE, like=facts)
 

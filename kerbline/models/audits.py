@@ -39,8 +39,7 @@ def audit_triage(
     bounded = f"greatest(-{LARGEST_DEVIATION}, least(nvl({{}}, 0), {LARGEST_DEVIATION}))".format
     unseen = f"finding IS NULL OR pmod(xxhash64(nvl(rental_id, string(audit_id))), {FOLDS}) = 0"
     cases = materialize(
-        rental_evidence(facts, users, vehicles, "audit_id", "finding")
-        .where("audit_id IS NOT NULL")
+        rental_evidence(facts, users, vehicles, "audit_id", "finding", only="audit_id IS NOT NULL")
         .withColumns({name: F.expr(bounded(name)) for name in DEVIATIONS})
         .withColumn("held_out", F.expr(unseen))
     )

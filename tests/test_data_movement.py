@@ -4,6 +4,7 @@ import pytest
 
 from kerbline.facts import rental_facts
 from kerbline.models.anomalies import rental_evidence
+from kerbline.models.audits import audit_triage
 from kerbline.operators import skew
 from kerbline.session import settings
 from kerbline.sources.tables import Tables
@@ -57,3 +58,10 @@ def test_accounts_get_the_same_evidence_whether_or_not_they_are_hot(
     with_hot_keys = rows_of(rental_evidence(*arguments))
     monkeypatch.setattr(skew.HotKeys, "of", lambda _, columns: skew.HotKeys(columns, {}))
     assert_same_rows(rental_evidence(*arguments), with_hot_keys)
+
+
+def test_triage_shuffles_only_the_rentals_of_audited_accounts(tables, no_broadcasts):
+    with shuffles_of_writes() as shuffles:
+        triage = audit_triage(tables.rental_audits, tables.rentals, tables.users, tables.vehicles)
+    assert triage.count() == 20
+    assert 0 < moved(shuffles, "user_id") < RENTALS
