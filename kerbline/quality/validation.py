@@ -7,11 +7,13 @@ from kerbline import schemas
 from kerbline.dimensions import by_location_number
 from kerbline.facts import rental_facts
 from kerbline.functions import finite, named
+from kerbline.operators.membership import KeyFilter
 from kerbline.operators.skew import lookup, measured, repeat_rows
+from kerbline.operators.stacking import union_all
 from kerbline.session import run_together
 from kerbline.sources.files import literal_path
 from kerbline.sources.parquet import replace_table
-from kerbline.sources.scratch import materialized
+from kerbline.sources.scratch import Workspace
 
 # A row gets the first outcome that applies.
 OUTCOME = """CASE
@@ -32,15 +34,45 @@ def judge_rentals(
     """Each different rental row with its ``outcome`` and its number of ``copies``."""
     columns = schemas.RENTALS.names
     rows = rentals.groupBy(*columns).agg(F.expr("count(*) AS copies"))
-    tables = {
+    for key, table in _listings(locations, vehicles, users).items():
+        known = table.selectExpr(key, f"true AS known_{key}").distinct()
+        rows = lookup(rows, measured(known), [key], like=rentals)
+    return rental_facts(rows).select(*columns, "copies", *named(outcome=OUTCOME))
+
+
+def _listings(locations: DataFrame, vehicles: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
+    """Per key of a rental, the table that must list it."""
+    return {
         "user_id": users,
         "vehicle_id": vehicles,
         "pickup_location": by_location_number(locations, "pickup_location"),
     }
-    for key, table in tables.items():
-        known = table.selectExpr(key, f"true AS known_{key}").distinct()
-        rows = lookup(rows, measured(known), [key], like=rentals)
-    return rental_facts(rows).select(*columns, "copies", *named(outcome=OUTCOME))
+
+
+def _sound_and_doubtful(
+    rentals: DataFrame, listings: dict[str, DataFrame], work: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """Split rentals into those that pass every rule and have no copy, and those that may not.
+
+    Only row hashes and distinct keys are shuffled. Equal rows stay on the same side, and a
+    collision of hashes merely makes a sound row doubtful.
+    """
+    columns = schemas.RENTALS.names
+    row_hash = f"xxhash64({', '.join(columns)})"
+    repeated = rentals.groupBy(*named(sign=row_hash)).count().where("count > 1")
+    signs = {row_hash: repeated.drop("count")}
+    for key, table in listings.items():
+        used = rentals.selectExpr(key, "false AS listed")
+        both = used.union(table.selectExpr(key, f"{key} IS NOT NULL")).groupBy(key)
+        unknown = both.agg(*named(listed="bool_or(listed)")).where("NOT listed")
+        signs[f"xxhash64({key})"] = unknown.select(F.xxhash64(key).alias("sign"))
+    suspect = KeyFilter(work.store(union_all(signs.values())), "sign")
+
+    doubtful = F.expr(f"{OUTCOME} <> 'accepted'")
+    for sign in signs:
+        doubtful |= suspect.may_contain(sign)
+    rows = rental_facts(rentals).withColumns({f"known_{key}": F.lit(True) for key in listings})
+    return rows.where(~doubtful).select(*columns), work.store(rows.where(doubtful).select(*columns))
 
 
 def load_validated_rentals(
@@ -52,16 +84,19 @@ def load_validated_rentals(
     with their ``outcome``; further copies of a good row are ``repeated_row``. ``validation_log``
     counts rows and money per outcome, measured on the two written tables.
     """
-    with materialized(judge_rentals(rentals, locations, vehicles, users)) as judged:
+    with Workspace() as work:
+        sound, doubtful = _sound_and_doubtful(rentals, _listings(locations, vehicles, users), work)
+        judged = work.store(judge_rentals(doubtful, locations, vehicles, users))
         good = judged.where("outcome = 'accepted'")
         repeats = good.where("copies > 1").withColumns(
             {"copies": F.expr("copies - 1"), "outcome": F.lit("repeated_row")}
         )
         rejects = repeat_rows(judged.where("outcome <> 'accepted'").union(repeats), "copies")
+        passed = sound.union(good.drop("copies", "outcome"))
         accepted, quarantine = run_together(
             rentals.sparkSession,
             [
-                lambda: replace_table(good.drop("copies", "outcome"), f"{folder}/accepted_rentals"),
+                lambda: replace_table(passed, f"{folder}/accepted_rentals"),
                 lambda: replace_table(rejects, f"{folder}/quarantine"),
             ],
         )

@@ -6,6 +6,7 @@ from kerbline.facts import rental_facts
 from kerbline.models.anomalies import rental_evidence
 from kerbline.models.audits import audit_triage
 from kerbline.operators import skew
+from kerbline.quality.validation import load_validated_rentals
 from kerbline.session import settings
 from kerbline.sources.tables import Tables
 from tests.comparing import assert_same_rows, rows_of
@@ -65,3 +66,13 @@ def test_triage_shuffles_only_the_rentals_of_audited_accounts(tables, no_broadca
         triage = audit_triage(tables.rental_audits, tables.rentals, tables.users, tables.vehicles)
     assert triage.count() == 20
     assert 0 < moved(shuffles, "user_id") < RENTALS
+
+
+def test_validation_shuffles_only_doubtful_rentals(tables, no_broadcasts, tmp_path):
+    rentals = tables.rentals.union(tables.rentals.where("rental_id = 'r1'"))
+    listings = (tables.locations, tables.vehicles, tables.users)
+    with shuffles_of_writes() as shuffles:
+        log = load_validated_rentals(rentals, *listings, str(tmp_path))
+    expected = [("accepted", RENTALS - 4), ("repeated_row", 1), ("unknown_user", 4)]
+    assert_same_rows(log.select("outcome", "row_count"), expected)
+    assert moved(shuffles, "rental_id") < RENTALS / 4
