@@ -96,16 +96,25 @@ class StoredTable:
         self.replace([], rows, batch, into)
 
     def replace(
-        self, partitions: Collection[str], rows: DataFrame, batch: int = -1, into: str | None = None
+        self,
+        partitions: Collection[str],
+        rows: DataFrame,
+        batch: int = -1,
+        into: str | None = None,
+        arranged: bool = False,
     ) -> None:
-        """In one step, drop ``partitions``, add ``rows`` and note that ``batch`` was applied."""
+        """In one step, drop ``partitions``, add ``rows`` and note that ``batch`` was applied.
+
+        Rows are shuffled by partition to make few files, unless they are ``arranged`` so already.
+        """
         version = self.snapshot.version + 1
         folder = self._files.new_folder(self.folder, f"data-{version:08d}")
         self._written.append(folder)
         if into or self._partition is None:
             rows.write.parquet(f"{folder.path}/part={into or NO_PARTITION}")
         else:
-            tagged = clustered(self._with_partition(rows), "part")
+            tagged = self._with_partition(rows)
+            tagged = tagged if arranged else clustered(tagged, "part")
             tagged.write.parquet(folder.path, mode="append", partitionBy="part")
 
         content = {p: held for p, held in self.snapshot.partitions.items() if p not in partitions}

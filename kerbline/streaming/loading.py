@@ -1,5 +1,7 @@
 """Streams that store rental rows: from CSV files, without redeliveries, and under corrections."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -8,16 +10,16 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbline import schemas
 from kerbline.changes.rentals import RentalStore
 from kerbline.functions import epoch_seconds, finite, named, utc_day
+from kerbline.operators.membership import KeyFilter
+from kerbline.operators.skew import ROWS_PER_TASK, HotKeys, tasks_for
 from kerbline.sources.raw_zone import lines_of_tables, read_csv_files
 from kerbline.sources.scratch import Workspace, materialized
-from kerbline.sources.stored_table import StoredTable
+from kerbline.sources.stored_table import NO_PARTITION, StoredTable
 from kerbline.sources.text_tree import list_tree
 from kerbline.streaming.running import checkpointed, once_per_batch
 
 LOADED_ROWS, RECEIPTS = "rentals", "receipts"
 HIDDEN_FOLDER = r"(^|/)[_.][^/]*/"
-# Eight bytes each: the largest batch whose row hashes are broadcast.
-MOST_BROADCAST_HASHES = 4_000_000
 
 
 def load_csv_rentals(
@@ -80,27 +82,44 @@ def store_distinct_rentals(
     """Append each different row once, however long after the first its copies arrive.
 
     Copies share their start, so a batch is compared only with the stored rows of its own days.
-    Unless the batch is huge, its hashes first narrow those down to the likely copies, so that the
-    days are read but not shuffled.
+    A filter of the batch first narrows those down to the likely copies, so that the days are read
+    but not shuffled. One shuffle by day then serves both to compare rows and to write them.
     """
     table = StoredTable(rentals.sparkSession, folder, start_day())
     table.create_if_missing(rentals.schema)
-    row_hash = F.xxhash64(*rentals.columns)
+    columns = [f"`{name}`" for name in rentals.columns]
+    day = F.coalesce(start_day().cast("string"), F.lit(NO_PARTITION))
 
     def store(arrived: DataFrame, batch: int) -> None:
-        with materialized(arrived.distinct()) as rows:
-            stored = table.read(table.partitions_of(rows))
-            if rows.count() <= MOST_BROADCAST_HASHES:
-                hashes = F.broadcast(rows.select(row_hash.alias("hash")))
-                stored = stored.join(hashes, row_hash == F.col("hash"), "left_semi")
-            both = stored.selectExpr("*", "true AS seen").union(rows.selectExpr("*", "false"))
-            different = both.groupBy(*rows.columns).agg(F.expr("bool_or(seen) AS seen"))
-            table.append(different.where("NOT seen").drop("seen"), batch)
+        # The list is bounded by the calendar, whatever the size of the batch.
+        sizes = dict(arrived.groupBy(day).count().collect())
+        stored, count = table.read(sizes), sum(sizes.values())
+        if copied := HotKeys.of(arrived, rentals.columns):
+            is_copied = copied.contain_row()
+            arrived = arrived.where(~is_copied).union(arrived.where(is_copied).distinct())
+        if sizes.keys() & table.snapshot.partitions.keys():
+            stored = stored.where(KeyFilter(arrived, *columns, count=count).may_contain(*columns))
+        different = (
+            stored.selectExpr("*", "true AS seen")
+            .union(arrived.selectExpr("*", "false"))
+            .withColumn("_piece", _piece_of_day(day, sizes, F.xxhash64(*columns)))
+            .repartition(tasks_for(table.spark, count), "_piece")
+            .groupBy("_piece", *columns)
+            .agg(F.expr("bool_or(seen) AS seen"))
+        )
+        table.replace([], different.where("NOT seen").select(*columns), batch, arranged=True)
         table.defragment()
 
     return once_per_batch(table, rentals, store, every)
 
 
+def _piece_of_day(day: Column, sizes: dict[str, int], row_hash: Column) -> Column:
+    """One number per day, or several for a day too large for one task. Equal rows get the same."""
+    pieces = {name: math.ceil(size / ROWS_PER_TASK) for name, size in sizes.items()}
+    large = "".join(f", '{name}', {count}" for name, count in pieces.items() if count > 1)
+    return F.hash(day, F.pmod(row_hash, F.coalesce(F.expr(f"map('', 1{large})")[day], F.lit(1))))
+
+
 def merge_rental_updates(
     updates: DataFrame, store: RentalStore, every: str | None = None, compact_after: int = 20
 ) -> StreamingQuery:

@@ -8,7 +8,10 @@ from kerbline.models.audits import audit_triage
 from kerbline.operators import skew
 from kerbline.quality.validation import load_validated_rentals
 from kerbline.session import settings
+from kerbline.sources.stored_table import StoredTable
 from kerbline.sources.tables import Tables
+from kerbline.streaming import loading
+from kerbline.streaming.running import stream_parquet
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import rental, update, write_tables
 from tests.shuffles import moved, shuffles_of, shuffles_of_writes
@@ -76,3 +79,18 @@ def test_validation_shuffles_only_doubtful_rentals(tables, no_broadcasts, tmp_pa
     expected = [("accepted", RENTALS - 4), ("repeated_row", 1), ("unknown_user", 4)]
     assert_same_rows(log.select("outcome", "row_count"), expected)
     assert moved(shuffles, "rental_id") < RENTALS / 4
+
+
+@pytest.mark.parametrize("rows_per_task", [100, 250_000])
+def test_a_batch_of_distinct_rentals_is_shuffled_once(
+    spark, tables, tmp_path, monkeypatch, rows_per_task
+):
+    monkeypatch.setattr(loading, "ROWS_PER_TASK", rows_per_task)
+    inbox, folder = f"{tmp_path}/inbox", f"{tmp_path}/table"
+    for part in ("rental_id <= 'r4'", "rental_id >= 'r4'"):
+        tables.rentals.where(part).write.parquet(inbox, mode="append")
+    with shuffles_of_writes() as shuffles:
+        arrivals = stream_parquet(spark, inbox, "rental_transactions", files_per_batch=1)
+        loading.store_distinct_rentals(arrivals, folder).awaitTermination()
+    assert_same_rows(StoredTable(spark, folder).read(), tables.rentals)
+    assert moved(shuffles, "rental_id") < 1.1 * RENTALS
