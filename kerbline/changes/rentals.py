@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 
 from kerbline import schemas
 from kerbline.functions import epoch_seconds, month_text, utc_day
+from kerbline.operators.membership import KeyFilter
 from kerbline.operators.skew import lookup
+from kerbline.session import sortable_splits
+from kerbline.sources.parquet import clustered
 from kerbline.sources.stored_table import StoredTable
 
 COLUMNS = schemas.RENTALS.names
 PENDING = "pending"
+FEWEST_ROWS_PER_FILE = 5_000
 
 
 def start_month() -> Column:
@@ -41,7 +45,13 @@ def as_changes(updates: DataFrame) -> DataFrame:
 
 
 def apply_changes(records: DataFrame, changes: DataFrame) -> DataFrame:
-    """Stored records after ``changes``. Rentals that no message names are never grouped."""
+    """Stored records after ``changes``. Only those that a message may name are shuffled."""
+    concerned = _may_be_named_in(changes)
+    return _merged(records.where(concerned), changes).unionByName(records.where(~concerned))
+
+
+def _merged(records: DataFrame, changes: DataFrame) -> DataFrame:
+    """The exact merge. Rentals that no message names are never grouped."""
     original = records.where("update_id IS NULL")
     messages = records.where("update_id IS NOT NULL").unionByName(changes)
     # A stored record begins with received_at and update_id, so the greatest is the winner.
@@ -59,6 +69,17 @@ def _ids(changes: DataFrame) -> DataFrame:
     return changes.select("rental_id").distinct()
 
 
+def _may_be_named_in(changes: DataFrame) -> Column:
+    return KeyFilter(changes, "rental_id").may_contain("rental_id")
+
+
+def _fill_files(rentals: DataFrame) -> bool:
+    """Whether the tasks that read ``rentals`` each hold enough of a month to write it as a file."""
+    files = rentals.select(F.spark_partition_id().alias("task"), start_month().alias("month"))
+    rows_per_file = files.groupBy("task", "month").count().agg(F.avg("count")).first()[0]
+    return (rows_per_file or 0) >= FEWEST_ROWS_PER_FILE
+
+
 class RentalStore:
     """Rentals stored by start month, and changes that are not yet written into their months.
 
@@ -76,7 +97,8 @@ class RentalStore:
         records = as_records(rentals)
         if updates is not None:
             records = apply_changes(records, as_changes(updates))
-        self.table.overwrite(records)
+        with sortable_splits(rentals.sparkSession):
+            self.table.replace([], records, arranged=_fill_files(rentals))
 
     def read(self) -> DataFrame:
         """The current rentals."""
@@ -99,16 +121,24 @@ class RentalStore:
         self.table.append(as_changes(updates), batch, into=PENDING)
 
     def compact(self) -> None:
-        """Write the pending changes into their months, in one atomic step."""
+        """Write the pending changes into their months, in one atomic step.
+
+        Records that no change names lie by month already, and are copied without a shuffle.
+        """
         if not self.pending_batches:
             return
         changes = self.table.read([PENDING])
         months = self.table.partitions_of(self.named_in(changes).unionByName(changes))
-        self.table.replace({*months, PENDING}, apply_changes(self.table.read(months), changes))
+        records, concerned = self.table.read(months), _may_be_named_in(changes)
+        merged = _merged(records.where(concerned), changes).withColumn("month", start_month())
+        rows = clustered(merged, "month").drop("month").unionByName(records.where(~concerned))
+        with sortable_splits(self.table.spark):
+            self.table.replace({*months, PENDING}, rows, arranged=True)
 
     def named_in(self, changes: DataFrame) -> DataFrame:
         """The records of all months whose rental id occurs in ``changes``."""
-        return lookup(self._settled(), _ids(changes), ["rental_id"], "left_semi")
+        candidates = self._settled().where(_may_be_named_in(changes))
+        return lookup(candidates, _ids(changes), ["rental_id"], "left_semi")
 
     def _settled(self) -> DataFrame:
         return self.table.read(self.table.snapshot.partitions.keys() - {PENDING})

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 CONCURRENT_ACTIONS = 8
 UNPACKING_FACTOR = 10
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+SORTABLE_SPLIT_BYTES = 16 * 2**20
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column slows down the building of plans.
@@ -48,6 +50,13 @@ def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
     return settings(spark, {LISTING_TASKS: spark.sparkContext.defaultParallelism})
 
 
+def sortable_splits(spark: SparkSession) -> AbstractContextManager:
+    """Read files in pieces that a task can still sort in memory once they are unpacked."""
+    current = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    too_large = current > SORTABLE_SPLIT_BYTES
+    return settings(spark, {SPLIT_BYTES: SORTABLE_SPLIT_BYTES} if too_large else {})
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark expects ``rows`` to have, from file sizes and without running a job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -2,6 +2,7 @@
 
 import pytest
 
+from kerbline.changes.rentals import RentalStore
 from kerbline.facts import rental_facts
 from kerbline.models.anomalies import rental_evidence
 from kerbline.models.audits import audit_triage
@@ -94,3 +95,13 @@ def test_a_batch_of_distinct_rentals_is_shuffled_once(
         loading.store_distinct_rentals(arrivals, folder).awaitTermination()
     assert_same_rows(StoredTable(spark, folder).read(), tables.rentals)
     assert moved(shuffles, "rental_id") < 1.1 * RENTALS
+
+
+def test_a_merge_does_not_shuffle_the_rentals_that_stay(spark, tables, no_broadcasts, tmp_path):
+    store = RentalStore(spark, str(tmp_path))
+    with shuffles_of_writes() as shuffles:
+        store.load_if_missing(tables.rentals)
+        store.merge(tables.rental_updates)
+    amounts = store.read().groupBy("total_amount").count()
+    assert_same_rows(amounts, [(1.0, 50), (10.0, RENTALS - 50)])
+    assert moved(shuffles, "rental_id") < RENTALS / 4
