@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import named
 from kerbline.functions.columns import column
-from kerbline.operators.skew import HotKeys, lookup
+from kerbline.operators.skew import HotKeys, lookup, tasks_for
 from kerbline.sources.scratch import materialize
 
 BLOCKS_PER_E_FOLD = 256
@@ -90,25 +90,27 @@ class Timelines:
     """Scans along the time line of each of many keys, a few of which may be huge.
 
     Hot keys are looked for once, in the key columns of ``rows`` alone, and cut into even
-    ranges. All other keys cost one ordinary window.
+    ranges. All other keys cost one ordinary window, in as many tasks as their rows call for.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self.keys = list(keys)
         self._hot = HotKeys.of(rows, keys)
+        self._tasks = tasks_for(rows.sparkSession, rows.count())
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Partition by key if none is hot, so that all later steps share one shuffle."""
-        return rows if self._hot else rows.repartition(*self.keys)
+        return rows if self._hot else rows.repartition(self._tasks, *self.keys)
 
     def with_preceding(
         self, rows: DataFrame, seconds: str, *then: Column | str, **measures: Measure
     ) -> DataFrame:
         """Aggregate over each row's predecessors, in the order of ``seconds`` and ``then``."""
         order, is_hot = [F.expr(seconds), *then], self._hot.contain_row()
-        ordinary = with_preceding(rows.where(~is_hot), self.keys, order, None, **measures)
         if not self._hot:
-            return ordinary
+            return with_preceding(rows, self.keys, order, None, **measures)
+        others = rows.where(~is_hot).repartition(self._tasks, *self.keys)
+        ordinary = with_preceding(others, self.keys, order, None, **measures)
         hot = with_preceding_in_ranges(rows.where(is_hot), self.keys, order, **measures)
         return ordinary.unionByName(hot)
 

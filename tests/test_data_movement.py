@@ -2,6 +2,7 @@
 
 import pytest
 
+from kerbline.analytics.fleet import double_bookings
 from kerbline.changes.rentals import RentalStore
 from kerbline.facts import rental_facts
 from kerbline.models.anomalies import rental_evidence
@@ -105,3 +106,11 @@ def test_a_merge_does_not_shuffle_the_rentals_that_stay(spark, tables, no_broadc
     amounts = store.read().groupBy("total_amount").count()
     assert_same_rows(amounts, [(1.0, 50), (10.0, RENTALS - 50)])
     assert moved(shuffles, "rental_id") < RENTALS / 4
+
+
+def test_more_bookings_are_compared_in_more_tasks(tables, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 200)
+    with shuffles_of_writes() as shuffles:
+        assert rows_of(double_bookings(tables.facts)) == []
+    assert moved(shuffles, "started") == RENTALS
+    assert max(shuffle.rows / shuffle.tasks for shuffle in shuffles) <= 200
