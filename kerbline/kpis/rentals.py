@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from kerbline.functions import as_text
 from kerbline.operators.skew import lookup
+from kerbline.session import estimated_bytes
 
 
 def prepare_rentals(facts: DataFrame) -> DataFrame:
@@ -40,5 +41,11 @@ def with_vehicle(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 
 def enriched_rentals(rentals: DataFrame, locations: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """All columns of a rental, its pickup location and its vehicle, with values unchanged."""
-    return with_vehicle(with_pickup_location(rentals, locations), vehicles)
+    """All columns of a rental, its pickup location and its vehicle, with values unchanged.
+
+    The larger table is joined first, so that its shuffle does not carry the other's columns.
+    """
+    if estimated_bytes(locations) > estimated_bytes(vehicles):
+        return with_vehicle(with_pickup_location(rentals, locations), vehicles)
+    columns = [*rentals.columns, *locations.columns, *vehicles.drop("vehicle_id").columns]
+    return with_pickup_location(with_vehicle(rentals, vehicles), locations).select(*columns)

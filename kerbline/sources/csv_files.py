@@ -66,6 +66,6 @@ def read_csv_inferred(spark: SparkSession, path: str, *, multiline: bool = False
     return reader.csv(literal_path(path), header=True, multiLine=multiline, inferSchema=True)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, compression: str | None = None) -> None:
     """Replace ``path`` with headered CSV files that :func:`read_csv` reads back."""
-    rows.write.options(**DIALECT).csv(path, mode="overwrite", header=True)
+    rows.write.options(**DIALECT).csv(path, mode="overwrite", header=True, compression=compression)

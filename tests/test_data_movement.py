@@ -5,6 +5,7 @@ import pytest
 from kerbline.analytics.fleet import double_bookings
 from kerbline.changes.rentals import RentalStore
 from kerbline.facts import rental_facts
+from kerbline.kpis.rentals import enriched_rentals, with_pickup_location, with_vehicle
 from kerbline.models.anomalies import rental_evidence
 from kerbline.models.audits import audit_triage
 from kerbline.operators import skew
@@ -114,3 +115,11 @@ def test_more_bookings_are_compared_in_more_tasks(tables, monkeypatch):
         assert rows_of(double_bookings(tables.facts)) == []
     assert moved(shuffles, "started") == RENTALS
     assert max(shuffle.rows / shuffle.tasks for shuffle in shuffles) <= 200
+
+
+def test_location_columns_do_not_travel_through_the_vehicle_join(tables, no_broadcasts):
+    widened = enriched_rentals(tables.rentals, tables.locations, tables.vehicles)
+    assert moved(shuffles_of(widened), "location_name") < RENTALS / 4
+    expected = with_vehicle(with_pickup_location(tables.rentals, tables.locations), tables.vehicles)
+    assert widened.dtypes == expected.dtypes
+    assert_same_rows(widened, expected)
