@@ -123,3 +123,18 @@ def test_location_columns_do_not_travel_through_the_vehicle_join(tables, no_broa
     expected = with_vehicle(with_pickup_location(tables.rentals, tables.locations), tables.vehicles)
     assert widened.dtypes == expected.dtypes
     assert_same_rows(widened, expected)
+
+
+@pytest.mark.parametrize("compact_after", [2, 20])
+def test_streamed_updates_do_not_shuffle_the_rentals_that_stay(
+    spark, tables, no_broadcasts, tmp_path, compact_after
+):
+    store = RentalStore(spark, f"{tmp_path}/table")
+    store.load_if_missing(tables.rentals)
+    tables.rental_updates.repartition(2).write.parquet(f"{tmp_path}/inbox")
+    updates = stream_parquet(spark, f"{tmp_path}/inbox", "rental_updates", files_per_batch=1)
+    with shuffles_of_writes() as shuffles:
+        loading.merge_rental_updates(updates, store, compact_after=compact_after).awaitTermination()
+    amounts = store.read().groupBy("total_amount").count()
+    assert_same_rows(amounts, [(1.0, 50), (10.0, RENTALS - 50)])
+    assert moved(shuffles + shuffles_of(store.read()), "rental_id") < RENTALS / 4
