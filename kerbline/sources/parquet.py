@@ -1,12 +1,14 @@
-"""Parquet tables that are replaced as a whole."""
+"""Parquet tables that are written as a whole."""
 
 from pyspark.sql import DataFrame
 
-from kerbline.session import estimated_bytes
+from kerbline.session import estimated_bytes, settings
 from kerbline.sources.files import literal_path
 
 SMALL_TABLE_BYTES = 4 * 2**20
 SMALL_TABLE_WRITERS = 8
+OPEN_FILES_PER_TASK = 32
+BUFFERED_BYTES_PER_TASK = 128 * 2**20
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
@@ -25,6 +27,19 @@ def replace_partitioned_table(rows: DataFrame, path: str, by: str) -> DataFrame:
     return _read_back(rows, path)
 
 
+def write_unsorted(rows: DataFrame, path: str, by: str) -> None:
+    """Write a folder per value of ``by`` below ``path``, each task filling its files side by side.
+
+    Left to itself, Spark first sorts a task's rows by value, and spills them if they come from a
+    large row group, which cannot be split. Here a task sorts only the rows that follow once it has
+    ``OPEN_FILES_PER_TASK`` files open. Small row groups bound what those files buffer together.
+    """
+    writer = rows.write.option("parquet.block.size", BUFFERED_BYTES_PER_TASK // OPEN_FILES_PER_TASK)
+    side_by_side = {"spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES_PER_TASK}
+    with settings(rows.sparkSession, side_by_side):
+        writer.parquet(path, mode="append", partitionBy=by)
+
+
 def clustered(rows: DataFrame, by: str) -> DataFrame:
     """Bring equal values together for writing few files, splitting any value that is too large."""
     if estimated_bytes(rows) > SMALL_TABLE_BYTES:

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from kerbline.session import few_listing_tasks
 from kerbline.sources.files import Files, OwnFolder, literal_path
-from kerbline.sources.parquet import clustered
+from kerbline.sources.parquet import clustered, write_unsorted
 
 NO_PARTITION = "none"
 SNAPSHOTS_KEPT_READABLE = 10
@@ -112,9 +112,10 @@ class StoredTable:
         self._written.append(folder)
         if into or self._partition is None:
             rows.write.parquet(f"{folder.path}/part={into or NO_PARTITION}")
+        elif arranged:
+            write_unsorted(self._with_partition(rows), folder.path, "part")
         else:
-            tagged = self._with_partition(rows)
-            tagged = tagged if arranged else clustered(tagged, "part")
+            tagged = clustered(self._with_partition(rows), "part")
             tagged.write.parquet(folder.path, mode="append", partitionBy="part")
 
         content = {p: held for p, held in self.snapshot.partitions.items() if p not in partitions}

@@ -1,11 +1,11 @@
-"""Watching what the tables that a job writes send through shuffles."""
+"""Watching what the tables that a job writes send through shuffles or spill to disk."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 from unittest.mock import patch
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 class Shuffle(NamedTuple):
@@ -36,6 +36,23 @@ def shuffles_of_writes() -> Iterator[list[Shuffle]]:
         yield found
 
 
+@contextmanager
+def no_spills(spark: SparkSession, sortable_rows: int) -> Iterator[None]:
+    """Fail if a task of the block spills, given room to sort only ``sortable_rows`` in memory."""
+    context, core = spark.sparkContext._jsc.sc(), spark._jvm.org.apache.spark
+    conf, listener = core.SparkEnv.get().conf(), core.SpillListener()
+    threshold = "spark.shuffle.spill.numElementsForceSpillThreshold"
+    conf.set(threshold, str(sortable_rows))
+    context.addSparkListener(listener)
+    try:
+        yield
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(listener)
+        conf.remove(threshold)
+    assert not listener.numSpilledStages(), f"{listener.numSpilledStages()} stages spilled"
+
+
 def moved(shuffles: list[Shuffle], column: str) -> int:
     """How many rows with that column were shuffled, each as often as it was."""
     return sum(shuffle.rows for shuffle in shuffles if column in shuffle.columns)

@@ -16,8 +16,8 @@ from kerbline.sources.tables import Tables
 from kerbline.streaming import loading
 from kerbline.streaming.running import stream_parquet
 from tests.comparing import assert_same_rows, rows_of
-from tests.samples import rental, update, write_tables
-from tests.shuffles import moved, shuffles_of, shuffles_of_writes
+from tests.samples import frame, rental, update, write_tables
+from tests.shuffles import moved, no_spills, shuffles_of, shuffles_of_writes
 
 RENTALS = 6_000
 
@@ -138,3 +138,18 @@ def test_streamed_updates_do_not_shuffle_the_rentals_that_stay(
     amounts = store.read().groupBy("total_amount").count()
     assert_same_rows(amounts, [(1.0, 50), (10.0, RENTALS - 50)])
     assert moved(shuffles + shuffles_of(store.read()), "rental_id") < RENTALS / 4
+
+
+def test_a_streamed_merge_spills_nothing_when_a_task_reads_more_than_it_can_sort(spark, tmp_path):
+    hires = [rental(f"r{n}", n % 3 * 24 * 31) for n in range(3 * RENTALS)]
+    amended = [hire | {"total_amount": 1.0} for hire in hires[:50]]
+    messages = [update(n, 0, "amend", hire) for n, hire in enumerate(amended)]
+    folder = write_tables(tmp_path / "in", rental_transactions=hires, rental_updates=messages)
+    inputs, store = Tables.parquet(spark, folder), RentalStore(spark, f"{tmp_path}/table")
+    inputs.rental_updates.repartition(2).write.parquet(f"{tmp_path}/inbox")
+    updates = stream_parquet(spark, f"{tmp_path}/inbox", "rental_updates", files_per_batch=1)
+    with no_spills(spark, sortable_rows=1_000):
+        store.load_if_missing(inputs.rentals)
+        loading.merge_rental_updates(updates, store, compact_after=2).awaitTermination()
+    assert store.table.snapshot.partitions.keys() == {"2024-03", "2024-04", "2024-05"}
+    assert_same_rows(store.read(), frame(spark, "rental_transactions", amended + hires[50:]))

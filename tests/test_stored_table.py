@@ -37,6 +37,14 @@ def test_partitions_are_replaced_dropped_added_to_or_left_alone(spark, table):
     assert reopened.snapshot.last_batch == 7
 
 
+def test_arranged_rows_reach_their_partitions_however_many_a_task_holds(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), F.col("shelf"))
+    values = [(f"s{n % 100}", n) for n in range(300)]
+    table.replace([], rows(spark, values).coalesce(1), arranged=True)
+    folder = F.regexp_extract(F.input_file_name(), "/part=([^/]+)/", 1)
+    assert_same_rows(table.read().select("*", folder), [(shelf, n, shelf) for shelf, n in values])
+
+
 def test_only_partitions_spread_over_many_folders_are_defragmented(spark, table):
     table.append(rows(spark, [("a", 5), ("b", 6)]), batch=0)
     table.append(rows(spark, [("a", 7)]), batch=1)
